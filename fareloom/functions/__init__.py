@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: ColumnOrName) -> Column:
+    """The same value, fenced off from the optimizer. Use it as a whole column of a ``select``.
+
+    Spark pushes a filter down by copying the expressions that it tests, once per mention. Behind
+    this one-element generator, a costly expression is reused instead.
+    """
+    return F.explode(F.array(value))

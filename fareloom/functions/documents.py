@@ -6,7 +6,7 @@ for a string field. The helpers here close both gaps, so that damaged documents
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from fareloom.functions import ColumnOrName, as_column
 
@@ -21,17 +21,21 @@ _UP_TO_BARE_NAN = r'(?s)\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 def parse_object(text: ColumnOrName, schema: StructType) -> Column:
     """The declared fields of a text; null unless it is one complete JSON object that fits them.
 
-    The text is read inside an envelope that ends with the text's own hash. Reaching that seal
-    proves that the object was closed and that nothing followed it.
+    The text is read as the only item of a list, in an envelope that ends with the text's own hash.
+    Reaching that seal proves that the object was closed and that nothing followed it.
     """
     seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    layout = StructType().add("body", schema).add("seal", LongType()).add("damage", StringType())
-    intact = F.filter(
-        F.array(F.from_json(envelope, layout, _STRICT)),
-        lambda parsed: (parsed["seal"] == seal) & parsed["damage"].isNull(),
+    envelope = F.concat(
+        F.lit('{"body":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}")
     )
-    return F.get(intact, 0)["body"]
+    layout = StructType().add("body", ArrayType(schema)).add("seal", "long").add("damage", "string")
+
+    def is_intact(parsed: Column) -> Column:
+        is_alone = F.array_size(parsed["body"]) == 1
+        return is_alone & (parsed["seal"] == seal) & parsed["damage"].isNull()
+
+    intact = F.filter(F.array(F.from_json(envelope, layout, _STRICT)), is_intact)
+    return F.get(F.get(intact, 0)["body"], 0)
 
 
 def is_object(text: ColumnOrName) -> Column:
@@ -39,11 +43,6 @@ def is_object(text: ColumnOrName) -> Column:
     return parse_object(text, StructType()).isNotNull()
 
 
-def parsed_once(document: Column) -> Column:
-    """The same value, fenced off so that later filters reuse it instead of parsing again."""
-    return F.explode(F.array(document))
-
-
 def nan_as_null(text: ColumnOrName) -> Column:
     """JSON text in which each bare ``NaN`` outside a string has become ``null``."""
     text = as_column(text)

@@ -87,6 +87,11 @@ def carrier_name(airline: ColumnOrName) -> Column:
     return F.when(name != "", name).otherwise("unknown")
 
 
+def airport_code(code: ColumnOrName) -> Column:
+    """An airport's code in capitals and without white space."""
+    return F.upper(F.regexp_replace(code, _SPACE, ""))
+
+
 def route_name() -> Column:
     """A row's route as reports spell it: ``AAA→BBB``."""
     return F.concat("origin", F.lit("→"), "destination")

@@ -18,7 +18,7 @@ from fareloom.operators import offers
 from fareloom.operators.currency import convert_to_usd, resolve_fx_rates
 from fareloom.operators.history import by_horizon, horizon_columns, pool_at, with_fetch_date
 from fareloom.scale.ordered import with_row_number
-from fareloom.scale.sizing import spread
+from fareloom.scale.sizing import clustered_by
 from fareloom.settings import BASE_HORIZON, DEFAULT_RULES, NEAR_HORIZON, IngestRules
 from fareloom.sources.commits import COMMIT, AppendTable
 from fareloom.sources.folders import stage, temporary_folder
@@ -64,17 +64,17 @@ def ingest(
     store.create()
     delivered = with_fetch_date(responses.select(RESPONSES.names))
     days = [row.fetch_date for row in delivered.select("fetch_date").distinct().collect()]
-    capped = offers.distinct_requests(offers.cap_offers(delivered, rules.max_offers))
-    decided = offers.select_source_mode(_not_yet_in(store.log, capped, days), rules.modes)
+    decided = offers.distinct_requests(offers.decide_requests(delivered, rules))
 
     with temporary_folder(responses.sparkSession) as folder:
-        requests = stage(offers.with_outcome(decided), folder)
+        requests = stage(offers.with_outcome(_not_yet_in(store.log, decided, days)), folder)
         n_requests, n_saved = requests.agg(F.count("*"), F.sum("n_records")).first()
         if not n_requests:
             return Collected()
         numbered, place = with_row_number(requests, "place", [], "request_id"), F.col("place")
 
-        unsaved = spread(_not_yet_in(store.fares, numbered, days), "request_id")
+        # Requests are arranged for writing while they are still compact, before they become fares.
+        unsaved = clustered_by(_not_yet_in(store.fares, numbered, days), "fetch_date")
         priced = offers.priced_offers(offers.winning_offers(unsaved))
         fares = offers.build_fare_records(convert_to_usd(priced, run_rates, rules.fallback_rates))
         slot = (place - 1) * rules.max_offers + F.col("offer_pos") + 1
@@ -84,7 +84,8 @@ def ingest(
         store.log.add_with_new_ids(offers.build_fetch_log(numbered), place, n_requests)
 
     if n_unparseable:
-        logger.warning("%d unparseable prices: see %s", n_unparseable, store.unparseable_prices.path)
+        path = store.unparseable_prices.path
+        logger.warning("%d prices could not be read; they are listed in %s", n_unparseable, path)
     logger.info("saved %d fares from %d requests", n_saved, n_requests)
     return Collected(n_requests, n_saved, n_unparseable)
 

@@ -1,26 +1,14 @@
-"""Jobs that publish reports. Each reads the history once, into daily totals that all parts share."""
-
-from collections.abc import Sequence
+"""Jobs that publish reports. Each reads the history once, into totals that all its parts share."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.operators import dashboard, monitoring, reports
-from fareloom.operators.history import (
-    at_horizons,
-    daily_totals,
-    latest_date,
-    latest_days,
-    pool,
-    roll_up,
-)
-from fareloom.operators.routes import in_configured_region, regional_totals
-from fareloom.settings import HORIZONS
+from fareloom.operators.history import daily_totals
 from fareloom.sources.commits import Publication
 from fareloom.sources.folders import stage, temporary_folder
 from fareloom.sources.tables import Tables
 
-PANELS = ("network", "region", "route", "region_day", "route_day", "latest")
 DASHBOARD_LOG_ROWS = 100
 
 
@@ -28,7 +16,7 @@ def analysis_report(
     spark: SparkSession, data_folder: str, output_folder: str
 ) -> dict[str, DataFrame]:
     """Publish the five sections of the analysis report, and return them as written."""
-    tables = Tables(spark, data_folder)
+    tables = Tables(spark, data_folder, strict=True)
     routes, key_routes, log = tables.routes, tables.key_routes, tables.fetch_log
     with temporary_folder(spark) as folder:
         history = stage(daily_totals(tables.fares), folder)
@@ -42,48 +30,17 @@ def analysis_report(
         return Publication(spark, output_folder).publish(sections)
 
 
-def dashboard_panels(
-    history: DataFrame, routes: DataFrame, horizons: Sequence[int] = HORIZONS
-) -> dict[str, DataFrame]:
-    """Count, average and lowest price per item, day and horizon for each panel.
-
-    Together they answer any setting of the controls by a filter alone. Panels that cover the whole
-    history carry its latest day.
-    """
-
-    def regional(rows: DataFrame, *keep: str) -> DataFrame:
-        return regional_totals(rows, routes, "days_ahead", *keep)
-
-    def panel(totals: DataFrame, item: str) -> DataFrame:
-        keys = ("item", "fetch_date", "days_ahead")
-        return roll_up(totals.withColumn("item", F.col(item)), *keys).select(
-            *keys, "n_prices", pool().mean.alias("avg_price"), "min_price"
-        )
-
-    charted = at_horizons(history, *horizons)
-    by_day = regional(charted, "fetch_date")
-    to_date = regional(charted).withColumn("fetch_date", latest_date(history))
-    configured = to_date.where(in_configured_region(routes))
-    return {
-        "network": panel(to_date.withColumn("network", F.lit("all")), "network"),
-        "region": panel(configured, "region"),
-        "route": panel(configured, "route"),
-        "region_day": panel(by_day, "region"),
-        "route_day": panel(by_day, "route"),
-        "latest": panel(regional(latest_days(history, 1), "fetch_date"), "region"),
-    }
-
-
 def dashboard_refresh(
     spark: SparkSession, data_folder: str, output_folder: str
 ) -> dict[str, DataFrame]:
     """Replace all tables behind the dashboard in one step, and return them as written."""
-    tables = Tables(spark, data_folder)
+    tables = Tables(spark, data_folder, strict=True)
     routes, log = tables.routes, tables.fetch_log
     with temporary_folder(spark) as folder:
         history = stage(daily_totals(tables.fares), folder)
+        panels, panel = stage(dashboard.price_panels(history, routes), folder), F.col("panel")
         published = {
-            **dashboard_panels(history, routes),
+            **{name: panels.where(panel == name).drop(panel) for name in dashboard.PANELS},
             "network_kpis": dashboard.network_kpis(history),
             "demand_ranking": dashboard.demand_ranking(dashboard.region_summary(history, routes)),
             "observed_routes": dashboard.observed_routes(history, routes),

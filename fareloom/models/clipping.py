@@ -45,7 +45,7 @@ def clipped_route_average(fares: DataFrame, sigmas: int = 3) -> DataFrame:
 
 
 def _clip_in_one_step(histogram: DataFrame, sigmas: int) -> DataFrame:
-    clip = F.udf(clip_histogram, record(n_kept=LONG, n_rounds=INT, avg_price=DOUBLE))
+    clip = F.udf(clip_histogram, record(n_kept=LONG, n_rounds=INT, avg_price=DOUBLE), useArrow=True)
     rising = F.sort_array(F.collect_list(F.struct("cents", "n")))
     return (
         histogram.groupBy(*SERIES)
@@ -56,9 +56,9 @@ def _clip_in_one_step(histogram: DataFrame, sigmas: int) -> DataFrame:
 
 
 def _clip_pass_by_pass(histogram: DataFrame, sigmas: int, folder: str) -> DataFrame:
-    @F.udf(record(low=DOUBLE, high=DOUBLE))
+    @F.udf(returnType=record(low=DOUBLE, high=DOUBLE), useArrow=True)
     def bounds(n: int, total: Decimal, squares: Decimal) -> tuple[float, ...]:
-        return tuple(map(float, sigma_bounds(n, int(total), int(squares), sigmas)))
+        return tuple(map(float, sigma_bounds(int(n), int(total), int(squares), sigmas)))
 
     cents, n = F.col("cents").cast("decimal(38,0)"), F.col("n")
     low, high = F.col("bounds.low"), F.col("bounds.high")

@@ -24,7 +24,7 @@ def sigma_bounds(n: int, total: int, squares: int, sigmas: int) -> tuple[int, in
 def clip_histogram(
     cents: Sequence[float], counts: Sequence[int], sigmas: int
 ) -> tuple[int, int, float]:
-    """Clip rising prices until none is extreme: how many stay, after how many passes, their mean."""
+    """Clip rising prices until none is extreme: the number kept, the passes made, the mean."""
     cents, counts = list(map(int, cents)), list(map(int, counts))
     totals = list(map(mul, cents, counts))
     sums = [[0, *accumulate(terms)] for terms in (counts, totals, map(mul, cents, totals))]

@@ -22,6 +22,11 @@ PRIOR_DAYS = 2
 # The age in days at which an observation has half its weight in the current level.
 HALF_LIFE = 7
 
+# Observed days on each side of a possible shift: at least, at most, and for how long it must last.
+MIN_SIDE_DAYS = 7
+MAX_SIDE_DAYS = 42
+LASTING_DAYS = 21
+
 
 def daily_medians(fares: DataFrame) -> DataFrame:
     """The median price of each series and observation day."""
@@ -64,13 +69,14 @@ def route_fare_forecast(
     cutoff = F.date_sub(latest_date(fares), held_out_days)
     daily = reusable(daily_medians(fares))
     known = daily.where(F.col("fetch_date") <= cutoff)
+    actual = daily.withColumnRenamed("median_price", "actual_price")
     wanted = (
         known.groupBy(*SERIES)
         .count()
         .where(F.col("count") >= min_history)
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(n_days))))
         .select(*SERIES, F.date_add(cutoff, "step").alias("fetch_date"))
-        .join(daily.withColumnRenamed("median_price", "actual_price"), [*SERIES, "fetch_date"], "left")
+        .join(actual, [*SERIES, "fetch_date"], "left")
     )
     recency = F.pow(0.5, F.datediff(cutoff, "fetch_date") / HALF_LIFE)
     recent_excess = _shrunk_mean(F.col("excess"), Window.partitionBy(*ROUTE), F.col("recency"))
@@ -83,56 +89,90 @@ def route_fare_forecast(
     )
 
 
+def _with_steps(levels: DataFrame, by_day: WindowSpec) -> DataFrame:
+    """Fit two parallel lines around each day. ``step`` is their gap, ``score`` its t-statistic.
+
+    The common slope absorbs drift. Noise is measured by day-to-day differences, which shifts and
+    sales hardly inflate.
+    """
+    level, day = F.col("level"), F.unix_date("fetch_date")
+
+    def side(first: int, last: int) -> Column:
+        moments = {
+            "n": F.count(level),
+            "x": F.avg(day),
+            "y": F.avg(level),
+            "xx": F.regr_sxx(level, day),
+            "xy": F.regr_sxy(level, day),
+        }
+        frame = by_day.rowsBetween(first, last)
+        return F.struct(*[moment.over(frame).alias(name) for name, moment in moments.items()])
+
+    before, after = F.col("before"), F.col("after")
+    spread, distance = before["xx"] + after["xx"], after["x"] - before["x"]
+    step = after["y"] - before["y"] - F.try_divide(before["xy"] + after["xy"], spread) * distance
+    leverage = F.pow(before["n"], -1) + F.pow(after["n"], -1) + F.try_divide(distance**2, spread)
+    noise = F.avg("jitter").over(Window.partitionBy(*ROUTE)) * math.sqrt(math.pi) / 2
+    return (
+        levels.withColumns(
+            {
+                "before": side(-MAX_SIDE_DAYS, -1),
+                "after": side(0, MAX_SIDE_DAYS - 1),
+                "jitter": F.abs(level - F.lag(level).over(by_day)),
+            }
+        )
+        .withColumn("step", F.when(F.least(before["n"], after["n"]) >= MIN_SIDE_DAYS, step))
+        .withColumn("score", F.abs("step") / (F.greatest(noise, F.lit(1e-6)) * F.sqrt(leverage)))
+    )
+
+
 def fare_level_shifts(
-    fares: DataFrame, min_change_pct: float = 10, min_score: float = 5, span: int = 7
+    fares: DataFrame, min_change_pct: float = 10, min_score: float = 5
 ) -> DataFrame:
     """The days on which a route's fares stepped to a new level and stayed there.
 
-    Horizon and weekday effects are removed first. Each day then compares the two spans of observed
-    days before it with the two that start with it. It is a shift if the step between them
+    Horizon and weekday effects are removed first. A day is then reported if its step
+
+    - is at least ``min_change_pct``, and ``min_score`` times its standard error, after drift;
+    - shows at half its size or more between the medians of the weeks before and after it, and
+      still between the third weeks before and after it, unlike a sale;
+    - is the clearest such step nearby, which dates it.
 
-    - is at least ``min_change_pct``, and ``min_score`` times its standard error;
-    - is the largest nearby, which dates it;
-    - shows between every span before and every span after, which a sale or a steady drift doesn't.
+    Near either end of a route's history, the outermost week stands in for the third.
     """
     by_day = Window.partitionBy(*ROUTE).orderBy("fetch_date")
-    level, step = F.col("level"), F.col("step")
 
-    def mean(first: int, last: int) -> Column:
-        return F.avg(level).over(by_day.rowsBetween(first * span, last * span - 1))
+    def week_median(first: int) -> Column:
+        week = F.collect_list("level").over(by_day.rowsBetween(first, first + 6))
+        return F.get(F.sort_array(week), 3)
 
-    before, after = F.col("before"), F.col("after")
-    complete = F.count("*").over(by_day.rowsBetween(-2 * span, 2 * span - 1)) == 4 * span
-    # Day-to-day differences measure noise without being inflated by the shifts themselves.
-    noise = F.avg("jitter").over(Window.partitionBy(*ROUTE)) * math.sqrt(math.pi) / 2
-    steps = (
+    levels = (
         _decompose(daily_medians(fares))
         .groupBy(*ROUTE, "fetch_date")
         .agg(F.avg("excess").alias("level"))
-        .withColumns(
-            {
-                "before": F.array(mean(-2, -1), mean(-1, 0)),
-                "after": F.array(mean(0, 1), mean(1, 2)),
-                "step": F.when(complete, mean(0, 2) - mean(-2, 0)),
-                "jitter": F.abs(level - F.lag(level).over(by_day)),
-            }
-        )
-        .withColumn("score", F.abs(step) * math.sqrt(span) / F.greatest(noise, F.lit(1e-6)))
-        .withColumn("peak", F.max(F.abs(step)).over(by_day.rowsBetween(1 - 2 * span, 2 * span - 1)))
-    )
-    clearance = F.greatest(
-        F.array_min(after) - F.array_max(before), F.array_min(before) - F.array_max(after)
+        .withColumns({"week_to_date": week_median(-6), "week_ahead": week_median(0)})
     )
-    return steps.where(
-        (F.abs(step) >= math.log1p(min_change_pct / 100))
-        & (F.col("score") >= min_score)
-        & (F.abs(step) == F.col("peak"))
-        # Under a steady drift, the nearest spans differ by exactly half the step.
-        & (clearance >= F.abs(step) * 0.6)
-    ).select(
-        *ROUTE,
-        F.col("fetch_date").alias("shift_date"),
-        F.when(step > 0, "up").otherwise("down").alias("direction"),
-        (F.expm1(step) * 100).alias("change_pct"),
-        "score",
+    step, score = F.col("step"), F.col("score")
+    at_once = F.col("week_ahead") - F.lag("week_to_date").over(by_day)
+    long_after = F.last("week_to_date").over(by_day.rowsBetween(0, LASTING_DAYS - 1))
+    long_before = F.first("week_ahead").over(by_day.rowsBetween(-LASTING_DAYS, -1))
+    share_left = F.least(F.try_divide(at_once, step), F.try_divide(long_after - long_before, step))
+    nearby = by_day.orderBy(F.unix_date("fetch_date")).rangeBetween(-LASTING_DAYS, LASTING_DAYS)
+    return (
+        _with_steps(levels, by_day)
+        .withColumn("share_left", share_left)
+        .where(
+            (F.abs(step) >= math.log1p(min_change_pct / 100))
+            & (score >= min_score)
+            & (F.col("share_left") >= 0.5)
+        )
+        .withColumn("best_score", F.max(score).over(nearby))
+        .where(score == F.col("best_score"))
+        .select(
+            *ROUTE,
+            F.col("fetch_date").alias("shift_date"),
+            F.when(step > 0, "up").otherwise("down").alias("direction"),
+            (F.expm1(step) * 100).alias("change_pct"),
+            score,
+        )
     )

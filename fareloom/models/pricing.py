@@ -55,8 +55,8 @@ def _distance_band() -> Column:
     return F.coalesce(F.floor(F.log2("distance_km") * 2), F.lit(-1)).alias("distance_band")
 
 
-def _training_cells(fares: DataFrame) -> DataFrame:
-    """The sums of deviations from the series median that all of the model's tables are made of."""
+def _deviations(fares: DataFrame) -> DataFrame:
+    """Sums of log deviations from the series median, plain and weighted by recency, per cell."""
     offers = _with_features(with_fetch_date(bookable(fares)))
     deviation = clamp(F.log(F.col("price_total") / F.col("median_price")), MAX_DEVIATION)
     recency = F.col("recency")
@@ -66,34 +66,41 @@ def _training_cells(fares: DataFrame) -> DataFrame:
         .groupBy(*SERIES, "median_price", "n_stops", "carrier", "weekday")
         .agg(
             F.count("*").alias("weight"),
-            F.sum(deviation).alias("total"),
+            F.sum(deviation).alias("deviation"),
             F.sum(recency).alias("recent_weight"),
-            F.sum(deviation * recency).alias("recent_total"),
+            F.sum(deviation * recency).alias("recent_deviation"),
         )
     )
 
 
-def _add_up(rows: DataFrame, keys: tuple[str, ...], *further: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("weight", "total", *further)])
+def _training_cells(fares: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each cell's weight, and what it adds to the totals of a ``level`` and of an ``effect``."""
 
-
-def _model_tables(cells: DataFrame, routes: DataFrame) -> dict[str, DataFrame]:
     def route_sum(name: str) -> Column:
         return F.sum(name).over(Window.partitionBy(*ROUTE))
 
     weight = F.col("weight")
-    drift = route_sum("recent_total") / (route_sum("recent_weight") + PRIOR_OFFERS)
-    series = _add_up(cells, (*SERIES, "median_price"), "recent_weight", "recent_total")
-    levels = describe_routes(series, routes).select(
-        *SERIES, _distance_band(), weight, ((F.log("median_price") + drift) * weight).alias("total")
-    )
+    drift = route_sum("recent_deviation") / (route_sum("recent_weight") + PRIOR_OFFERS)
     # A route's mean deviation belongs to its level, and must not count again in each effect.
-    route_mean = route_sum("total") / route_sum("weight")
-    effects = cells.withColumn("total", F.col("total") - route_mean * weight)
+    route_mean = route_sum("deviation") / route_sum("weight")
+    return describe_routes(_deviations(fares), routes).select(
+        *SERIES,
+        "n_stops",
+        "carrier",
+        "weekday",
+        _distance_band(),
+        weight,
+        ((F.log("median_price") + drift) * weight).alias("level"),
+        (F.col("deviation") - route_mean * weight).alias("effect"),
+    )
+
+
+def _model_tables(cells: DataFrame) -> dict[str, DataFrame]:
+    parts = {"level": {"network": ()} | LEVEL_GROUPS, "effect": OFFER_GROUPS | WEEKDAY_GROUPS}
     return {
-        "network": _add_up(levels, ()),
-        **{name: _add_up(levels, keys) for name, keys in LEVEL_GROUPS.items()},
-        **{name: _add_up(effects, keys) for name, keys in (OFFER_GROUPS | WEEKDAY_GROUPS).items()},
+        name: cells.groupBy(*keys).agg(F.sum("weight").alias("weight"), F.sum(part).alias("total"))
+        for part, groups in parts.items()
+        for name, keys in groups.items()
     }
 
 
@@ -105,11 +112,11 @@ class FarePriceModel:
 
     @classmethod
     def train(cls, fares: DataFrame, routes: DataFrame, path: str) -> "FarePriceModel":
-        """Learn from the fares priced above zero, and save the model as the current one at a path."""
+        """Learn from the fares priced above zero, and save the model at a path."""
         spark = fares.sparkSession
         with temporary_folder(spark) as folder:
-            cells = stage(_training_cells(fares), folder)
-            return cls(Publication(spark, path).publish(_model_tables(cells, routes)))
+            cells = stage(_training_cells(fares, routes), folder)
+            return cls(Publication(spark, path).publish(_model_tables(cells)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FarePriceModel":

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareloom.functions import text
+from fareloom.functions import computed_once, text
 from fareloom.functions.money import PricePool, to_cents
 from fareloom.operators.history import bookable, pool, roll_up, with_fetch_date
 from fareloom.scale.ordered import top_rows
@@ -77,9 +77,10 @@ def price_duration_frontier(fares: DataFrame) -> DataFrame:
     market = (*ROUTE, "departure_date", "fetch_date")
     cheapest_per_duration = (
         with_fetch_date(bookable(fares))
-        .groupBy(*market, text.duration_minutes("duration").alias("duration_minutes"))
-        .agg(F.min(F.struct("price_total", "id")).alias("offer"))
+        .withColumn("duration_minutes", computed_once(text.duration_minutes("duration")))
         .dropna(subset="duration_minutes")
+        .groupBy(*market, "duration_minutes")
+        .agg(F.min(F.struct("price_total", "id")).alias("offer"))
         .select("offer.id", *market, "offer.price_total", "duration_minutes")
     )
     faster = (

@@ -45,7 +45,8 @@ def resolve_fx_rates(
     )
 
     def rate_row(code: str, rate: Column, source: Column) -> Column:
-        return F.struct(F.lit(code).alias("currency"), rate.alias("rate"), source.alias("rate_source"))
+        currency = F.lit(code).alias("currency")
+        return F.struct(currency, rate.alias("rate"), source.alias("rate_source"))
 
     rates = [rate_row(HOME_CURRENCY, F.lit(1.0), F.lit("fixed"))]
     for code, fallback in fallback_rates.items():
@@ -93,9 +94,9 @@ def daily_rates(quotes: DataFrame) -> DataFrame:
     closes = quotes.where(_is_sound(F.col("close")) & (code != "")).select(
         code.alias("source_currency"), "quote_date", F.col("close").alias("rate")
     )
-    next_date = F.lead("quote_date").over(Window.partitionBy("source_currency").orderBy("quote_date"))
+    in_time = Window.partitionBy("source_currency").orderBy("quote_date")
     return (
-        closes.withColumn("valid_to", F.date_sub(next_date, 1))
+        closes.withColumn("valid_to", F.date_sub(F.lead("quote_date").over(in_time), 1))
         .withColumn("valid_to", F.coalesce("valid_to", _last_quoted(quotes)))
         .select(
             "source_currency",

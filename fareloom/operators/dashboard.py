@@ -11,6 +11,7 @@ from fareloom.operators.history import (
     at_horizons,
     by_horizon,
     horizon_columns,
+    latest_date,
     latest_days,
     pool,
     pool_at,
@@ -30,6 +31,7 @@ from fareloom.settings import BASE_HORIZON, DEMAND_THRESHOLD, HORIZONS, NEAR_HOR
 from fareloom.sources.schemas import ROUTE
 
 ALL_REGIONS = "All regions"
+PANELS = ("network", "region", "route", "region_day", "route_day", "latest")
 
 _COMPARED = (NEAR_HORIZON, BASE_HORIZON)
 
@@ -146,8 +148,8 @@ def observed_routes(history: DataFrame, routes: DataFrame, n_default: int = 4) -
     own_region = F.when(in_configured_region(routes) & (region != ALL_REGIONS), region)
     entries = (
         describe_routes(history.select(*ROUTE).distinct(), routes)
-        .select(F.array(F.lit(ALL_REGIONS), own_region).alias("choices"), route_name().alias("route"))
-        .select(F.explode("choices").alias("region_choice"), "route")
+        .withColumn("choices", F.array(F.lit(ALL_REGIONS), own_region))
+        .select(F.explode("choices").alias("region_choice"), route_name().alias("route"))
         .dropna(subset="region_choice")
         .distinct()
     )
@@ -155,3 +157,41 @@ def observed_routes(history: DataFrame, routes: DataFrame, n_default: int = 4) -
     return with_row_number(reusable(entries), "place", ["region_choice"], "route").withColumns(
         {"place": place.cast("int"), "is_default": place <= n_default}
     )
+
+
+def price_panels(
+    history: DataFrame, routes: DataFrame, horizons: Sequence[int] = HORIZONS
+) -> DataFrame:
+    """Count, average and lowest price per panel, item, day and horizon, from one aggregation.
+
+    The panels answer any setting of the controls by a filter alone. Those that cover the whole
+    history carry its latest day.
+    """
+    day, last_day = F.col("fetch_date"), F.col("last_day")
+    region, route = F.col("region"), F.col("route")
+    charted = F.col("days_ahead").isin(*horizons)
+    configured = charted & F.col("is_configured")
+    # For each of PANELS: which rows it takes, and the item and date under which it counts them.
+    contents = [
+        (charted, F.lit("all"), last_day),
+        (configured, region, last_day),
+        (configured, route, last_day),
+        (charted, region, day),
+        (charted, route, day),
+        (day == last_day, region, day),
+    ]
+    cells = [
+        F.when(takes, F.struct(F.lit(name).alias("panel"), item.alias("item"), date.alias("date")))
+        for name, (takes, item, date) in zip(PANELS, contents, strict=True)
+    ]
+    placed = (
+        regional_totals(history, routes, "fetch_date", "days_ahead")
+        .withColumn("last_day", latest_date(history))
+        .withColumn("is_configured", in_configured_region(routes))
+        .select("*", F.inline(F.array(*cells)))
+        .dropna(subset="panel")
+        .withColumn("fetch_date", F.col("date"))
+    )
+    keys = ("panel", "item", "fetch_date", "days_ahead")
+    avg_price = pool().mean.alias("avg_price")
+    return roll_up(placed, *keys).select(*keys, "n_prices", avg_price, "min_price")

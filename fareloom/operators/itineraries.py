@@ -64,9 +64,8 @@ def stopovers(network: DataFrame) -> DataFrame:
     """
 
     def link(outward: bool, airport: str, other: str) -> Column:
-        return F.struct(
-            F.lit(outward).alias("outward"), F.col(airport).alias("airport"), F.col(other).alias("via")
-        )
+        ends = F.col(airport).alias("airport"), F.col(other).alias("via")
+        return F.struct(F.lit(outward).alias("outward"), *ends)
 
     end = ["outward", "airport"]
     both_ends = F.array(link(True, "origin", "destination"), link(False, "destination", "origin"))
@@ -89,7 +88,7 @@ def stopovers(network: DataFrame) -> DataFrame:
 
 
 def split_ticket_savings(fares: DataFrame) -> DataFrame:
-    """Days on which two tickets through a third airport cost less than a route's own lowest fare."""
+    """Days on which two tickets through a third airport undercut a route's own lowest fare."""
     lows = reusable(_daily_lows(fares))
     first_legs = lows.withColumnsRenamed({"destination": "via", "cents": "first_cents"})
     second_legs = lows.withColumnsRenamed({"origin": "via", "cents": "second_cents"})

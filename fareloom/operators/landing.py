@@ -6,14 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from fareloom.functions import text
-from fareloom.functions.documents import (
-    is_object,
-    is_string_or_null,
-    json_string,
-    parse_object,
-    parsed_once,
-)
+from fareloom.functions import computed_once, text
+from fareloom.functions.documents import is_object, is_string_or_null, json_string, parse_object
 from fareloom.operators.history import with_fetch_date
 from fareloom.operators.offers import all_offers
 from fareloom.scale.lookup import join_lookup
@@ -53,6 +47,15 @@ _PAYLOAD = record(
     attempts=attempts_of(record(**dict.fromkeys(_FLIGHT_TEXTS, _ANY), is_best=BOOLEAN), _ANY),
 )
 
+_EXPORT_PARSERS = {
+    "fetched_at": text.parse_timestamp,
+    "departure_date": text.parse_date,
+    "days_ahead": text.parse_count,
+    "price_total": text.parse_decimal,
+    "price_base": text.parse_decimal,
+    "stops": text.parse_count,
+}
+
 
 class LandedOffers(NamedTuple):
     """What valid lines hold: one request each, with or without offers."""
@@ -79,7 +82,7 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
     """Add ``response``: the payload as a typed response, or null if it is not a valid one."""
     body = F.col("body")
     parsed = spread(lines, "line_id").withColumn(
-        "body", parsed_once(parse_object("payload", _PAYLOAD))
+        "body", computed_once(parse_object("payload", _PAYLOAD))
     )
     typed = parsed.select(
         *lines.columns,
@@ -96,7 +99,7 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
     response = F.when(
         is_complete & _is_well_shaped(F.col("attempts")), F.struct(*REQUESTS.names, attempts)
     )
-    return typed.select(*lines.columns, parsed_once(response).alias("response"))
+    return typed.select(*lines.columns, computed_once(response).alias("response"))
 
 
 def scan_offers(lines: DataFrame) -> LandedOffers:
@@ -130,32 +133,29 @@ def judge_lines(parsed: DataFrame) -> DataFrame:
     return judged.select(*lines.columns, verdict.alias("verdict"))
 
 
-def _typed_export_columns() -> dict[str, Column]:
-    return {
-        "fetched_at": text.parse_timestamp("fetched_at"),
-        "departure_date": text.parse_date("departure_date"),
-        "days_ahead": text.parse_count("days_ahead"),
-        "price_total": text.parse_decimal("price_total"),
-        "price_base": text.parse_decimal("price_base"),
-        "stops": text.parse_count("stops"),
-    }
-
-
-def _export_reject_reason() -> Column:
-    """Names the first required column of an exported row that cannot be read; null if none."""
-    typed = _typed_export_columns()
-    required = {name: typed[name] for name in ("fetched_at", "departure_date", "days_ahead")}
+def _judge_export(export: DataFrame) -> DataFrame:
+    """Add the ``typed`` values of each row, and as ``reject_reason`` its first unreadable one."""
+    typed = F.struct(*[parse(name).alias(name) for name, parse in _EXPORT_PARSERS.items()])
+    required = {c: F.col("typed")[c] for c in ("fetched_at", "departure_date", "days_ahead")}
     required |= {code: F.nullif(F.col(code), F.lit("")) for code in ROUTE}
-    return F.coalesce(*[F.when(value.isNull(), f"bad_{name}") for name, value in required.items()])
+    reasons = [F.when(value.isNull(), f"bad_{name}") for name, value in required.items()]
+    return (
+        spread(export, "id")
+        .withColumn("typed", computed_once(typed))
+        .withColumn("reject_reason", F.coalesce(*reasons))
+    )
 
 
 def scan_fares(export: DataFrame) -> DataFrame:
-    """The valid rows of a text dump as typed fares with their observation day, once per id."""
-    typed = export.where(_export_reject_reason().isNull()).withColumns(_typed_export_columns())
-    return with_fetch_date(typed.select(FARES.names).distinct())
+    """The valid rows of a text dump as typed fares with their observation day, once per id.
+
+    A row needs a readable time, date and horizon, and both airports. Other values may be null.
+    """
+    valid = _judge_export(export).where(F.col("reject_reason").isNull())
+    fares = valid.withColumns({name: F.col("typed")[name] for name in _EXPORT_PARSERS})
+    return with_fetch_date(fares.select(FARES.names).distinct())
 
 
 def rejected_export_rows(export: DataFrame) -> DataFrame:
     """The rows that ``scan_fares`` leaves out, unchanged, with a ``reject_reason``."""
-    judged = export.withColumn("reject_reason", _export_reject_reason())
-    return judged.dropna(subset="reject_reason").distinct()
+    return _judge_export(export).dropna(subset="reject_reason").drop("typed").distinct()

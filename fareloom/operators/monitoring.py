@@ -167,7 +167,10 @@ def route_freshness(history: DataFrame, routes: DataFrame) -> DataFrame:
     observed = (
         as_totals(history)
         .groupBy(*ROUTE)
-        .agg(F.max("last_fetch").alias("last_fetch"), F.count_distinct("fetch_date").alias("n_days"))
+        .agg(
+            F.max("last_fetch").alias("last_fetch"),
+            F.count_distinct("fetch_date").alias("n_days"),
+        )
     )
     state = (
         F.when(F.col("listed").isNull(), "unlisted")

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions import text
+from fareloom.functions.money import PricePool, to_cents
 from fareloom.settings import DEFAULT_RULES, FETCH_MODES, HOME_CURRENCY, MAX_OFFERS, IngestRules
 from fareloom.sources import schemas
-from fareloom.sources.schemas import REQUESTS, ROUTE
+from fareloom.sources.schemas import REQUESTS, ROUTE, SERIES
 
 OFFER_KEY = ("request_id", "attempt_pos", "offer_pos")
 
@@ -48,19 +49,22 @@ def cap_offers(responses: DataFrame, max_offers: int = MAX_OFFERS) -> DataFrame:
     return responses.withColumn("attempts", F.transform("attempts", capped))
 
 
-def select_source_mode(capped: DataFrame, modes: Sequence[str] = FETCH_MODES) -> DataFrame:
+def select_source_mode(
+    responses: DataFrame, modes: Sequence[str] = FETCH_MODES, max_offers: int = MAX_OFFERS
+) -> DataFrame:
     """Add ``winner_pos``, the position of the attempt that supplies a request's fares.
 
     Attempts are tried by the order of ``modes``, then by list order. The first with a usable price
-    wins; the position is null if there is none.
+    within the offer cap wins; the position is null if there is none.
     """
 
     def mode_if_usable(attempt: Column) -> Column:
-        return F.when(F.exists(attempt["flights"], _is_usable), attempt["fetch_mode"])
+        first_offers = F.slice(attempt["flights"], 1, max_offers)
+        return F.when(F.exists(first_offers, _is_usable), attempt["fetch_mode"])
 
     first_of_mode = [F.nullifzero(F.array_position("usable_modes", mode)) for mode in modes]
     return (
-        capped.withColumn("usable_modes", F.transform("attempts", mode_if_usable))
+        responses.withColumn("usable_modes", F.transform("attempts", mode_if_usable))
         .withColumn("winner_pos", (F.coalesce(*first_of_mode) - 1).cast("int"))
         .drop("usable_modes")
     )
@@ -68,7 +72,8 @@ def select_source_mode(capped: DataFrame, modes: Sequence[str] = FETCH_MODES) ->
 
 def decide_requests(responses: DataFrame, rules: IngestRules = DEFAULT_RULES) -> DataFrame:
     """Responses with capped attempts and the ``winner_pos`` among them."""
-    return select_source_mode(cap_offers(responses, rules.max_offers), rules.modes)
+    decided = select_source_mode(responses, rules.modes, rules.max_offers)
+    return cap_offers(decided, rules.max_offers)
 
 
 def _flatten(attempts: DataFrame) -> DataFrame:
@@ -217,3 +222,34 @@ def ingest_funnel(responses: DataFrame, rules: IngestRules = DEFAULT_RULES) -> D
             F.sum("saved").alias("n_saved"),
         )
     )
+
+
+def offer_cap_bias(converted: DataFrame, max_offers: int = MAX_OFFERS) -> DataFrame:
+    """Per series, how much the offer cap overstates the lowest fare of a search.
+
+    The cap keeps the first offers, not the cheapest. Pass the winning attempts' offers before the
+    cap, converted to dollars. Searches that keep no price above zero are left out.
+    """
+    price, is_kept = F.col("price_usd"), F.col("offer_pos") < max_offers
+    kept_low, true_low = F.col("kept_low"), F.col("true_low")
+    n_requests = F.count("*")
+    kept, true = PricePool(F.sum(kept_low), n_requests), PricePool(F.sum(true_low), n_requests)
+    return (
+        converted.where(price > 0)
+        .groupBy("request_id", *SERIES)
+        .agg(
+            to_cents(F.min(F.when(is_kept, price))).alias("kept_low"),
+            to_cents(F.min(price)).alias("true_low"),
+            F.bool_or(~is_kept).alias("was_cut"),
+        )
+        .dropna(subset="kept_low")
+        .groupBy(*SERIES)
+        .agg(
+            n_requests.alias("n_requests"),
+            F.count_if("was_cut").alias("n_cut"),
+            F.count_if(true_low < kept_low).alias("n_missed"),
+            kept.mean.alias("avg_kept_low"),
+            true.mean.alias("avg_true_low"),
+            kept.percent_change_from(true).alias("overstated_pct"),
+        )
+    )

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from fareloom.functions import documents, text
+from fareloom.functions import computed_once, documents, text
 from fareloom.functions.dates import month_start
 from fareloom.functions.money import round_to_cents
 from fareloom.operators.currency import with_historical_rate
 from fareloom.operators.history import pool, roll_up, with_any_price, with_fetch_date
-from fareloom.operators.routes import listed_routes, regional_totals
+from fareloom.operators.routes import current_routes, listed_routes, regional_totals
 from fareloom.scale.lookup import join_lookup
 from fareloom.scale.sizing import spread
 from fareloom.settings import HOME_CURRENCY, HORIZONS
@@ -23,7 +23,7 @@ _CONTENT = [name for name in FARES.names if name != "id"]
 def audit_fares(
     fares: DataFrame, routes: DataFrame, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
-    """Per observation day, how many fares break each assumption of the reports, and how many none."""
+    """Per day, how many fares break each assumption of the reports, and how many break none."""
     price = F.col("price_total")
     faults = {
         "n_no_price": price.isNull(),
@@ -46,6 +46,22 @@ def audit_fares(
     )
 
 
+def misspelled_routes(history: DataFrame, routes: DataFrame) -> DataFrame:
+    """Unlisted routes that are listed ones but for case and white space, with the fares affected.
+
+    Reports match codes exactly, so these fares are missing from their route and their region.
+    """
+    meant = {f"listed_{code}": text.airport_code(code) for code in ROUTE}
+    listed = current_routes(routes).select(*ROUTE, "region")
+    return (
+        roll_up(history, *ROUTE)
+        .join(listed, list(ROUTE), "anti")
+        .withColumns(meant)
+        .join(listed.toDF(*meant, "region"), list(meant))
+        .select(*ROUTE, *meant, "region", F.col("n_rows").alias("n_fares"), "last_fetch")
+    )
+
+
 def copy_sets(fares: DataFrame) -> DataFrame:
     """One row per set of fares that differ only in id: the first, ``n_copies`` and ``last_id``."""
     sets = fares.groupBy(_CONTENT).agg(
@@ -73,7 +89,7 @@ def _with_audit_copy(fares: DataFrame, *fields: str) -> DataFrame:
     """Add ``audit``: these fields of ``raw_offer`` as variants, or null if it is unreadable."""
     schema = record(**dict.fromkeys(fields, VariantType()))
     audit = documents.parse_object(documents.nan_as_null("raw_offer"), schema)
-    return spread(fares, "id").withColumn("audit", documents.parsed_once(audit))
+    return spread(fares, "id").withColumn("audit", computed_once(audit))
 
 
 def _with_original_price(fares: DataFrame) -> DataFrame:
@@ -127,7 +143,7 @@ def reprice_fares(fares: DataFrame, quotes: DataFrame) -> DataFrame:
     old_price, new_price = F.col("price_total"), F.col("new_price")
     repriced = F.col("repriced")
     return (
-        with_historical_rate(_with_original_price(fares), quotes)
+        with_historical_rate(_with_original_price(fares.select(FARES.names)), quotes)
         .withColumn("new_price", text.price_amount("price_raw") * F.col("rate"))
         .withColumn("new_price", round_to_cents(new_price))
         .withColumn("repriced", new_price.isNotNull() & ~new_price.eqNullSafe(old_price))

@@ -57,7 +57,7 @@ def open_searches(
     horizons: Sequence[int] = HORIZONS,
     rules: IngestRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The searches that the newest run among the responses has not made, or only without success."""
+    """The searches that the newest run among the responses has yet to make with success."""
     newest_run = responses.agg(F.max("run_id")).scalar()
     made = (
         request_outcomes(responses.where(F.col("run_id") == newest_run), rules)

@@ -99,6 +99,14 @@ def ingest_funnel(spark: SparkSession, data_folder: str) -> DataFrame:
     return offers.ingest_funnel(Tables(spark, data_folder).response_prices)
 
 
+def offer_cap_bias(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How often, and by how much, keeping only the first ten offers misses the lowest fare."""
+    requests = offers.distinct_requests(Tables(spark, data_folder).response_prices)
+    priced = offers.priced_offers(offers.winning_offers(offers.select_source_mode(requests)))
+    run_rates = resolve_fx_rates(spark, data_folder)
+    return offers.offer_cap_bias(currency.convert_to_usd(priced, run_rates))
+
+
 def append_fares(spark: SparkSession, data_folder: str) -> DataFrame:
     """The history as read back after loading it into a new table stored by day."""
     store = FareStore(spark, scratch_folder(spark))

@@ -51,7 +51,7 @@ def analysis_report(spark: SparkSession, data_folder: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_folder: str) -> DataFrame:
     """The price panels that a dashboard refresh writes, as one table."""
     written = publish.dashboard_refresh(spark, data_folder, scratch_folder(spark))
-    return _stack({name: written[name] for name in publish.PANELS}, "panel")
+    return _stack({name: written[name] for name in dashboard.PANELS}, "panel")
 
 
 def enrich_routes(spark: SparkSession, data_folder: str) -> DataFrame:

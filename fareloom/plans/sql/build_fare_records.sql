@@ -17,8 +17,10 @@ WITH requests AS (
     QUALIFY rank() OVER (PARTITION BY request_id ORDER BY fetch_mode <> 'local', attempt_pos) = 1
 ), coded AS (
     SELECT *,
-           coalesce(nullif(regexp_extract(flight.price, '^[\t-\r\x{85}\p{Z}]*([A-Z]{3})', 1), ''), 'USD')
-               AS source_currency
+           coalesce(
+               nullif(regexp_extract(flight.price, '^[\t-\r\x{85}\p{Z}]*([A-Z]{3})', 1), ''),
+               'USD'
+           ) AS source_currency
     FROM kept
 ), fallbacks AS (
     SELECT * FROM (VALUES ('TRY', 0.0274::DOUBLE), ('EUR', 1.08), ('GBP', 1.27))

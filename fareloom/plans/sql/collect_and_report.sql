@@ -17,8 +17,10 @@ WITH requests AS (
     QUALIFY rank() OVER (PARTITION BY request_id ORDER BY fetch_mode <> 'local', attempt_pos) = 1
 ), coded AS (
     SELECT *,
-           coalesce(nullif(regexp_extract(flight.price, '^[\t-\r\x{85}\p{Z}]*([A-Z]{3})', 1), ''), 'USD')
-               AS source_currency
+           coalesce(
+               nullif(regexp_extract(flight.price, '^[\t-\r\x{85}\p{Z}]*([A-Z]{3})', 1), ''),
+               'USD'
+           ) AS source_currency
     FROM kept
 ), fallbacks AS (
     SELECT * FROM (VALUES ('TRY', 0.0274::DOUBLE), ('EUR', 1.08), ('GBP', 1.27))
@@ -29,7 +31,9 @@ WITH requests AS (
     FROM runs
 ), live AS (
     SELECT run_id, ticker, close
-    FROM quoted_runs JOIN fx_quotes USING (quote_date) WHERE close > 0 AND NOT isnan(close)
+    FROM quoted_runs JOIN fx_quotes USING (quote_date)
+    -- NaN is tested as text because Parquet statistics lead DuckDB to skip isnan().
+    WHERE close > 0 AND close::VARCHAR NOT LIKE '%nan'
 ), converted AS (
     SELECT coded.*, coalesce(close, fallback, 1) AS rate,
            printf('%.2f', amount * rate)::DOUBLE AS price_usd

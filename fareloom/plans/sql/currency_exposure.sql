@@ -5,13 +5,17 @@ WITH listed AS (
 ), audited AS (
     SELECT *, CASE WHEN json_valid(raw_offer) AND regexp_matches(raw_offer, '^\s*[{]')
                    THEN raw_offer::JSON END AS audit,
-           CASE json_type(audit, 'price_raw') WHEN 'VARCHAR' THEN audit ->> 'price_raw' END AS price_raw
+           CASE json_type(audit, 'price_raw')
+               WHEN 'VARCHAR' THEN audit ->> 'price_raw' END AS price_raw
     FROM fares
 ), sourced AS (
     SELECT coalesce(region, 'Unknown') AS region,
            date_trunc('month', timezone('UTC', fetched_at))::DATE AS month_start,
            CASE WHEN price_raw IS NULL THEN 'unknown' ELSE
-               coalesce(nullif(regexp_extract(price_raw, '^[\t-\r\x{85}\p{Z}]*([A-Z]{3})', 1), ''), 'USD')
+               coalesce(
+                   nullif(regexp_extract(price_raw, '^[\t-\r\x{85}\p{Z}]*([A-Z]{3})', 1), ''),
+                   'USD'
+               )
            END AS source_currency,
            count(*) AS n_prices, sum(price_total::DECIMAL(18, 2)) AS total
     FROM audited LEFT JOIN listed USING (origin, destination)

@@ -2,7 +2,8 @@
 WITH audited AS (
     SELECT *, CASE WHEN json_valid(raw_offer) AND regexp_matches(raw_offer, '^\s*[{]')
                    THEN raw_offer::JSON END AS audit,
-           CASE json_type(audit, 'price_raw') WHEN 'VARCHAR' THEN audit ->> 'price_raw' END AS price_raw
+           CASE json_type(audit, 'price_raw')
+               WHEN 'VARCHAR' THEN audit ->> 'price_raw' END AS price_raw
     FROM fares
 )
 SELECT id, audit IS NOT NULL AS readable, price_raw,

@@ -1,4 +1,4 @@
--- The history without offers that were listed or saved twice, with each one's copies counted.
+-- The history without offers that were listed or saved twice, with their copies counted.
 WITH sets AS (
     SELECT min(id) AS id, count(*) AS n_copies, * EXCLUDE (id) FROM fares GROUP BY ALL
 )

@@ -10,7 +10,8 @@ WITH classed AS (
     FROM fares GROUP BY origin, destination, fetch_date
 ), islands AS (
     SELECT *, row_number() OVER (PARTITION BY origin, destination ORDER BY fetch_date)
-            - row_number() OVER (PARTITION BY origin, destination, demand ORDER BY fetch_date) AS island
+            - row_number() OVER (PARTITION BY origin, destination, demand ORDER BY fetch_date)
+              AS island
     FROM classed WHERE demand IS NOT NULL
 )
 SELECT origin, destination, min(fetch_date) AS first_date, max(fetch_date) AS last_date, demand,

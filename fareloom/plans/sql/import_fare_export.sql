@@ -6,7 +6,8 @@ WITH valid_export AS (
       AND departure_date SIMILAR TO '\d{4}-\d\d-\d\d' AND year(TRY_CAST(departure_date AS DATE)) > 0
       AND days_ahead SIMILAR TO '[0-9]{1,9}' AND origin <> '' AND destination <> ''
 ), merged AS (
-    SELECT timezone('UTC', fetched_at)::DATE AS fetch_date, days_ahead, price_total, false AS imported
+    SELECT timezone('UTC', fetched_at)::DATE AS fetch_date, days_ahead, price_total,
+           false AS imported
     FROM fares
     UNION ALL
     SELECT fetched_at::TIMESTAMP::DATE, days_ahead::INT,

@@ -8,7 +8,9 @@ WITH fallbacks AS (
     FROM runs
 ), live AS (
     SELECT run_id, ticker, close
-    FROM quoted_runs JOIN fx_quotes USING (quote_date) WHERE close > 0 AND NOT isnan(close)
+    FROM quoted_runs JOIN fx_quotes USING (quote_date)
+    -- NaN is tested as text because Parquet statistics lead DuckDB to skip isnan().
+    WHERE close > 0 AND close::VARCHAR NOT LIKE '%nan'
 )
 SELECT quoted_runs.run_id, source_currency AS currency, quote_date,
        coalesce(close, fallback) AS rate,

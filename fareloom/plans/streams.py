@@ -66,4 +66,4 @@ def stream_confirmed_requests(spark: SparkSession, data_folder: str) -> DataFram
     job = health.ConfirmedRequests(spark, scratch_folder(spark))
     fares = tables.fares.select(*SEARCH)
     log = tables.fetch_log.select("route", "days_ahead", "fetched_at", "status")
-    return backfill(job, [fares, log], "fetched_at", merge=health.request_events)
+    return backfill(job, [fares, log], "fetched_at")

@@ -20,6 +20,12 @@ def audit_fares(spark: SparkSession, data_folder: str) -> DataFrame:
     return quality.audit_fares(tables.fares, tables.routes)
 
 
+def misspelled_routes(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Fares that miss their listed route only because a code is padded or in lower case."""
+    tables = Tables(spark, data_folder)
+    return quality.misspelled_routes(tables.fares, tables.routes)
+
+
 def fare_outliers(spark: SparkSession, data_folder: str) -> DataFrame:
     """Prices far from their route's usual level, such as misread or unconverted amounts."""
     return distribution.fare_outliers(Tables(spark, data_folder).fares)
@@ -37,7 +43,7 @@ def currency_exposure(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def dedupe_fares(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The history without offers that were listed or saved twice, with each one's copies counted."""
+    """The history without offers that were listed or saved twice, with their copies counted."""
     kept = maintain.dedupe_fares(Tables(spark, data_folder).fares, scratch_folder(spark))
     return kept.select(*_FARE_IN_BRIEF, "n_copies")
 

@@ -36,37 +36,41 @@ def join_lookup(
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
+    if facts.isStreaming:
+        fixed = F.lit(STREAM_SALTS)
+        facts, lookup = (side.withColumn("_n_salts", fixed) for side in (facts, lookup))
+    else:
+        key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
+        hot_keys = _hot_keys(facts, key_hash, row_key)
+        facts, lookup = (_with_salt_count(side, key_hash, hot_keys) for side in (facts, lookup))
+
     n_salts = F.col("_n_salts")
-    facts, lookup = _with_salt_counts(facts, lookup, keys, row_key)
     facts = facts.withColumn("_salt", F.pmod(F.hash(*row_key), n_salts)).drop(n_salts)
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop(n_salts)
     return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
-def _with_salt_counts(
-    facts: DataFrame, lookup: DataFrame, keys: list[str], row_key: Sequence[str]
-) -> list[DataFrame]:
-    """Both sides with ``_n_salts``, the number of parts into which each row's key is split."""
-    if facts.isStreaming:
-        return [side.withColumn("_n_salts", F.lit(STREAM_SALTS)) for side in (facts, lookup)]
-
-    key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
-    hot_keys = F.broadcast(_hot_keys(facts, key_hash, row_key))
-    return [
-        side.withColumn("_key_hash", key_hash)
-        .join(hot_keys, "_key_hash", "left")
-        .fillna({"_n_salts": 1})
-        .drop("_key_hash")
-        for side in (facts, lookup)
-    ]
-
-
 def _hot_keys(facts: DataFrame, key_hash: Column, row_key: Sequence[str]) -> DataFrame:
+    """The hashes of the keys that need splitting, each with its number of parts.
+
+    The short list is computed here and now. Both sides of the join then see the very same one, and
+    a chain of lookups does not repeat the plan of the facts inside itself.
+    """
     sampled = facts.where(F.pmod(F.xxhash64(*row_key), F.lit(SAMPLE_STRIDE)) == 0)
-    return (
+    hottest = (
         sampled.groupBy(key_hash.alias("_key_hash"))
         .agg(F.ceil(F.count("*") * SAMPLE_STRIDE / ROWS_PER_SALT).alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
-        .orderBy(F.desc("_n_salts"), "_key_hash")
+        .orderBy(F.desc("_n_salts"))
         .limit(MAX_HOT_KEYS)
     )
+    return facts.sparkSession.createDataFrame(hottest.toArrow())
+
+
+def _with_salt_count(rows: DataFrame, key_hash: Column, hot_keys: DataFrame) -> DataFrame:
+    return (
+        rows.withColumn("_key_hash", key_hash)
+        .join(F.broadcast(hot_keys), "_key_hash", "left")
+        .fillna({"_n_salts": 1})
+        .drop("_key_hash")
+    )

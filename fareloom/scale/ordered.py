@@ -12,12 +12,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fareloom.functions import computed_once
 from fareloom.scale.sizing import is_small
 
 # The usual number of rows in a block.
 BLOCK_ROWS = 250_000
-# Bounds the broadcast list of cut points. Blocks grow so that about half of it is needed.
-MAX_CUTS = 2**17 - 1
+# Blocks grow beyond this number of cuts. Never more than twice as many are broadcast.
+MAX_CUTS = 50_000
 
 _BLOCK = "_block"
 
@@ -26,18 +27,22 @@ def _up_to_here(keys: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def _with_blocks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add a block number that rises with ``order``; it is null in groups that were not cut.
+def _with_blocks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame | None:
+    """Add a block number that rises with ``order``, null in uncut groups; None if one block does.
 
     Rows picked by hash start new blocks. Every evaluation thus cuts at the same places, and a
     group gets cuts in proportion to its size.
     """
-    stride = max(BLOCK_ROWS, 2 * rows.count() // MAX_CUTS)
+    n_rows = 0 if is_small(rows) else rows.count()
+    if n_rows <= 2 * BLOCK_ROWS:
+        return None
+    stride = max(BLOCK_ROWS, n_rows // MAX_CUTS)
+    cut_limit = 2 * n_rows // stride
     cuts = (
         rows.select(*keys, order)
         .where(F.pmod(F.xxhash64(*keys, order), F.lit(stride)) == 0)
         .orderBy(*keys, order)
-        .limit(MAX_CUTS)
+        .limit(cut_limit)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set(order)).alias("_cuts"))
     )
@@ -46,13 +51,14 @@ def _with_blocks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     else:
         rows = rows.withColumn("_cuts", cuts.scalar())
 
-    # A binary search for the number of cuts at or before each row.
+    # A binary search for the number of cuts at or before each row. It is unrolled so that it stays
+    # in generated code, where the list of cuts is shared by all rows rather than copied into each.
     block = F.col(_BLOCK)
     rows = rows.withColumn(_BLOCK, F.when(F.col("_cuts").isNotNull(), 0))
-    for bit in reversed(range(MAX_CUTS.bit_length())):
+    for bit in reversed(range(cut_limit.bit_length())):
         reached = F.get("_cuts", block + (2**bit - 1)) <= F.col(order)
         rows = rows.withColumn(_BLOCK, F.when(reached, block + 2**bit).otherwise(block))
-    return rows.drop("_cuts")
+    return rows.drop("_cuts").withColumn(_BLOCK, computed_once(block))
 
 
 def _running(
@@ -64,10 +70,10 @@ def _running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Replace column ``name`` with its aggregate over the group's rows so far."""
-    if is_small(rows):
+    blocked = _with_blocks(rows, keys, order)
+    if blocked is None:
         return rows.withColumn(name, aggregate(name).over(_up_to_here(keys, order)))
 
-    blocked = _with_blocks(rows, keys, order)
     block_key = [*keys, _BLOCK]
     earlier_blocks = _up_to_here(keys, _BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     # At most two rows per cut, so MAX_CUTS bounds this broadcast too.
@@ -124,10 +130,10 @@ def with_trailing(
         frame = Window.partitionBy(*partition).orderBy(order).rowsBetween(-n, -1)
         return table.withColumns({name: each.over(frame) for name, each in aggregates.items()})
 
-    if is_small(rows):
+    blocked = _with_blocks(rows, keys, order)
+    if blocked is None:
         return windowed(rows, keys)
 
-    blocked = _with_blocks(rows, keys, order)
     block, block_key = F.col(_BLOCK), [*keys, _BLOCK]
     # Every block after the first holds a row, so a row can be needed at most n blocks later.
     lead_in = last_rows(blocked.where(block.isNotNull()), block_key, order, n).withColumn(

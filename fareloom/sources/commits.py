@@ -7,12 +7,10 @@ Spark's own streaming checkpoints do.
 """
 
 from collections.abc import Callable, Collection, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,13 +23,6 @@ from fareloom.sources.tables import empty_table, read_parquet
 COMMIT = "commit"
 
 
-def _write(rows: DataFrame, path: str, partition_by: str | None) -> None:
-    if partition_by is None:
-        rows.write.parquet(path)
-    else:
-        clustered_by(rows, partition_by).write.partitionBy(partition_by).parquet(path)
-
-
 @dataclass(frozen=True)
 class Output:
     """A folder of numbered commits."""
@@ -81,14 +72,10 @@ class Publication(Output):
     """A set of tables that are replaced together: the last commit is the current edition."""
 
     def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write the tables side by side as a new edition, and return them as read back."""
-        with self.commit() as pending, ThreadPoolExecutor(len(tables)) as pool:
-
-            @inheritable_thread_target(self.spark)
-            def write(name: str) -> None:
-                tables[name].write.parquet(f"{pending}/{name}")
-
-            list(pool.map(write, tables))
+        """Write the tables as a new edition, and return them as read back."""
+        with self.commit() as pending:
+            for name, rows in tables.items():
+                rows.write.parquet(f"{pending}/{name}")
         edition = self.current_folder()
         return {
             name: read_parquet(self.spark, f"{edition}/{name}", rows.schema)
@@ -119,9 +106,12 @@ class AppendTable(Output):
         return read_parquet(self.spark, self.path, schema).select(schema.names)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add rows as one commit. Columns that they lack are stored as null."""
+        """Add rows as one commit. Columns that they lack are stored as null.
+
+        Each task writes a file for every partition that it meets, so pass rows ``clustered_by`` it.
+        """
         with self.commit(number) as pending:
-            _write(rows.to(self.schema), pending, self.partition_by)
+            rows.to(self.schema).write.parquet(pending, partitionBy=self.partition_by)
 
 
 @dataclass(frozen=True)
@@ -164,8 +154,11 @@ class MergedTable(Output):
         self, rows: DataFrame, number: int | None = None, partitions: Collection[str] = ()
     ) -> None:
         """Replace the partitions in which the rows lie, and those named even if they get none."""
+        rows = rows.to(self.schema)
+        if self.partition_by is not None:
+            rows = clustered_by(rows, self.partition_by)
         with self.commit(number) as pending:
-            _write(rows.to(self.schema), pending, self.partition_by)
+            rows.write.parquet(pending, partitionBy=self.partition_by)
             for value in partitions:
                 folders.make_folder(self.spark, f"{pending}/{self.partition_by}={value}")
 

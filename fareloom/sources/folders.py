@@ -41,14 +41,22 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The values in the names of a folder's ``column=value`` children; none if it is absent."""
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that Spark does not treat as hidden; none if it is absent."""
     file_system, located = _locate(spark, folder)
     if not file_system.exists(located):
         return []
-    prefix = f"{column}="
     names = (child.getPath().getName() for child in file_system.listStatus(located))
-    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values in the names of a folder's ``column=value`` children, which must be all it has."""
+    prefix, names = f"{column}=", children(spark, folder)
+    for name in names:
+        if not name.startswith(prefix):
+            raise ValueError(f"{folder} holds {name}, but should hold only {prefix}... folders")
+    return [name.removeprefix(prefix) for name in names]
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.dates import utc_date
+from fareloom.scale.sizing import clustered_by
 from fareloom.sources import schemas
 from fareloom.sources.commits import AppendTable
 from fareloom.sources.schemas import DATE, INT, LONG, STRING, record
@@ -33,7 +34,8 @@ class NumberedTable(AppendTable):
         self.create()
         n_rows, highest_id = rows.agg(F.count("*"), F.max("id")).first()
         if n_rows:
-            self.append(rows, max(highest_id, self.id_ceiling() + 1))
+            arranged = clustered_by(rows, self.partition_by) if self.partition_by else rows
+            self.append(arranged, max(highest_id, self.id_ceiling() + 1))
         return n_rows
 
     def add_with_new_ids(self, rows: DataFrame, slot: Column, n_slots: int) -> None:

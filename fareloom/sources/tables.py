@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,15 +27,34 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(columns).limit(0)
 
 
+def _require_columns(spark: SparkSession, path: str, schema: StructType) -> None:
+    try:
+        present = spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return  # A table without any files yet.
+        raise
+    if absent := [name for name in schema.names if name not in present]:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+
+
 @dataclass(frozen=True)
 class Tables:
-    """The tables of one data folder. Each access lists the table's files anew."""
+    """The tables of one data folder. Each access lists the table's files anew.
+
+    Spark reads a column that the files lack as null. With ``strict`` that is an error instead, at
+    the cost of looking into one file per table.
+    """
 
     spark: SparkSession
     folder: str
+    strict: bool = False
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        rows = read_parquet(self.spark, table_path(self.folder, name), schema)
+        path = table_path(self.folder, name)
+        rows = read_parquet(self.spark, path, schema)
+        if self.strict:
+            _require_columns(self.spark, path, schema)
         # A table stored by day keeps that column, so that filters on it skip whole folders.
         return rows.select([c for c in rows.columns if c in schema.names or c == "fetch_date"])
 

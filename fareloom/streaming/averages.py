@@ -10,7 +10,17 @@ from fareloom.operators.history import TOTALS, at_horizons, by_horizon, pool, po
 from fareloom.operators.routes import enrich_routes, regional_totals
 from fareloom.settings import BASE_HORIZON, NEAR_HORIZON
 from fareloom.sources import folders
-from fareloom.sources.schemas import DATE, DOUBLE, INT, LONG, ROUTE, ROUTE_KEY, SEARCH, STRING, record
+from fareloom.sources.schemas import (
+    DATE,
+    DOUBLE,
+    INT,
+    LONG,
+    ROUTE,
+    ROUTE_KEY,
+    SEARCH,
+    STRING,
+    record,
+)
 from fareloom.sources.tables import empty_table, read_parquet
 from fareloom.streaming.base import MergingJob, StreamJob
 

@@ -1,6 +1,6 @@
 """Building a streaming job's table from stored rows, by feeding them to it in order."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,30 +23,27 @@ def delivery_number(rows: DataFrame, order: str, n_deliveries: int = N_DELIVERIE
 
 
 def backfill(
-    job: StreamJob,
-    tables: Sequence[DataFrame],
-    order: str,
-    merge: Callable[..., DataFrame] = lambda stream: stream,
-    n_deliveries: int = N_DELIVERIES,
+    job: StreamJob, tables: Sequence[DataFrame], order: str, n_deliveries: int = N_DELIVERIES
 ) -> DataFrame:
-    """Run a new job over stored tables in rising ``order``, and return its results.
+    """Run a new job over stored tables, one per input stream, and return its results.
 
-    The rows land in a few deliveries, and the job is started and stopped for each, just as it is
-    under a schedule. For several tables, ``merge`` makes the job's one stream out of theirs. The
-    n-th table lands in ``_landing/n`` inside the job's folder, where the job can be fed further.
+    The rows land in a few deliveries of rising ``order``, and the job is started and stopped for
+    each, just as it is under a schedule. Table n lands in ``_landing/n`` inside the job's folder,
+    where the job can be fed further.
     """
     spark = job.spark
+    waiting, landing = f"{job.folder}/_waiting", f"{job.folder}/_landing"
     streams = []
     for index, rows in enumerate(tables):
         numbered = rows.withColumn("delivery", delivery_number(rows, order, n_deliveries))
-        numbered.write.partitionBy("delivery").parquet(f"{job.folder}/_waiting/{index}")
-        folders.make_folder(spark, f"{job.folder}/_landing/{index}")
-        streams.append(read_landing(spark, f"{job.folder}/_landing/{index}", rows.schema))
+        numbered.write.partitionBy("delivery").parquet(f"{waiting}/{index}")
+        folders.make_folder(spark, f"{landing}/{index}")
+        streams.append(read_landing(spark, f"{landing}/{index}", rows.schema))
 
     for delivery in range(n_deliveries):
         for index in range(len(tables)):
-            waiting = f"{job.folder}/_waiting/{index}/delivery={delivery}"
-            if folders.exists(spark, waiting):
-                folders.rename(spark, waiting, f"{job.folder}/_landing/{index}/{delivery}")
-        job.catch_up(merge(*streams))
+            due = f"{waiting}/{index}/delivery={delivery}"
+            if folders.exists(spark, due):
+                folders.rename(spark, due, f"{landing}/{index}/{delivery}")
+        job.catch_up(*streams)
     return job.read()

@@ -11,17 +11,17 @@ from fareloom.sources.commits import MergedTable
 
 
 def read_landing(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files that appear anywhere under a folder, as a stream with a declared schema."""
-    reader = spark.readStream.format(file_format).schema(schema).options(recursiveFileLookup=True)
+    """The Parquet files that appear anywhere under a folder, as a stream with a declared schema.
+
+    The folder may be a table of a ``FareStore``, whose commits then arrive as they are made.
+    """
+    # By default Spark silently skips a file whose time is a week behind the newest one's.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("timeZone", "UTC").load(folder)
+    return reader.parquet(folder)
 
 
 class StreamJob(ABC):
@@ -39,13 +39,19 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The results so far."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _input(self, *streams: DataFrame) -> DataFrame:
+        """The job's input as one stream. A job with several sources joins them here."""
+        (stream,) = streams
+        return stream
+
+    def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job, ready to be started with any trigger. It resumes where it last stopped."""
-        return self._sink(stream).option("checkpointLocation", f"{self.folder}/_checkpoint")
+        checkpoint = f"{self.folder}/_checkpoint"
+        return self._sink(self._input(*streams)).option("checkpointLocation", checkpoint)
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame) -> None:
         """Process whatever has arrived and stop, as a scheduled run does."""
-        self.writer(stream).trigger(availableNow=True).start().awaitTermination()
+        self.writer(*streams).trigger(availableNow=True).start().awaitTermination()
 
 
 class MergingJob(StreamJob):
@@ -62,7 +68,7 @@ class MergingJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = MergedTable(spark, folder, self.schema, self.partition_by)
+        self.table = MergedTable(spark, f"{folder}/table", self.schema, self.partition_by)
 
     @abstractmethod
     def summarize(self, batch: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ class FetchHealth(StreamJob):
 
     @property
     def _table(self) -> MergedTable:
-        return MergedTable(self.spark, self.folder, self.schema)
+        return MergedTable(self.spark, f"{self.folder}/table", self.schema)
 
     def _publish(self, hours: DataFrame, _batch_id: int) -> None:
         self._table.replace(hours)
@@ -72,7 +72,7 @@ class RouteOutages(MergingJob):
     partition_by = "week"
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        """Errors in one slot of the gap's length always belong together, so each slot is one row."""
+        """Errors in one slot of the gap's length belong together, so each slot is one row."""
         return (
             batch.where(failed())
             .groupBy("route", time_slot("fetched_at", self.MAX_GAP_SECONDS).alias("slot"))
@@ -115,18 +115,12 @@ class RouteOutages(MergingJob):
         return self.table.read().drop("week")
 
 
-def request_events(fares: DataFrame, log: DataFrame) -> DataFrame:
-    """Fares and logged successes as one stream, in which only fares have an origin."""
-    offers = fares.select(*SEARCH, logged_route_name().alias("route"))
-    successes = log.where(succeeded()).select(*LOGGED_SERIES, "fetched_at")
-    return offers.unionByName(successes, allowMissingColumns=True)
-
-
 class ConfirmedRequests(MergingJob):
-    """The searches in ``request_events`` whose success was logged soon after they began.
+    """The searches whose success was logged soon after they began.
 
-    Either side may come first, by any margin, so both are kept in the table. They meet in short
-    time slots, where a running minimum finds each search's next success without forming pairs.
+    The job takes two streams: fares, then log rows. Either side may come first, by any margin, so
+    both are kept in the table. They meet in short time slots, where a running minimum finds each
+    search's next success without forming pairs.
     """
 
     MAX_DELAY_SECONDS = 120
@@ -137,8 +131,15 @@ class ConfirmedRequests(MergingJob):
     schema = record(_EVENT, n_fares=LONG, confirmed_at=TIMESTAMP)
     partition_by = "week"
 
+    def _input(self, *streams: DataFrame) -> DataFrame:
+        """Fares and logged successes as one stream, in which only fares have an origin."""
+        fares, log = streams
+        offers = fares.select(*SEARCH, logged_route_name().alias("route"))
+        successes = log.where(succeeded()).select(*LOGGED_SERIES, "fetched_at")
+        return offers.unionByName(successes, allowMissingColumns=True)
+
     def summarize(self, batch: DataFrame) -> DataFrame:
-        """A success early in its slot is also entered in the one before, whose searches it may end."""
+        """A success early in its slot may end a search of the slot before, so it enters both."""
         second = F.unix_seconds("fetched_at")
         reach = F.when(F.col("origin").isNull(), self.MAX_DELAY_SECONDS).otherwise(0)
         slots = F.sequence(*(F.floor(at / self._SLOT_SECONDS) for at in (second - reach, second)))

@@ -22,7 +22,11 @@ class IncrementalIngest(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, rates_folder: str, rules: IngestRules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        folder: str,
+        rates_folder: str,
+        rules: IngestRules = DEFAULT_RULES,
     ) -> None:
         super().__init__(spark, folder)
         self.store = FareStore(spark, folder)

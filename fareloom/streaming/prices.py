@@ -69,7 +69,7 @@ class PriceDropAlerts(MergingJob):
         return last_rows(rows, SERIES, "id", self.n_recent)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Raise the batch's alerts and only then move the state on, so a retry sees the old state."""
+        """Write the batch's alerts before moving the state on, so a retry sees the old state."""
         with temporary_folder(self.spark) as folder:
             arrivals = stage(self.summarize(batch), folder)
             if not self.alerts.has_reached(batch_id):
