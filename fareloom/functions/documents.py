@@ -4,6 +4,8 @@ On its own, ``from_json`` ignores whatever follows the first value and turns any
 for a string field. The helpers here close both gaps, so that damaged documents are noticed.
 """
 
+from secrets import randbits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -21,13 +23,11 @@ _UP_TO_BARE_NAN = r'(?s)\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 def parse_object(text: ColumnOrName, schema: StructType) -> Column:
     """The declared fields of a text; null unless it is one complete JSON object that fits them.
 
-    The text is read as the only item of a list, in an envelope that ends with the text's own hash.
-    Reaching that seal proves that the object was closed and that nothing followed it.
+    The text is read as the only item of a list, in an envelope that ends with a seal no text can
+    know. Reaching the seal proves that the object was closed and that nothing followed it.
     """
-    seal = F.xxhash64(text)
-    envelope = F.concat(
-        F.lit('{"body":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}")
-    )
+    seal = randbits(59)
+    envelope = F.concat(F.lit('{"body":['), text, F.lit(f'],"seal":{seal}}}'))
     layout = StructType().add("body", ArrayType(schema)).add("seal", "long").add("damage", "string")
 
     def is_intact(parsed: Column) -> Column:

@@ -58,7 +58,8 @@ def price_amount(price: ColumnOrName) -> Column:
 def price_currency(price: ColumnOrName) -> Column:
     """The three-letter code that opens price text, otherwise the home currency."""
     code = F.regexp_extract(price, rf"\A{_SPACE}*+([A-Z]{{3}})", 1)
-    return F.when(code == "", HOME_CURRENCY).otherwise(code)
+    default = F.when(as_column(price).isNotNull(), HOME_CURRENCY)
+    return F.coalesce(F.nullif(code, F.lit("")), default)
 
 
 def states_currency(price: ColumnOrName) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.money import demand_delta
+from fareloom.functions.text import is_usable_price
 from fareloom.operators import offers
 from fareloom.operators.currency import convert_to_usd, resolve_fx_rates
 from fareloom.operators.history import by_horizon, horizon_columns, pool_at, with_fetch_date
@@ -24,7 +25,7 @@ from fareloom.sources.commits import COMMIT, AppendTable
 from fareloom.sources.folders import stage, temporary_folder
 from fareloom.sources.schemas import RESPONSES, ROUTE
 from fareloom.sources.store import FareStore
-from fareloom.sources.tables import Tables
+from fareloom.sources.tables import Tables, read_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -40,15 +41,16 @@ class Collected:
 
 def _not_yet_in(table: AppendTable, requests: DataFrame, days: Sequence[date]) -> DataFrame:
     """The requests that a table lacks. Only its rows of the given days are read."""
+    if not table.commits():
+        return requests
     stored = table.read().where(F.col("fetch_date").isin(*days)).select("request_id").distinct()
     return requests.join(stored, "request_id", "anti")
 
 
-def _report_unparseable(requests: DataFrame, store: FareStore, days: Sequence[date]) -> int:
-    table = store.unparseable_prices
-    rejected = offers.rejected_offers(offers.all_offers(_not_yet_in(table, requests, days)))
-    table.append(rejected.where(F.col("reject_reason") == offers.UNPARSEABLE))
-    return table.read().where(F.col(COMMIT) == table.last_commit()).count()
+def _report_unparseable(requests: DataFrame, table: AppendTable, days: Sequence[date]) -> int:
+    found = offers.all_offers(_not_yet_in(table, requests, days))
+    table.append(found.where(~is_usable_price("price")))
+    return read_parquet(table.spark, table.current_folder(), table.schema).count()
 
 
 def ingest(
@@ -80,8 +82,10 @@ def ingest(
         slot = (place - 1) * rules.max_offers + F.col("offer_pos") + 1
         store.fares.add_with_new_ids(fares, slot, n_requests * rules.max_offers)
 
-        n_unparseable = _report_unparseable(requests, store, days)
-        store.log.add_with_new_ids(offers.build_fetch_log(numbered), place, n_requests)
+        n_unparseable = _report_unparseable(requests, store.unparseable_prices, days)
+
+        outcomes = clustered_by(numbered.drop("attempts"), "fetch_date")
+        store.log.add_with_new_ids(offers.build_fetch_log(outcomes), place, n_requests)
 
     if n_unparseable:
         path = store.unparseable_prices.path

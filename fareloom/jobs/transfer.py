@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.money import to_dollars
+from fareloom.functions.money import to_cents, to_dollars
 from fareloom.operators import landing
-from fareloom.operators.history import as_totals
 from fareloom.operators.routes import enrich_routes
 from fareloom.scale.sizing import spread
 from fareloom.sources import spreadsheet
-from fareloom.sources.commits import COMMIT, Output, Publication
+from fareloom.sources.commits import COMMIT, AppendTable, Output, Publication
 from fareloom.sources.folders import stage, temporary_folder
 from fareloom.sources.schemas import FARES, STRING, record
 from fareloom.sources.store import FareStore
@@ -35,10 +34,12 @@ def validate_landed_lines(lines: DataFrame, output_folder: str) -> dict[str, Dat
         return Publication(spark, output_folder).publish(tables)
 
 
-def _with_unknown_id(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows whose id is not stored. Stored ids outside their range are skipped at the scan."""
-    in_range = F.col("id").between(*(rows.agg(bound("id")).scalar() for bound in (F.min, F.max)))
-    return rows.join(stored.where(in_range).select("id"), "id", "anti")
+def _with_unknown_id(rows: DataFrame, table: AppendTable) -> DataFrame:
+    """The rows whose id a table lacks. Stored ids outside their range are skipped at the scan."""
+    if not table.commits():
+        return rows
+    in_range = F.col("id").between(*rows.agg(F.min("id"), F.max("id")).first())
+    return rows.join(table.read().where(in_range).select("id"), "id", "anti")
 
 
 def import_fare_export(export: DataFrame, store_folder: str) -> DataFrame:
@@ -50,18 +51,21 @@ def import_fare_export(export: DataFrame, store_folder: str) -> DataFrame:
     store = FareStore(export.sparkSession, store_folder)
     is_imported = F.col(COMMIT) > store.fares.id_ceiling()
     quarantine = store.import_quarantine
-    quarantine.add(landing.rejected_export_rows(_with_unknown_id(export, quarantine.read())))
+    quarantine.add(landing.rejected_export_rows(_with_unknown_id(export, quarantine)))
     with temporary_folder(export.sparkSession) as folder:
-        unknown = landing.scan_fares(_with_unknown_id(export, store.fares.read()))
+        unknown = landing.scan_fares(_with_unknown_id(export, store.fares))
         store.append_fares(stage(unknown, folder))
+    # A dump may hold fractions of a cent, which adding up whole cents would lose.
+    price, cents = F.col("price_total"), to_cents("price_total")
+    sum_price = to_dollars(F.sum(cents)) + F.sum(price - to_dollars(cents))
     return (
-        as_totals(store.fares.read())
+        store.fares.read()
         .groupBy("fetch_date", "days_ahead")
         .agg(
             F.count_if(~is_imported).alias("n_stored"),
             F.count_if(is_imported).alias("n_imported"),
-            F.sum("n_prices").alias("n_prices"),
-            to_dollars(F.sum("sum_cents")).alias("sum_price"),
+            F.count(price).alias("n_prices"),
+            F.zeroifnull(sum_price).alias("sum_price"),
         )
     )
 

@@ -115,6 +115,7 @@ def region_summary(
 
 def demand_ranking(regions: DataFrame, threshold: float = DEMAND_THRESHOLD) -> DataFrame:
     """The rows of ``region_summary`` from weakest to strongest demand; no delta counts as 0."""
+    # One row per region is all that this window ever holds.
     weakest_first = Window.orderBy("delta_pct", "region")
     return regions.fillna({"delta_pct": 0.0}).select(
         F.row_number().over(weakest_first).alias("place"),

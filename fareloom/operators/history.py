@@ -23,6 +23,14 @@ TOTALS = record(
     max_price=DOUBLE,
     last_fetch=TIMESTAMP,
 )
+_HOW_TO_ADD_UP = {
+    "n_rows": "sum",
+    "n_prices": "sum",
+    "sum_cents": "sum",
+    "min_price": "min",
+    "max_price": "max",
+    "last_fetch": "max",
+}
 
 
 def with_fetch_date(rows: DataFrame) -> DataFrame:
@@ -84,18 +92,8 @@ def as_totals(history: DataFrame) -> DataFrame:
 
 def roll_up(history: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Totals per key. They are combined before the shuffle, and unused ones are never computed."""
-    return (
-        as_totals(history)
-        .groupBy(*keys)
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_prices").alias("n_prices"),
-            F.sum("sum_cents").alias("sum_cents"),
-            F.min("min_price").alias("min_price"),
-            F.max("max_price").alias("max_price"),
-            F.max("last_fetch").alias("last_fetch"),
-        )
-    )
+    totals = [F.expr(f"{how}({name}) AS {name}") for name, how in _HOW_TO_ADD_UP.items()]
+    return as_totals(history).groupBy(*keys).agg(*totals)
 
 
 def priced_totals(history: DataFrame, *keys: ColumnOrName) -> DataFrame:
@@ -121,14 +119,12 @@ def by_horizon(
     Each horizon N gets ``avg_tN``, ``min_tN`` and the columns behind ``pool_at(N)``. Conditional
     aggregates need one shuffle where a pivot needs two.
     """
-    aggregates = []
-    for days in dict.fromkeys(horizons):
-        here = F.col("days_ahead") == days
-        aggregates += [
-            F.sum(F.when(here, F.col("sum_cents"))).alias(f"cents_t{days}"),
-            F.sum(F.when(here, F.col("n_prices"))).alias(f"n_t{days}"),
-            F.min(F.when(here, F.col("min_price"))).alias(f"min_t{days}"),
-        ]
+    measures = {"cents": "sum(sum_cents)", "n": "sum(n_prices)", "min": "min(min_price)"}
+    aggregates = [
+        F.expr(f"{aggregate} FILTER (WHERE days_ahead = {days:d}) AS {measure}_t{days}")
+        for days in dict.fromkeys(horizons)
+        for measure, aggregate in measures.items()
+    ]
     wide = as_totals(history).groupBy(*keys).agg(*aggregates, *further)
     return wide.withColumns({f"avg_t{days}": pool_at(days).mean for days in horizons})
 

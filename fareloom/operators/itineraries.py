@@ -77,7 +77,7 @@ def stopovers(network: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("degree", *end)).alias("end"))
         .select(*ROUTE, "end.outward", "end.airport")
     )
-    candidates = links.select(*end, "via").join(quiet_ends, end)
+    candidates = join_lookup(links.select(*end, "via"), quiet_ends, end, "inner", ["via"])
     outward, via = F.col("outward"), F.col("via")
     other_leg = {
         "leg_from": F.when(outward, via).otherwise(F.col("origin")),

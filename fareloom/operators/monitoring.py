@@ -54,6 +54,7 @@ def run_health(log: DataFrame, runs: DataFrame) -> DataFrame:
     they cover, so the log is matched by an equality join on the day and is never sorted.
     """
     last_start_day = runs.agg(utc_date(F.max("started_at"))).scalar()
+    # Runs come about once a day however large the network is, so one task can order them.
     next_start = F.lead("started_at").over(Window.orderBy("started_at", "run_id"))
     run_days = (
         runs.select("run_id", "started_at", next_start.alias("next_start"))

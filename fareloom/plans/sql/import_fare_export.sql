@@ -16,5 +16,5 @@ WITH valid_export AS (
 )
 SELECT fetch_date, days_ahead, count(*) FILTER (NOT imported) AS n_stored,
        count(*) FILTER (imported) AS n_imported, count(price_total) AS n_prices,
-       coalesce(sum(price_total::DECIMAL(18, 2)), 0)::DOUBLE AS sum_price
+       coalesce(sum(price_total), 0) AS sum_price
 FROM merged GROUP BY ALL

@@ -23,8 +23,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed table without rows, which the optimizer removes from joins and unions."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(columns).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def _require_columns(spark: SparkSession, path: str, schema: StructType) -> None:

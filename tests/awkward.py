@@ -162,7 +162,7 @@ def _fare_export(random: Random, known_ids: list[int]) -> list[dict]:
         "origin": ["HUB"] * 12 + [None, "", " "],
         "departure_date": ["2024-02-01"] * 12 + [None, "2024-02-30", "2024-02-01\n", "1/2/24"],
         "days_ahead": ["7", "030"] * 6 + [None, "T+7", "-7", " 7", "1234567890", "７"],
-        "price_total": ["100", "99.95", "0", None, "", "n/a", "1e3", "-5", "NaN", "1,000"],
+        "price_total": ["100", "99.95", "2.675", "0", None, "", "n/a", "1e3", "-5", "NaN", "1,000"],
         "stops": ["0", "2", None, "Unknown"],
         "airline": AIRLINES,
     }
