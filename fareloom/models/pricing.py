@@ -17,7 +17,7 @@ from fareloom.functions.text import carrier_name
 from fareloom.models import clamp
 from fareloom.operators.distribution import median_prices
 from fareloom.operators.history import bookable, latest_date, latest_days, with_fetch_date
-from fareloom.operators.routes import current_routes, describe_routes
+from fareloom.operators.routes import describe_routes
 from fareloom.scale.lookup import join_lookup
 from fareloom.sources.commits import Publication
 from fareloom.sources.folders import stage, temporary_folder
@@ -39,6 +39,9 @@ MAX_DEVIATION = 1.0
 # The age in days at which an offer has half its weight in its route's current level.
 HALF_LIFE = 7
 
+# Offers that agree in these columns form a cell, and the model cannot tell them apart.
+_CELL = (*SERIES, "n_stops", "carrier", "weekday")
+
 
 def _with_features(fares: DataFrame) -> DataFrame:
     return fares.withColumns(
@@ -63,7 +66,7 @@ def _deviations(fares: DataFrame) -> DataFrame:
     return (
         join_lookup(offers, median_prices(fares, SERIES), SERIES, "inner")
         .withColumn("recency", F.pow(0.5, F.datediff(latest_date(fares), "fetch_date") / HALF_LIFE))
-        .groupBy(*SERIES, "median_price", "n_stops", "carrier", "weekday")
+        .groupBy(*_CELL, "median_price")
         .agg(
             F.count("*").alias("weight"),
             F.sum(deviation).alias("deviation"),
@@ -84,10 +87,7 @@ def _training_cells(fares: DataFrame, routes: DataFrame) -> DataFrame:
     # A route's mean deviation belongs to its level, and must not count again in each effect.
     route_mean = route_sum("deviation") / route_sum("weight")
     return describe_routes(_deviations(fares), routes).select(
-        *SERIES,
-        "n_stops",
-        "carrier",
-        "weekday",
+        *_CELL,
         _distance_band(),
         weight,
         ((F.log("median_price") + drift) * weight).alias("level"),
@@ -125,28 +125,32 @@ class FarePriceModel:
         return cls({name: Publication(spark, path).read(name) for name in names})
 
     def price(self, fares: DataFrame, routes: DataFrame) -> DataFrame:
-        """Add ``predicted_price``. It is null only if the model was trained on nothing."""
-        distances = current_routes(routes).select(*ROUTE, "distance_km")
+        """Add ``predicted_price``. It is null only if the model was trained on nothing.
+
+        The model is applied to each distinct cell, so the fares themselves are joined only once.
+        """
+        offers = _with_features(fares)
         network_level = self.tables["network"].select(F.try_divide("total", "weight")).scalar()
-        offers = join_lookup(_with_features(fares), distances, ROUTE).select(
-            "*", _distance_band(), network_level.alias("level")
+        cells = describe_routes(offers.select(*_CELL).distinct(), routes).select(
+            *_CELL, _distance_band(), network_level.alias("level")
         )
-        offers = self._refine(offers, "level", LEVEL_GROUPS, prior_weight=0)
+        cells = self._refine(cells, "level", LEVEL_GROUPS, prior_weight=0)
         for part, groups in (("offer_effect", OFFER_GROUPS), ("weekday_effect", WEEKDAY_GROUPS)):
-            offers = self._refine(offers.withColumn(part, F.lit(0.0)), part, groups, PRIOR_OFFERS)
+            cells = self._refine(cells.withColumn(part, F.lit(0.0)), part, groups, PRIOR_OFFERS)
         log_price = F.col("level") + F.col("offer_effect") + F.col("weekday_effect")
-        return offers.select(*fares.columns, F.exp(log_price).alias("predicted_price"))
+        prices = cells.select(*_CELL, F.exp(log_price).alias("predicted_price"))
+        return join_lookup(offers, prices, _CELL).select(*fares.columns, "predicted_price")
 
     def _refine(
-        self, offers: DataFrame, part: str, groups: Mapping[str, tuple[str, ...]], prior_weight: int
+        self, cells: DataFrame, part: str, groups: Mapping[str, tuple[str, ...]], prior_weight: int
     ) -> DataFrame:
         """Update the estimate in column ``part`` with what each finer group has seen."""
         prior = F.col(part)
         blended = (F.col("total") + prior * prior_weight) / (F.col("weight") + prior_weight)
         for name, keys in groups.items():
-            offers = join_lookup(offers, self.tables[name], keys)
-            offers = offers.withColumn(part, F.coalesce(blended, prior)).drop("total", "weight")
-        return offers
+            cells = cells.join(self.tables[name], list(keys), "left")
+            cells = cells.withColumn(part, F.coalesce(blended, prior)).drop("total", "weight")
+        return cells
 
 
 def price_latest_fares(

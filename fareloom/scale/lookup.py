@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fareloom.scale.sizing import is_small, reusable
 
-# A key is split so that each part holds about this many rows.
-ROWS_PER_SALT = 500_000
+# A key is split so that each part holds about this many rows, or into the most parts allowed.
+ROWS_PER_SALT = 100_000
+MAX_SALTS = 500_000
 # Hot keys are found from one row in this many.
 SAMPLE_STRIDE = 500
 # Bounds the broadcast list of hot keys, at 16 bytes each. Any other key is joined unsplit.
@@ -57,9 +58,10 @@ def _hot_keys(facts: DataFrame, key_hash: Column, row_key: Sequence[str]) -> Dat
     a chain of lookups does not repeat the plan of the facts inside itself.
     """
     sampled = facts.where(F.pmod(F.xxhash64(*row_key), F.lit(SAMPLE_STRIDE)) == 0)
+    n_salts = F.least(F.ceil(F.count("*") * SAMPLE_STRIDE / ROWS_PER_SALT), F.lit(MAX_SALTS))
     hottest = (
         sampled.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") * SAMPLE_STRIDE / ROWS_PER_SALT).alias("_n_salts"))
+        .agg(n_salts.alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
         .orderBy(F.desc("_n_salts"))
         .limit(MAX_HOT_KEYS)

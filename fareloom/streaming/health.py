@@ -1,5 +1,7 @@
 """Watching collection through the stream of log rows."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fareloom.functions.dates import MICROS_PER_SECOND, time_slot, utc_date, week_start
 from fareloom.functions.text import logged_route_name
 from fareloom.operators.monitoring import LOGGED_SERIES, failed, outcome_counts, succeeded
+from fareloom.scale.ordered import with_running_max
 from fareloom.sources.commits import MergedTable
 from fareloom.sources.schemas import (
     DATE,
@@ -119,13 +122,12 @@ class ConfirmedRequests(MergingJob):
     """The searches whose success was logged soon after they began.
 
     The job takes two streams: fares, then log rows. Either side may come first, by any margin, so
-    both are kept in the table. They meet in short time slots, where a running minimum finds each
-    search's next success without forming pairs.
+    both are kept in the table. One walk backwards in time finds each search's next success without
+    forming pairs.
     """
 
-    MAX_DELAY_SECONDS = 120
-    _SLOT_SECONDS = 5 * MAX_DELAY_SECONDS
-    _EVENT = record(SERIES_KEY, route=STRING, fetched_at=TIMESTAMP, slot=LONG, week=DATE)
+    MAX_DELAY = timedelta(seconds=120)
+    _EVENT = record(SERIES_KEY, route=STRING, fetched_at=TIMESTAMP, week=DATE)
 
     inputs = (*SEARCH, "route")
     schema = record(_EVENT, n_fares=LONG, confirmed_at=TIMESTAMP)
@@ -139,31 +141,29 @@ class ConfirmedRequests(MergingJob):
         return offers.unionByName(successes, allowMissingColumns=True)
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        """A success early in its slot may end a search of the slot before, so it enters both."""
-        second = F.unix_seconds("fetched_at")
-        reach = F.when(F.col("origin").isNull(), self.MAX_DELAY_SECONDS).otherwise(0)
-        slots = F.sequence(*(F.floor(at / self._SLOT_SECONDS) for at in (second - reach, second)))
-        slot_start = F.timestamp_seconds(F.col("slot") * self._SLOT_SECONDS)
+        """A success as a week begins may end a search of the week before, so it enters both."""
+        time = F.col("fetched_at")
+        earliest_search = F.when(F.col("origin").isNull(), time - self.MAX_DELAY).otherwise(time)
+        weeks = F.array(week_start(utc_date(earliest_search)), week_start(utc_date(time)))
         return (
             batch.groupBy(*self.inputs)
             .agg(F.count("origin").alias("n_fares"))
-            .withColumn("slot", F.explode(slots))
-            .withColumn("week", week_start(utc_date(slot_start)))
+            .withColumn("week", F.explode(F.array_distinct(weeks)))
             .to(self.schema)
         )
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        meeting = (*LOGGED_SERIES, "slot")
-        from_now_on = Window.partitionBy(*meeting).orderBy(F.desc("fetched_at"))
-        logged_at = F.when(F.col("origin").isNull(), F.col("fetched_at"))
-        delay = F.unix_micros("next_success") - F.unix_micros("fetched_at")
-        in_time = delay <= self.MAX_DELAY_SECONDS * MICROS_PER_SECOND
-        return (
-            rows.repartition(*meeting)
-            .groupBy(self._EVENT.names)
-            .agg(F.sum("n_fares").alias("n_fares"))
-            .withColumn("next_success", F.min(logged_at).over(from_now_on))
-            .withColumn("confirmed_at", F.when(in_time, F.col("next_success")))
+        is_success, backwards = F.col("origin").isNull(), -F.unix_micros("fetched_at")
+        # At equal times the success is passed first, so that the search sees it.
+        steps = rows.withColumn("step", backwards * 2 + (~is_success).cast("int"))
+        walked = with_running_max(
+            steps, "nearest", F.when(is_success, backwards), [*LOGGED_SERIES, "week"], "step"
+        )
+        next_success = F.timestamp_micros(-F.col("nearest"))
+        in_time = next_success <= F.col("fetched_at") + self.MAX_DELAY
+        return walked.groupBy(self._EVENT.names).agg(
+            F.sum("n_fares").alias("n_fares"),
+            F.min(F.when(in_time, next_success)).alias("confirmed_at"),
         )
 
     def read(self) -> DataFrame:
