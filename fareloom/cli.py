@@ -15,6 +15,7 @@ from fareloom.settings import FALLBACK_RATES, FETCH_MODES, MAX_OFFERS, IngestRul
 from fareloom.sources import schemas
 from fareloom.sources.store import FareStore
 from fareloom.sources.tables import Tables, table_path
+from fareloom.sources.textfiles import read_fare_dump, read_json_lines
 from fareloom.streaming import averages, health, prices
 from fareloom.streaming.base import read_landing
 from fareloom.streaming.ingest import IncrementalIngest
@@ -73,7 +74,8 @@ def _ingest(data: Tables, args: Namespace) -> None:
 
 def _validate(data: Tables, args: Namespace) -> DataFrame:
     """Split landed JSON lines into typed responses and a quarantine."""
-    verdicts = transfer.validate_landed_lines(data.landed_lines, args.output)["verdicts"]
+    lines = read_json_lines(data.spark, args.lines) if args.lines else data.landed_lines
+    verdicts = transfer.validate_landed_lines(lines, args.output)["verdicts"]
     return verdicts.groupBy("verdict").count()
 
 
@@ -94,7 +96,8 @@ def _dashboard(data: Tables, args: Namespace) -> DataFrame:
 
 def _import(data: Tables, args: Namespace) -> DataFrame:
     """Merge the text dump of older history into a store."""
-    return transfer.import_fare_export(data.fare_export, args.output)
+    dump = read_fare_dump(data.spark, args.dump, args.format) if args.dump else data.fare_export
+    return transfer.import_fare_export(dump, args.output)
 
 
 def _export(data: Tables, args: Namespace) -> None:
@@ -203,6 +206,9 @@ def build_parser() -> ArgumentParser:
     parsers[_query].add_argument("--save", metavar="FOLDER", help="a new folder for Parquet files")
     parsers[_ingest].add_argument("landing", help="folder in which Parquet files of responses land")
     parsers[_ingest].add_argument("--files-per-batch", type=int, help="all at once by default")
+    parsers[_validate].add_argument("--lines", metavar="PATH", help="read JSON text files instead")
+    parsers[_import].add_argument("--dump", metavar="PATH", help="read text files instead")
+    parsers[_import].add_argument("--format", choices=("csv", "json"), default="csv")
     parsers[_follow].add_argument("job", choices=_STREAMING_JOBS)
     return parser
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fareloom.operators.offers import request_outcomes
 from fareloom.scale.lookup import join_lookup
 from fareloom.scale.ordered import with_row_number
-from fareloom.scale.sizing import spread
 from fareloom.settings import DEFAULT_RULES, HORIZONS, IngestRules
 from fareloom.sources.schemas import ROUTE, SERIES
 
@@ -28,9 +27,12 @@ def build_search_grid(
     horizons = sorted(set(horizons))
     run_places = F.sequence(F.lit(1).cast("long"), runs.agg(F.count("*")).scalar())
     placed_runs = with_row_number(runs.select("run_id", "run_date"), "run_place", [], "run_id")
-    placed_routes = spread(with_row_number(routes, "route_place", [], "route_ord"), "route_ord")
-    visits = placed_routes.withColumn("run_places", run_places).withColumn(
-        "run_place", F.explode("run_places")
+    visits = (
+        with_row_number(routes, "route_place", [], "route_ord")
+        # Each entry becomes hundreds of rows, so its size says nothing about the tasks it needs.
+        .repartition(routes.sparkSession.sparkContext.defaultParallelism, "route_ord")
+        .withColumn("run_places", run_places)
+        .withColumn("run_place", F.explode("run_places"))
     )
     request_id = (
         F.col("run_place") * IDS_PER_RUN + F.col("route_place") * len(horizons) + F.col("step")

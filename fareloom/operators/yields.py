@@ -1,5 +1,7 @@
 """Fares set against distance: yield per kilometre and revenue per available seat-kilometre."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +30,13 @@ def _rask() -> Column:
     return (F.col("yield_per_km") * F.col("load_factor")).alias("rask")
 
 
-def route_yield(history: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each route's average fare divided by its distance; null without a positive distance."""
-    return _yields(history, routes).select(
-        *ROUTE, "region", "n_prices", "avg_price", "distance_km", "yield_per_km"
+def route_yield(history: DataFrame, routes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each route's average fare divided by its distance; null without a positive distance.
+
+    ``by`` names further columns to break the result down by, such as ``days_ahead``.
+    """
+    return _yields(history, routes, *by).select(
+        *ROUTE, *by, "region", "n_prices", "avg_price", "distance_km", "yield_per_km"
     )
 
 

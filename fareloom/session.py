@@ -12,6 +12,6 @@ def session_builder(app_name: str = "fareloom") -> SparkSession.Builder:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         # Unlike the INT96 default, this encoding carries statistics that let scans skip by time.
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        # Recording the Python call site of every expression triples the time to build a plan.
+        # Recording the Python call site of every expression slows down the building of plans.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

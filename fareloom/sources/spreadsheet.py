@@ -28,8 +28,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files in the dialect of ``write_csv``; a row that does not fit is an error."""
+    """Read files in the dialect of ``write_csv``; a header or row that does not fit is an error."""
     # Spark takes any text equal to nullValue for null. A value that no file holds leaves only
     # unquoted empty cells as null, which keeps them apart from empty text.
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid4().hex)
-    return reader.schema(schema).csv(path)
+    return reader.schema(schema).csv(path, enforceSchema=False)

@@ -100,8 +100,8 @@ class RouteDemand(MergingJob):
 class ClosedDays(StreamJob):
     """Each region's daily average, published once and never revised.
 
-    A day closes when a fare arrives from ``wait`` after its end. The watermark then releases it,
-    frees its state and drops any fare that still comes for it.
+    A day closes when a fare arrives from ``wait`` after its end. The next batch, which Spark runs
+    even without new data, publishes the day and frees its state. Later fares for it are dropped.
     """
 
     inputs = ("id", *SEARCH, "price_total")

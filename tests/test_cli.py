@@ -1,9 +1,15 @@
 """The command line, from an existing history through collection to reports."""
 
+import json
+
+import pandas as pd
 import pytest
 
 from fareloom.cli import main
 from fareloom.plans import all_plans
+from fareloom.sources.commits import Publication
+from fareloom.sources.schemas import FARES
+from fareloom.sources.tables import Tables
 from tests.builders import attempt, entry, fare, logged, response, values, write_tables
 
 
@@ -45,9 +51,36 @@ def test_a_store_is_loaded_extended_followed_and_queried(spark, run, data, tmp_p
     assert values(spark.read.parquet(str(saved))) == [(2, 1, 2)]
 
 
+def test_json_files_are_validated_and_then_ingested(spark, run, data, tmp_path):
+    dates = {"fetched_at": "2024-01-01T10:00:00", "departure_date": "2024-01-31"}
+    line = json.dumps(response(7, attempt("local", "EUR 100")) | dates)
+    (tmp_path / "lines.jsonl").write_text(f"{line}\nnot JSON\n{line}\n")
+    run("validate", data, tmp_path / "checked", "--lines", tmp_path / "lines.jsonl")
+    checked = Publication(spark, str(tmp_path / "checked"))
+    assert values(checked.read("quarantine"), "verdict") == ["malformed", "repeat"]
+
+    run("ingest", data, tmp_path / "store", tmp_path / "checked" / "commit=*" / "responses")
+    assert values(Tables(spark, str(tmp_path / "store")).fares, "price_total") == [108]
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_a_database_dump_is_imported_from_text_files(spark, run, data, tmp_path, file_format):
+    dates = {"fetched_at": "2023-12-31T23:00:00", "departure_date": "2024-01-30"}
+    row = fare(99.5, id=4, airline='Two\nlines, "quoted"', raw_offer='{"a": "\\n"}', **dates)
+    table, dump = pd.DataFrame([row], columns=FARES.names), tmp_path / "dump"
+    if file_format == "csv":
+        table.to_csv(dump, index=False)
+    else:
+        table.to_json(dump, orient="records", lines=True)
+    run("import", data, tmp_path / "store", "--dump", dump, "--format", file_format)
+    columns = ("id", "price_total", "stops", "airline", "raw_offer")
+    stored = Tables(spark, str(tmp_path / "store")).fares
+    assert values(stored, *columns) == [tuple(row[name] for name in columns)]
+
+
 JOBS = [
-    *("daily", "validate", "worklist", "report", "dashboard", "import", "export"),
-    *("routes", "summary", "dedupe", "reprice", "coverage", "train"),
+    *("daily", "worklist", "report", "dashboard", "export", "routes"),
+    *("summary", "dedupe", "reprice", "coverage", "train"),
 ]
 
 

@@ -80,6 +80,11 @@ def test_dashboard_controls(tables):
     assert values(detail) == [("East", "HUB→CCC", None, None, -25, "Neutral")]
 
 
+def test_yield_can_be_broken_down_by_horizon(tables):
+    per_horizon = yields.route_yield(*tables, by=["days_ahead"]).where("destination = 'CCC'")
+    assert values(per_horizon, "days_ahead", "yield_per_km") == [(7, 0.9), (30, 1.2)]
+
+
 def test_one_absurd_price_does_not_stop_a_report(frames):
     fares = frames("fares", [fare(1e30), fare(5, "HUB-BBB")])
     stats = reports.route_horizon_stats(fares, frames("routes", ROUTES))
