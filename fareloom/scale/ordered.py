@@ -16,7 +16,7 @@ from fareloom.functions import computed_once
 from fareloom.scale.sizing import is_small
 
 # The usual number of rows in a block.
-BLOCK_ROWS = 250_000
+BLOCK_ROWS = 50_000
 # Blocks grow beyond this number of cuts. Never more than twice as many are broadcast.
 MAX_CUTS = 50_000
 

@@ -178,9 +178,7 @@ class MergedTable(Output):
         if self.partition_by is None:
             self.replace(combine(self.read().unionByName(changes)), number)
             return
-        changes.persist()
-        try:
+        with folders.temporary_folder(self.spark) as folder:
+            changes = folders.stage(changes, folder)
             stored = self.read(self.partitions_of(changes))
             self.replace(combine(stored.unionByName(changes)), number)
-        finally:
-            changes.unpersist()

@@ -8,6 +8,7 @@ from fareloom.functions.dates import utc_date, week_start
 from fareloom.functions.money import demand_class, demand_delta, to_dollars
 from fareloom.operators.history import TOTALS, at_horizons, by_horizon, pool, pool_at, roll_up
 from fareloom.operators.routes import enrich_routes, regional_totals
+from fareloom.scale.sizing import is_small
 from fareloom.settings import BASE_HORIZON, NEAR_HORIZON
 from fareloom.sources import folders
 from fareloom.sources.schemas import (
@@ -22,7 +23,7 @@ from fareloom.sources.schemas import (
     record,
 )
 from fareloom.sources.tables import empty_table, read_parquet
-from fareloom.streaming.base import MergingJob, StreamJob
+from fareloom.streaming.base import FEW_STATE_STORES, MergingJob, StreamJob
 
 _COMPARED = (NEAR_HORIZON, BASE_HORIZON)
 
@@ -115,6 +116,10 @@ class ClosedDays(StreamJob):
         self.wait = wait
         self.path = f"{folder}/days"
 
+    def _settings(self) -> dict[str, str]:
+        # A route list too large to broadcast is joined by a shuffle, which needs the full width.
+        return FEW_STATE_STORES if is_small(self.routes) else {}
+
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
         fares = enrich_routes(stream.withWatermark("fetched_at", self.wait), self.routes)
         days = roll_up(fares, F.window("fetched_at", "1 day"), "region", "days_ahead").select(

@@ -1,14 +1,20 @@
 """What all streaming jobs share: a landing folder as the source, and a table as the result."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from fareloom.sources.commits import MergedTable
 
+# Spark commits one state store per shuffle partition in every batch. A state that does not grow
+# with the traffic needs only a few.
+FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
+
 
 def read_landing(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -24,6 +30,18 @@ def read_landing(
     return reader.parquet(folder)
 
 
+@contextmanager
+def _overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 class StreamJob(ABC):
     """A streaming job that keeps its results and its checkpoint together in one folder."""
 
@@ -44,14 +62,20 @@ class StreamJob(ABC):
         (stream,) = streams
         return stream
 
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The job, ready to be started with any trigger. It resumes where it last stopped."""
-        checkpoint = f"{self.folder}/_checkpoint"
-        return self._sink(self._input(*streams)).option("checkpointLocation", checkpoint)
+    def _settings(self) -> dict[str, str]:
+        """Session settings that hold for this job only."""
+        return {}
+
+    def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """Resume where the job last stopped, with a trigger such as ``processingTime="1 hour"``."""
+        writer = self._sink(self._input(*streams)).trigger(**trigger)
+        # A query copies the session's settings as it starts, so they can be put back at once.
+        with _overridden(self.spark, self._settings()):
+            return writer.start(checkpointLocation=f"{self.folder}/_checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process whatever has arrived and stop, as a scheduled run does."""
-        self.writer(*streams).trigger(availableNow=True).start().awaitTermination()
+        self.start(*streams, availableNow=True).awaitTermination()
 
 
 class MergingJob(StreamJob):

@@ -22,7 +22,7 @@ from fareloom.sources.schemas import (
     TIMESTAMP,
     record,
 )
-from fareloom.streaming.base import MergingJob, StreamJob
+from fareloom.streaming.base import FEW_STATE_STORES, MergingJob, StreamJob
 
 
 class FetchHealth(StreamJob):
@@ -46,6 +46,9 @@ class FetchHealth(StreamJob):
     def _table(self) -> MergedTable:
         return MergedTable(self.spark, f"{self.folder}/table", self.schema)
 
+    def _settings(self) -> dict[str, str]:
+        return FEW_STATE_STORES
+
     def _publish(self, hours: DataFrame, _batch_id: int) -> None:
         self._table.replace(hours)
 

@@ -83,6 +83,24 @@ def test_recent_prices_survive_restarts_and_each_alert_comes_once(spark, tmp_pat
     assert values(job().read(), "id", "recent_low") == [(4, 100), (6, 64.01)]
 
 
+def test_a_job_can_keep_running_without_changing_the_session(spark, tmp_path):
+    job, landing = health.FetchHealth(spark, str(tmp_path / "job")), tmp_path / "landing"
+    landing.mkdir()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    query = job.start(read_landing(spark, str(landing), FETCH_LOG), processingTime="0 seconds")
+    try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+        for n_errors in (1, 2):
+            write_file(tmp_path / "next.parquet", [logged("error")], FETCH_LOG)
+            (tmp_path / "next.parquet").rename(landing / f"{n_errors}.parquet")
+            # The first call may return on a listing that began before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert values(job.read(), "n_error") == [n_errors]
+    finally:
+        query.stop()
+
+
 def test_a_late_error_unites_two_incidents(spark, tmp_path, deliver):
     job = health.RouteOutages(spark, str(tmp_path / "job"))
     saturday, between, tuesday = moment(5), moment(5, hours=36), moment(8)
