@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.scale.sizing import is_small, reusable
+from fareloom.scale.sizing import is_small, is_stored, reusable
 
 # A key is split so that each part holds about this many rows, or into the most parts allowed.
 ROWS_PER_SALT = 100_000
@@ -33,7 +33,7 @@ def join_lookup(
     them, so a retried task sends every row to the same place.
     """
     keys = list(keys)
-    lookup = reusable(lookup)
+    lookup = lookup if is_stored(lookup) else reusable(lookup)
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 

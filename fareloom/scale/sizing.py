@@ -15,6 +15,14 @@ def is_small(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether the rows come straight from files, with at most filters and projections."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Rows that several steps will read: staged once, unless they are cheap to compute again."""
     return rows if is_small(rows) else stage(rows)

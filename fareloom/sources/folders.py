@@ -19,6 +19,11 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def _remove(spark: SparkSession, made_here: str) -> None:
+    file_system, located = _locate(spark, made_here)
+    file_system.delete(located, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     file_system, located = _locate(spark, path)
@@ -84,8 +89,25 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, located = _locate(spark, folder)
-        file_system.delete(located, True)
+        _remove(spark, folder)
+
+
+class Relay:
+    """Scratch folders for a chain of steps in which each reads only the one before it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._current = spark, None
+
+    @contextmanager
+    def next_folder(self) -> Iterator[str]:
+        """A folder for the next step. Once that has succeeded, the previous one is removed."""
+        folder = scratch_folder(self._spark)
+        try:
+            yield folder
+            folder, self._current = self._current, folder
+        finally:
+            if folder:
+                _remove(self._spark, folder)
 
 
 def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
