@@ -1,9 +1,12 @@
 """Texts inside a task: batches of bounded size, seen as NumPy arrays of bytes, words and hashes."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -39,6 +42,23 @@ def small_batches(
             yield batch.slice(start, end - start)
 
 
+def stream_texts(
+    rows: DataFrame,
+    task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    columns: str,
+    sized: Sequence[str] = ("text",),
+    batch_bytes: int | None = None,
+) -> DataFrame:
+    """Run a task over each partition, handed over in small batches. ``sized`` is never null."""
+    schema, max_bytes = arrow_schema(columns), batch_bytes or BATCH_BYTES
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in task(small_batches(batches, sized, max_bytes)):
+            yield pa.RecordBatch.from_pydict(result, schema)
+
+    return rows.mapInArrow(run, columns)
+
+
 def map_texts(
     rows: DataFrame,
     kernel: Callable[[pa.RecordBatch], Columns],
@@ -46,13 +66,19 @@ def map_texts(
     batch_bytes: int | None = None,
 ) -> DataFrame:
     """Apply a kernel to small batches of rows that have a non-null ``text``."""
-    schema, max_bytes = arrow_schema(columns), batch_bytes or BATCH_BYTES
+    return stream_texts(rows, partial(map, kernel), columns, batch_bytes=batch_bytes)
 
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, ["text"], max_bytes):
-            yield pa.RecordBatch.from_pydict(kernel(batch), schema)
 
-    return rows.mapInArrow(task, columns)
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table], Columns], columns: str
+) -> DataFrame:
+    """Apply a kernel to each group. The caller sees to it that groups are of bounded size."""
+    schema = arrow_schema(columns)
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.Table.from_pydict(kernel(group), schema)
+
+    return rows.groupBy(*keys).applyInArrow(run, columns)
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
@@ -81,6 +107,12 @@ def segment_sums(values: np.ndarray, bounds: np.ndarray, dtype: type | None = No
     return sums
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` positions lie in at least one span."""
+    opened = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(opened[:size]) > 0
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The first position, and those at which any of the columns differs from the one before."""
     changed = np.zeros(len(columns[0]), bool)
@@ -99,11 +131,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def sequence_hashes(
-    hashes: np.ndarray, starts: np.ndarray, length: int, seed: int = 0
-) -> np.ndarray:
+def is_first(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Which hashes occur for the first time in their group."""
+    return ~pd.Index(hashes + groups.astype(np.uint64) * GOLDEN).duplicated()
+
+
+def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """One hash for the ``length`` consecutive hashes from each start."""
-    combined = np.full(len(starts), seed, np.uint64)
+    combined = np.zeros(len(starts), np.uint64)
     for step in range(length):
         combined ^= hashes[step:][starts]
         combined *= GOLDEN
@@ -198,9 +233,10 @@ class Texts(NamedTuple):
 
 
 def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The raw bytes of each segment of an array."""
-    offsets = pa.py_buffer(np.asarray(bounds, np.int64) * values.itemsize)
-    buffers = [None, offsets, pa.py_buffer(np.ascontiguousarray(values))]
+    """The raw bytes of each segment of an array's rows."""
+    row_bytes = values.itemsize * math.prod(values.shape[1:])
+    offsets = pa.py_buffer(np.asarray(bounds, np.int64) * row_bytes)
+    buffers = [None, offsets, pa.py_buffer(np.ascontiguousarray(values).reshape(-1))]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
@@ -209,19 +245,7 @@ def list_column(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
-def parcels(buckets: np.ndarray, **columns: np.ndarray) -> Columns:
-    """Entries bundled for a shuffle: one row per ``bucket``, with each column as raw bytes.
-
-    A Spark row per entry would cost several times the bytes and the time.
-    """
-    narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
-    order = np.argsort(narrow, kind="stable")
-    starts = run_starts(narrow[order])
-    bounds = np.append(starts, len(order))
-    bundled = {name: binary_column(values[order], bounds) for name, values in columns.items()}
-    return {"bucket": buckets[order[starts]].astype(np.int64), **bundled}
-
-
-def unparcel(table: pa.Table, name: str, dtype: type) -> np.ndarray:
-    """One column of all the entries in a table of parcels."""
-    return np.concatenate([Texts.of(chunk).data for chunk in table[name].chunks]).view(dtype)
+def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of a column of number lists, and each list's length; null is an empty list."""
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
+    return pc.list_flatten(lists).to_numpy(), lengths
