@@ -1,9 +1,63 @@
-"""Ready-made corpus queries: each takes a session and a data folder, and returns a DataFrame."""
+"""Ready-made corpus queries: each takes a session and a data folder, and returns a DataFrame.
 
-from pyspark.sql import DataFrame, SparkSession
+Those that learn hold a fold of the documents out, marked ``held_out``, to measure the model on.
+"""
 
-from fareloom.llm import exact_dedup, mixing
-from fareloom.llm.corpus import read_documents
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fareloom.llm import (
+    exact_dedup,
+    language_id,
+    lm_scoring,
+    mixing,
+    near_dedup,
+    packing,
+    quality,
+    sanitising,
+    substring_dedup,
+)
+from fareloom.llm.corpus import in_fold, read_documents, read_labels
+from fareloom.llm.crf import Field
+from fareloom.llm.personal_data import FINDERS
+
+# The held-out fold of each model, as a remainder and the number of folds.
+LANGUAGE_FOLD = (2, 4)
+LIKELIHOOD_FOLD = (1, 5)
+QUALITY_FOLD = (0, 5)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, how likely it is, and whether to rely on it."""
+    docs, held_out = read_documents(spark, folder), in_fold(*LANGUAGE_FOLD)
+    model = language_id.train_identifier(docs.where(~held_out))
+    return language_id.identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted"
+    )
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a recurrent model, and under word counts."""
+    return lm_scoring.score_documents(read_documents(spark, folder), in_fold(*LIKELIHOOD_FOLD))
+
+
+def quality_model(spark: SparkSession, folder: str) -> Field:
+    """The quality classifier that a folder's labelled documents teach."""
+    labels = read_labels(spark, folder).where(~in_fold(*QUALITY_FOLD))
+    return quality.train_classifier(read_documents(spark, folder), labels)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of every document's text that is in good lines, and whether that is enough."""
+    scored = quality.score_quality(read_documents(spark, folder), quality_model(spark, folder))
+    return scored.select("doc_id", in_fold(*QUALITY_FOLD).alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to repeated passages, and a digest of the rest."""
+    return substring_dedup.remove_repeats(read_documents(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -11,6 +65,40 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.find_copies(read_documents(spark, folder)).drop("row_key")
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of similar texts and its number of links."""
+    return near_dedup.find_near_copies(read_documents(spark, folder)).drop("kept", "row_key")
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data by kind, with the terms that would reveal some."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return sanitising.sanitise(read_documents(spark, folder)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in FINDERS),
+        F.sha2(written(of_kind(*FINDERS)), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """Where each piece of some documents goes, with a checksum in place of its token ids."""
+    pieces = packing.cut_pieces(docs)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The training sequence and the place in it for every piece of every document."""
+    return packing_layout(read_documents(spark, folder))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the default mix of sources takes, repeats counted."""
     return mixing.plan_mix(read_documents(spark, folder)).drop("row_key")
