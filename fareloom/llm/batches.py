@@ -36,7 +36,8 @@ def small_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Slices in which the ``sized`` columns hold at most ``max_bytes`` besides the last row."""
     for batch in batches:
-        sizes = sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in sized)
+        lengths = [pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in sized]
+        sizes = np.sum(lengths, axis=0)
         starts = run_starts((np.cumsum(sizes) - sizes) // max_bytes)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)

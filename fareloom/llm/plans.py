@@ -18,7 +18,6 @@ from fareloom.llm import (
     substring_dedup,
 )
 from fareloom.llm.corpus import in_fold, read_documents, read_labels
-from fareloom.llm.crf import Field
 from fareloom.llm.personal_data import FINDERS
 
 # The held-out fold of each model, as a remainder and the number of folds.
@@ -41,7 +40,7 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return lm_scoring.score_documents(read_documents(spark, folder), in_fold(*LIKELIHOOD_FOLD))
 
 
-def quality_model(spark: SparkSession, folder: str) -> Field:
+def quality_model(spark: SparkSession, folder: str) -> quality.Classifier:
     """The quality classifier that a folder's labelled documents teach."""
     labels = read_labels(spark, folder).where(~in_fold(*QUALITY_FOLD))
     return quality.train_classifier(read_documents(spark, folder), labels)

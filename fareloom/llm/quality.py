@@ -3,8 +3,12 @@
 Labels are given for documents, not lines. Lines first inherit their document's label. A model of
 single lines then finds the harmless ones in bad documents, such as a header above junk. The field
 is fitted on the labels so corrected, and so learns how often quality changes from line to line.
+Last, a logistic curve learns how large the good share must be for the document to count as good.
 """
 
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,12 +17,13 @@ from pyspark.sql import functions as F
 from fareloom.llm.batches import (
     BATCH_BYTES,
     Columns,
+    bounds_of,
     list_column,
     map_texts,
     segment_sums,
     small_batches,
 )
-from fareloom.llm.corpus import bounded_sample, doc_id, on_all_cores, settle, text_or_empty, texts
+from fareloom.llm.corpus import bounded_sample, doc_id, on_all_cores, settle, texts
 from fareloom.llm.crf import Field, fit_field
 from fareloom.llm.line_features import Lines, describe_lines
 from fareloom.sources.folders import temporary_folder
@@ -30,6 +35,15 @@ MAX_TRAINING_DOCS = 5_000
 MAX_TRAINING_BYTES = 96 * 2**20
 BYTES_PER_LINE = 1024
 RIDGE = 0.1
+# Harmless lines are cleared in a bad document unless they are this much of its text.
+MAX_HARMLESS_SHARE = 0.5
+
+
+class Classifier(NamedTuple):
+    """The field over lines, and the curve from a document's good share to its score."""
+
+    field: Field
+    curve: Field
 
 
 def train_classifier(
@@ -37,7 +51,7 @@ def train_classifier(
     labels: DataFrame,
     max_docs: int = MAX_TRAINING_DOCS,
     max_bytes: int = MAX_TRAINING_BYTES,
-) -> Field:
+) -> Classifier:
     """Fit the field on a bounded sample of the documents whose ``quality`` is 1 (good) or 0.
 
     Other labels and null ids are left out, and of several labels for one id the lowest counts.
@@ -58,60 +72,72 @@ def train_classifier(
     return fit_classifier(sample)
 
 
-def fit_classifier(sample: pa.Table) -> Field:
-    """Fit the field on a table of ``text`` and ``good``."""
+def fit_classifier(sample: pa.Table) -> Classifier:
+    """Fit the field and the curve on a table of ``text`` and ``good``."""
     batches = small_batches(sample.to_batches(), ["text"], BATCH_BYTES)
-    parts = [describe_lines(column) for column in (pa.array([], pa.string()), *(b["text"] for b in batches))]
+    columns = [batch["text"] for batch in batches] or [pa.array([], pa.string())]
+    parts = [describe_lines(column) for column in columns]
     own, setting, lengths, _ = map(np.concatenate, zip(*parts))
     n_lines = np.concatenate([np.diff(part.bounds) for part in parts])
-    lines = Lines(own, setting, lengths, np.append(0, np.cumsum(n_lines)))
+    lines, good = Lines(own, setting, lengths, bounds_of(n_lines)), sample["good"].to_numpy()
 
-    inherited = np.repeat(sample["good"].to_numpy(), n_lines).astype(bool)
-    unchained = np.arange(len(inherited) + 1)
+    inherited, unchained = np.repeat(good, n_lines), np.arange(len(own) + 1)
     single_lines = fit_field(lines.alone(), inherited, unchained, RIDGE)
     harmless = single_lines.marginals(lines.alone(), unchained) > 0.5
     # If its other lines don't explain why a document is bad, all its lines keep the blame.
-    explained = np.repeat(_weighted_mean(harmless, lines) < 0.5, n_lines)
-    return fit_field(lines.with_neighbours(), inherited | harmless & explained, lines.bounds, RIDGE)
+    harmless &= np.repeat(_weighted_mean(harmless, lines) < MAX_HARMLESS_SHARE, n_lines)
+    features = lines.with_neighbours()
+    field = fit_field(features, inherited | harmless, lines.bounds, RIDGE)
 
+    shares = _weighted_mean(field.marginals(features, lines.bounds), lines)[n_lines > 0]
+    curve = fit_field(_curve_terms(shares), good[n_lines > 0], np.arange(len(shares) + 1), RIDGE)
+    return Classifier(field, curve)
 
-def score_quality(docs: DataFrame, model: Field, threshold: float = THRESHOLD) -> DataFrame:
-    """For every row: ``doc_id``, ``score``, ``predicted`` (1 or 0) and ``line_scores``.
 
-    ``line_scores`` holds the probability that a line is good, for each line with a word. ``score``
-    is their mean, weighted by length; a null or blank text has no lines and scores 0. A score equal
-    to the threshold is accepted. Texts are read whole, rows with null or repeated ids are scored
-    like any other, further columns are ignored, and an empty table gives no rows.
+def score_quality(docs: DataFrame, model: Classifier, threshold: float = THRESHOLD) -> DataFrame:
+    """For every row: ``doc_id``, ``line_scores``, ``good_share``, ``score`` and ``predicted``.
+
+    ``line_scores`` holds the probability that a line is good, for each line with a word, and
+    ``good_share`` their mean by length. ``score`` rises with it, as the probability of a good
+    document, and from the threshold on ``predicted`` is 1. A null or blank text scores 0. Texts are
+    read whole, rows with null or repeated ids are scored like any other, further columns are
+    ignored, and an empty table gives no rows.
     """
 
     def kernel(batch: pa.RecordBatch) -> Columns:
         return {"doc_id": batch["doc_id"], **_judge(model, batch["text"])}
 
-    columns = "doc_id long, score double, line_scores array<float>"
-    return map_texts(on_all_cores(texts(docs)), kernel, columns).select(
-        "doc_id", "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "line_scores"
-    )
+    columns = "doc_id long, line_scores array<float>, good_share double, score double"
+    scored = map_texts(on_all_cores(texts(docs)), kernel, columns)
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_rejected(docs: DataFrame, model: Field, threshold: float = THRESHOLD) -> DataFrame:
+def drop_rejected(docs: DataFrame, model: Classifier, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that ``score_quality`` accepts, unchanged and with all their columns."""
 
-    def scores(column: pa.Array) -> pa.Array:
-        batches = small_batches([pa.record_batch({"text": column})], ["text"], BATCH_BYTES)
-        return pa.array(np.concatenate([_judge(model, each["text"])["score"] for each in batches]))
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, ["text"], BATCH_BYTES):
+            yield batch.filter(_judge(model, batch["text"].fill_null(""))["score"] >= threshold)
 
-    return on_all_cores(docs).where(F.arrow_udf(scores, "double")(text_or_empty()) >= threshold)
+    return on_all_cores(docs).mapInArrow(task, docs.schema)
 
 
-def _judge(model: Field, column: pa.Array) -> Columns:
+def _judge(model: Classifier, column: pa.Array) -> Columns:
     lines = describe_lines(column)
-    marginals = model.marginals(lines.with_neighbours(), lines.bounds)
+    marginals = model.field.marginals(lines.with_neighbours(), lines.bounds)
+    shares = _weighted_mean(marginals, lines)
+    scores = model.curve.marginals(_curve_terms(shares), np.arange(len(shares) + 1))
     return {
-        "score": _weighted_mean(marginals, lines),
         "line_scores": list_column(marginals.astype(np.float32), lines.bounds),
+        "good_share": shares,
+        "score": scores * (np.diff(lines.bounds) > 0),
     }
 
 
+def _curve_terms(shares: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(shares)), 4 * shares - 2])
+
+
 def _weighted_mean(values: np.ndarray, lines: Lines) -> np.ndarray:
     total = np.maximum(segment_sums(lines.lengths, lines.bounds), 1)
     return np.minimum(segment_sums(values * lines.lengths, lines.bounds) / total, 1)
