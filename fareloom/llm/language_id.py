@@ -41,7 +41,7 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 class Training:
     """How to train. The sample holds at most ``max_docs`` whole documents and ``max_bytes``.
 
-    Among accepted answers, the share ``precision`` should be right.
+    Among accepted answers, the share ``precision`` should be right even for very short texts.
     """
 
     max_docs: int = 4_000
@@ -220,12 +220,14 @@ def _calibrated(
     grid = product(2 ** np.arange(-2, 5, 0.5), [0, 4, 16, 64, 256])
     model = min((model._replace(sharpness=a, half_evidence=b) for a, b in grid), key=surprise)
 
-    probabilities = model.probabilities(logits, counts)
+    # Long excerpts are nearly all right, and would hide the errors that short ones let through.
+    short = counts <= np.quantile(counts, 0.2)
+    probabilities, targets = model.probabilities(logits, counts)[short], targets[short]
     surest_first = np.argsort(-probabilities.max(axis=1))
     n_right = np.cumsum((probabilities.argmax(axis=1) == targets)[surest_first])
     precise = surest_first[n_right >= precision * np.arange(1, len(targets) + 1)]
     min_score = probabilities[precise].max(axis=1).min(initial=1)
     return model._replace(
         min_score=float(np.clip(min_score, 0.6, precision)),
-        min_familiarity=float(min(np.quantile(familiarity[counts > 0], 1 - precision), 0.9)),
+        min_familiarity=float(min(np.quantile(familiarity + (counts == 0), 1 - precision), 0.9)),
     )
