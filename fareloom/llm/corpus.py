@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareloom.sources.folders import stage
+from fareloom.sources.folders import stage, temporary_folder
 from fareloom.sources.tables import table_path
 
 # A word is a run of anything but the space and the ASCII control characters tab to return.
@@ -103,13 +103,17 @@ def bounded_sample(
     With ``per``, the values of that column take turns, so that rare ones are not crowded out.
     Repeated rows are drawn once. The result has a unique ``draw`` to order it by.
     """
-    rows = rows.withColumn("draw", F.xxhash64("doc_id", "text"))
+    rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1))
     costs = rows.groupBy("draw").agg(F.max(cost).alias("cost"), F.min(per or F.lit(0)).alias("per"))
-    if per:
-        turn = F.row_number().over(Window.partitionBy("per").orderBy("draw"))
-        costs = costs.withColumn("turn", turn).where(F.col("turn") <= max_rows)
+    with temporary_folder(rows.sparkSession) as folder:
+        costs = settle(costs, folder)
+        sizes = costs.groupBy("per").count().orderBy(F.desc("count"), "per").limit(max_rows)
+        # A draw's share of the hash range, times its group's size, is about its rank in the group.
+        turn = F.col("draw") / 2.0**63 * F.col("count")
+        first = costs.join(F.broadcast(sizes), "per").where(turn <= 2 * max_rows + 30)
+        candidates = first.orderBy(turn, "draw").limit(max_rows).collect()
     drawn, room = [], max_cost
-    for row in costs.orderBy(*(["turn"] if per else []), "draw").limit(max_rows).collect():
+    for row in candidates:
         if row.cost <= room:
             drawn.append(row.draw)
             room -= row.cost
