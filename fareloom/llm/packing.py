@@ -69,20 +69,22 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add to every row with a ``length`` its ``sequence_id`` and its ``offset`` in that sequence.
 
     Other columns travel along, but earlier ones of these two names are replaced. Rows of equal
-    length are interchangeable. An empty table gives no rows.
+    length are placed in their order. An empty table gives no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    # Written down once, the draw is the same for a task that runs again.
-    drawn = settle(pieces.withColumn("sequence_id", F.xxhash64(F.monotonically_increasing_id())))
-    n_groups = max(1, math.ceil(drawn.count() / GROUP_PIECES))
+    # Until the pieces are packed, the two new columns hold a row's group and a number of its own.
+    # Written down once, these are the same for a task that runs again.
+    numbered = settle(pieces.withColumn("offset", F.monotonically_increasing_id()))
+    n_groups = max(1, math.ceil(numbered.count() / GROUP_PIECES))
+    first_id = F.shiftleft(F.pmod(F.xxhash64("offset"), F.lit(n_groups)), 32)
 
     def pack_group(group: pa.Table) -> pa.Table:
         return _pack_group(group, capacity)
 
     return (
-        drawn.withColumn("sequence_id", F.shiftleft(F.pmod("sequence_id", F.lit(n_groups)), 32))
+        numbered.withColumn("sequence_id", first_id)
         .groupBy("sequence_id")
-        .applyInArrow(pack_group, record(drawn.schema, offset=LONG))
+        .applyInArrow(pack_group, record(numbered.schema[:-1], sequence_id=LONG, offset=LONG))
     )
 
 
@@ -125,9 +127,9 @@ def _pack_group(group: pa.Table, capacity: int) -> pa.Table:
     counts = np.array([len(each) for each in bins])
     numbers, starts = segment_numbers(counts), bounds_of(sizes)[:-1]
     occupants = np.empty(len(sizes), np.int64)
-    occupants[np.argsort(sizes, kind="stable")] = np.argsort(lengths, kind="stable")
+    occupants[np.argsort(sizes, kind="stable")] = np.lexsort((group["offset"].to_numpy(), lengths))
     return (
-        group.drop_columns("sequence_id")
+        group.drop_columns(["sequence_id", "offset"])
         .take(occupants)
         .append_column("sequence_id", [group["sequence_id"][0].as_py() + numbers])
         .append_column("offset", [starts - starts[bounds_of(counts)[numbers]]])
