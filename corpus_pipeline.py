@@ -77,4 +77,5 @@ if __name__ == "__main__":
     parser.add_argument("data", help="the folder that holds the documents and their labels")
     parser.add_argument("out", help="a new folder for the packed pieces")
     arguments = parser.parse_args()
-    run(session_builder("corpus-pipeline").getOrCreate(), arguments.data).write.parquet(arguments.out)
+    session = session_builder("corpus-pipeline").getOrCreate()
+    run(session, arguments.data).write.parquet(arguments.out)

@@ -60,7 +60,7 @@ def _take(free: list[int], size: int) -> bool:
 
 
 def _dominant_companions(free: list[int], room: int) -> list[int] | None:
-    """Up to two free items that dominate every other way to use the room; None if none is proven."""
+    """Up to two free items that dominate every other use of the room; None if none is proven."""
     n_fitting = bisect_right(free, room)
     if not n_fitting:
         return []

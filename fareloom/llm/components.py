@@ -42,10 +42,10 @@ def _with_root_of(end: str, edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Attach every node's larger neighbours to its root."""
-    return _with_root_of("low", edges, nodes).select("high", F.col("root").alias("low"))
+    return _with_root_of("low", edges, nodes).select("high", "root").toDF(*_EDGE)
 
 
 def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Attach every node and its smaller neighbours to its root."""
     moved = F.when(F.col("low") == F.col("root"), F.col("high")).otherwise(F.col("low"))
-    return _with_root_of("high", edges, nodes).select(moved.alias("high"), F.col("root").alias("low"))
+    return _with_root_of("high", edges, nodes).select(moved, "root").toDF(*_EDGE)

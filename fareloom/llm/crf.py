@@ -54,7 +54,8 @@ def fit_field(features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, ridg
     chains, features = Chains(bounds), features.astype(np.float64)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, gradient = negative_log_likelihood(Field(point[:-1], point[-1]), features, labels, chains)
+        field = Field(point[:-1], point[-1])
+        loss, gradient = negative_log_likelihood(field, features, labels, chains)
         return loss + ridge / 2 * point @ point, gradient + ridge * point
 
     best = _minimise(objective, np.zeros(features.shape[1] + 1))

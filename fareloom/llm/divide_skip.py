@@ -59,8 +59,8 @@ class InvertedIndex:
             counts += self.bitmaps[np.ix_(bitmaps, found)].sum(axis=0)
         else:
             # The bitmaps alone may bring any set there, so the merge has nothing to skip.
-            found = np.arange(below)
-            counts = np.bincount(self.postings[ranges(self.starts[lists], lengths)], minlength=below)
+            found, listed = np.arange(below), self.postings[ranges(self.starts[lists], lengths)]
+            counts = np.bincount(listed, minlength=below)
             counts += self.bitmaps[bitmaps, :below].sum(axis=0, dtype=np.int32)
         return found[counts >= needed], counts[counts >= needed]
 

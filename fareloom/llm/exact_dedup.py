@@ -32,7 +32,7 @@ _LINK = [*_PAGE, "key", "link"]
 def find_copies(
     docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, key_bits: int = KEY_BITS
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``row_key``.
+    """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``row_key``.
 
     Texts are equal if their bytes are; null equals empty. Exactly one row of each group is kept,
     the one with the largest id. A null id ranks lowest, and a repeated row is one more copy. Other

@@ -96,21 +96,20 @@ class Exchange:
             witnessed = news[np.unique(keys[news], return_index=True)[1]]
             memory[slots[witnessed]] = keys[witnessed]
 
-            short_keys = np.maximum(keys.astype(self.key_type), 1)
-            known = repeated | remembered
-            any_way = mix(np.array([turn], np.uint64))
-            yield _parcels(
-                np.append(np.where(known, any_way, routes), routes[witnessed]) % n_buckets,
-                keys=np.append(np.where(known, _KNOWN_TO_REPEAT, short_keys), short_keys[witnessed]),
-                records=np.vstack([records, np.full_like(records[witnessed], _WITNESS)]),
-            )
+            sent_keys = np.maximum(np.append(keys, keys[witnessed]).astype(self.key_type), 1)
+            ways = np.append(routes, routes[witnessed])
+            known = np.flatnonzero(repeated | remembered)
+            sent_keys[known], ways[known] = _KNOWN_TO_REPEAT, mix(np.array([turn], np.uint64))
+            records = np.vstack([records, np.full_like(records[witnessed], _WITNESS)])
+            yield _parcels(ways % n_buckets, keys=sent_keys, records=records)
 
     def _meet(self, n_buckets: int, bucket: pa.Table) -> Columns:
         keys, records = _unpack(bucket, "keys", self.key_type), self._records(bucket)
         shared = self._in_company(keys, records[:, 0]) | (keys == _KNOWN_TO_REPEAT)
         records = records[shared & (records[:, -1] != _WITNESS)]
         records, counts = _tally(records, np.ones(len(records), np.int64))
-        return _parcels(mix(records[:, 0].view(np.uint64)) % n_buckets, records=records, counts=counts)
+        owners_buckets = mix(records[:, 0].view(np.uint64)) % n_buckets
+        return _parcels(owners_buckets, records=records, counts=counts)
 
     def _deliver(self, bucket: pa.Table) -> Columns:
         return self.summarise(*_tally(self._records(bucket), _unpack(bucket, "counts", np.int64)))
@@ -141,7 +140,7 @@ def _parcels(buckets: np.ndarray, **columns: np.ndarray) -> Columns:
     order = np.argsort(narrow, kind="stable")
     starts = run_starts(narrow[order])
     bounds = np.append(starts, len(order))
-    packed = {name: binary_column(each.take(order, axis=0), bounds) for name, each in columns.items()}
+    packed = {name: binary_column(columns[name].take(order, axis=0), bounds) for name in columns}
     return {"bucket": buckets[order[starts]].astype(np.int64), **packed}
 
 

@@ -20,10 +20,10 @@ from fareloom.llm.batches import (
     Columns,
     Texts,
     bounds_of,
-    map_texts,
     mix,
     ranges,
     small_batches,
+    stream_texts,
 )
 from fareloom.llm.corpus import on_all_cores, texts
 
@@ -82,13 +82,12 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     agreeing = F.array_compact(
         F.zip_with(*cells, lambda a, b: F.when(a != b, False).when(a != _EMPTY_CELL, True))
     )
-    tally = F.aggregate(
+    return F.aggregate(
         agreeing,
         F.array(F.lit(0), F.lit(0)),
         lambda so_far, agrees: F.array(so_far[0] + agrees.cast("int"), so_far[1] + 1),
         lambda total: F.coalesce(F.try_divide(total[0], total[1]), F.lit(1.0)),
     )
-    return tally
 
 
 def signatures(docs: DataFrame, min_bytes: int = 64) -> DataFrame:
@@ -97,19 +96,21 @@ def signatures(docs: DataFrame, min_bytes: int = 64) -> DataFrame:
     Offsets are in UTF-8 bytes. Documents that share a long passage share names from inside it.
     """
 
-    def kernel(batch: pa.RecordBatch) -> Columns:
-        found = [np.zeros((5, 0), np.int64)]
-        for number, level in enumerate(parse(Texts.of(batch["text"])), 1):
-            edges = bounds_of(level.lengths)
-            starts = edges[:-1] - np.repeat(edges[level.bounds[:-1]], np.diff(level.bounds))
-            numbers, ends = np.full(len(starts), number), starts + level.lengths
-            phrases = np.stack([level.row_of_each(), numbers, starts, ends, level.names.view(np.int64)])
-            found.append(phrases[:, level.lengths >= min_bytes])
-        rows, *others = np.hstack(found)
-        return {"doc_id": batch["doc_id"].take(rows), **dict(zip(("level", "start", "end", "name"), others))}
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for number, level in enumerate(parse(Texts.of(batch["text"])), 1):
+                edges, long = bounds_of(level.lengths), level.lengths >= min_bytes
+                origins = np.repeat(edges[level.bounds[:-1]], np.diff(level.bounds))
+                yield {
+                    "doc_id": batch["doc_id"].take(level.row_of_each()[long]),
+                    "level": np.full(long.sum(), number),
+                    "start": (edges[:-1] - origins)[long],
+                    "end": (edges[1:] - origins)[long],
+                    "name": level.names[long].view(np.int64),
+                }
 
     columns = "doc_id long, level int, start long, end long, name long"
-    return map_texts(on_all_cores(texts(docs)), kernel, columns)
+    return stream_texts(on_all_cores(texts(docs)), task, columns)
 
 
 def fingerprints_of(column: pa.Array) -> list[str]:
@@ -150,7 +151,8 @@ def _join_runs(level: Level) -> Level:
     edges = np.flatnonzero(is_edge)
     starts, counts = edges[:-1], np.diff(edges)
     names = level.names[starts] + counts.view(np.uint64) * GOLDEN
-    return Level(names, level.lengths[starts] * counts, np.searchsorted(edges, level.bounds), level.rows)
+    lengths = level.lengths[starts] * counts
+    return Level(names, lengths, np.searchsorted(edges, level.bounds), level.rows)
 
 
 def _join_blocks(level: Level) -> Level:
@@ -164,7 +166,7 @@ def _join_blocks(level: Level) -> Level:
     is_edge[level.bounds] = True
     edges = np.flatnonzero(is_edge)
     placed = level.names * _PLACE_FACTORS[ranges(0, np.diff(edges))]
-    names, lengths = (np.diff(np.cumsum(each)[edges[1:] - 1], prepend=each.dtype.type(0)) for each in (placed, level.lengths))
+    names, lengths = (np.add.reduceat(each, edges[:-1]) for each in (placed, level.lengths))
     return Level(mix(names), lengths, np.searchsorted(edges, level.bounds), level.rows)
 
 

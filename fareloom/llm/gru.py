@@ -153,7 +153,8 @@ class Trainer:
         """One pass over the units of whole documents."""
         n_lanes = int(np.clip(len(units) // LANE_TOKENS, MIN_LANES, MAX_LANES))
         length = -(-len(units) // n_lanes)
-        targets, inputs = (np.resize(each, (n_lanes, length)).T for each in (units, np.roll(units, 1)))
+        targets = np.resize(units, (n_lanes, length)).T
+        inputs = np.resize(np.roll(units, 1), (n_lanes, length)).T
         state = np.zeros((n_lanes, len(self.network.class_weights)), np.float32)
         for first in range(0, length, WINDOW):
             given, wanted = (each[first : first + WINDOW].copy() for each in (inputs, targets))
@@ -193,18 +194,19 @@ def _output_layer(
     gradient: Network | None = None,
     pulls: np.ndarray | None = None,
 ) -> np.ndarray:
-    """Each target's log-probability. Fills in ``gradient`` and the ``pulls`` on states, if given."""
+    """Each target's log-probability. Fills in any ``gradient`` and ``pulls`` on the states."""
     classes, places = np.divmod(targets, network.unit_bias.shape[1])
-    logs, errors = _softmax(states, network.class_weights, network.class_bias, classes, gradient)
-    if gradient:
+    learning = gradient is not None
+    logs, errors = _softmax(states, network.class_weights, network.class_bias, classes, learning)
+    if learning:
         gradient.class_weights[:] = states.T @ errors
         gradient.class_bias[:] = np.ones(len(errors), errors.dtype) @ errors
         np.matmul(errors, network.class_weights.T, out=pulls)
     for number, rows in _rows_by_class(classes):
         own, weights = states.take(rows, axis=0), network.unit_weights[number]
-        within, errors = _softmax(own, weights, network.unit_bias[number], places[rows], gradient)
+        within, errors = _softmax(own, weights, network.unit_bias[number], places[rows], learning)
         logs[rows] += within
-        if gradient:
+        if learning:
             gradient.unit_weights[number] = own.T @ errors
             gradient.unit_bias[number] = np.ones(len(errors), errors.dtype) @ errors
             pulls[rows] = pulls.take(rows, axis=0) + errors @ weights.T
@@ -212,7 +214,7 @@ def _output_layer(
 
 
 def _softmax(
-    states: np.ndarray, weights: np.ndarray, bias: np.ndarray, targets: np.ndarray, learning: object
+    states: np.ndarray, weights: np.ndarray, bias: np.ndarray, targets: np.ndarray, learning: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     """The targets' log-probabilities and, when learning, the loss's gradient by the logits."""
     odds = states @ weights

@@ -91,7 +91,7 @@ def train_identifier(docs: DataFrame, training: Training = Training()) -> Langua
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     cost = F.octet_length("text")
     sample = bounded_sample(rows, cost, training.max_docs, training.max_bytes, per="lang")
-    return fit_identifier(sample.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")]), training)
+    return fit_identifier(sample.toArrow().sort_by("draw").sort_by("lang"), training)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -106,7 +106,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     light = model._replace(vectors=None)
 
     def kernel(batch: pa.RecordBatch) -> Columns:
-        return {"doc_id": batch["doc_id"], **predict(light._replace(vectors=vectors.value), batch["text"])}
+        answers = predict(light._replace(vectors=vectors.value), batch["text"])
+        return {"doc_id": batch["doc_id"], **answers}
 
     columns = "doc_id long, lang_pred string, score double, accepted boolean"
     return map_texts(on_all_cores(texts(docs)), kernel, columns)
@@ -117,7 +118,8 @@ def predict(model: LanguageModel, column: pa.Array) -> Columns:
     logits, counts, familiarity = model.evidence(column)
     probabilities = model.probabilities(logits, counts)
     readable = pc.match_substring_regex(column, LETTER).to_numpy(zero_copy_only=False)
-    names = np.where(readable, np.array(model.languages)[probabilities.argmax(axis=1)], UNDETERMINED)
+    likeliest = np.array(model.languages)[probabilities.argmax(axis=1)]
+    names = np.where(readable, likeliest, UNDETERMINED)
     scores = probabilities.max(axis=1) * (names != UNDETERMINED)
     accepted = (scores >= model.min_score) & (familiarity >= model.min_familiarity)
     return {"lang_pred": names, "score": scores, "accepted": accepted}

@@ -1,9 +1,9 @@
 """Scoring whole documents with a recurrent language model that is trained on the corpus.
 
 The network predicts *units*. The commonest words are units of their own, and any other word belongs
-to the unit of its ending, within which it has its share of the corpus's counts. So every word of the
-corpus has its own probability while the network stays small, and each unit keeps a share for words
-never seen. The counts stay in a distributed table; only the frequent words are broadcast.
+to the unit of its ending, within which it has its share of the corpus's counts. So every word has
+its own probability while the network stays small, and each unit keeps a share for words never seen.
+The counts stay in a distributed table; only the frequent words are broadcast.
 
 Training is local descent with parameter averaging. After a warm start, every training document is
 learned from once: in each round, all tasks train a copy on their part, and the copies are averaged.
@@ -74,7 +74,9 @@ class Vocabulary(NamedTuple):
     unit_masses: np.ndarray
 
 
-def score_documents(docs: DataFrame, held_out: Column, training: Training = Training()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, held_out: Column, training: Training = Training()
+) -> DataFrame:
     """Train on the rows for which ``held_out`` is not true, and score every row.
 
     Tokens are the words, with A to Z in lower case and told apart by a 64-bit hash, and one end.
@@ -130,8 +132,9 @@ def count_words(rows: DataFrame) -> DataFrame:
             "count": np.append(np.bincount(numbers), len(batch)),
         }
 
-    counted = map_texts(rows.select("text"), kernel, "word long, ending int, count long", COUNTING_BYTES)
-    return counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("count").alias("count"))
+    columns = "word long, ending int, count long"
+    by_word = map_texts(rows.select("text"), kernel, columns, COUNTING_BYTES).groupBy("word")
+    return by_word.agg(F.min("ending").alias("ending"), F.sum("count").alias("count"))
 
 
 def _endings(words: Words, chosen: np.ndarray) -> np.ndarray:
@@ -188,12 +191,13 @@ def _encode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             units[rare] = _units_of(_endings(words, rare), ending_units, other_unit)
             rare_bounds = np.searchsorted(rare, words.bounds)
             bounds = words.bounds + np.arange(len(words.bounds))
+            word_logs = segment_sums(log_counts[places], words.bounds)
             yield {
                 "doc_id": batch["doc_id"],
                 "held_out": batch["held_out"],
                 "n_tokens": np.diff(bounds),
                 "n_frequent": words.counts() - np.diff(rare_bounds) + (end_place >= 0),
-                "frequent_log": segment_sums(log_counts[places], words.bounds) + log_counts[end_place],
+                "frequent_log": word_logs + log_counts[end_place],
                 "units": binary_column(np.insert(units, words.bounds[1:], gru.END), bounds),
                 "rare": list_column(hashes[rare], rare_bounds),
             }
@@ -266,7 +270,7 @@ def _train_copy(
 
 
 def _run_network(encoded: DataFrame, network: gru.Network, unit_masses: np.ndarray) -> DataFrame:
-    """Replace the units with ``unit_log``: their log10 probability, less the log10 of their mass."""
+    """Replace the units with ``unit_log``: the log10 of their probability over their mass."""
     log_masses = np.log10(unit_masses)
 
     def kernel(batch: pa.RecordBatch) -> Columns:
@@ -279,4 +283,5 @@ def _run_network(encoded: DataFrame, network: gru.Network, unit_masses: np.ndarr
         "row long, doc_id long, held_out boolean, n_tokens long, n_frequent long, "
         "frequent_log double, unit_log double"
     )
-    return stream_texts(encoded.drop("rare"), partial(map, kernel), columns, ["units"], NETWORK_BYTES)
+    task = partial(map, kernel)
+    return stream_texts(encoded.drop("rare"), task, columns, ["units"], NETWORK_BYTES)

@@ -86,7 +86,7 @@ class Similarity:
         first = is_first(shingles, segment_numbers(counts))
         shingles, sizes = shingles[first], segment_sums(first, bounds_of(counts), np.int64)
         bounds = bounds_of(sizes)
-        digests = np.column_stack([segment_sums(each, bounds) for each in (shingles, mix(shingles))])
+        digests = segment_sums(np.column_stack([shingles, mix(shingles)]), bounds)
         return {
             **dict(zip(batch.column_names, batch.columns)),
             "set_key": binary_column(digests, np.arange(len(batch) + 1)),
@@ -126,7 +126,7 @@ class Similarity:
 
 
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links``, ``kept``, ``row_key``.
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links``, ``kept``, ``row_key``.
 
     ``component_id`` is the smallest id that links reach, and ``kept`` marks its row, with any
     repeats of it; a null id ranks last. ``n_links`` counts the other rows that a row links with,
@@ -210,10 +210,11 @@ def _rarest_first(sets: DataFrame, similarity: Similarity, folder: str) -> DataF
     """
     postings = sets.select("set_id", F.explode("shingles").alias("shingle"))
     frequencies = postings.groupBy("shingle").count().where(F.col("count") > 1)
+    by_frequency = F.sort_array(F.collect_list(F.struct("count", "shingle")))
     ordered = (
         join_lookup(postings, settle(frequencies, folder), ["shingle"], "inner", ["set_id"])
         .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shingles"))
+        .agg(by_frequency["shingle"].alias("shingles"))
         .join(sets.drop("shingles"), "set_id")
         .withColumn("n_prefix", F.size("shingles") - similarity.needed(F.col("size")) + 1)
     )

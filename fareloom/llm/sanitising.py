@@ -2,7 +2,7 @@
 
 Protected entities are the addresses and numbers found by pattern, and any words that the caller
 names. An entity's information content is ``-log2 p(entity)``, and a term discloses their pointwise
-mutual information, ``log2 p(entity | term) / p(entity)``, as the whole corpus shows it (Sánchez and
+mutual information, ``log2 p(entity | term) / p(entity)``, as the corpus shows it (Sánchez and
 Batet, 2016). A term that discloses nearly all of an entity is hidden wherever it stands, also
 without the entity. Hidden text is generalised to its kind, or removed if even that says too much.
 """
@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +56,7 @@ class Policy:
     """What to protect, and how strictly.
 
     A term is hidden if it discloses the share ``max_disclosure`` of an entity's information. It
-    co-occurs with an entity that is at most ``reach`` terms away, and must do so in ``min_contexts``
+    co-occurs with an entity at most ``reach`` terms away, and must do so in ``min_contexts``
     different surroundings: copies of a passage are a single piece of evidence.
     """
 
@@ -87,7 +88,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         revealing, telling_kinds = measure_disclosure(rows, policy, folder)
         terms_by_text = settle(_terms_by_text(rows, settle(revealing, folder)))
     marked = join_lookup(rows, terms_by_text, ["content"], "left", ["doc_id"])
-    labels = [b"" if kind in telling_kinds else f"[{name}]".encode() for kind, name in enumerate(KINDS)]
+    labels = [b"" if n in telling_kinds else f"[{kind}]".encode() for n, kind in enumerate(KINDS)]
     columns = (
         "doc_id long, spans array<struct<kind: string, start: long, end: long>>, "
         "sanitised_text string"
@@ -142,16 +143,12 @@ def _terms(batch: Texts) -> Words:
     return batch.lowered().words(is_ascii_letter(data) | is_digit(data) | (data >= 128))
 
 
-def _distinct_terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the row of each text's distinct terms."""
-    terms = _terms(Texts.of(batch["text"]))
-    hashes, rows = terms.hashes(), segment_numbers(terms.counts())
-    first = is_first(hashes, rows)
-    return hashes[first].view(np.int64), rows[first]
-
-
 def _count_terms(batch: pa.RecordBatch) -> Columns:
-    counted = pa.array(_distinct_terms(batch)[0]).value_counts()
+    """In how many of the texts each term is."""
+    terms = _terms(Texts.of(batch["text"]))
+    hashes = terms.hashes()
+    once_per_text = hashes[is_first(hashes, segment_numbers(terms.counts()))]
+    counted = pa.array(once_per_text.view(np.int64)).value_counts()
     return {"term": counted.field("values"), "n_term": counted.field("counts")}
 
 
@@ -160,7 +157,7 @@ def _occurrences(batch: Texts, hashes: np.ndarray, kind: int) -> tuple[Spans, np
     if not len(hashes):
         return Spans(*np.zeros((4, 0), np.int64)), np.zeros(0, np.int64)
     terms = _terms(batch)
-    places = pa.compute.index_in(terms.hashes().view(np.int64), pa.array(hashes.view(np.int64)))
+    places = pc.index_in(terms.hashes().view(np.int64), pa.array(hashes.view(np.int64)))
     found = np.flatnonzero(places.is_valid())
     rows = np.searchsorted(terms.bounds, found, side="right") - 1
     spans = Spans(rows, np.full(len(found), kind), terms.starts[found], terms.ends[found])

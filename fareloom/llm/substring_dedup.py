@@ -115,7 +115,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         n_anchors = n_bytes / BYTES_PER_WORD * density
         anchored = settle(search(anchoring.anchors).run(rows, _ROW, n_anchors), folder)
         n_windows = (anchored.agg(F.sum(F.size("positions"))).first()[0] or 0) / density
-        repeats = settle(search(anchoring.extensions).run(rows.join(anchored, _ROW), _ROW, n_windows))
+        suspects = rows.join(anchored, _ROW)
+        repeats = settle(search(anchoring.extensions).run(suspects, _ROW, n_windows))
     return map_texts(rows.join(repeats, _ROW, "left"), partial(_remove, window), _RESULT)
 
 

@@ -120,7 +120,8 @@ class CachingEncoder(Encoder):
         strings = words.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
         calls = range(0, len(strings), WORDS_PER_CALL)
         ids = np.concatenate([self._ids(strings[at : at + WORDS_PER_CALL], True) for at in calls])
-        edges = self.n_ids + np.searchsorted(bounds_of(self.token_bytes[ids]), Texts.of(words).bounds)
+        token_edges = bounds_of(self.token_bytes[ids])
+        edges = self.n_ids + np.searchsorted(token_edges, Texts.of(words).bounds)
         self.ids[self.n_ids : self.n_ids + len(ids)] = ids
         self.n_ids += len(ids)
         return edges[:-1] << 32 | np.diff(edges)

@@ -14,7 +14,7 @@ from tests.llm.corpora import numbered, odd_rows, prose
 
 def test_every_level_covers_its_texts_and_about_halves_them():
     random = Random(0)
-    texts = ["a", "ab" * 300, "a" * 500, *("".join(random.choices("abc", k=n)) for n in range(2, 99))]
+    texts = ["".join(random.choices("abc", k=n)) for n in range(1, 99)] + ["ab" * 300, "a" * 500]
     sizes = np.array([len(text) for text in texts])
     before = sizes.copy()
     for level in fingerprints.parse(Texts.of(pa.array(texts))):

@@ -74,7 +74,8 @@ def test_backpropagation_matches_numeric_gradients(network):
 def test_the_model_beats_exact_counts_on_held_out_documents(spark, sample_folder, sample_documents):
     scored = plans.document_likelihoods(spark, sample_folder)
     rows = sample_documents.to_dict("records")
-    assert values(scored, *COLUMNS) == counted_by_hand(rows, lambda n: zlib.crc32(b"%d" % n) % 5 == 1)
+    expected = counted_by_hand(rows, lambda n: zlib.crc32(b"%d" % n) % 5 == 1)
+    assert values(scored, *COLUMNS) == expected
     held_out = scored.where("held_out").toPandas()
     assert (held_out.score > held_out.base_score).mean() > 0.95 and held_out.score.max() < 0
 

@@ -55,7 +55,8 @@ def test_the_mix_repeats_documents_and_cuts_the_last_at_the_budget(docs):
     given = docs([{"doc_id": 1, "text": " é\t b\nc  d ", "n_chars": 11}])
     mixed = mixing.mix_sources(given)
     assert mixed.dtypes == given.dtypes
-    assert values(mixed, "doc_id", "text", "n_chars") == [(1, " é\t b", 5), (1, " é\t b\nc  d ", 11)]
+    assert values(mixed, "text", "n_chars") == [(" é\t b", 5), (" é\t b\nc  d ", 11)]
+    assert values(mixed, "doc_id") == [1, 1]
 
 
 def test_odd_rows_are_mixed_to_the_word(docs):

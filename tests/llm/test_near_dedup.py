@@ -83,7 +83,8 @@ def test_a_long_chain_and_a_star_become_components(spark):
     chain = Random(3).sample(range(100, 140), 40)
     edges = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(10, 20)), (7, 7)]
     roots = component_roots(spark.createDataFrame(edges, "a long, b long"), scratch_folder(spark))
-    assert dict(values(roots)) == dict.fromkeys(chain, 100) | dict.fromkeys([*range(10, 20), 50], 10)
+    star = dict.fromkeys([*range(10, 20), 50], 10)
+    assert dict(values(roots)) == dict.fromkeys(chain, 100) | star
 
 
 def test_dropping_keeps_the_first_row_of_each_component(docs):

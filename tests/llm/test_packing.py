@@ -77,7 +77,7 @@ def test_best_fit_takes_the_tightest_bin():
     assert bin_packing.best_fit([1, 4, 5, 7], 10) == [[7], [5, 4, 1]]
 
 
-def test_the_sample_is_packed_almost_without_waste(spark, sample_folder, sample_documents, definition):
+def test_the_sample_is_packed_tightly(spark, sample_folder, sample_documents, definition):
     packed = plans.packed_sequences(spark, sample_folder)
     pieces = pieces_by_hand(definition, sample_documents.to_dict("records"), 2048)
     expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces]

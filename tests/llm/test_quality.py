@@ -30,9 +30,9 @@ def test_marginals_likelihood_and_gradient_match_enumeration():
     totals = np.column_stack([labellings @ features, agreeing])
     chances = np.exp(totals @ point) / np.exp(totals @ point).sum()
 
-    field = crf.Field(point[:3], point[3])
+    field, chains = crf.Field(point[:3], point[3]), crf.Chains(bounds)
     assert field.marginals(features, bounds) == pytest.approx(chances @ labellings)
-    loss, gradient = crf.negative_log_likelihood(field, features, labellings[45], crf.Chains(bounds))
+    loss, gradient = crf.negative_log_likelihood(field, features, labellings[45], chains)
     assert loss == pytest.approx(-np.log(chances[45]))
     assert gradient == pytest.approx(chances @ totals - totals[45])
 

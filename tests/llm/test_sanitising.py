@@ -61,7 +61,7 @@ def test_a_huge_run_takes_no_time(unit):
     assert found_in(unit * 500_000) == []
 
 
-def test_the_sample_matches_the_patterns_and_clean_texts_stay(spark, sample_folder, sample_documents):
+def test_the_sample_matches_the_plain_patterns(spark, sample_folder, sample_documents):
     found = plans.personal_spans(spark, sample_folder).toPandas().merge(sample_documents)
     for row in found.itertuples():
         spans = by_hand(row.text)
