@@ -1,26 +1,28 @@
 """Average fares by sigma clipping: extreme prices are removed again and again until none is left.
 
-The work is done on counts per distinct price. A series with few enough of them finishes all its
-passes in one step; a wider one is clipped by Spark aggregations, one pass at a time.
+The work is done on counts per distinct price, in exact integers. A pass streams through a series in
+price order and remembers only its two ends and the sums of the rest. That settles all rounds whose
+cuts stay within those ends. Should one cut deeper, the next pass goes on with what is left.
 """
 
-from decimal import Decimal
-from functools import reduce
-from itertools import count
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from fareloom.functions.money import PricePool, to_cents
-from fareloom.models.kernels import clip_histogram, sigma_bounds
+from fareloom.functions.money import to_cents
+from fareloom.models.kernels import clip_series
 from fareloom.operators.distribution import price_counts
-from fareloom.scale.lookup import join_lookup
-from fareloom.scale.sizing import is_small
 from fareloom.sources.folders import scratch_folder, stage
-from fareloom.sources.schemas import DOUBLE, INT, LONG, SERIES, record
+from fareloom.sources.schemas import DOUBLE, INT, LONG, SERIES, SERIES_KEY, record
 
 # The most distinct prices of one series that are ever held in memory together.
-MAX_PRICES_PER_TASK = 500_000
+MAX_PRICES_PER_TASK = 200_000
+
+_RESULT = record(SERIES_KEY, n_prices=LONG, n_kept=LONG, n_rounds=INT, avg_price=DOUBLE)
+# A series that is not settled has no mean yet, but the range of cents that it has left.
+_PASS = record(_RESULT, low=DOUBLE, high=DOUBLE)
 
 
 def clipped_route_average(fares: DataFrame, sigmas: int = 3) -> DataFrame:
@@ -28,66 +30,25 @@ def clipped_route_average(fares: DataFrame, sigmas: int = 3) -> DataFrame:
     histogram = price_counts(fares, SERIES).select(
         *SERIES, to_cents("price_total").alias("cents"), "n"
     )
-    if is_small(histogram):
-        return _clip_in_one_step(histogram, sigmas)
-
-    folder = scratch_folder(fares.sparkSession)
-    histogram = stage(histogram, folder)
-    wide = histogram.groupBy(*SERIES).count().where(F.col("count") > MAX_PRICES_PER_TASK)
-    wide = stage(wide.select(*SERIES), folder)
-    if wide.isEmpty():
-        return _clip_in_one_step(histogram, sigmas)
-    narrow_part = join_lookup(histogram, wide, SERIES, "anti", ["cents"])
-    wide_part = join_lookup(histogram, wide, SERIES, "semi", ["cents"])
-    return _clip_in_one_step(narrow_part, sigmas).unionByName(
-        _clip_pass_by_pass(wide_part, sigmas, folder)
-    )
-
-
-def _clip_in_one_step(histogram: DataFrame, sigmas: int) -> DataFrame:
-    clip = F.udf(clip_histogram, record(n_kept=LONG, n_rounds=INT, avg_price=DOUBLE), useArrow=True)
-    rising = F.sort_array(F.collect_list(F.struct("cents", "n")))
-    return (
-        histogram.groupBy(*SERIES)
-        .agg(F.sum("n").alias("n_prices"), rising.alias("prices"))
-        .withColumn("clipped", clip("prices.cents", "prices.n", F.lit(sigmas)))
-        .select(*SERIES, "n_prices", "clipped.*")
+    clip = partial(
+        clip_series,
+        keys=SERIES,
+        sigmas=sigmas,
+        n_at_each_end=MAX_PRICES_PER_TASK // 2,
+        schema=to_arrow_schema(_PASS),
     )
-
-
-def _clip_pass_by_pass(histogram: DataFrame, sigmas: int, folder: str) -> DataFrame:
-    @F.udf(returnType=record(low=DOUBLE, high=DOUBLE), useArrow=True)
-    def bounds(n: int, total: Decimal, squares: Decimal) -> tuple[float, ...]:
-        return tuple(map(float, sigma_bounds(int(n), int(total), int(squares), sigmas)))
-
-    cents, n = F.col("cents").cast("decimal(38,0)"), F.col("n")
-    low, high = F.col("bounds.low"), F.col("bounds.high")
-    is_settled = (F.col("lowest") >= low) & (F.col("highest") <= high)
-    remaining, settled = histogram, []
-    for n_passes in count():
-        moments = remaining.groupBy(*SERIES).agg(
-            F.sum(n).alias("n_kept"),
-            F.sum(cents * n).alias("total"),
-            F.sum(cents * cents * n).alias("squares"),
-            F.min("cents").alias("lowest"),
-            F.max("cents").alias("highest"),
-        )
-        state = stage(moments.withColumn("bounds", bounds("n_kept", "total", "squares")), folder)
-        settled.append(state.where(is_settled).withColumn("n_rounds", F.lit(n_passes)))
-        # The range only ever narrows, so a removed price cannot come back.
-        ranges = state.where(~is_settled).select(
-            *SERIES, F.greatest("lowest", low).alias("from"), F.least("highest", high).alias("to")
-        )
-        if ranges.isEmpty():
+    folder, remaining, passes = scratch_folder(fares.sparkSession), histogram, []
+    while True:
+        in_order = remaining.repartition(*SERIES).sortWithinPartitions(*SERIES, "cents")
+        passes.append(stage(in_order.mapInArrow(clip, _PASS), folder))
+        unsettled = passes[-1].where(F.isnull("avg_price")).select(*SERIES, "low", "high")
+        if unsettled.isEmpty():
             break
-        remaining = join_lookup(histogram, ranges, SERIES, "inner", ["cents"]).where(
-            F.col("cents").between(F.col("from"), F.col("to"))
-        )
-
-    kept = PricePool(F.col("total").cast("double"), F.col("n_kept"))
+        remaining = histogram.join(unsettled, list(SERIES))
+        remaining = remaining.where(F.col("cents").between(F.col("low"), F.col("high")))
     return (
-        histogram.groupBy(*SERIES)
-        .agg(F.sum(n).alias("n_prices"))
-        .join(reduce(DataFrame.unionByName, settled), list(SERIES))
-        .select(*SERIES, "n_prices", "n_kept", "n_rounds", kept.mean.alias("avg_price"))
+        reduce(DataFrame.union, passes)
+        .groupBy(*SERIES)
+        .agg(F.max("n_prices"), F.max("n_kept"), F.sum("n_rounds").cast("int"), F.max("avg_price"))
+        .toDF(*_RESULT.names)
     )

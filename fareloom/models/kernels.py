@@ -1,14 +1,14 @@
 """The few numeric steps that run in Python inside Spark tasks, always on aggregated rows."""
 
+import math
 import sys
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
-from math import isqrt
-from operator import mul
+from itertools import count, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # The functions travel with their tasks, so executors need not have this package installed.
@@ -17,26 +17,91 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def sigma_bounds(n: int, total: int, squares: int, sigmas: int) -> tuple[int, int]:
     """The least and greatest whole number within some standard deviations of a mean, exactly."""
-    reach = isqrt(sigmas**2 * (n * squares - total**2))
+    reach = math.isqrt(sigmas**2 * (n * squares - total**2))
     return -((reach - total) // n), (total + reach) // n
 
 
-def clip_histogram(
-    cents: Sequence[float], counts: Sequence[int], sigmas: int
-) -> tuple[int, int, float]:
-    """Clip rising prices until none is extreme: the number kept, the passes made, the mean."""
-    cents, counts = list(map(int, cents)), list(map(int, counts))
-    totals = list(map(mul, cents, counts))
-    sums = [[0, *accumulate(terms)] for terms in (counts, totals, map(mul, cents, totals))]
-    start, stop, n_passes = 0, len(cents), 0
-    while True:
-        n, total, squares = (running[stop] - running[start] for running in sums)
-        low, high = sigma_bounds(n, total, squares, sigmas)
-        kept = bisect_left(cents, low, start, stop), bisect_right(cents, high, start, stop)
-        if kept == (start, stop):
-            return n, n_passes, total / (100 * n)
-        start, stop = kept
-        n_passes += 1
+class PriceEnds:
+    """A series' lowest and highest distinct prices in cents, and exact sums of all its prices."""
+
+    def __init__(self, n_at_each_end: int) -> None:
+        self.n_at_each_end = n_at_each_end
+        self.cents, self.counts = np.zeros(0), np.zeros(0, np.int64)
+        self.sums = np.zeros(3, object)
+        self.has_gap = False
+
+    def extend(self, cents: np.ndarray, counts: np.ndarray) -> None:
+        """Take in the next prices, in rising order."""
+        self.sums += _power_sums(cents, counts)
+        self.cents, self.counts = np.append(self.cents, cents), np.append(self.counts, counts)
+        if len(self.cents) > 2 * self.n_at_each_end:
+            middle = slice(self.n_at_each_end, -self.n_at_each_end)
+            self.cents, self.counts = np.delete(self.cents, middle), np.delete(self.counts, middle)
+            self.has_gap = True
+
+    def clip(self, sigmas: int) -> dict[str, int | float]:
+        """Clip until no price is extreme, or until a cut reaches the prices that were let go."""
+        left, start, stop = self.sums, 0, len(self.cents)
+        for n_rounds in count():
+            low, high = sigma_bounds(*left, sigmas)
+            low = max(_nearest_double(low, math.inf), self.cents[start])
+            high = min(_nearest_double(high, -math.inf), self.cents[stop - 1])
+            kept = self.cents.searchsorted(low), self.cents.searchsorted(high, "right")
+            outcome = {"n_prices": self.sums[0], "n_rounds": n_rounds}
+            if kept == (start, stop):
+                return outcome | {"n_kept": left[0], "avg_price": left[1] / (100 * left[0])}
+            if self.has_gap and not kept[0] < self.n_at_each_end < kept[1]:
+                return outcome | {"n_rounds": n_rounds + 1, "low": low, "high": high}
+            removed = np.r_[start : kept[0], kept[1] : stop]
+            left = left - _power_sums(self.cents[removed], self.counts[removed])
+            start, stop = kept
+
+
+def _power_sums(cents: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The number of prices, their sum and the sum of their squares, as unbounded integers."""
+    if cents.max() < math.sqrt(2**62 / counts.sum()):
+        cents = cents.astype(np.int64)
+    else:
+        cents, counts = np.frompyfunc(int, 1, 1)(cents), counts.astype(object)
+    return np.array([int(counts @ cents**power) for power in range(3)], object)
+
+
+def _nearest_double(bound: int, inwards: float) -> float:
+    """The outermost double that a bound admits."""
+    rounded = float(min(max(bound, 0), sys.float_info.max))
+    is_outside = rounded < bound if inwards > 0 else rounded > bound
+    return math.nextafter(rounded, inwards) if is_outside else rounded
+
+
+def _runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple]:
+    """The key, cents and counts of each stretch of a batch that belongs to one series."""
+    for batch in batches:
+        cents, counts = batch["cents"].to_numpy(), batch["n"].to_numpy()
+        changes = [np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in keys]
+        starts = np.flatnonzero(np.append(True, np.any(changes, axis=0)))
+        series = batch.select(keys).take(starts).to_pylist()
+        yield from zip(series, np.split(cents, starts[1:]), np.split(counts, starts[1:]))
+
+
+def clip_series(
+    batches: Iterator[pa.RecordBatch],
+    keys: Sequence[str],
+    sigmas: int,
+    n_at_each_end: int,
+    schema: pa.Schema,
+) -> Iterator[pa.RecordBatch]:
+    """One pass of clipping over counts ``n`` that are sorted by series and ``cents``."""
+
+    def outcomes() -> Iterator[dict]:
+        for series, runs in groupby(_runs(batches, keys), itemgetter(0)):
+            ends = PriceEnds(n_at_each_end)
+            for _, cents, counts in runs:
+                ends.extend(cents, counts)
+            yield series | ends.clip(sigmas)
+
+    rows = outcomes()
+    while some := list(islice(rows, 4096)):
+        yield pa.RecordBatch.from_pylist(some, schema)
 
 
 def day_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

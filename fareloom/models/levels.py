@@ -22,10 +22,9 @@ PRIOR_DAYS = 2
 # The age in days at which an observation has half its weight in the current level.
 HALF_LIFE = 7
 
-# Observed days on each side of a possible shift: at least, at most, and for how long it must last.
-MIN_SIDE_DAYS = 7
-MAX_SIDE_DAYS = 42
+# Observed days on each side of a possible shift: at least, to tell it from a sale, and at most.
 LASTING_DAYS = 21
+MAX_SIDE_DAYS = 42
 
 
 def daily_medians(fares: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def _with_steps(levels: DataFrame, by_day: WindowSpec) -> DataFrame:
                 "jitter": F.abs(level - F.lag(level).over(by_day)),
             }
         )
-        .withColumn("step", F.when(F.least(before["n"], after["n"]) >= MIN_SIDE_DAYS, step))
+        .withColumn("step", F.when(F.least(before["n"], after["n"]) >= LASTING_DAYS, step))
         .withColumn("score", F.abs("step") / (F.greatest(noise, F.lit(1e-6)) * F.sqrt(leverage)))
     )
 
@@ -138,7 +137,8 @@ def fare_level_shifts(
       still between the third weeks before and after it, unlike a sale;
     - is the clearest such step nearby, which dates it.
 
-    Near either end of a route's history, the outermost week stands in for the third.
+    Nothing is reported within three weeks of either end of a route's history, where a step cannot
+    yet be told from the start or the end of a sale.
     """
     by_day = Window.partitionBy(*ROUTE).orderBy("fetch_date")
 
@@ -162,7 +162,7 @@ def fare_level_shifts(
         _with_steps(levels, by_day)
         .withColumn("share_left", share_left)
         .where(
-            (F.abs(step) >= math.log1p(min_change_pct / 100))
+            (F.abs(F.expm1(step)) * 100 >= min_change_pct)
             & (score >= min_score)
             & (F.col("share_left") >= 0.5)
         )

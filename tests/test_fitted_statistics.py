@@ -31,6 +31,7 @@ def test_clipping_matches_exact_fractions(frames):
         "AT3": [100] * 9 + [1100],
         "BEYOND": [100] * 10 + [1100],
         "DEEP": [1] * 30 + [4**n for n in range(2, 20)],
+        "HUGE": [*range(10_000, 10_040), 10**20],
         "ONE": [0],
         "WIDE": [round(random.gauss(30_000, 2000)) for _ in range(150)] + [0, 90_000, 3_000_000],
     }
@@ -103,6 +104,8 @@ def test_level_shifts_are_told_from_sales_weekdays_and_drift(frames):
         "ON_DRIFT": lambda on: 0.003 * on - 0.25 * (on >= 55),
         "SALE": lambda on: -0.35 * (40 <= on < 50),
         "LATE_SALE": lambda on: -0.35 * (on >= 97),
+        "LAST_TEN_DAYS": lambda on: -0.35 * (on >= 90),
+        "FIRST_TEN_DAYS": lambda on: -0.35 * (on < 10),
         "WEEKEND": lambda on: 0.3 * (on % 7 < 2),
         "DRIFT": lambda on: 0.008 * on,
         "MISREAD": lambda on: math.log(100) * (on == 50),
@@ -117,6 +120,7 @@ def test_level_shifts_are_told_from_sales_weekdays_and_drift(frames):
         if on != 20
     ]
     rows += [fare(100, "HUB-CONSTANT", on) for on in range(60)]
+    rows += [fare(100 if on < 30 else 90.5, "HUB-SMALL_DROP", on) for on in range(60)]
     shifts = levels.fare_level_shifts(frames("fares", rows))
     assert values(shifts, "destination", "shift_date", "direction", "change_pct") == [
         ("ON_DRIFT", day(55), "down", pytest.approx(-22, abs=4)),
