@@ -1,12 +1,15 @@
 """Will a departure's lowest fare be higher a week before it than it is a month before it?
 
-A logistic regression answers from three signs, each computed only from days before the question
+A linear discriminant answers from three signs, each computed only from days before the question
 is asked: how much the route's fares usually climb, how today's low compares with recent ones, and
-how much of that is merely the weekday.
+how much of that is merely the weekday. It needs nothing but sums, so a single aggregation gives the
+model as it stood on every day.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from datetime import date, timedelta
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +26,13 @@ from fareloom.sources.schemas import ROUTE
 MAX_DEVIATION = 0.7
 # The number of observed days that make up a route's recent lows.
 RECENT_DAYS = 14
+N_SIGNS = 3
+# Added to each sign's sum of squares, so that a few examples cannot make the model sure.
+PRIOR_SCATTER = 0.1
+# The log-odds when all examples so far went the same way.
+CERTAIN = 20.0
 
+_MODELS = pa.schema({"known_on": pa.date32(), "weights": pa.list_(pa.float64())})
 _COMPARED = (NEAR_HORIZON, BASE_HORIZON)
 _NEAR_LOW, _BASE_LOW = (f"min_t{days}" for days in _COMPARED)
 
@@ -85,25 +94,50 @@ def booking_examples(fares: DataFrame) -> DataFrame:
     )
 
 
+def _discriminant(falls: np.ndarray, rises: np.ndarray) -> list[float]:
+    """The weights of 1 and the signs in the log-odds of a rise, from each class's moment matrix."""
+    n_falls, n_rises = falls[0, 0], rises[0, 0]
+    if not (n_falls and n_rises):
+        return [CERTAIN if n_rises else -CERTAIN] + [0.0] * N_SIGNS
+    low, high = falls[0, 1:] / n_falls, rises[0, 1:] / n_rises
+    of_means = n_falls * np.outer(low, low) + n_rises * np.outer(high, high)
+    scatter = (falls + rises)[1:, 1:] - of_means
+    covariance = (scatter + PRIOR_SCATTER * np.eye(N_SIGNS)) / (n_falls + n_rises)
+    weights = np.linalg.solve(covariance, high - low)
+    return np.append(np.log(n_rises / n_falls) - weights @ (low + high) / 2, weights).tolist()
+
+
+def _daily_models(lessons: DataFrame) -> dict[date, list[float]]:
+    """For every day from the first lesson to the last, the model of those settled by its end."""
+    terms = [F.lit(1.0), *(F.col("signs")[number] for number in range(N_SIGNS))]
+    moments = F.array(*[F.sum(one * other) for one in terms for other in terms])
+    sums = lessons.groupBy(utc_date("settled_at"), "rose").agg(moments).collect()
+    if not sums:
+        return {}
+    first, last = min(row[0] for row in sums), max(row[0] for row in sums)
+    by_day = np.zeros(((last - first).days + 1, 2, len(terms), len(terms)))
+    for day, rose, cells in sums:
+        by_day[(day - first).days, int(rose)].flat = cells
+    return {first + timedelta(n): _discriminant(*each) for n, each in enumerate(by_day.cumsum(0))}
+
+
 def buy_or_wait(fares: DataFrame, n_days: int = 14) -> DataFrame:
     """The chance of a rise for the departures of the latest ``n_days``; 0.5 with nothing to learn.
 
-    Only departures that were settled before the first of these questions arose are learnt from.
+    Each question is answered from the earlier departures that were settled before its own day, so
+    one that arose early affects no other.
     """
     examples = stage(booking_examples(fares))
     age = F.datediff(examples.agg(F.max("departure_date")).scalar(), "departure_date")
-    questions = examples.where(age < n_days)
-    lessons = examples.where(
-        (age >= n_days + BASE_HORIZON - NEAR_HORIZON)
-        & (F.col("settled_at") <= questions.agg(F.min("asked_at")).scalar())
-    )
-    columns = (*DEPARTURE, "low_t30", "rose")
-    if lessons.isEmpty():
-        return questions.select(*columns, F.lit(0.5).alias("p_rise"))
-
-    features = array_to_vector(F.col("signs")).alias("features")
-    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(
-        lessons.select(features, F.col("rose").cast("double").alias("label"))
+    models = _daily_models(examples.where(age >= n_days + BASE_HORIZON - NEAR_HORIZON))
+    table = pa.table([list(models), list(models.values())], schema=_MODELS)
+    eve = F.least(F.date_sub(utc_date("asked_at"), 1), F.lit(max(models, default=None)))
+    weight, sign = F.col("weights"), F.col("signs")
+    log_odds = sum((weight[number + 1] * sign[number] for number in range(N_SIGNS)), weight[0])
+    return (
+        examples.where(age < n_days)
+        .withColumn("known_on", eve)
+        .join(F.broadcast(fares.sparkSession.createDataFrame(table)), "known_on", "left")
+        .withColumn("p_rise", 1 / (1 + F.exp(-F.zeroifnull(log_odds))))
+        .select(*DEPARTURE, "low_t30", "rose", "p_rise")
     )
-    scored = model.transform(questions.select(*columns, features))
-    return scored.select(*columns, vector_to_array(F.col("probability"))[1].alias("p_rise"))

@@ -116,3 +116,13 @@ def test_buy_or_wait_with_little_to_learn_from(frames):
     assert values(buy_or_wait.buy_or_wait(frames("fares", departure(0))), "p_rise") == [0.5]
     only_rises = frames("fares", departure(0) + departure(37))
     assert values(buy_or_wait.buy_or_wait(only_rises), "p_rise") == [pytest.approx(1)]
+
+
+def test_a_question_that_arose_months_early_affects_only_itself(sample, frames):
+    before = values(buy_or_wait.buy_or_wait(sample.fares))
+    last_date = max(row[2] for row in before)
+    early = [fare(100, "NEW-ONE", -99, ahead, departure_date=last_date) for ahead in (7, 30)]
+    after = values(buy_or_wait.buy_or_wait(sample.fares.unionByName(frames("fares", early))))
+    assert [row[-1] for row in after if row[0] == "NEW"] == [0.5]
+    others = [row[-1] for row in after if row[0] != "NEW"]
+    assert others == pytest.approx([row[-1] for row in before])
