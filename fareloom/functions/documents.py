@@ -23,19 +23,20 @@ _UP_TO_BARE_NAN = r'(?s)\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 def parse_object(text: ColumnOrName, schema: StructType) -> Column:
     """The declared fields of a text; null unless it is one complete JSON object that fits them.
 
-    The text is read as the only item of a list, in an envelope that ends with a seal no text can
-    know. Reaching the seal proves that the object was closed and that nothing followed it.
+    The text is read as the first item of a list whose second is a seal. List and seal go by a name
+    that no text can know, so finding the seal in that place proves that the object was closed and
+    that nothing followed it. The result has a field of that name too, which is always null.
     """
-    seal = randbits(59)
-    envelope = F.concat(F.lit('{"body":['), text, F.lit(f'],"seal":{seal}}}'))
-    layout = StructType().add("body", ArrayType(schema)).add("seal", "long").add("damage", "string")
+    seal = f"seal{randbits(64):x}"
+    envelope = F.concat(F.lit(f'{{"{seal}":['), text, F.lit(f',{{"{seal}":true}}]}}'))
+    items = ArrayType(StructType([*schema]).add(seal, "boolean"))
+    layout = StructType().add(seal, items).add("damage", "string")
 
     def is_intact(parsed: Column) -> Column:
-        is_alone = F.array_size(parsed["body"]) == 1
-        return is_alone & (parsed["seal"] == seal) & parsed["damage"].isNull()
+        return F.get(parsed[seal], 1)[seal] & parsed["damage"].isNull()
 
     intact = F.filter(F.array(F.from_json(envelope, layout, _STRICT)), is_intact)
-    return F.get(F.get(intact, 0)["body"], 0)
+    return F.get(F.get(intact, 0)[seal], 0)
 
 
 def is_object(text: ColumnOrName) -> Column:
