@@ -2,18 +2,21 @@
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.money import to_cents, to_dollars
 from fareloom.operators.distribution import median_prices
 from fareloom.operators.history import at_horizons, bookable, with_fetch_date
-from fareloom.scale.lookup import join_lookup
+from fareloom.scale.lookup import Facts, join_lookup
 from fareloom.scale.sizing import reusable
 from fareloom.settings import BASE_HORIZON
-from fareloom.sources.folders import scratch_folder, stage
+from fareloom.sources.folders import Relay, stage, temporary_folder
 from fareloom.sources.schemas import ROUTE
 
+# The stopovers of one route that a task pairs with its dates.
+VIAS_PER_LANE = 64
+
 _DATES = ("fetch_date", "departure_date")
 
 
@@ -87,6 +90,21 @@ def stopovers(network: DataFrame) -> DataFrame:
     return candidates.withColumns(other_leg).join(legs, list(other_leg), "semi").select(*ROUTE, via)
 
 
+def with_stopovers(lows: DataFrame) -> DataFrame:
+    """Each daily low once for every ``via`` of its route.
+
+    Between two hubs, few rows multiply into very many. Such a route's vias are therefore dealt into
+    lanes of bounded size, and the lanes over a fixed number of tasks that Spark may not merge.
+    """
+    n_lanes = F.ceil(F.count("*").over(Window.partitionBy(*ROUTE)) / VIAS_PER_LANE)
+    vias = stopovers(reusable(lows.select(*ROUTE).distinct()))
+    vias = reusable(vias.withColumn("lane", F.pmod(F.xxhash64("via"), n_lanes)))
+    n_tasks = int(lows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lane = [*ROUTE, "lane"]
+    in_lanes = lows.join(vias.select(lane).distinct(), list(ROUTE)).repartition(n_tasks, *lane)
+    return in_lanes.join(vias.hint("shuffle_hash"), lane).drop("lane")
+
+
 def split_ticket_savings(fares: DataFrame) -> DataFrame:
     """Days on which two tickets through a third airport undercut a route's own lowest fare."""
     lows = reusable(_daily_lows(fares))
@@ -94,7 +112,7 @@ def split_ticket_savings(fares: DataFrame) -> DataFrame:
     second_legs = lows.withColumnsRenamed({"origin": "via", "cents": "second_cents"})
     direct, split = F.col("cents"), F.col("first_cents") + F.col("second_cents")
     return (
-        lows.join(stopovers(reusable(lows.select(*ROUTE).distinct())), list(ROUTE))
+        with_stopovers(lows)
         .join(first_legs, ["origin", "via", *_DATES])
         .where(F.col("first_cents") < direct)
         .join(second_legs, ["via", "destination", *_DATES])
@@ -119,31 +137,34 @@ def cheapest_connections(
 
     This is the Bellman-Ford search. Pass n extends only the chains that pass n - 1 improved, which
     are those of n - 1 legs, and the search ends when a pass improves nothing. Each pass is staged
-    in shared storage, so plans stay short and a lost executor repeats no earlier pass.
+    in shared storage in place of the one before, so plans stay short and a lost executor repeats no
+    earlier pass.
     """
-    folder = scratch_folder(fares.sparkSession)
     legs = median_prices(at_horizons(fares, horizon), ROUTE).select(
         F.col("origin").alias("airport"), "destination", to_cents("median_price").alias("leg_cents")
     )
-    legs = stage(legs, folder)
     start = {"airport": F.col("hub"), "cents": F.lit(0.0), "n_legs": F.lit(0)}
-    best = improved = hubs.select("hub").distinct().withColumns(start)
-    for n_legs in count(1):
-        extended = join_lookup(legs, improved, ["airport"], "inner", ["destination"]).select(
-            "hub",
-            F.col("destination").alias("airport"),
-            (F.col("cents") + F.col("leg_cents")).alias("cents"),
-            (F.col("n_legs") + 1).alias("n_legs"),
-        )
-        cheapest = (
-            best.unionByName(extended)
-            .groupBy("hub", "airport")
-            .agg(F.min(F.struct("cents", "n_legs")).alias("chain"))
-        )
-        best = stage(cheapest.select("hub", "airport", "chain.*"), folder)
-        improved = best.where(F.col("n_legs") == n_legs)
-        if improved.isEmpty():
-            break
+    relay = Relay(fares.sparkSession)
+    with temporary_folder(fares.sparkSession) as folder:
+        departures = Facts(stage(legs, folder), ["airport"], ["destination"])
+        best = improved = stage(hubs.select("hub").distinct().withColumns(start), folder)
+        for n_legs in count(1):
+            extended = departures.join(improved, "inner").select(
+                "hub",
+                F.col("destination").alias("airport"),
+                (F.col("cents") + F.col("leg_cents")).alias("cents"),
+                (F.col("n_legs") + 1).alias("n_legs"),
+            )
+            cheapest = (
+                best.unionByName(extended)
+                .groupBy("hub", "airport")
+                .agg(F.min(F.struct("cents", "n_legs")).alias("chain"))
+            )
+            with relay.next_folder() as pass_folder:
+                best = stage(cheapest.select("hub", "airport", "chain.*"), pass_folder)
+            improved = best.where(F.col("n_legs") == n_legs)
+            if improved.isEmpty():
+                break
     return best.where(F.col("n_legs") > 0).select(
         "hub", "airport", to_dollars("cents").alias("total_price"), "n_legs"
     )

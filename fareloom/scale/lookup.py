@@ -1,6 +1,8 @@
 """Joining a large table with hot keys to a lookup table of unknown size."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,8 @@ MAX_SALTS = 500_000
 SAMPLE_STRIDE = 500
 # Bounds the broadcast list of hot keys, at 16 bytes each. Any other key is joined unsplit.
 MAX_HOT_KEYS = 10_000
-# A stream's hot keys are not known in advance, so each of its keys is split this many ways.
+# A stream's hot keys are not known in advance, so each of its keys is split this many ways, or
+# more on a large cluster.
 STREAM_SALTS = 32
 
 
@@ -32,23 +35,48 @@ def join_lookup(
     are repeated. ``row_key`` names columns that tell facts of one key apart; salts are hashed from
     them, so a retried task sends every row to the same place.
     """
-    keys = list(keys)
-    lookup = lookup if is_stored(lookup) else reusable(lookup)
-    if is_small(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
+    return Facts(facts, keys, row_key).join(lookup, how)
 
-    if facts.isStreaming:
-        fixed = F.lit(STREAM_SALTS)
-        facts, lookup = (side.withColumn("_n_salts", fixed) for side in (facts, lookup))
-    else:
-        key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
-        hot_keys = _hot_keys(facts, key_hash, row_key)
-        facts, lookup = (_with_salt_count(side, key_hash, hot_keys) for side in (facts, lookup))
 
-    n_salts = F.col("_n_salts")
-    facts = facts.withColumn("_salt", F.pmod(F.hash(*row_key), n_salts)).drop(n_salts)
-    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop(n_salts)
-    return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
+@dataclass(frozen=True)
+class Facts:
+    """The large side of ``join_lookup``, whose hot keys are found once however often it joins."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    row_key: Sequence[str]
+
+    def join(self, lookup: DataFrame, how: str) -> DataFrame:
+        """See ``join_lookup``."""
+        lookup = lookup if is_stored(lookup) else reusable(lookup)
+        if is_small(lookup):
+            return self.rows.join(F.broadcast(lookup), list(self.keys), how)
+
+        facts, lookup = map(self._with_salt_count, (self.rows, lookup))
+        n_salts = F.col("_n_salts")
+        every_salt = F.sequence(F.lit(0), n_salts - 1)
+        facts = facts.withColumn("_salt", F.pmod(F.hash(*self.row_key), n_salts)).drop(n_salts)
+        lookup = lookup.withColumn("_salt", F.explode(every_salt)).drop(n_salts)
+        return facts.join(lookup, [*self.keys, "_salt"], how).drop("_salt")
+
+    @cached_property
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*[F.col(key).cast(self.rows.schema[key].dataType) for key in self.keys])
+
+    @cached_property
+    def _hot(self) -> DataFrame:
+        return _hot_keys(self.rows, self._key_hash, self.row_key)
+
+    def _with_salt_count(self, side: DataFrame) -> DataFrame:
+        if self.rows.isStreaming:
+            n_tasks = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            return side.withColumn("_n_salts", F.lit(max(STREAM_SALTS, n_tasks // 8)))
+        return (
+            side.withColumn("_key_hash", self._key_hash)
+            .join(F.broadcast(self._hot), "_key_hash", "left")
+            .fillna({"_n_salts": 1})
+            .drop("_key_hash")
+        )
 
 
 def _hot_keys(facts: DataFrame, key_hash: Column, row_key: Sequence[str]) -> DataFrame:
@@ -67,12 +95,3 @@ def _hot_keys(facts: DataFrame, key_hash: Column, row_key: Sequence[str]) -> Dat
         .limit(MAX_HOT_KEYS)
     )
     return facts.sparkSession.createDataFrame(hottest.toArrow())
-
-
-def _with_salt_count(rows: DataFrame, key_hash: Column, hot_keys: DataFrame) -> DataFrame:
-    return (
-        rows.withColumn("_key_hash", key_hash)
-        .join(F.broadcast(hot_keys), "_key_hash", "left")
-        .fillna({"_n_salts": 1})
-        .drop("_key_hash")
-    )

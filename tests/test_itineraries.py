@@ -2,10 +2,12 @@
 
 from heapq import heappop, heappush
 from itertools import permutations
+from pathlib import Path
 from random import Random
 from statistics import median_low
 
 import pytest
+from pyspark.sql import functions as F
 
 from fareloom.operators import itineraries
 from tests.builders import fare, values
@@ -61,3 +63,21 @@ def test_a_hub_with_many_spokes_is_not_paired_with_itself(spark):
     network = spokes.union(spokes.select("destination", "origin")).union(shortcut)
     expected = [("1", "2", "HUB"), ("1", "HUB", "2"), ("HUB", "2", "1")]
     assert values(itineraries.stopovers(network)) == expected
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_search_for_connections_leaves_only_its_result(spark, frames):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, fares = set(shared.iterdir()), frames("fares", [fare(1, "A-B"), fare(1, "B-C")])
+    itineraries.cheapest_connections(fares, spark.createDataFrame([("A",)], "hub string"))
+    (left,) = set(shared.iterdir()) - before
+    assert len(list(left.iterdir())) == 1
+
+
+def test_the_stopovers_between_two_hubs_are_spread_over_tasks(spark):
+    spokes = spark.range(2000).selectExpr("string(id) AS via")
+    legs = spokes.selectExpr("'EAST' AS origin", "via AS destination")
+    legs = legs.union(spokes.selectExpr("via", "'WEST'")).withColumn("date", F.lit(0))
+    lows = legs.union(spark.range(50).selectExpr("'EAST'", "'WEST'", "id"))
+    per_task = itineraries.with_stopovers(lows).groupBy(F.spark_partition_id()).count()
+    assert sum(values(per_task, "count")) == 100_000 and max(values(per_task, "count")) < 55_000
