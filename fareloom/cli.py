@@ -3,21 +3,23 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom import __doc__ as description
-from fareloom.jobs import collect, maintain, publish, transfer
+from fareloom.jobs import clean, collect, compact, maintain, publish, transfer
 from fareloom.models.pricing import FarePriceModel
 from fareloom.plans import all_plans
 from fareloom.session import session_builder
 from fareloom.settings import FALLBACK_RATES, FETCH_MODES, MAX_OFFERS, IngestRules
 from fareloom.sources import schemas
 from fareloom.sources.store import FareStore
-from fareloom.sources.tables import Tables, table_path
+from fareloom.sources.tables import Tables
 from fareloom.sources.textfiles import read_fare_dump, read_json_lines
 from fareloom.streaming import averages, health, prices
 from fareloom.streaming.base import read_landing
+from fareloom.streaming.follow import COMMITS_PER_BATCH, follow
 from fareloom.streaming.ingest import IncrementalIngest
 
 Command = Callable[[Tables, Namespace], DataFrame | None]
@@ -29,11 +31,12 @@ _STREAMING_JOBS = {
     "route-demand": (averages.RouteDemand, ["fares"], []),
     "latest-fares": (prices.LatestFares, ["fares"], []),
     "price-drops": (prices.PriceDropAlerts, ["fares"], []),
-    "fetch-health": (health.FetchHealth, ["fetch_log"], []),
-    "route-outages": (health.RouteOutages, ["fetch_log"], []),
-    "confirmed-requests": (health.ConfirmedRequests, ["fares", "fetch_log"], []),
+    "fetch-health": (health.FetchHealth, ["log"], []),
+    "route-outages": (health.RouteOutages, ["log"], []),
+    "confirmed-requests": (health.ConfirmedRequests, ["fares", "log"], []),
 }
-_FOLLOWED_SCHEMAS = {"fares": schemas.FARES, "fetch_log": schemas.FETCH_LOG}
+# The dashboard's controls: the name of each argument, and its option.
+_CONTROLS = {"horizon": "--horizon", "region": "--region", "chosen": "--routes"}
 
 
 def _rules(args: Namespace) -> IngestRules:
@@ -41,19 +44,22 @@ def _rules(args: Namespace) -> IngestRules:
     return IngestRules(args.max_offers, tuple(args.modes), fallback_rates)
 
 
+def _controls(args: Namespace) -> dict[str, object]:
+    return {name: value for name in _CONTROLS if (value := getattr(args, name)) is not None}
+
+
 def _query(data: Tables, args: Namespace) -> DataFrame | None:
     """Run a ready-made query, and show or save its result."""
-    result = all_plans()[args.name](data.spark, data.folder)
+    plan, controls = all_plans()[args.name], _controls(args)
+    if unknown := [_CONTROLS[name] for name in controls if name not in signature(plan).parameters]:
+        raise SystemExit(f"{args.name} takes no {' or '.join(unknown)}")
+    result = plan(data.spark, data.folder, **controls)
     return result.write.parquet(args.save) if args.save else result
 
 
 def _load(data: Tables, args: Namespace) -> None:
     """Start a store from the fares and the log of a data folder."""
-    store = FareStore(data.spark, args.output)
-    if not store.fares.commits():
-        store.append_fares(data.fares)
-    if not store.log.commits():
-        store.append_fetch_log(data.fetch_log)
+    FareStore(data.spark, args.output).load(data.fares, data.fetch_log)
 
 
 def _collect(data: Tables, args: Namespace) -> None:
@@ -79,6 +85,12 @@ def _validate(data: Tables, args: Namespace) -> DataFrame:
     return verdicts.groupBy("verdict").count()
 
 
+def _land(data: Tables, args: Namespace) -> DataFrame:
+    """Take landed JSON lines straight into a store, and quarantine the invalid ones."""
+    lines = read_json_lines(data.spark, args.lines) if args.lines else None
+    return collect.ingest_landed_lines(data, args.output, _rules(args), lines)
+
+
 def _worklist(data: Tables, args: Namespace) -> DataFrame:
     """Write the searches that the newest run still has to make."""
     return maintain.resume_worklist(data.spark, data.folder, args.output)
@@ -86,12 +98,27 @@ def _worklist(data: Tables, args: Namespace) -> DataFrame:
 
 def _report(data: Tables, args: Namespace) -> DataFrame:
     """Publish the analysis report."""
-    return publish.analysis_report(data.spark, data.folder, args.output)["dataset_overview"]
+    sections = publish.analysis_report(data.spark, data.folder, args.output, args.summary)
+    return sections["dataset_overview"]
 
 
 def _dashboard(data: Tables, args: Namespace) -> DataFrame:
     """Publish the tables behind the dashboard."""
-    return publish.dashboard_refresh(data.spark, data.folder, args.output)["network_kpis"]
+    tables = publish.dashboard_refresh(data.spark, data.folder, args.output, args.summary)
+    return tables["network_kpis"]
+
+
+def _refresh(data: Tables, args: Namespace) -> DataFrame:
+    """Republish the dashboard, reading only the fares stored since its last refresh."""
+    return publish.keep_dashboard_current(data.spark, data.folder, args.output)
+
+
+def _charts(data: Tables, args: Namespace) -> None:
+    """Show the charts for a horizon, a region and some routes, without reading any fare."""
+    charts = publish.answer_controls(data.routes, args.dashboard, **_controls(args))
+    for name, rows in charts.items():
+        print(name)
+        rows.orderBy(rows.columns).show(args.rows)
 
 
 def _import(data: Tables, args: Namespace) -> DataFrame:
@@ -117,12 +144,25 @@ def _summary(data: Tables, args: Namespace) -> None:
 
 def _dedupe(data: Tables, args: Namespace) -> None:
     """Write a copy of the history without offers that were saved twice."""
-    maintain.dedupe_fares(data.fares, args.output)
+    clean.dedupe_fares(data.fares, args.output)
 
 
 def _reprice(data: Tables, args: Namespace) -> DataFrame:
     """Write a copy of the history converted anew from the quote history."""
-    return maintain.reprice_history(data.fares, data.fx_quotes, args.output)
+    return clean.reprice_history(data.fares, data.fx_quotes, args.output)
+
+
+def _clean(data: Tables, args: Namespace) -> DataFrame:
+    """Reprice and dedupe into a copy of the history, and show how each route's signal changes."""
+    return clean.clean_and_report(data.fares, data.fx_quotes, args.output)
+
+
+def _compact(data: Tables, args: Namespace) -> None:
+    """Merge the small files of a store's fares and log."""
+    store = FareStore(data.spark, data.folder)
+    for table in (store.fares, store.log):
+        days = compact.compact(table, round(args.target_mib * 2**20))
+        print(f"{table.path}: {len(days)} days rewritten")
 
 
 def _coverage(data: Tables, args: Namespace) -> DataFrame:
@@ -139,11 +179,8 @@ def _follow(data: Tables, args: Namespace) -> DataFrame:
     """Bring a streaming job up to date with what was appended to a store's tables."""
     kind, followed, looked_up = _STREAMING_JOBS[args.job]
     job = kind(data.spark, args.output, *[getattr(data, name) for name in looked_up])
-    streams = [
-        read_landing(data.spark, table_path(data.folder, name), _FOLLOWED_SCHEMAS[name])
-        for name in followed
-    ]
-    job.catch_up(*streams)
+    store = FareStore(data.spark, data.folder)
+    follow(job, [getattr(store, name) for name in followed], args.commits_per_batch)
     return job.read()
 
 
@@ -153,15 +190,18 @@ _JOBS: tuple[Command, ...] = (
     _daily,
     _ingest,
     _validate,
+    _land,
     _worklist,
     _report,
     _dashboard,
+    _refresh,
     _import,
     _export,
     _routes,
     _summary,
     _dedupe,
     _reprice,
+    _clean,
     _coverage,
     _train,
     _follow,
@@ -173,6 +213,17 @@ def _currency_rate(text: str) -> tuple[str, float]:
     return code, float(rate)
 
 
+def _route(text: str) -> tuple[str, str]:
+    origin, destination = text.split("-")
+    return origin, destination
+
+
+def _add_controls(parser: ArgumentParser) -> None:
+    parser.add_argument("--horizon", type=int, help="days before departure")
+    parser.add_argument("--region")
+    parser.add_argument("--routes", dest="chosen", nargs="*", type=_route, metavar="AAA-BBB")
+
+
 def _add_rule_options(parser: ArgumentParser) -> None:
     parser.add_argument("--max-offers", type=int, default=MAX_OFFERS, help="kept per attempt")
     parser.add_argument("--modes", nargs="+", default=FETCH_MODES, help="fetch modes, best first")
@@ -192,7 +243,7 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.")
     parsers = {}
-    for run in (_query, *_JOBS):
+    for run in (_query, _charts, _compact, *_JOBS):
         name = run.__name__.removeprefix("_")
         parsers[run] = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         parsers[run].set_defaults(run=run)
@@ -200,16 +251,24 @@ def build_parser() -> ArgumentParser:
         parsers[run].add_argument("--rows", type=int, default=20, help="rows of a result to show")
     for run in _JOBS:
         parsers[run].add_argument("output", help="folder to write to")
-    for run in (_collect, _daily, _ingest):
+    for run in (_collect, _daily, _ingest, _land):
         _add_rule_options(parsers[run])
+    for run in (_query, _charts):
+        _add_controls(parsers[run])
+    for run in (_validate, _land):
+        parsers[run].add_argument("--lines", metavar="PATH", help="read JSON text files instead")
+    for run in (_report, _dashboard):
+        parsers[run].add_argument("--summary", metavar="FOLDER", help="refresh and use this one")
+    parsers[_charts].add_argument("dashboard", help="the output folder of `refresh`")
+    parsers[_compact].add_argument("--target-mib", type=float, default=compact.TARGET_BYTES / 2**20)
     parsers[_query].add_argument("name", choices=all_plans(), metavar="name", help="see `list`")
     parsers[_query].add_argument("--save", metavar="FOLDER", help="a new folder for Parquet files")
     parsers[_ingest].add_argument("landing", help="folder in which Parquet files of responses land")
     parsers[_ingest].add_argument("--files-per-batch", type=int, help="all at once by default")
-    parsers[_validate].add_argument("--lines", metavar="PATH", help="read JSON text files instead")
     parsers[_import].add_argument("--dump", metavar="PATH", help="read text files instead")
     parsers[_import].add_argument("--format", choices=("csv", "json"), default="csv")
     parsers[_follow].add_argument("job", choices=_STREAMING_JOBS)
+    parsers[_follow].add_argument("--commits-per-batch", type=int, default=COMMITS_PER_BATCH)
     return parser
 
 
@@ -222,6 +281,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("fareloom").setLevel(logging.INFO)
-    result = args.run(Tables(spark or session_builder().getOrCreate(), args.data), args)
+    data = Tables(spark or session_builder().getOrCreate(), args.data, strict=True)
+    result = args.run(data, args)
     if result is not None:
         result.show(args.rows, truncate=40)

@@ -7,25 +7,26 @@ again completes whatever a stop between two writes left open.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.money import demand_delta
-from fareloom.functions.text import is_usable_price
-from fareloom.operators import offers
+from fareloom.jobs.transfer import quarantine_lines
+from fareloom.operators import landing, offers
 from fareloom.operators.currency import convert_to_usd, resolve_fx_rates
 from fareloom.operators.history import by_horizon, horizon_columns, pool_at, with_fetch_date
-from fareloom.scale.ordered import with_row_number
-from fareloom.scale.sizing import clustered_by
+from fareloom.operators.monitoring import store_growth
+from fareloom.scale.ordered import stage_numbered
+from fareloom.scale.sizing import in_order_of
 from fareloom.settings import BASE_HORIZON, DEFAULT_RULES, NEAR_HORIZON, IngestRules
-from fareloom.sources.commits import COMMIT, AppendTable
+from fareloom.sources.commits import AppendTable, added_after
 from fareloom.sources.folders import stage, temporary_folder
-from fareloom.sources.schemas import RESPONSES, ROUTE
-from fareloom.sources.store import FareStore
-from fareloom.sources.tables import Tables, read_parquet
+from fareloom.sources.schemas import REQUESTS, RESPONSES, ROUTE
+from fareloom.sources.store import FareStore, Slots
+from fareloom.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
@@ -43,14 +44,21 @@ def _not_yet_in(table: AppendTable, requests: DataFrame, days: Sequence[date]) -
     """The requests that a table lacks. Only its rows of the given days are read."""
     if not table.commits():
         return requests
-    stored = table.read().where(F.col("fetch_date").isin(*days)).select("request_id").distinct()
+    stored = table.read().where(F.col("fetch_date").isin(days)).select("request_id").distinct()
     return requests.join(stored, "request_id", "anti")
 
 
-def _report_unparseable(requests: DataFrame, table: AppendTable, days: Sequence[date]) -> int:
-    found = offers.all_offers(_not_yet_in(table, requests, days))
-    table.append(found.where(~is_usable_price("price")))
-    return read_parquet(table.spark, table.current_folder(), table.schema).count()
+def _count_up(requests: DataFrame) -> Collected:
+    """The totals of condensed requests, none of which may lack a required value."""
+    *totals, n_incomplete = requests.agg(
+        F.count("*"),
+        F.zeroifnull(F.sum("n_records")),
+        F.zeroifnull(F.sum(F.array_size("unparseable"))),
+        F.count_if(F.greatest(*map(F.isnull, REQUESTS.names))),
+    ).first()
+    if n_incomplete:
+        raise ValueError(f"{n_incomplete} requests lack one of {', '.join(REQUESTS.names)}")
+    return Collected(*totals)
 
 
 def ingest(
@@ -61,54 +69,88 @@ def ingest(
 ) -> Collected:
     """Store the fares and the outcome of each request that the store has not logged yet.
 
-    New ids lie above all stored ones and follow the order of requests and offers.
+    New ids lie above all stored ones and follow the order of requests and offers. The requests are
+    sorted and numbered once, while they are condensed; fares and log are written from there.
     """
-    store.create()
     delivered = with_fetch_date(responses.select(RESPONSES.names))
-    days = [row.fetch_date for row in delivered.select("fetch_date").distinct().collect()]
-    decided = offers.distinct_requests(offers.decide_requests(delivered, rules))
+    has_rows = store.fares.commits() or store.log.commits()
+    seen = delivered.select("fetch_date").distinct().collect() if has_rows else []
+    days = [row.fetch_date for row in seen]
+    new = _not_yet_in(store.log, offers.distinct_requests(offers.condense(delivered, rules)), days)
 
     with temporary_folder(responses.sparkSession) as folder:
-        requests = stage(offers.with_outcome(_not_yet_in(store.log, decided, days)), folder)
-        n_requests, n_saved = requests.agg(F.count("*"), F.sum("n_records")).first()
-        if not n_requests:
-            return Collected()
-        numbered, place = with_row_number(requests, "place", [], "request_id"), F.col("place")
-
-        # Requests are arranged for writing while they are still compact, before they become fares.
-        unsaved = clustered_by(_not_yet_in(store.fares, numbered, days), "fetch_date")
-        priced = offers.priced_offers(offers.winning_offers(unsaved))
+        requests, n_requests = stage_numbered(in_order_of(new, "request_id"), "place", folder)
+        collected, place = _count_up(requests), F.col("place")
+
+        priced = offers.priced_offers(offers.condensed_offers(_unsaved(store, requests, days)))
         fares = offers.build_fare_records(convert_to_usd(priced, run_rates, rules.fallback_rates))
         slot = (place - 1) * rules.max_offers + F.col("offer_pos") + 1
-        store.fares.add_with_new_ids(fares, slot, n_requests * rules.max_offers)
+        store.append_fares(fares, Slots(slot, n_requests * rules.max_offers))
+
+        if collected.n_unparseable:
+            listing = store.unparseable_prices
+            unreadable = requests.select("request_id", "fetch_date", F.inline("unparseable"))
+            listing.append(_not_yet_in(listing, unreadable, days))
+            logger.warning("%d unreadable prices: see %s", collected.n_unparseable, listing.path)
+
+        store.append_fetch_log(offers.build_fetch_log(requests), Slots(place, n_requests))
+
+    logger.info("saved %d fares from %d requests", collected.n_saved, n_requests)
+    return collected
 
-        n_unparseable = _report_unparseable(requests, store.unparseable_prices, days)
 
-        outcomes = clustered_by(numbered.drop("attempts"), "fetch_date")
-        store.log.add_with_new_ids(offers.build_fetch_log(outcomes), place, n_requests)
+def _unsaved(store: FareStore, requests: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The requests whose fares are not stored: all of them, unless an earlier run was cut short.
 
-    if n_unparseable:
-        path = store.unparseable_prices.path
-        logger.warning("%d prices could not be read; they are listed in %s", n_unparseable, path)
-    logger.info("saved %d fares from %d requests", n_saved, n_requests)
-    return Collected(n_requests, n_saved, n_unparseable)
+    Only ids are compared to find out, so the usual case leaves the flights where they are.
+    """
+    stored = store.fares.read().where(F.col("fetch_date").isin(days)).select("request_id")
+    if not days or stored.join(requests, "request_id", "semi").isEmpty():
+        return requests
+    return _not_yet_in(store.fares, requests, days)
 
 
 def collect_fares(
     spark: SparkSession, input_folder: str, store_folder: str, rules: IngestRules = DEFAULT_RULES
 ) -> Collected:
-    """Ingest the responses of one data folder, at its runs' rates, into the tables of another."""
-    tables = Tables(spark, input_folder)
+    """Ingest the responses of one data folder, at its runs' rates, into the tables of another.
+
+    A file that lacks a column raises ``ValueError`` before anything is written.
+    """
+    tables = Tables(spark, input_folder, strict=True)
     run_rates = resolve_fx_rates(tables.runs, tables.fx_quotes, rules.fallback_rates)
     return ingest(tables.responses, run_rates, FareStore(spark, store_folder), rules)
 
 
+def ingest_landed_lines(
+    tables: Tables,
+    store_folder: str,
+    rules: IngestRules = DEFAULT_RULES,
+    lines: DataFrame | None = None,
+) -> DataFrame:
+    """Take raw JSON lines, by default the folder's, all the way into a store.
+
+    Invalid lines go to its quarantine, and of a request's valid lines the first counts. Returns
+    what both tables hold per route and horizon, and how much of that is new.
+    """
+    tables, store = replace(tables, strict=True), FareStore(tables.spark, store_folder)
+    lines = tables.landed_lines if lines is None else lines
+    run_rates = resolve_fx_rates(tables.runs, tables.fx_quotes, rules.fallback_rates)
+    ceilings = store.fares.id_ceiling(), store.log.id_ceiling()
+    with temporary_folder(tables.spark) as folder:
+        judged = landing.judge_lines(stage(landing.parse_landed_lines(lines), folder))
+        quarantine_lines(judged.where(F.isnull("response")), store.line_quarantine)
+        responses = judged.where(F.col("verdict") == landing.OK).select("response.*")
+        ingest(responses, run_rates, store, rules)
+    return store_growth(store.fares.read(), store.log.read(), *ceilings)
+
+
 def collect_and_report(
     spark: SparkSession, input_folder: str, store_folder: str, rules: IngestRules = DEFAULT_RULES
 ) -> DataFrame:
     """The daily cycle: collect, then give each route's demand signal over old and new fares."""
     table = FareStore(spark, store_folder).fares
-    is_new = F.col(COMMIT) > table.id_ceiling()
+    is_new = added_after(table.id_ceiling())
     collect_fares(spark, input_folder, store_folder, rules)
 
     compared = (NEAR_HORIZON, BASE_HORIZON)

@@ -1,15 +1,15 @@
-"""Upkeep: derived tables that are kept current, and cleaned copies of the history."""
+"""Upkeep: derived tables that are kept current."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.operators import estimates, quality
+from fareloom.operators import estimates
 from fareloom.operators.history import TOTALS, daily_totals
 from fareloom.operators.routes import as_route_versions, merge_route_versions
 from fareloom.operators.searches import open_searches
-from fareloom.sources.commits import MergedTable, Publication
-from fareloom.sources.schemas import DATE, INT, LONG, ROUTE_KEY, SERIES_KEY, STRING, record
-from fareloom.sources.tables import Tables, read_parquet
+from fareloom.sources.commits import MergedTable, Publication, added_after
+from fareloom.sources.schemas import COMMIT, DATE, INT, LONG, ROUTE_KEY, SERIES_KEY, STRING, record
+from fareloom.sources.tables import Tables
 
 ROUTE_TABLE = record(
     ROUTE_KEY, label=STRING, region=STRING, distance_km=INT, first_ord=LONG, last_ord=LONG
@@ -36,40 +36,23 @@ def daily_summary_table(spark: SparkSession, table_folder: str) -> MergedTable:
 def refresh_daily_summary(fares: DataFrame, table_folder: str) -> None:
     """Merge the fares appended since the last refresh into the days that they belong to.
 
-    The commit is numbered by the last id that it covers. The new totals and the record of how far
-    they reach thus appear together, and no stop can make a fare count twice.
+    In a store, new fares are those of new commits, whatever their ids. A plain table must grow in
+    the order of its ids, and raises ``ValueError`` if it has not. The summary's own commit is
+    numbered by the last commit or id that it covers. The new totals and the record of how far they
+    reach thus appear together, and no stop can make a fare count twice.
     """
     table = daily_summary_table(fares.sparkSession, table_folder)
-    merged_up_to = table.last_commit()
-    if merged_up_to is not None:
-        fares = fares.where(F.col("id") > merged_up_to)
-    last_id = fares.agg(F.max("id")).first()[0]
-    if last_id is not None:
-        table.merge(daily_totals(fares), daily_totals, last_id)
-
-
-def dedupe_fares(fares: DataFrame, output_folder: str) -> DataFrame:
-    """Publish the ``fares`` without copies and the ``removed`` ids. Returns the former."""
-    spark = fares.sparkSession
-    publication = Publication(spark, output_folder)
-    with publication.commit() as pending:
-        sets = quality.copy_sets(fares)
-        sets.write.parquet(f"{pending}/fares")
-        written = read_parquet(spark, f"{pending}/fares", sets.schema)
-        quality.removed_copies(fares, written).write.parquet(f"{pending}/removed")
-    return publication.read("fares")
-
-
-def reprice_history(fares: DataFrame, quotes: DataFrame, output_folder: str) -> DataFrame:
-    """Publish a corrected copy of the ``fares`` and the list of ``changes``. Returns the latter."""
-    spark = fares.sparkSession
-    publication = Publication(spark, output_folder)
-    with publication.commit() as pending:
-        corrected = quality.reprice_fares(fares, quotes)
-        corrected.write.parquet(f"{pending}/fares")
-        written = read_parquet(spark, f"{pending}/fares", corrected.schema)
-        quality.price_changes(written).write.parquet(f"{pending}/changes")
-    return publication.read("changes")
+    position, merged_up_to = COMMIT if COMMIT in fares.columns else "id", table.last_commit()
+    if merged_up_to is not None and position == COMMIT:
+        fares = fares.where(added_after(merged_up_to))
+    elif merged_up_to is not None:
+        is_new = F.col("id") > merged_up_to
+        if fares.where(~is_new).count() > table.read().agg(F.sum("n_rows")).first()[0]:
+            raise ValueError(f"fares were added below id {merged_up_to}; keep them in a store")
+        fares = fares.where(is_new)
+    reached = fares.agg(F.max(position)).first()[0]
+    if reached is not None:
+        table.merge(daily_totals(fares), daily_totals, reached)
 
 
 def sketch_coverage(fares: DataFrame, routes: DataFrame, output_folder: str) -> DataFrame:

@@ -1,25 +1,51 @@
-"""Jobs that publish reports. Each reads the history once, into totals that all its parts share."""
+"""Jobs that publish reports. All parts of a report share one set of daily totals.
+
+These come from the stored daily summary if there is one, and otherwise from one reading of the
+history.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from fareloom.jobs.maintain import daily_summary_table, refresh_daily_summary
 from fareloom.operators import dashboard, monitoring, reports
 from fareloom.operators.history import daily_totals
+from fareloom.operators.routes import RouteChoice
+from fareloom.settings import BASE_HORIZON
+from fareloom.sources import folders
 from fareloom.sources.commits import Publication
-from fareloom.sources.folders import stage, temporary_folder
-from fareloom.sources.tables import Tables
+from fareloom.sources.tables import Tables, table_path
 
 DASHBOARD_LOG_ROWS = 100
 
 
+def summary_of(dashboard_folder: str) -> str:
+    """Where ``keep_dashboard_current`` keeps its daily summary."""
+    return f"{dashboard_folder}/summary"
+
+
+@contextmanager
+def _totals(tables: Tables, summary_folder: str | None) -> Iterator[DataFrame]:
+    if summary_folder is None:
+        with folders.temporary_folder(tables.spark) as folder:
+            yield folders.stage(daily_totals(tables.fares), folder)
+    else:
+        refresh_daily_summary(tables.fares, summary_folder)
+        yield daily_summary_table(tables.spark, summary_folder).read()
+
+
 def analysis_report(
-    spark: SparkSession, data_folder: str, output_folder: str
+    spark: SparkSession, data_folder: str, output_folder: str, summary_folder: str | None = None
 ) -> dict[str, DataFrame]:
-    """Publish the five sections of the analysis report, and return them as written."""
+    """Publish the five sections of the analysis report, and return them as written.
+
+    With ``summary_folder``, only new fares are read, into the daily summary that is kept there.
+    """
     tables = Tables(spark, data_folder, strict=True)
     routes, key_routes, log = tables.routes, tables.key_routes, tables.fetch_log
-    with temporary_folder(spark) as folder:
-        history = stage(daily_totals(tables.fares), folder)
+    with _totals(tables, summary_folder) as history:
         sections = {
             "dataset_overview": reports.dataset_overview(history),
             "route_summary": reports.route_summary(history, routes),
@@ -31,20 +57,68 @@ def analysis_report(
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_folder: str, output_folder: str
+    spark: SparkSession, data_folder: str, output_folder: str, summary_folder: str | None = None
 ) -> dict[str, DataFrame]:
-    """Replace all tables behind the dashboard in one step, and return them as written."""
-    tables = Tables(spark, data_folder, strict=True)
+    """Replace all tables behind the dashboard in one step, and return them as written.
+
+    With ``summary_folder``, only new fares are read, into the daily summary that is kept there.
+    """
+    tables, publication = Tables(spark, data_folder, strict=True), Publication(spark, output_folder)
     routes, log = tables.routes, tables.fetch_log
-    with temporary_folder(spark) as folder:
-        history = stage(daily_totals(tables.fares), folder)
-        panels, panel = stage(dashboard.price_panels(history, routes), folder), F.col("panel")
-        published = {
-            **{name: panels.where(panel == name).drop(panel) for name in dashboard.PANELS},
+    with _totals(tables, summary_folder) as history, publication.edition() as pending:
+        panels = dashboard.price_panels(history, routes)
+        _write_panels(panels, pending)
+        others = {
             "network_kpis": dashboard.network_kpis(history),
             "demand_ranking": dashboard.demand_ranking(dashboard.region_summary(history, routes)),
             "observed_routes": dashboard.observed_routes(history, routes),
             "fetch_health": monitoring.fetch_health(log, DASHBOARD_LOG_ROWS),
             "recent_fetch_log": monitoring.recent_fetch_log(log, DASHBOARD_LOG_ROWS),
         }
-        return Publication(spark, output_folder).publish(published)
+        for name, rows in others.items():
+            rows.write.parquet(table_path(pending, name))
+    written = dict.fromkeys(dashboard.PANELS, panels.drop("panel")) | others
+    return {name: publication.read(name, rows.schema) for name, rows in written.items()}
+
+
+def _write_panels(panels: DataFrame, folder: str) -> None:
+    """Write all panels in one pass, and make each a table, even if it has no rows."""
+    spark = panels.sparkSession
+    panels.write.parquet(folder, partitionBy="panel")
+    for name in dashboard.PANELS:
+        if folders.exists(spark, part := f"{folder}/panel={name}"):
+            folders.rename(spark, part, table_path(folder, name))
+        else:
+            panels.drop("panel").limit(0).write.parquet(table_path(folder, name))
+
+
+def keep_dashboard_current(
+    spark: SparkSession, store_folder: str, dashboard_folder: str
+) -> DataFrame:
+    """Take in what a store has gained, republish the dashboard, and return its key figures.
+
+    The summary knows no regions, so a route that moves to another needs no fare to be read again.
+    """
+    dashboard_refresh(spark, store_folder, dashboard_folder, summary_of(dashboard_folder))
+    summary = daily_summary_table(spark, summary_of(dashboard_folder)).read()
+    return dashboard.key_figures(summary, Tables(spark, store_folder).routes)
+
+
+def answer_controls(
+    routes: DataFrame,
+    dashboard_folder: str,
+    horizon: int = BASE_HORIZON,
+    region: str | None = None,
+    chosen: RouteChoice | None = None,
+) -> dict[str, DataFrame]:
+    """The three charts for a setting of the controls, from the dashboard's summary alone.
+
+    Without a choice of routes, all listed ones are chosen.
+    """
+    summary = daily_summary_table(routes.sparkSession, summary_of(dashboard_folder)).read()
+    chosen = routes if chosen is None else chosen
+    return {
+        "route_daily_avg": dashboard.route_daily_avg(summary, routes, chosen, horizon, region),
+        "region_daily_avg": dashboard.region_daily_avg(summary, routes, horizon, region),
+        "latest_snapshot": dashboard.latest_snapshot(summary, routes, region),
+    }

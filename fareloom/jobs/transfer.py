@@ -8,38 +8,44 @@ from fareloom.operators import landing
 from fareloom.operators.routes import enrich_routes
 from fareloom.scale.sizing import spread
 from fareloom.sources import spreadsheet
-from fareloom.sources.commits import COMMIT, AppendTable, Output, Publication
+from fareloom.sources.commits import AppendTable, Publication, added_after
 from fareloom.sources.folders import stage, temporary_folder
-from fareloom.sources.schemas import FARES, STRING, record
+from fareloom.sources.schemas import FARES, RESPONSES, STRING, record
 from fareloom.sources.store import FareStore
+from fareloom.sources.tables import table_path
 
 _AFTER_ROUTE = FARES.names.index("destination") + 1
 EXPORTED_FARES = record(FARES[:_AFTER_ROUTE], record(region=STRING), FARES[_AFTER_ROUTE:])
 
 
+def quarantine_lines(judged: DataFrame, quarantine: AppendTable) -> None:
+    """Add lines with their verdict to a quarantine, unless they are there already."""
+    line = F.struct("line_id", F.xxhash64("landed_at", "payload").alias("content"))
+    quarantine.append(quarantine.lacking(judged, line, "landed_at"))
+
+
 def validate_landed_lines(lines: DataFrame, output_folder: str) -> dict[str, DataFrame]:
-    """Publish good requests as typed ``responses``, and all other lines as ``quarantine``.
+    """Add good requests to the folder's typed ``responses``, and other lines to its ``quarantine``.
 
-    A third table, ``verdicts``, accounts for every line. All three are returned as written.
+    Both tables grow from call to call, and take nothing twice. A third, ``verdicts``, is published
+    anew and accounts for every line of this call. All three are returned as written.
     """
-    spark = lines.sparkSession
-    is_ok = F.col("verdict") == landing.OK
+    spark, is_ok = lines.sparkSession, F.col("verdict") == landing.OK
+    responses = AppendTable(spark, table_path(output_folder, "responses"), RESPONSES)
+    quarantine = FareStore(spark, output_folder).line_quarantine
     with temporary_folder(spark) as folder:
         judged = landing.judge_lines(stage(landing.parse_landed_lines(lines), folder))
-        tables = {
-            "responses": judged.where(is_ok).select("response.*"),
-            "quarantine": judged.where(~is_ok).select(*lines.columns, "verdict"),
-            "verdicts": judged.select("line_id", "verdict", "request_id"),
-        }
-        return Publication(spark, output_folder).publish(tables)
+        passed = judged.where(is_ok).select("response.*")
+        responses.append(responses.lacking(passed, F.col("request_id"), "request_id"))
+        quarantine_lines(judged.where(~is_ok), quarantine)
+        verdicts = {"verdicts": judged.select("line_id", "verdict", "request_id")}
+        written = Publication(spark, output_folder).publish(verdicts)
+    grown = {"responses": responses, "quarantine": quarantine}
+    return written | {name: each.read().select(each.schema.names) for name, each in grown.items()}
 
 
 def _with_unknown_id(rows: DataFrame, table: AppendTable) -> DataFrame:
-    """The rows whose id a table lacks. Stored ids outside their range are skipped at the scan."""
-    if not table.commits():
-        return rows
-    in_range = F.col("id").between(*rows.agg(F.min("id"), F.max("id")).first())
-    return rows.join(table.read().where(in_range).select("id"), "id", "anti")
+    return table.lacking(rows, F.col("id"), "id")
 
 
 def import_fare_export(export: DataFrame, store_folder: str) -> DataFrame:
@@ -49,7 +55,7 @@ def import_fare_export(export: DataFrame, store_folder: str) -> DataFrame:
     counted apart from those stored before.
     """
     store = FareStore(export.sparkSession, store_folder)
-    is_imported = F.col(COMMIT) > store.fares.id_ceiling()
+    is_imported = added_after(store.fares.id_ceiling())
     quarantine = store.import_quarantine
     quarantine.add(landing.rejected_export_rows(_with_unknown_id(export, quarantine)))
     with temporary_folder(export.sparkSession) as folder:
@@ -71,9 +77,9 @@ def import_fare_export(export: DataFrame, store_folder: str) -> DataFrame:
 
 
 def export_fare_history(fares: DataFrame, routes: DataFrame, output_folder: str) -> str:
-    """Replace the CSV export of the history, with regions. Returns the folder of the new files."""
-    output = Output(fares.sparkSession, output_folder)
-    with output.commit() as pending:
+    """Replace the CSV export of the history, with regions. Returns its fixed folder."""
+    output = Publication(fares.sparkSession, output_folder)
+    with output.edition() as pending:
         rows = enrich_routes(spread(fares, "id"), routes).select(EXPORTED_FARES.names)
         spreadsheet.write_csv(rows, pending)
     return output.current_folder()
@@ -81,5 +87,5 @@ def export_fare_history(fares: DataFrame, routes: DataFrame, output_folder: str)
 
 def read_exported_history(spark: SparkSession, output_folder: str) -> DataFrame:
     """The current CSV export, typed."""
-    current = Output(spark, output_folder).current_folder()
+    current = Publication(spark, output_folder).current_folder()
     return spreadsheet.read_csv(spark, current, EXPORTED_FARES)

@@ -1,13 +1,16 @@
 """The figures behind a fare dashboard. Its controls are the functions' arguments."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.money import demand_class, demand_delta
 from fareloom.functions.text import route_name
 from fareloom.operators.history import (
+    TOTALS,
+    as_totals,
     at_horizons,
     by_horizon,
     horizon_columns,
@@ -28,7 +31,7 @@ from fareloom.operators.routes import (
 from fareloom.scale.ordered import with_row_number
 from fareloom.scale.sizing import reusable
 from fareloom.settings import BASE_HORIZON, DEMAND_THRESHOLD, HORIZONS, NEAR_HORIZON
-from fareloom.sources.schemas import ROUTE
+from fareloom.sources.schemas import ROUTE, SERIES
 
 ALL_REGIONS = "All regions"
 PANELS = ("network", "region", "route", "region_day", "route_day", "latest")
@@ -61,12 +64,17 @@ def network_kpis(
 
 
 def route_daily_avg(
-    history: DataFrame, routes: DataFrame, chosen: RouteChoice, horizon: int = BASE_HORIZON
+    history: DataFrame,
+    routes: DataFrame,
+    chosen: RouteChoice,
+    horizon: int = BASE_HORIZON,
+    region: str | None = None,
 ) -> DataFrame:
-    """The daily average fare of each chosen route at one horizon."""
-    totals = regional_totals(at_horizons(history, horizon), routes, "fetch_date")
+    """The daily average fare at one horizon of each chosen route, in one or all regions."""
+    per_route = roll_up(at_horizons(history, horizon), *ROUTE, "fetch_date")
+    totals = describe_routes(on_routes(per_route, chosen, row_key=None), routes)
     keys = ("fetch_date", "route", "region")
-    daily = roll_up(on_routes(totals, chosen, row_key="last_fetch"), *keys)
+    daily = roll_up(in_region(totals, region).withColumn("route", route_name()), *keys)
     return daily.select(*keys, pool().mean.alias("avg_price"))
 
 
@@ -160,39 +168,70 @@ def observed_routes(history: DataFrame, routes: DataFrame, n_default: int = 4) -
     )
 
 
+def _counted_under(totals: DataFrame, label: str, **cells: tuple[Column, Column]) -> DataFrame:
+    """A copy of each row for every cell whose condition it meets, with its name and ``item``."""
+    copies = [
+        F.when(takes, F.struct(F.lit(name).alias(label), item.alias("item")))
+        for name, (takes, item) in cells.items()
+    ]
+    return totals.select("*", F.inline(F.array(*copies))).dropna(subset=label)
+
+
 def price_panels(
     history: DataFrame, routes: DataFrame, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
-    """Count, average and lowest price per panel, item, day and horizon, from one aggregation.
+    """Count, average and lowest price per panel, item, day and horizon. Pass stored totals.
 
     The panels answer any setting of the controls by a filter alone. Those that cover the whole
-    history carry its latest day.
+    history carry its latest day. Rows are copied to several panels only after being added up.
     """
-    day, last_day = F.col("fetch_date"), F.col("last_day")
-    region, route = F.col("region"), F.col("route")
-    charted = F.col("days_ahead").isin(*horizons)
+    region, charted = F.col("region"), F.col("days_ahead").isin(*horizons)
     configured = charted & F.col("is_configured")
-    # For each of PANELS: which rows it takes, and the item and date under which it counts them.
-    contents = [
-        (charted, F.lit("all"), last_day),
-        (configured, region, last_day),
-        (configured, route, last_day),
-        (charted, region, day),
-        (charted, route, day),
-        (day == last_day, region, day),
-    ]
-    cells = [
-        F.when(takes, F.struct(F.lit(name).alias("panel"), item.alias("item"), date.alias("date")))
-        for name, (takes, item, date) in zip(PANELS, contents, strict=True)
-    ]
-    placed = (
-        regional_totals(history, routes, "fetch_date", "days_ahead")
-        .withColumn("last_day", latest_date(history))
-        .withColumn("is_configured", in_configured_region(routes))
-        .select("*", F.inline(F.array(*cells)))
-        .dropna(subset="panel")
-        .withColumn("fetch_date", F.col("date"))
+    daily = describe_routes(as_totals(history), routes)
+    per_series = describe_routes(roll_up(history, *SERIES), routes).withColumns(
+        {"fetch_date": latest_date(history), "is_configured": in_configured_region(routes)}
     )
+    per_region = roll_up(daily, "region", "fetch_date", "days_ahead")
+    parts = [
+        _counted_under(
+            per_series,
+            "panel",
+            network=(charted, F.lit("all")),
+            region=(configured, region),
+            route=(configured, route_name()),
+        ),
+        _counted_under(
+            per_region.withColumn("last_day", latest_date(history)),
+            "panel",
+            region_day=(charted, region),
+            latest=(F.col("fetch_date") == F.col("last_day"), region),
+        ),
+        _counted_under(as_totals(history), "panel", route_day=(charted, route_name())),
+    ]
     keys = ("panel", "item", "fetch_date", "days_ahead")
+    placed = reduce(DataFrame.union, (part.select(*keys, *TOTALS.names) for part in parts))
     avg_price = pool().mean.alias("avg_price")
     return roll_up(placed, *keys).select(*keys, "n_prices", avg_price, "min_price")
+
+
+def key_figures(
+    history: DataFrame, routes: DataFrame, horizons: Sequence[int] = HORIZONS
+) -> DataFrame:
+    """Size, reach and average fares of the network, of each region and of each route."""
+    always = F.lit(True)
+    totals = _counted_under(
+        regional_totals(history, routes, "fetch_date", "days_ahead"),
+        "level",
+        network=(always, F.lit("all")),
+        region=(always, F.col("region")),
+        route=(always, F.col("route")),
+    )
+    sizes = {
+        "n_rows": F.sum("n_rows"),
+        "n_routes": F.count_distinct(*ROUTE),
+        "n_days": F.count_distinct("fetch_date"),
+        "last_fetch": F.max("last_fetch"),
+    }
+    named = [each.alias(name) for name, each in sizes.items()]
+    figures = by_horizon(totals, ["level", "item"], horizons, *named)
+    return figures.select("level", "item", *sizes, *horizon_columns(horizons, "avg"))

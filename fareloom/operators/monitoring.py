@@ -185,3 +185,18 @@ def route_freshness(history: DataFrame, routes: DataFrame) -> DataFrame:
         .withColumn("days_behind", F.datediff(latest_date(history), utc_date("last_fetch")))
         .select(*ROUTE, "last_fetch", "n_days", "days_behind", state.alias("state"))
     )
+
+
+def store_growth(
+    fares: DataFrame, log: DataFrame, last_fare_id: int, last_log_id: int
+) -> DataFrame:
+    """Per route and horizon, the rows of both tables, those beyond the given ids, and errors."""
+    stored = fares.groupBy(logged_route_name().alias("route"), "days_ahead").agg(
+        F.count("*").alias("n_fares"), F.count_if(F.col("id") > last_fare_id).alias("n_new_fares")
+    )
+    logged = log.groupBy(*LOGGED_SERIES).agg(
+        F.count("*").alias("n_logged"),
+        F.count_if(F.col("id") > last_log_id).alias("n_new_logged"),
+        F.count_if(failed()).alias("n_errors"),
+    )
+    return stored.join(logged, list(LOGGED_SERIES), "full").fillna(0)

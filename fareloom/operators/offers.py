@@ -150,6 +150,36 @@ def with_outcome(decided: DataFrame) -> DataFrame:
     return decided.withColumns({"winning_mode": _winner()["fetch_mode"], "n_records": _n_saved()})
 
 
+def _unparseable() -> Column:
+    """The position and text of each price, in any attempt, that is there but can't be read."""
+
+    def of_attempt(attempt: Column, attempt_pos: Column) -> Column:
+        def described(flight: Column, offer_pos: Column) -> Column:
+            fields = {"attempt_pos": attempt_pos, "offer_pos": offer_pos, "price": flight["price"]}
+            found = F.struct(*[value.alias(name) for name, value in fields.items()])
+            return F.when(~_is_usable(flight), found)
+
+        return F.array_compact(F.transform(attempt["flights"], described))
+
+    return F.flatten(F.array_compact(F.transform("attempts", of_attempt)))
+
+
+def condense(responses: DataFrame, rules: IngestRules = DEFAULT_RULES) -> DataFrame:
+    """All that ingest needs of a response: its outcome, winning ``flights`` and ``unparseable``.
+
+    Losing attempts and offers beyond the cap end here, before any shuffle.
+    """
+    kept = {"flights": _winner()["flights"], "unparseable": _unparseable()}
+    decided = with_outcome(decide_requests(responses, rules))
+    return decided.withColumns(kept).drop("attempts", "winner_pos")
+
+
+def condensed_offers(requests: DataFrame) -> DataFrame:
+    """One row per winning flight of condensed requests."""
+    flights = requests.select("*", F.posexplode("flights").alias("offer_pos", "flight"))
+    return flights.select("*", "flight.*").drop("flight", "flights", "unparseable")
+
+
 def request_outcomes(responses: DataFrame, rules: IngestRules = DEFAULT_RULES) -> DataFrame:
     """The outcome of each request. Offers are reduced to a count before repeats are dropped."""
     outcomes = with_outcome(decide_requests(responses, rules))

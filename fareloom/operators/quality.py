@@ -11,11 +11,11 @@ from fareloom.functions.dates import month_start
 from fareloom.functions.money import round_to_cents
 from fareloom.operators.currency import with_historical_rate
 from fareloom.operators.history import pool, roll_up, with_any_price, with_fetch_date
-from fareloom.operators.routes import current_routes, listed_routes, regional_totals
+from fareloom.operators.routes import listed_routes, regional_totals
 from fareloom.scale.lookup import join_lookup
 from fareloom.scale.sizing import spread
 from fareloom.settings import HOME_CURRENCY, HORIZONS
-from fareloom.sources.schemas import FARES, ROUTE, record
+from fareloom.sources.schemas import FARES, PROVENANCE, ROUTE, record
 
 _CONTENT = [name for name in FARES.names if name != "id"]
 
@@ -49,25 +49,38 @@ def audit_fares(
 def misspelled_routes(history: DataFrame, routes: DataFrame) -> DataFrame:
     """Unlisted routes that are listed ones but for case and white space, with the fares affected.
 
-    Reports match codes exactly, so these fares are missing from their route and their region.
+    Reports match codes exactly, so these fares are missing from their route and their region. The
+    slip may be in the list as well. If it has several spellings, the one entered last is meant.
     """
-    meant = {f"listed_{code}": text.airport_code(code) for code in ROUTE}
-    listed = current_routes(routes).select(*ROUTE, "region")
+    plain = F.array(*map(text.airport_code, ROUTE)).alias("plain")
+    meant = [F.col(code).alias(f"listed_{code}") for code in ROUTE]
+    last_entry = F.max_by(F.struct(*meant, "region"), "route_ord").alias("entry")
     return (
         roll_up(history, *ROUTE)
-        .join(listed, list(ROUTE), "anti")
-        .withColumns(meant)
-        .join(listed.toDF(*meant, "region"), list(meant))
-        .select(*ROUTE, *meant, "region", F.col("n_rows").alias("n_fares"), "last_fetch")
+        .join(routes, list(ROUTE), "anti")
+        .select("*", plain)
+        .join(routes.groupBy(plain).agg(last_entry), "plain")
+        .select(*ROUTE, "entry.*", F.col("n_rows").alias("n_fares"), "last_fetch")
     )
 
 
-def copy_sets(fares: DataFrame) -> DataFrame:
-    """One row per set of fares that differ only in id: the first, ``n_copies`` and ``last_id``."""
+def _provenance(fares: DataFrame) -> list[str]:
+    return [name for name in PROVENANCE.names if name in fares.columns]
+
+
+def copy_sets(fares: DataFrame, *carried: str) -> DataFrame:
+    """One row per set of fares that differ only in id: the first, ``n_copies`` and ``last_id``.
+
+    The first fare also supplies its request, if that is stored, and the ``carried`` columns.
+    """
+    of_first = {name: F.min_by(name, "id").alias(name) for name in (*_provenance(fares), *carried)}
     sets = fares.groupBy(_CONTENT).agg(
-        F.min("id").alias("id"), F.count("*").alias("n_copies"), F.max("id").alias("last_id")
+        F.min("id").alias("id"),
+        F.count("*").alias("n_copies"),
+        F.max("id").alias("last_id"),
+        *of_first.values(),
     )
-    return sets.select(*FARES.names, "n_copies", "last_id")
+    return sets.select(*FARES.names, *of_first, "n_copies", "last_id")
 
 
 def removed_copies(fares: DataFrame, sets: DataFrame) -> DataFrame:
@@ -141,9 +154,9 @@ def reprice_fares(fares: DataFrame, quotes: DataFrame) -> DataFrame:
     changed, and ``old_price``, ``source_currency`` and ``rate`` explain the change.
     """
     old_price, new_price = F.col("price_total"), F.col("new_price")
-    repriced = F.col("repriced")
+    repriced, stored = F.col("repriced"), [*FARES.names, *_provenance(fares)]
     return (
-        with_historical_rate(_with_original_price(fares.select(FARES.names)), quotes)
+        with_historical_rate(_with_original_price(fares.select(stored)), quotes)
         .withColumn("new_price", text.price_amount("price_raw") * F.col("rate"))
         .withColumn("new_price", round_to_cents(new_price))
         .withColumn("repriced", new_price.isNotNull() & ~new_price.eqNullSafe(old_price))
@@ -154,7 +167,7 @@ def reprice_fares(fares: DataFrame, quotes: DataFrame) -> DataFrame:
                 "price_base": F.when(repriced, new_price).otherwise(F.col("price_base")),
             }
         )
-        .select(*FARES.names, "repriced", "old_price", "source_currency", "rate")
+        .select(*stored, "repriced", "old_price", "source_currency", "rate")
     )
 
 

@@ -81,8 +81,13 @@ def enrich_routes(fares: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def on_routes(rows: DataFrame, chosen: RouteChoice, row_key: str = "id") -> DataFrame:
-    """Rows of the chosen routes; none for an empty choice. Choosing one twice changes nothing."""
+def on_routes(rows: DataFrame, chosen: RouteChoice, row_key: str | None = "id") -> DataFrame:
+    """Rows of the chosen routes; none for an empty choice. Choosing one twice changes nothing.
+
+    A busy route is split by ``row_key``. Pass ``None`` for rows that are already aggregated.
+    """
+    if isinstance(chosen, DataFrame) and row_key is None:
+        return rows.join(chosen, list(ROUTE), "semi")
     if isinstance(chosen, DataFrame):
         return join_lookup(rows, chosen.select(*ROUTE).distinct(), ROUTE, "semi", [row_key])
     pairs = [F.array(F.lit(origin), F.lit(destination)) for origin, destination in chosen]

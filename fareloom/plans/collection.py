@@ -28,7 +28,7 @@ def resume_worklist(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def validate_landed_lines(spark: SparkSession, data_folder: str) -> DataFrame:
     """The verdict on every landed line, after passing good requests and quarantining the rest."""
-    lines = Tables(spark, data_folder).landed_lines
+    lines = Tables(spark, data_folder, strict=True).landed_lines
     return transfer.validate_landed_lines(lines, scratch_folder(spark))["verdicts"]
 
 
@@ -135,3 +135,10 @@ def collect_and_report(spark: SparkSession, data_folder: str) -> DataFrame:
     folder = scratch_folder(spark)
     FareStore(spark, folder).append_fares(Tables(spark, data_folder).fares)
     return collect.collect_and_report(spark, data_folder, folder)
+
+
+def ingest_landed_lines(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Old and new rows per route and horizon, after taking the JSON lines into a copied store."""
+    tables, folder = Tables(spark, data_folder), scratch_folder(spark)
+    FareStore(spark, folder).load(tables.fares, tables.fetch_log)
+    return collect.ingest_landed_lines(tables, folder)

@@ -27,6 +27,11 @@ def fare_level_shifts(spark: SparkSession, data_folder: str) -> DataFrame:
     return levels.fare_level_shifts(Tables(spark, data_folder).fares)
 
 
+def archive_level_shifts(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The lasting moves of each route's fares in the archive's longer history."""
+    return levels.fare_level_shifts(Tables(spark, data_folder).fare_archive)
+
+
 def route_fare_forecast(spark: SparkSession, data_folder: str) -> DataFrame:
     """A week-ahead forecast of each series' daily median, beside the latest week's actual ones."""
     return levels.route_fare_forecast(Tables(spark, data_folder).fares)

@@ -10,10 +10,14 @@ from fareloom.functions.text import route_name
 from fareloom.jobs import publish
 from fareloom.operators import dashboard, reports, routes, yields
 from fareloom.operators.history import horizon_columns
+from fareloom.operators.routes import RouteChoice
 from fareloom.settings import BASE_HORIZON, HORIZONS
+from fareloom.sources.commits import AppendTable
 from fareloom.sources.folders import scratch_folder
-from fareloom.sources.schemas import DOUBLE, LONG, STRING, record
-from fareloom.sources.tables import Tables
+from fareloom.sources.schemas import DOUBLE, LONG, ROUTES, STRING, record
+from fareloom.sources.store import FareStore
+from fareloom.sources.tables import Tables, table_path
+from fareloom.streaming.backfill import N_DELIVERIES, delivery_number
 
 _AVERAGES = horizon_columns(HORIZONS, "avg")
 _DIGEST = record(
@@ -54,6 +58,24 @@ def dashboard_refresh(spark: SparkSession, data_folder: str) -> DataFrame:
     return _stack({name: written[name] for name in dashboard.PANELS}, "panel")
 
 
+def keep_dashboard_current(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The dashboard's key figures, refreshed after each increment of a growing store."""
+    tables, folder = Tables(spark, data_folder), scratch_folder(spark)
+    store, dashboard_folder = FareStore(spark, folder), scratch_folder(spark)
+    route_list = AppendTable(spark, table_path(folder, "routes"), ROUTES)
+    feeds = [
+        (store.append_fares, tables.fares, delivery_number(tables.fares, "id")),
+        (store.append_fetch_log, tables.fetch_log, delivery_number(tables.fetch_log, "id")),
+        (route_list.append, tables.routes, delivery_number(tables.routes, "route_ord")),
+    ]
+    # The lowest ids come last, as they do when older history is imported.
+    for number in (*range(1, N_DELIVERIES), 0):
+        for append, rows, delivery in feeds:
+            append(rows.where(delivery == number))
+        figures = publish.keep_dashboard_current(spark, folder, dashboard_folder)
+    return figures
+
+
 def enrich_routes(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every fare with its observation day, route name and region."""
     tables = Tables(spark, data_folder)
@@ -61,11 +83,18 @@ def enrich_routes(spark: SparkSession, data_folder: str) -> DataFrame:
     return enriched.select("id", "fetch_date", "route", "region", "days_ahead", "price_total")
 
 
-def filter_fares(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The watch list's fares at the base horizon, in the region that comes first by name."""
+def filter_fares(
+    spark: SparkSession,
+    data_folder: str,
+    horizon: int = BASE_HORIZON,
+    region: str | None = None,
+    chosen: RouteChoice | None = None,
+) -> DataFrame:
+    """Fares of a horizon, region and routes: by default 30, the first by name, the watch list."""
     tables = Tables(spark, data_folder)
-    region = tables.routes.agg(F.min("region")).scalar()
-    kept = routes.filter_fares(tables.fares, tables.routes, BASE_HORIZON, region, tables.key_routes)
+    region = tables.routes.agg(F.min("region")).scalar() if region is None else region
+    chosen = tables.key_routes if chosen is None else chosen
+    kept = routes.filter_fares(tables.fares, tables.routes, horizon, region, chosen)
     return kept.select(
         "id", "fetched_at", "route", "region", "departure_date", "airline", "price_total"
     )
@@ -105,22 +134,31 @@ def network_kpis(spark: SparkSession, data_folder: str) -> DataFrame:
     return dashboard.network_kpis(Tables(spark, data_folder).fares)
 
 
-def route_daily_avg(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The daily average 30-day fare of every listed route."""
+def route_daily_avg(
+    spark: SparkSession,
+    data_folder: str,
+    horizon: int = BASE_HORIZON,
+    region: str | None = None,
+    chosen: RouteChoice | None = None,
+) -> DataFrame:
+    """The daily average fare of some routes: by default of all listed ones, 30 days out."""
     tables = Tables(spark, data_folder)
-    return dashboard.route_daily_avg(tables.fares, tables.routes, chosen=tables.routes)
+    chosen = tables.routes if chosen is None else chosen
+    return dashboard.route_daily_avg(tables.fares, tables.routes, chosen, horizon, region)
 
 
-def region_daily_avg(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The daily average 30-day fare of every region."""
+def region_daily_avg(
+    spark: SparkSession, data_folder: str, horizon: int = BASE_HORIZON, region: str | None = None
+) -> DataFrame:
+    """The daily average fare of one or all regions, by default 30 days out."""
     tables = Tables(spark, data_folder)
-    return dashboard.region_daily_avg(tables.fares, tables.routes)
+    return dashboard.region_daily_avg(tables.fares, tables.routes, horizon, region)
 
 
-def latest_snapshot(spark: SparkSession, data_folder: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, data_folder: str, region: str | None = None) -> DataFrame:
     """Average fare per region and horizon on the latest observation day."""
     tables = Tables(spark, data_folder)
-    return dashboard.latest_snapshot(tables.fares, tables.routes)
+    return dashboard.latest_snapshot(tables.fares, tables.routes, region)
 
 
 def region_summary(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -134,10 +172,10 @@ def demand_ranking(spark: SparkSession, data_folder: str) -> DataFrame:
     return dashboard.demand_ranking(region_summary(spark, data_folder))
 
 
-def route_detail(spark: SparkSession, data_folder: str) -> DataFrame:
+def route_detail(spark: SparkSession, data_folder: str, region: str | None = None) -> DataFrame:
     """On which routes fares rise close to departure: fares per horizon and a demand class."""
     tables = Tables(spark, data_folder)
-    return dashboard.route_detail(tables.fares, tables.routes)
+    return dashboard.route_detail(tables.fares, tables.routes, region)
 
 
 def observed_routes(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Plans that check, clean, summarise, import and export the stored history."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fareloom.functions.money import to_dollars
-from fareloom.jobs import maintain, transfer
+from fareloom.functions.money import to_cents, to_dollars
+from fareloom.jobs import clean, compact, maintain, transfer
 from fareloom.operators import distribution, estimates, landing, quality
 from fareloom.sources.folders import scratch_folder
 from fareloom.sources.schemas import FARES, SERIES
@@ -11,6 +14,9 @@ from fareloom.sources.store import FareStore
 from fareloom.sources.tables import Tables
 from fareloom.streaming.backfill import N_DELIVERIES, delivery_number
 
+# The appends in which the history is stored before it is compacted.
+N_APPENDS = 8
+
 _FARE_IN_BRIEF = ("id", "fetched_at", *SERIES, "price_total")
 
 
@@ -44,14 +50,20 @@ def currency_exposure(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def dedupe_fares(spark: SparkSession, data_folder: str) -> DataFrame:
     """The history without offers that were listed or saved twice, with their copies counted."""
-    kept = maintain.dedupe_fares(Tables(spark, data_folder).fares, scratch_folder(spark))
+    kept = clean.dedupe_fares(Tables(spark, data_folder).fares, scratch_folder(spark))
     return kept.select(*_FARE_IN_BRIEF, "n_copies")
 
 
 def reprice_history(spark: SparkSession, data_folder: str) -> DataFrame:
     """The prices that change when the history is converted anew from the quote history."""
     tables = Tables(spark, data_folder)
-    return maintain.reprice_history(tables.fares, tables.fx_quotes, scratch_folder(spark))
+    return clean.reprice_history(tables.fares, tables.fx_quotes, scratch_folder(spark))
+
+
+def clean_and_report(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How each route's demand signal changes when the history is repriced and freed of copies."""
+    tables = Tables(spark, data_folder)
+    return clean.clean_and_report(tables.fares, tables.fx_quotes, scratch_folder(spark))
 
 
 def sample_fares(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -106,3 +118,28 @@ def refresh_daily_summary(spark: SparkSession, data_folder: str) -> DataFrame:
     return summary.select(
         "fetch_date", *SERIES, "n_rows", "n_prices", sum_price, "min_price", "max_price"
     )
+
+
+def compact_history(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each day's fares and files, after storing the history in many appends and compacting it."""
+    fares, store = Tables(spark, data_folder).fares, FareStore(spark, scratch_folder(spark))
+    delivery = delivery_number(fares, "id", N_APPENDS)
+    for number in range(N_APPENDS):
+        store.append_fares(fares.where(delivery == number))
+    before = compact.files_by_day(store.fares)
+    compact.compact(store.fares)
+    files = spark.createDataFrame(
+        [
+            (date.fromisoformat(day), before[day].count, *after)
+            for day, after in compact.files_by_day(store.fares).items()
+        ],
+        "fetch_date date, files_before long, files_after long, bytes_after long",
+    )
+    days = store.fares.read().groupBy("fetch_date")
+    return days.agg(
+        F.count("*").alias("n_rows"),
+        F.min("id").alias("min_id"),
+        F.max("id").alias("max_id"),
+        F.count("price_total").alias("n_prices"),
+        to_dollars(F.zeroifnull(F.sum(to_cents("price_total")))).alias("sum_price"),
+    ).join(files, "fetch_date")

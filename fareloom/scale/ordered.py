@@ -9,11 +9,13 @@ Keys must not be null. The input is read more than once, so pass a stored or ``r
 
 from collections.abc import Callable, Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fareloom.functions import computed_once
 from fareloom.scale.sizing import is_small
+from fareloom.sources.folders import stage
 
 # The usual number of rows in a block.
 BLOCK_ROWS = 50_000
@@ -97,6 +99,22 @@ def with_row_number(rows: DataFrame, name: str, keys: Sequence[str], order: str)
     return _running(ones, keys, order, name, F.sum, lambda before, own: F.zeroifnull(before) + own)
 
 
+def stage_numbered(rows: DataFrame, name: str, folder: str) -> tuple[DataFrame, int]:
+    """Stage rows and number them from 1 in the order that they have. Also returns their count.
+
+    A number is a row's place in its file plus the rows in the files before, so nothing is shuffled
+    and a task that runs again gives the same numbers. Only one count per file is broadcast.
+    """
+    file, place = F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index")
+    staged = stage(rows, folder).select("*", file, (place + 1).alias(name))
+    counts = staged.groupBy("_file").count().toArrow().sort_by("_file")
+    before = pc.subtract(pc.cumulative_sum(counts["count"]), counts["count"])
+    offsets = rows.sparkSession.createDataFrame(counts.set_column(1, "_before", before))
+    numbered = staged.join(F.broadcast(offsets), "_file")
+    numbered = numbered.withColumn(name, F.col(name) + F.col("_before"))
+    return numbered.drop("_file", "_before"), pc.sum(counts["count"], min_count=0).as_py()
+
+
 def with_running_max(
     rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: str
 ) -> DataFrame:

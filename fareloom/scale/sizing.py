@@ -37,6 +37,14 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if is_small(rows) else rows
 
 
+def in_order_of(rows: DataFrame, column: str) -> DataFrame:
+    """Sort rows. A small input stays spread over all cores, for costly work that follows."""
+    if not is_small(rows):
+        return rows.orderBy(column)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(cores, column).sortWithinPartitions(column)
+
+
 def clustered_by(rows: DataFrame, column: str) -> DataFrame:
     """Arrange rows for a write partitioned by a column, so that it makes few, even files.
 

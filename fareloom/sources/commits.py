@@ -1,26 +1,79 @@
 """Parquet outputs that change in whole steps, so a job can stop at any moment and run again.
 
-A job writes into a hidden folder and then renames it to ``commit=<number>``. Readers never see
-half a write, a retry never meets the files of a failed attempt, and nothing is overwritten or
-deleted. This needs one writer per output and a file system that renames folders atomically, as
-Spark's own streaming checkpoints do.
+A job writes into a hidden folder and reveals it by a rename. Readers never see half a write, and a
+retry never meets the files of a failed attempt. What a write supersedes is then ``retired``. This
+needs one writer per output and a file system that renames folders atomically, as Spark's own
+streaming checkpoints do.
 """
 
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareloom.scale.sizing import clustered_by
 from fareloom.sources import folders
-from fareloom.sources.schemas import LONG, record
-from fareloom.sources.tables import empty_table, read_parquet
+from fareloom.sources.schemas import COMMIT, FIRST_COMMIT, LONG, record
+from fareloom.sources.tables import empty_table, read_parquet, read_table, table_path
 
-COMMIT = "commit"
+
+def added_after(number: int) -> Column:
+    """Whether a row of an ``AppendTable`` came after a commit. Compaction doesn't make it new."""
+    first = F.col(FIRST_COMMIT)
+    return (F.col(COMMIT) > number) & (first.isNull() | (first > number))
+
+
+@dataclass(frozen=True)
+class Publication:
+    """Tables that are replaced together. The folder ``current`` holds one edition of them."""
+
+    spark: SparkSession
+    path: str
+
+    def exists(self) -> bool:
+        """Whether anything has been published."""
+        return folders.exists(self.spark, self.current_folder())
+
+    def current_folder(self) -> str:
+        """The current edition, which is a data folder. It is found even after a crash in a swap."""
+        current, outgoing = f"{self.path}/current", f"{self.path}/_outgoing"
+        is_stranded = folders.exists(self.spark, outgoing) > folders.exists(self.spark, current)
+        return outgoing if is_stranded else current
+
+    @contextmanager
+    def edition(self) -> Iterator[str]:
+        """Yield a hidden path to write to, and make it current if the block succeeds."""
+        current, outgoing = f"{self.path}/current", f"{self.path}/_outgoing"
+        self._finish_swap(current, outgoing)
+        try:
+            with folders.draft(self.spark, current) as pending:
+                yield pending
+                if folders.exists(self.spark, current):
+                    folders.rename(self.spark, current, outgoing)
+        finally:
+            self._finish_swap(current, outgoing)
+
+    def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write the tables as a new edition, and return them as read back."""
+        with self.edition() as pending:
+            for name, rows in tables.items():
+                rows.write.parquet(table_path(pending, name))
+        return {name: self.read(name, rows.schema) for name, rows in tables.items()}
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """One table of the current edition. A known schema spares a look into its files."""
+        path = table_path(self.current_folder(), name)
+        return read_parquet(self.spark, path, schema) if schema else self.spark.read.parquet(path)
+
+    def _finish_swap(self, current: str, outgoing: str) -> None:
+        """Retire the outgoing edition if it has a successor, and put it back if not."""
+        if self.current_folder() == outgoing:
+            folders.rename(self.spark, outgoing, current)
+        elif folders.exists(self.spark, outgoing):
+            folders.retire(self.spark, outgoing)
 
 
 @dataclass(frozen=True)
@@ -46,13 +99,6 @@ class Output:
         """The folder of one commit."""
         return f"{self.path}/{COMMIT}={number}"
 
-    def current_folder(self) -> str:
-        """The folder of the last commit."""
-        last = self.last_commit()
-        if last is None:
-            raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return self.commit_folder(last)
-
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[str]:
         """Yield a hidden path to write to, and reveal it if the block ends without an error."""
@@ -61,30 +107,24 @@ class Output:
             number = (last or 0) + 1
         elif last is not None and number <= last:
             raise ValueError(f"{self.path} is at commit {last}, which is not before {number}")
-        pending = f"{self.path}/_pending-{uuid4().hex}"
-        yield pending
-        if self.last_commit() != last:
-            raise RuntimeError(f"another job wrote to {self.path} in the meantime")
-        folders.rename(self.spark, pending, self.commit_folder(number))
+        with folders.draft(self.spark, self.commit_folder(number)) as pending:
+            yield pending
+            if self.last_commit() != last:
+                raise RuntimeError(f"another job wrote to {self.path} in the meantime")
 
+    def retire_before(self, number: int, partition_by: str | None = None) -> None:
+        """Retire the commits before this one, or only those of their partitions that it has too."""
 
-class Publication(Output):
-    """A set of tables that are replaced together: the last commit is the current edition."""
+        def parts_of(folder: str) -> set[str]:
+            return set(folders.children(self.spark, folder)) if partition_by else set()
 
-    def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write the tables as a new edition, and return them as read back."""
-        with self.commit() as pending:
-            for name, rows in tables.items():
-                rows.write.parquet(f"{pending}/{name}")
-        edition = self.current_folder()
-        return {
-            name: read_parquet(self.spark, f"{edition}/{name}", rows.schema)
-            for name, rows in tables.items()
-        }
-
-    def read(self, name: str) -> DataFrame:
-        """One table of the current edition."""
-        return self.spark.read.parquet(f"{self.current_folder()}/{name}")
+        replaced = parts_of(self.commit_folder(number))
+        for folder in (self.commit_folder(made) for made in self.commits() if made < number):
+            parts = parts_of(folder)
+            if parts <= replaced:
+                folders.retire(self.spark, folder)
+            elif parts & replaced:
+                folders.retire(self.spark, folder, parts & replaced)
 
 
 @dataclass(frozen=True)
@@ -99,11 +139,11 @@ class AppendTable(Output):
         folders.make_folder(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """All rows, each with the ``commit`` that added it."""
-        schema = record(self.schema, **{COMMIT: LONG})
+        """All rows, with the columns that ``added_after`` needs."""
+        schema = record(self.schema, **{COMMIT: LONG, FIRST_COMMIT: LONG})
         if not self.commits():
             return empty_table(self.spark, schema)
-        return read_parquet(self.spark, self.path, schema).select(schema.names)
+        return read_table(self.spark, self.path, schema[:-1]).select(schema.names)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows as one commit. Columns that they lack are stored as null.
@@ -113,20 +153,33 @@ class AppendTable(Output):
         with self.commit(number) as pending:
             rows.to(self.schema).write.parquet(pending, partitionBy=self.partition_by)
 
+    def lacking(self, rows: DataFrame, key: Column, ordered: str) -> DataFrame:
+        """The rows whose key the table does not hold.
+
+        Rows with the same key must agree in the column ``ordered``. Stored ones outside its range
+        are skipped at the scan.
+        """
+        if not self.commits():
+            return rows
+        lowest, highest = rows.agg(F.min(ordered), F.max(ordered)).first()
+        held = self.read().where(F.col(ordered).between(lowest, highest) | F.isnull(ordered))
+        keyed = rows.withColumn("_key", key)
+        return keyed.join(held.select(key.alias("_key")), "_key", "anti").drop("_key")
+
 
 @dataclass(frozen=True)
 class MergedTable(Output):
     """A table whose rows change. Each commit holds new versions of the partitions it touched.
 
-    ``partition_by`` names a date column, so the calendar bounds the list of partitions. Without
-    one, each commit holds the whole table.
+    ``partition_by`` names a column with a bounded list of values, such as a date or a hash bucket.
+    Without one, each commit holds the whole table.
     """
 
     schema: StructType
     partition_by: str | None = None
 
     def partitions(self) -> dict[str, str]:
-        """The folder that holds the current version of each partition, by ISO date."""
+        """The folder that holds the current version of each partition, by its value as text."""
         return {
             value: f"{folder}/{self.partition_by}={value}"
             for folder in map(self.commit_folder, self.commits())
@@ -135,8 +188,8 @@ class MergedTable(Output):
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which some rows belong."""
-        dates = rows.select(self.partition_by).distinct()
-        return {row[0] for row in dates.select(F.col(self.partition_by).cast("string")).collect()}
+        found = rows.select(self.partition_by).distinct()
+        return {row[0] for row in found.select(F.col(self.partition_by).cast("string")).collect()}
 
     def read(self, only: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of those named."""
@@ -161,6 +214,7 @@ class MergedTable(Output):
             rows.write.parquet(pending, partitionBy=self.partition_by)
             for value in partitions:
                 folders.make_folder(self.spark, f"{pending}/{self.partition_by}={value}")
+        self.retire_before(self.last_commit(), self.partition_by)
 
     def merge(
         self,
@@ -180,5 +234,5 @@ class MergedTable(Output):
             return
         with folders.temporary_folder(self.spark) as folder:
             changes = folders.stage(changes, folder)
-            stored = self.read(self.partitions_of(changes))
+            stored = self.read(self.partitions_of(changes) if self.commits() else ())
             self.replace(combine(stored.unionByName(changes)), number)

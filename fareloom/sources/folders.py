@@ -1,7 +1,10 @@
-"""Folders on whichever file system Spark writes to, and scratch space that all executors share."""
+"""Folders on whichever file system Spark writes to, and scratch space that all executors share.
+
+Only folders that this very run has made are ever removed.
+"""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -11,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fareloom.sources.tables import read_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Where an output keeps what earlier runs wrote and is no longer part of it.
+RETIRED = "_retired"
+
+_MADE_BY_THIS_RUN = f"_run-{uuid4().hex}"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -22,6 +29,7 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 def _remove(spark: SparkSession, made_here: str) -> None:
     file_system, located = _locate(spark, made_here)
     file_system.delete(located, True)
+    file_system.cancelDeleteOnExit(located)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -37,6 +45,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
+def make_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
+    file_system, located = _locate(spark, path)
+    file_system.createNewFile(located)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not yet taken."""
     if exists(spark, target):
@@ -55,6 +69,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if not name.startswith(("_", "."))]
 
 
+def file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The size in bytes of each Parquet file in a folder."""
+    file_system, pattern = _locate(spark, f"{folder}/*.parquet")
+    return [found.getLen() for found in file_system.globStatus(pattern)]
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with wildcards."""
+    file_system, located = _locate(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(located)]
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values in the names of a folder's ``column=value`` children, which must be all it has."""
     prefix, names = f"{column}=", children(spark, folder)
@@ -64,6 +90,36 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return [name.removeprefix(prefix) for name in names]
 
 
+@contextmanager
+def draft(spark: SparkSession, target: str) -> Iterator[str]:
+    """A new hidden path beside ``target``. On success it gets that name; else it is removed."""
+    pending = f"{target.rpartition('/')[0]}/_pending-{uuid4().hex}"
+    try:
+        yield pending
+        make_file(spark, f"{pending}/{_MADE_BY_THIS_RUN}")
+        rename(spark, pending, target)
+    except Exception:
+        _remove(spark, pending)
+        raise
+
+
+def retire(spark: SparkSession, folder: str, parts: Collection[str] | None = None) -> None:
+    """Take a former ``draft``, or some of its children, out of the sight of readers.
+
+    If this run wrote it, it is removed. The work of an earlier run is kept, in ``_retired``.
+    """
+    is_own = exists(spark, f"{folder}/{_MADE_BY_THIS_RUN}")
+    parent, _, name = folder.rpartition("/")
+    shelf = f"{parent}/{RETIRED}/{name.lstrip('_').replace('=', '-')}-{uuid4().hex}"
+    if not is_own:
+        make_folder(spark, shelf if parts else f"{parent}/{RETIRED}")
+    for ending in [f"/{part}" for part in parts] if parts else [""]:
+        if is_own:
+            _remove(spark, folder + ending)
+        else:
+            rename(spark, folder + ending, shelf + ending)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -76,9 +132,11 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the cluster's shared checkpoint folder."""
+    """A new, empty folder inside the cluster's shared checkpoint folder, until Spark exits."""
     folder = f"{_shared_folder(spark).rstrip('/')}/fareloom-{uuid4().hex}"
     make_folder(spark, folder)
+    file_system, located = _locate(spark, folder)
+    file_system.deleteOnExit(located)
     return folder
 
 

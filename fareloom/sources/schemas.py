@@ -28,6 +28,10 @@ ROUTE = ("origin", "destination")
 SERIES = (*ROUTE, "days_ahead")
 SEARCH = (*SERIES, "fetched_at")
 
+# In a table of commits: the one that holds a row, and the one that added it if that is another.
+COMMIT = "commit"
+FIRST_COMMIT = "first_commit"
+
 # Values of fetch_log.status, and the parts of fetch_log.message.
 SUCCESS = "success"
 ERROR = "error"
@@ -64,6 +68,8 @@ FARES = record(
     stops=INT,
     raw_offer=STRING,
 )
+PROVENANCE = record(request_id=LONG, offer_pos=INT)
+FARE_ARCHIVE = record(record(archive_id=LONG), FARES[1:6], price_total=DOUBLE)
 FETCH_LOG = record(
     id=LONG,
     fetched_at=TIMESTAMP,

@@ -1,81 +1,152 @@
 """The tables that collection writes: fares and the fetch log, stored by observation day."""
 
+import re
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareloom.functions.dates import utc_date
+from fareloom.scale.ordered import stage_numbered
 from fareloom.scale.sizing import clustered_by
 from fareloom.sources import schemas
 from fareloom.sources.commits import AppendTable
-from fareloom.sources.schemas import DATE, INT, LONG, STRING, record
+from fareloom.sources.folders import temporary_folder
+from fareloom.sources.schemas import DATE, INT, LONG, SEARCH, STRING, record
 from fareloom.sources.tables import table_path
 
 # Collected rows remember their request, which is how a repeated delivery is recognised.
-STORED_FARES = record(schemas.FARES, request_id=LONG, offer_pos=INT, fetch_date=DATE)
+STORED_FARES = record(schemas.FARES, schemas.PROVENANCE, fetch_date=DATE)
 STORED_LOG = record(schemas.FETCH_LOG, request_id=LONG, fetch_date=DATE)
 UNPARSEABLE_PRICES = record(
     request_id=LONG, attempt_pos=INT, offer_pos=INT, price=STRING, fetch_date=DATE
 )
 IMPORT_QUARANTINE = record(schemas.FARE_EXPORT, reject_reason=STRING)
+LINE_QUARANTINE = record(schemas.LANDED_LINES, verdict=STRING)
+
+REQUIRED_IN_FARES = (*SEARCH, "departure_date")
+REQUIRED_IN_LOG = ("fetched_at", "route", "days_ahead", "status")
+
+_REFUSAL = "a row has no value for "
+
+
+class Slots(NamedTuple):
+    """An order that rows already have: each has its own ``place``, from 1 to at most ``count``."""
+
+    place: Column
+    count: int
 
 
+@dataclass(frozen=True)
 class NumberedTable(AppendTable):
-    """An append-only table of rows with ids, whose commit numbers never fall below an id in it.
+    """An append-only table of rows with unique ids, whose commit numbers never fall below an id.
 
     New ids can therefore be chosen from a folder listing, without scanning the table.
     """
 
+    required: tuple[str, ...] = ()
+
     def id_ceiling(self) -> int:
         """A number that no stored id exceeds."""
         return self.last_commit() or 0
 
-    def add(self, rows: DataFrame) -> int:
-        """Create the table if it is absent, append the rows if there are any, and count them."""
+    def add(self, rows: DataFrame, slots: Slots | None = None) -> int:
+        """Append rows, creating the table if it is absent, and return how many ids that took.
+
+        Rows without an ``id`` column get new ids above all stored ones. A null in a required column
+        or an id that is used twice raises ``ValueError``, and nothing is stored.
+        """
         self.create()
-        n_rows, highest_id = rows.agg(F.count("*"), F.max("id")).first()
+        if slots is not None:
+            ceiling = self.id_ceiling()
+            if slots.count:
+                self._write(rows.withColumn("id", slots.place + ceiling), ceiling + slots.count)
+            return slots.count
+        arranged = clustered_by(rows, self.partition_by) if self.partition_by else rows
+        if "id" not in rows.columns:
+            with temporary_folder(self.spark) as folder:
+                numbered, n_rows = stage_numbered(arranged.to(self.schema).drop("id"), "id", folder)
+                return self.add(numbered, Slots(F.col("id"), n_rows))
+        n_rows, highest_id = self._check_ids(rows.select("id"))
         if n_rows:
-            arranged = clustered_by(rows, self.partition_by) if self.partition_by else rows
-            self.append(arranged, max(highest_id, self.id_ceiling() + 1))
+            self._write(arranged, max(highest_id, self.id_ceiling() + 1))
         return n_rows
 
-    def add_with_new_ids(self, rows: DataFrame, slot: Column, n_slots: int) -> None:
-        """Append rows under ids above all stored ones. Each has its own slot, from 1 to n."""
-        ceiling = self.id_ceiling()
-        self.append(rows.withColumn("id", slot + ceiling), ceiling + n_slots)
+    def _check_ids(self, ids: DataFrame) -> tuple[int, int | None]:
+        counts = F.count("*"), F.count_distinct("id")
+        n_rows, n_ids, lowest, highest = ids.agg(*counts, F.min("id"), F.max("id")).first()
+        if n_ids < n_rows:
+            raise ValueError(f"the rows for {self.path} have null or repeated ids")
+        if n_rows and self.has_reached(lowest):
+            stored = self.read().where(F.col("id").between(lowest, highest))
+            if taken := ids.join(stored, "id", "semi").first():
+                raise ValueError(f"{self.path} already holds id {taken.id}")
+        return n_rows, highest
+
+    def _write(self, rows: DataFrame, number: int) -> None:
+        """Required columns are checked as the rows are written, which spares a pass over them."""
+        checked = {name: F.coalesce(name, F.raise_error(_REFUSAL + name)) for name in self.required}
+        try:
+            self.append(rows.to(self.schema).withColumns(checked), number)
+        except (PySparkException, Py4JJavaError) as error:
+            if refusal := re.search(rf"{_REFUSAL}\w+", str(error)):
+                raise ValueError(f"nothing was added to {self.path}: {refusal[0]}") from None
+            raise
+
+
+def fare_table(
+    spark: SparkSession, folder: str, schema: StructType = STORED_FARES
+) -> NumberedTable:
+    """The fares of a store."""
+    path = table_path(folder, "fares")
+    return NumberedTable(spark, path, schema, "fetch_date", REQUIRED_IN_FARES)
 
 
 class FareStore:
     """The writable side of a data folder. ``Tables`` reads the same folder for reports."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.fares = NumberedTable(spark, table_path(folder, "fares"), STORED_FARES, "fetch_date")
-        self.log = NumberedTable(spark, table_path(folder, "fetch_log"), STORED_LOG, "fetch_date")
+        self.fares = fare_table(spark, folder)
+        self.log = NumberedTable(
+            spark, table_path(folder, "fetch_log"), STORED_LOG, "fetch_date", REQUIRED_IN_LOG
+        )
         self.unparseable_prices = AppendTable(
             spark, table_path(folder, "unparseable_prices"), UNPARSEABLE_PRICES
         )
         self.import_quarantine = NumberedTable(
             spark, table_path(folder, "import_quarantine"), IMPORT_QUARANTINE
         )
+        self.line_quarantine = AppendTable(spark, table_path(folder, "quarantine"), LINE_QUARANTINE)
 
     def create(self) -> None:
         """Make the fares table and the log readable as empty tables, if they are absent."""
         self.fares.create()
         self.log.create()
 
-    def append_fares(self, fares: DataFrame) -> int:
-        """Append fares as they are, equal offers too, and return how many there were."""
-        return self.fares.add(fares.withColumn("fetch_date", utc_date("fetched_at")))
+    def load(self, fares: DataFrame, log: DataFrame) -> None:
+        """Start from an existing history and log, unchanged. A table with rows is left alone."""
+        for table, rows in ((self.fares, fares), (self.log, log)):
+            if not table.commits():
+                table.add(rows.withColumn("fetch_date", utc_date("fetched_at")))
+
+    def append_fares(self, fares: DataFrame, slots: Slots | None = None) -> int:
+        """Append fares as they are, equal offers too, by the rules of ``NumberedTable.add``."""
+        return self.fares.add(fares.withColumn("fetch_date", utc_date("fetched_at")), slots)
 
-    def append_fetch_log(self, outcomes: DataFrame) -> int:
-        """Append request outcomes and return how many there were.
+    def append_fetch_log(self, outcomes: DataFrame, slots: Slots | None = None) -> int:
+        """Append request outcomes, by the rules of ``NumberedTable.add``.
 
         An absent or null time becomes now, a count 0 and a message empty text.
         """
-        completed = outcomes.to(STORED_LOG).withColumns(
+        defaults = {"fetched_at": F.now(), "n_records": F.lit(0), "message": F.lit("")}
+        completed = outcomes.withColumns(
             {
-                "fetched_at": F.coalesce("fetched_at", F.current_timestamp()),
-                "n_records": F.coalesce("n_records", F.lit(0)),
-                "message": F.coalesce("message", F.lit("")),
+                name: F.coalesce(name, default) if name in outcomes.columns else default
+                for name, default in defaults.items()
             }
         )
-        return self.log.add(completed.withColumn("fetch_date", utc_date("fetched_at")))
+        return self.log.add(completed.withColumn("fetch_date", utc_date("fetched_at")), slots)

@@ -2,12 +2,22 @@
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareloom.sources import schemas
+from fareloom.sources import folders, schemas
+from fareloom.sources.footers import require_columns
+from fareloom.sources.schemas import COMMIT, FIRST_COMMIT, LONG, record
+
+# A file by this name in a commit says that its days replace those of all earlier commits.
+REPLACING = "_replacing"
+# The tables that arrive from outside, with the columns without which their rows would be lost.
+DELIVERED = {
+    "responses": schemas.RESPONSE_PRICES,
+    "landed_lines": schemas.LANDED_LINES,
+    "fare_export": schemas.FARE_EXPORT,
+}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -26,41 +36,66 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def _require_columns(spark: SparkSession, path: str, schema: StructType) -> None:
-    try:
-        present = spark.read.parquet(path).columns
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return  # A table without any files yet.
-        raise
-    if absent := [name for name in schema.names if name not in present]:
-        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+def replacing_commits(spark: SparkSession, path: str) -> list[int]:
+    """The compactions of a table whose old files may still be there."""
+    marks = folders.matching(spark, f"{path}/{COMMIT}=*/{REPLACING}")
+    return sorted(int(mark.split("/")[-2].removeprefix(f"{COMMIT}=")) for mark in marks)
+
+
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, if_stored: StructType = StructType()
+) -> DataFrame:
+    """Read plain Parquet files, or a table of commits with the columns that tell them apart.
+
+    The latter also has the columns ``if_stored``. A table stored by day keeps that column too, so
+    that filters on it skip whole folders.
+    """
+    rows = read_parquet(spark, path, record(schema, if_stored, **{FIRST_COMMIT: LONG}))
+    kept = {*schema.names, "fetch_date"}
+    if COMMIT in rows.columns:
+        kept |= {COMMIT, FIRST_COMMIT, *if_stored.names}
+        for number in replacing_commits(spark, path):
+            days = folders.partition_values(spark, f"{path}/{COMMIT}={number}", "fetch_date")
+            rows = rows.where((F.col(COMMIT) >= number) | ~F.col("fetch_date").isin(days))
+    return rows.select([name for name in rows.columns if name in kept])
 
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables of one data folder. Each access lists the table's files anew.
+    """The tables of a data folder. Each access lists the table's files anew.
 
-    Spark reads a column that the files lack as null. With ``strict`` that is an error instead, at
-    the cost of looking into one file per table.
+    ``folder`` may name several with commas between them; a table comes from the first that has it.
+    Spark reads a column that a file lacks as null. With ``strict`` that is an error instead: every
+    file of a delivered table is checked, and one file of any other that is not in a store.
     """
 
     spark: SparkSession
     folder: str
     strict: bool = False
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        path = table_path(self.folder, name)
-        rows = read_parquet(self.spark, path, schema)
-        if self.strict:
-            _require_columns(self.spark, path, schema)
-        # A table stored by day keeps that column, so that filters on it skip whole folders.
-        return rows.select([c for c in rows.columns if c in schema.names or c == "fetch_date"])
+    def _path(self, name: str) -> str:
+        layers = self.folder.split(",") if "," in self.folder else []
+        paths = (table_path(layer, name) for layer in layers)
+        found = (path for path in paths if folders.exists(self.spark, path))
+        return next(found, table_path(self.folder, name))
+
+    def _read(self, name: str, schema: StructType, *if_stored: StructType) -> DataFrame:
+        rows = read_table(self.spark, self._path(name), schema, *if_stored)
+        if self.strict and name in DELIVERED:
+            require_columns(self.spark, rows.inputFiles(), DELIVERED[name])
+        elif self.strict and COMMIT not in rows.columns:
+            require_columns(self.spark, list(rows._jdf.inputFiles()[:1]), schema)
+        return rows
 
     @property
     def fares(self) -> DataFrame:
         """The history: one row per observed offer."""
-        return self._read("fares", schemas.FARES)
+        return self._read("fares", schemas.FARES, schemas.PROVENANCE)
+
+    @property
+    def fare_archive(self) -> DataFrame:
+        """A longer, thinned history from before the stored one."""
+        return self._read("fare_archive", schemas.FARE_ARCHIVE)
 
     @property
     def fetch_log(self) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fareloom.functions.dates import utc_date, week_start
+from fareloom.functions.dates import utc_date
 from fareloom.functions.money import demand_class, demand_delta, to_dollars
 from fareloom.operators.history import TOTALS, at_horizons, by_horizon, pool, pool_at, roll_up
 from fareloom.operators.routes import enrich_routes, regional_totals
@@ -31,19 +31,18 @@ _COMPARED = (NEAR_HORIZON, BASE_HORIZON)
 class DailyAverages(MergingJob):
     """The average fare per day, route and horizon. Late fares always count for their own day."""
 
-    _KEY = record(week=DATE, fetch_date=DATE, region=STRING, route=STRING, days_ahead=INT)
+    _KEY = record(fetch_date=DATE, region=STRING, route=STRING, days_ahead=INT)
 
     inputs = (*SEARCH, "price_total")
     schema = record(_KEY, TOTALS)
-    partition_by = "week"
+    partition_by = "fetch_date"
 
     def __init__(self, spark: SparkSession, folder: str, routes: DataFrame) -> None:
         super().__init__(spark, folder)
         self.routes = routes
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        totals = regional_totals(batch, self.routes, "fetch_date", "days_ahead")
-        return self.combine(totals.withColumn("week", week_start("fetch_date")))
+        return self.combine(regional_totals(batch, self.routes, "fetch_date", "days_ahead"))
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return roll_up(rows, *self._KEY.names)
@@ -63,8 +62,8 @@ class DailyAverages(MergingJob):
 class RouteDemand(MergingJob):
     """Each route's demand signal over every window of seven days, named by its last date.
 
-    A batch is added up per day before it is spread over the windows, so the sevenfold copy is made
-    of totals and not of fares.
+    The table holds sums per day, so a late fare changes one day. They are spread over the windows
+    when the signal is read.
     """
 
     WINDOW_DAYS = 7
@@ -74,23 +73,25 @@ class RouteDemand(MergingJob):
     )
 
     inputs = (*SEARCH, "price_total")
-    schema = record(ROUTE_KEY, _SUMS, last_date=DATE, week=DATE)
-    partition_by = "week"
+    schema = record(ROUTE_KEY, _SUMS, fetch_date=DATE)
+    partition_by = "fetch_date"
+
+    def _added_up(self, rows: DataFrame, date: str) -> DataFrame:
+        return rows.groupBy(*ROUTE, date).agg(*[F.sum(n).alias(n) for n in self._SUMS.names])
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        window_ends = F.sequence("fetch_date", F.date_add("fetch_date", self.WINDOW_DAYS - 1))
         daily = by_horizon(at_horizons(batch, *_COMPARED), [*ROUTE, "fetch_date"], _COMPARED)
-        windows = daily.withColumn("last_date", F.explode(window_ends))
-        return self.combine(windows.withColumn("week", week_start("last_date")))
+        return daily.select(self.schema.names)
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in self._SUMS.names]
-        return rows.groupBy("week", *ROUTE, "last_date").agg(*sums)
+        return self._added_up(rows, "fetch_date")
 
     def read(self) -> DataFrame:
+        window_ends = F.sequence("fetch_date", F.date_add("fetch_date", self.WINDOW_DAYS - 1))
+        windows = self.table.read().withColumn("last_date", F.explode(window_ends))
         averages = {f"avg_t{days}": pool_at(days).mean for days in _COMPARED}
         return (
-            self.table.read()
+            self._added_up(windows, "last_date")
             .withColumns({**averages, "delta_pct": demand_delta(*map(pool_at, _COMPARED))})
             .dropna(subset=list(averages))
             .withColumn("demand", demand_class("delta_pct"))

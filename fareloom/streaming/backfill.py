@@ -12,13 +12,13 @@ N_DELIVERIES = 3
 
 
 def delivery_number(rows: DataFrame, order: str, n_deliveries: int = N_DELIVERIES) -> Column:
-    """Numbers rows from 0 by the equal stretch of an id or time column in which they lie."""
+    """Numbers rows from 0 by rising id or time, in parts of about the same size."""
     position = F.col(order).cast("long")
-    first, last = rows.agg(F.min(position), F.max(position)).first()
+    shares = [later / n_deliveries for later in range(1, n_deliveries)]
+    cuts = rows.agg(F.percentile_approx(position, shares)).first()[0] if shares else None
     number = F.lit(0)
-    for later in range(1, n_deliveries if first is not None else 0):
-        start = first + (last - first) * later // n_deliveries
-        number = F.when(position > start, later).otherwise(number)
+    for later, cut in enumerate(cuts or (), 1):
+        number = F.when(position > cut, later).otherwise(number)
     return number
 
 

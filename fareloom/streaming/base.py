@@ -45,6 +45,9 @@ def _overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]
 class StreamJob(ABC):
     """A streaming job that keeps its results and its checkpoint together in one folder."""
 
+    # The columns that the job needs from its sources.
+    inputs: ClassVar[tuple[str, ...]]
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -86,7 +89,6 @@ class MergingJob(StreamJob):
     touches. Commits carry the batch number, so a replayed batch changes nothing.
     """
 
-    inputs: ClassVar[tuple[str, ...]]
     schema: ClassVar[StructType]
     partition_by: ClassVar[str | None] = None
 

@@ -130,28 +130,28 @@ class ConfirmedRequests(MergingJob):
     """
 
     MAX_DELAY = timedelta(seconds=120)
-    _EVENT = record(SERIES_KEY, route=STRING, fetched_at=TIMESTAMP, week=DATE)
+    _EVENT = record(SERIES_KEY, route=STRING, fetched_at=TIMESTAMP, day=DATE)
 
-    inputs = (*SEARCH, "route")
+    inputs = (*SEARCH, "route", "status")
     schema = record(_EVENT, n_fares=LONG, confirmed_at=TIMESTAMP)
-    partition_by = "week"
+    partition_by = "day"
 
     def _input(self, *streams: DataFrame) -> DataFrame:
         """Fares and logged successes as one stream, in which only fares have an origin."""
         fares, log = streams
         offers = fares.select(*SEARCH, logged_route_name().alias("route"))
-        successes = log.where(succeeded()).select(*LOGGED_SERIES, "fetched_at")
+        successes = log.where(succeeded()).select(*LOGGED_SERIES, "fetched_at", "status")
         return offers.unionByName(successes, allowMissingColumns=True)
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        """A success as a week begins may end a search of the week before, so it enters both."""
+        """A success as a day begins may end a search of the day before, so it enters both."""
         time = F.col("fetched_at")
         earliest_search = F.when(F.col("origin").isNull(), time - self.MAX_DELAY).otherwise(time)
-        weeks = F.array(week_start(utc_date(earliest_search)), week_start(utc_date(time)))
+        days = F.array(utc_date(earliest_search), utc_date(time))
         return (
             batch.groupBy(*self.inputs)
             .agg(F.count("origin").alias("n_fares"))
-            .withColumn("week", F.explode(F.array_distinct(weeks)))
+            .withColumn("day", F.explode(F.array_distinct(days)))
             .to(self.schema)
         )
 
@@ -160,7 +160,7 @@ class ConfirmedRequests(MergingJob):
         # At equal times the success is passed first, so that the search sees it.
         steps = rows.withColumn("step", backwards * 2 + (~is_success).cast("int"))
         walked = with_running_max(
-            steps, "nearest", F.when(is_success, backwards), [*LOGGED_SERIES, "week"], "step"
+            steps, "nearest", F.when(is_success, backwards), [*LOGGED_SERIES, "day"], "step"
         )
         next_success = F.timestamp_micros(-F.col("nearest"))
         in_time = next_success <= F.col("fetched_at") + self.MAX_DELAY

@@ -9,8 +9,10 @@ from fareloom.jobs.collect import ingest
 from fareloom.operators.currency import resolve_fx_rates
 from fareloom.operators.history import roll_up
 from fareloom.settings import DEFAULT_RULES, IngestRules
+from fareloom.sources.footers import require_columns
+from fareloom.sources.schemas import RESPONSES
 from fareloom.sources.store import FareStore
-from fareloom.sources.tables import Tables
+from fareloom.sources.tables import DELIVERED, Tables
 from fareloom.streaming.base import StreamJob
 
 
@@ -19,8 +21,13 @@ class IncrementalIngest(StreamJob):
 
     Runs and quotes are read from ``rates_folder`` anew for every batch, so a long-running job
     picks up new ones. ``ingest`` itself makes replays and repeated deliveries harmless.
+
+    A file that lacks a column stops the job before any write. It goes on once that file has been
+    replaced or taken away.
     """
 
+    inputs = tuple(RESPONSES.names)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -30,16 +37,19 @@ class IncrementalIngest(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.store = FareStore(spark, folder)
-        self.rate_tables = Tables(spark, rates_folder)
+        self.rate_tables = Tables(spark, rates_folder, strict=True)
         self.rules = rules
 
     def _ingest(self, responses: DataFrame, _batch_id: int) -> None:
+        files = [row.file for row in responses.select("file").distinct().collect()]
+        require_columns(self.spark, files, DELIVERED["responses"])
         tables = self.rate_tables
         run_rates = resolve_fx_rates(tables.runs, tables.fx_quotes, self.rules.fallback_rates)
         ingest(responses, run_rates, self.store, self.rules)
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._ingest)
+        responses = stream.select(*self.inputs, F.col("_metadata.file_path").alias("file"))
+        return responses.writeStream.foreachBatch(self._ingest)
 
     def read(self) -> DataFrame:
         """Each collected request as logged, beside the fares that are stored for it."""

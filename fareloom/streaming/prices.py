@@ -1,6 +1,6 @@
 """Watching single prices in a stream of fares."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.money import to_cents
@@ -8,9 +8,26 @@ from fareloom.operators.history import as_totals, bookable, pool
 from fareloom.scale.ordered import last_rows, with_trailing
 from fareloom.sources.commits import AppendTable
 from fareloom.sources.folders import stage, temporary_folder
-from fareloom.sources.schemas import DOUBLE, LONG, SEARCH, SERIES, SERIES_KEY, TIMESTAMP, record
+from fareloom.sources.schemas import (
+    DOUBLE,
+    INT,
+    LONG,
+    SEARCH,
+    SERIES,
+    SERIES_KEY,
+    TIMESTAMP,
+    record,
+)
 from fareloom.streaming.base import MergingJob
 
+# State per series is stored in this many parts, of which a batch rewrites those that it touches.
+# A table keeps the number that it was started with, so this must not change.
+N_BUCKETS = 64
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash(*SERIES), F.lit(N_BUCKETS))
+
 
 class LatestFares(MergingJob):
     """A board with the newest search of every route and horizon.
@@ -22,16 +39,22 @@ class LatestFares(MergingJob):
 
     inputs = ("id", *SEARCH, "price_total")
     schema = record(
-        SERIES_KEY, _SUMS, fetched_at=TIMESTAMP, cheapest=record(price_total=DOUBLE, id=LONG)
+        SERIES_KEY,
+        _SUMS,
+        fetched_at=TIMESTAMP,
+        cheapest=record(price_total=DOUBLE, id=LONG),
+        bucket=INT,
     )
+    partition_by = "bucket"
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         offer = F.when(F.col("price_total").isNotNull(), F.struct("price_total", "id"))
-        return as_totals(batch).withColumn("cheapest", offer).select(self.schema.names)
+        offers = as_totals(batch).withColumns({"cheapest": offer, "bucket": _bucket()})
+        return self.combine(offers)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in self._SUMS.names]
-        searches = rows.groupBy(*SEARCH).agg(*sums, F.min("cheapest").alias("cheapest"))
+        searches = rows.groupBy("bucket", *SEARCH).agg(*sums, F.min("cheapest").alias("cheapest"))
         return last_rows(searches, SERIES, "fetched_at", 1)
 
     def read(self) -> DataFrame:
@@ -51,19 +74,22 @@ class PriceDropAlerts(MergingJob):
     It lives in a table, not in a stateful function, so a busy route is still split over many tasks.
     """
 
+    _FARE = record(record(id=LONG, fetched_at=TIMESTAMP), SERIES_KEY, price_total=DOUBLE)
+
     inputs = ("id", *SEARCH, "price_total")
-    schema = record(record(id=LONG, fetched_at=TIMESTAMP), SERIES_KEY, price_total=DOUBLE)
+    schema = record(_FARE, bucket=INT)
+    partition_by = "bucket"
 
     def __init__(
         self, spark: SparkSession, folder: str, drop_pct: int = 20, n_recent: int = 20
     ) -> None:
         super().__init__(spark, folder)
-        self.alerts = AppendTable(spark, f"{folder}/alerts", record(self.schema, recent_low=DOUBLE))
+        self.alerts = AppendTable(spark, f"{folder}/alerts", record(self._FARE, recent_low=DOUBLE))
         self.drop_pct = drop_pct
         self.n_recent = n_recent
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        return bookable(batch).select(self.schema.names)
+        return bookable(batch).withColumn("bucket", _bucket()).select(self.schema.names)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return last_rows(rows, SERIES, "id", self.n_recent)
@@ -78,7 +104,7 @@ class PriceDropAlerts(MergingJob):
 
     def _drops(self, arrivals: DataFrame) -> DataFrame:
         fares = arrivals.withColumn("is_new", F.lit(True)).unionByName(
-            self.table.read(), allowMissingColumns=True
+            self.table.read(self.table.partitions_of(arrivals)), allowMissingColumns=True
         )
         recent = {"recent_low": F.min("price_total"), "n_before": F.count("*")}
         ceiling = to_cents("recent_low") * (100 - self.drop_pct)

@@ -13,6 +13,7 @@ from fareloom.sources import schemas
 
 SCHEMAS = {
     "fares": schemas.FARES,
+    "fare_archive": schemas.FARE_ARCHIVE,
     "fetch_log": schemas.FETCH_LOG,
     "responses": schemas.RESPONSES,
     "landed_lines": schemas.LANDED_LINES,

@@ -1,16 +1,18 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
 from fareloom.models import clipping
+from fareloom.plans import all_plans
 from fareloom.scale import lookup, ordered
 from fareloom.session import session_builder
 from tests.awkward import awkward_tables
-from tests.builders import Frames, write_tables
+from tests.builders import Frames, values, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -45,6 +47,17 @@ def frames(spark: SparkSession) -> Frames:
     return Frames(spark)
 
 
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable:
+    """Runs a plan on the given rows. The result gives the sorted values of any columns."""
+
+    def run(name: str, **tables: list[dict]) -> Callable[..., list]:
+        folder = write_tables(tmp_path_factory.mktemp("case"), **tables)
+        return partial(values, all_plans()[name](spark, folder))
+
+    return run
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Sends small inputs down the paths meant for large ones: salts, blocks and staging."""
@@ -66,6 +79,8 @@ def either_size(request: pytest.FixtureRequest) -> None:
 
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

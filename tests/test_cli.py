@@ -8,9 +8,10 @@ import pytest
 from fareloom.cli import main
 from fareloom.plans import all_plans
 from fareloom.sources.commits import Publication
-from fareloom.sources.schemas import FARES
+from fareloom.sources.schemas import FARES, ROUTES
+from fareloom.sources.store import FareStore
 from fareloom.sources.tables import Tables
-from tests.builders import attempt, entry, fare, logged, response, values, write_tables
+from tests.builders import attempt, entry, fare, logged, response, values, write_file, write_tables
 
 
 @pytest.fixture
@@ -56,10 +57,10 @@ def test_json_files_are_validated_and_then_ingested(spark, run, data, tmp_path):
     line = json.dumps(response(7, attempt("local", "EUR 100")) | dates)
     (tmp_path / "lines.jsonl").write_text(f"{line}\nnot JSON\n{line}\n")
     run("validate", data, tmp_path / "checked", "--lines", tmp_path / "lines.jsonl")
-    checked = Publication(spark, str(tmp_path / "checked"))
-    assert values(checked.read("quarantine"), "verdict") == ["malformed", "repeat"]
+    quarantine = spark.read.parquet(str(tmp_path / "checked" / "quarantine.parquet"))
+    assert values(quarantine, "verdict") == ["malformed", "repeat"]
 
-    run("ingest", data, tmp_path / "store", tmp_path / "checked" / "commit=*" / "responses")
+    run("ingest", data, tmp_path / "store", tmp_path / "checked" / "responses.parquet")
     assert values(Tables(spark, str(tmp_path / "store")).fares, "price_total") == [108]
 
 
@@ -78,13 +79,74 @@ def test_a_database_dump_is_imported_from_text_files(spark, run, data, tmp_path,
     assert values(stored, *columns) == [tuple(row[name] for name in columns)]
 
 
-JOBS = [
-    *("daily", "worklist", "report", "dashboard", "export", "routes"),
-    *("summary", "dedupe", "reprice", "coverage", "train"),
-]
+# For each job, a table that it writes, a column of it, and that column's values.
+JOBS = {
+    "daily": ("fares.parquet", "price_total", [1, 100]),
+    "worklist": ("current/worklist.parquet", "days_ahead", [7, 90]),
+    "report": ("current/route_summary.parquet", "avg_t30", [100]),
+    "dashboard": ("current/region.parquet", "item", ["North"]),
+    "routes": ("", "region", ["North"]),
+    "summary": ("", "sum_cents", [10_000]),
+    "dedupe": ("current/fares.parquet", "n_copies", [1]),
+    "reprice": ("current/fares.parquet", "repriced", [False]),
+    "coverage": ("current/sketches.parquet", "region", ["North"]),
+    "train": ("current/network.parquet", "weight", [1]),
+}
 
 
 @pytest.mark.parametrize("command", JOBS)
-def test_each_job_writes_to_its_output(run, data, tmp_path, command):
+def test_each_job_writes_to_its_output(spark, run, data, tmp_path, command):
+    table, column, expected = JOBS[command]
     run(command, data, tmp_path / "output")
-    assert any((tmp_path / "output").iterdir())
+    assert values(spark.read.parquet(str(tmp_path / "output" / table)), column) == expected
+
+
+def test_the_export_prints_where_its_files_are(spark, run, data, tmp_path, capsys):
+    run("export", data, tmp_path / "output")
+    exported = spark.read.csv(capsys.readouterr().out.strip(), header=True)
+    assert values(exported, "region", "price_total") == [("North", "100.0")]
+
+
+@pytest.mark.parametrize("command, average", [("dedupe", 55), ("reprice", 40), ("clean", 60)])
+def test_a_report_reads_a_cleaned_history(spark, run, tmp_path, command, average):
+    fares = [fare(0), fare(0), fare(110, raw_offer='{"price_raw": "$120"}')]
+    data = write_tables(tmp_path / "data", fares=fares, routes=[entry("HUB-AAA")])
+    run(command, data, tmp_path / "clean")
+    run("report", f"{tmp_path}/clean/current,{data}", tmp_path / "report")
+    summary = Publication(spark, str(tmp_path / "report")).read("route_summary")
+    assert values(summary, "region", "avg_t30") == [("North", average)]
+
+
+@pytest.mark.parametrize("command", ["report", "dashboard"])
+def test_the_stored_summary_gives_the_same_tables(spark, run, awkward_folder, tmp_path, command):
+    run(command, awkward_folder, tmp_path / "direct")
+    run(command, awkward_folder, tmp_path / "summed", "--summary", tmp_path / "summary")
+    for table in (tmp_path / "direct" / "current").glob("*.parquet"):
+        other = tmp_path / "summed" / "current" / table.name
+        assert values(spark.read.parquet(str(other))) == values(spark.read.parquet(str(table)))
+
+
+def test_refreshes_and_charts_read_no_fare_twice(spark, frames, run, data, tmp_path, capsys):
+    store, board = tmp_path / "store", tmp_path / "board"
+    for row, region in ((fare(100, id=50), "North"), (fare(300, id=3), "South")):
+        FareStore(spark, str(store)).append_fares(frames("fares", [row]))
+        write_file(tmp_path / "data" / "routes.parquet", [entry("HUB-AAA", region)], ROUTES)
+        run("refresh", f"{store},{data}", board)
+        for file in store.rglob("part-*.parquet"):
+            file.write_text("damaged on purpose, so that reading it again would fail")
+    regions = Publication(spark, str(board)).read("region")
+    assert values(regions, "item", "avg_price") == [("South", 200)]
+
+    capsys.readouterr()
+    run("charts", f"{store},{data}", board, "--region", "South", "--routes", "HUB-AAA")
+    assert capsys.readouterr().out.count("200.0") == 3
+
+
+def test_a_query_takes_the_dashboards_controls(spark, run, tmp_path):
+    fares = [fare(1), fare(2, ahead=7), fare(3, "HUB-BBB", ahead=7), fare(4, "HUB-CCC", ahead=7)]
+    data = write_tables(tmp_path / "data", fares=fares, routes=[entry("HUB-AAA"), entry("HUB-BBB")])
+    controls = ("--horizon", 7, "--region", "North", "--routes", "HUB-AAA", "HUB-CCC")
+    run("query", data, "route_daily_avg", "--save", tmp_path / "saved", *controls)
+    assert values(spark.read.parquet(str(tmp_path / "saved")), "avg_price") == [2]
+    with pytest.raises(SystemExit, match="takes no --horizon"):
+        run("query", data, "route_detail", *controls)

@@ -8,7 +8,7 @@ from fareloom.jobs import collect
 from fareloom.operators import currency, landing, offers, searches
 from fareloom.settings import IngestRules
 from fareloom.sources.commits import AppendTable
-from fareloom.sources.schemas import RESPONSES
+from fareloom.sources.schemas import REQUESTS, RESPONSES
 from fareloom.sources.store import FareStore
 from fareloom.sources.tables import Tables
 from fareloom.streaming.base import read_landing
@@ -131,3 +131,67 @@ def test_incremental_ingest_repairs_a_stop_and_ignores_repeats(spark, tmp_path,
     assert values(job.read()) == [(1, "success", 1, 1, 108.0), (2, "success", 2, 2, 200.0)]
     assert [row[1] for row in values(job.store.fares.read(), "id", "request_id")] == [2, 2, 1]
     assert job.store.unparseable_prices.read().count() == 1
+
+
+def test_built_records_go_straight_into_the_store(spark, frames, tmp_path):
+    store = FareStore(spark, str(tmp_path))
+    responses = frames("responses", [response(1, attempt("local", GOOD, GOOD)), response(2)])
+    priced = offers.priced_offers(offers.winning_offers(offers.decide_requests(responses)))
+    store.append_fares(offers.build_fare_records(currency.convert_to_usd(priced)))
+    store.append_fetch_log(offers.build_fetch_log(offers.request_outcomes(responses)))
+    assert values(store.fares.read(), "id") == values(store.log.read(), "id") == [1, 2]
+
+
+def test_a_second_daily_cycle_adds_nothing(spark, frames, tmp_path):
+    near = response(1, attempt("local", "$120"), ahead=7)
+    data = write_tables(tmp_path / "data", responses=[near])
+    FareStore(spark, str(tmp_path)).append_fares(frames("fares", [fare(100), fare(None)]))
+    for n_new in (1, 0):
+        report = collect.collect_and_report(spark, data, str(tmp_path))
+        assert values(report) == [("HUB", "AAA", n_new, 3, 120, 100, 20)]
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_file_without_attempts_stops_the_job_until_it_is_corrected(spark, tmp_path, streamed):
+    rates = write_tables(tmp_path / "rates")
+    landed, folder = tmp_path / "in box", tmp_path / "store"
+    first, second = (response(n, attempt("local", GOOD)) for n in (1, 2))
+    write_file(landed / "responses.parquet" / "a.parquet", [first], RESPONSES)
+    write_file(landed / "responses.parquet" / "b.parquet", [second], REQUESTS)
+
+    def run():
+        if streamed:
+            stream = read_landing(spark, str(landed), RESPONSES)
+            IncrementalIngest(spark, str(folder), rates).catch_up(stream)
+        else:
+            collect.collect_fares(spark, f"{landed},{rates}", str(folder))
+
+    with pytest.raises(Exception, match="b.parquet lacks the columns attempts"):
+        run()
+    assert not list(folder.glob("*.parquet"))
+
+    write_file(landed / "responses.parquet" / "b.parquet", [second], RESPONSES)
+    run()
+    assert values(FareStore(spark, str(folder)).log.read(), "status") == ["success"] * 2
+
+
+def test_landed_lines_reach_the_store_once_despite_a_stop(spark, tmp_path, monkeypatch):
+    dates = {"fetched_at": "2024-01-01T10:00:00", "departure_date": "2024-01-31"}
+    sent = [response(7, attempt("local", GOOD)), response(7, attempt("local", "$1")), response(8)]
+    payloads = [*(json.dumps(each | dates) for each in sent), "not JSON", None]
+    lines = [{"payload": payload} for payload in payloads]
+    data = Tables(spark, write_tables(tmp_path / "data", landed_lines=lines))
+
+    def stop(*_):
+        raise OSError("made-up stop")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up stop"):
+        patch.setattr(FareStore, "append_fetch_log", stop)
+        collect.ingest_landed_lines(data, str(tmp_path))
+    for n_new_logged in (2, 0):
+        grown = collect.ingest_landed_lines(data, str(tmp_path))
+        assert values(grown) == [("HUB-AAA", 30, 1, 0, 2, n_new_logged, 1)]
+    store = FareStore(spark, str(tmp_path))
+    assert values(store.fares.read(), "price_total") == [100]
+    quarantined = values(store.line_quarantine.read(), "verdict", "payload")
+    assert quarantined == [("blank", None), ("malformed", "not JSON")]

@@ -5,7 +5,9 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from fareloom.jobs import collect
 from fareloom.operators import dashboard
 from fareloom.plans import all_plans
 from fareloom.sources.store import FareStore
@@ -73,3 +75,26 @@ def test_a_large_route_list_is_not_broadcast(plan_of, name):
 )
 def test_every_join_has_a_key(plan_of, name):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(steps(plan_of(name)))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_building_the_route_chart_starts_no_job(spark, sample_folder):
+    last_job = max(spark.sparkContext.statusTracker().getJobIdsForGroup(), default=None)
+    PLANS["route_daily_avg"](spark, sample_folder)
+    assert max(spark.sparkContext.statusTracker().getJobIdsForGroup(), default=None) == last_job
+
+
+def test_ingest_shuffles_condensed_requests_twice_and_nothing_else(
+    spark, sample_folder, tmp_path, monkeypatch
+):
+    written, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        written.append(explain(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    collect.ingest(Tables(spark, sample_folder).responses, None, FareStore(spark, str(tmp_path)))
+    assert [steps(plan).count("Exchange") for plan in written] == [2, 0, 0, 0]
+    shuffled = re.findall(r"\) Exchange\n(Input .*)", written[0])
+    assert len(shuffled) == 2 and not any("attempts" in columns for columns in shuffled)

@@ -123,7 +123,7 @@ def test_an_unreadable_history_ends_the_report_with_an_error(spark, tmp_path):
     write_file(tmp_path / "data" / "fares.parquet", ROUTES, ROUTES_SCHEMA)
     with pytest.raises(ValueError, match="price_total"):
         publish.analysis_report(spark, data, output)
-    assert Publication(spark, output).commits() == []
+    assert not Publication(spark, output).exists()
 
 
 def test_a_dashboard_refresh_replaces_the_previous_one(spark, empty_folder, tmp_path):

@@ -5,6 +5,7 @@ from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -87,3 +88,52 @@ def test_csv_text_reads_back_unchanged(spark, tmp_path):
     table = spark.createDataFrame(rows, "id int, inner string, last string")
     spreadsheet.write_csv(table, str(tmp_path / "csv"))
     assert values(spreadsheet.read_csv(spark, str(tmp_path / "csv"), table.schema)) == rows
+
+
+def test_an_earlier_runs_edition_is_shelved_and_this_runs_is_removed(spark, tmp_path, monkeypatch):
+    publication = Publication(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(folders, "_MADE_BY_THIS_RUN", "_run-earlier")
+        publication.publish({"a": spark.range(1)})
+    for size in (2, 3):
+        publication.publish({"a": spark.range(size)})
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 3
+    (shelved,) = (tmp_path / folders.RETIRED).iterdir()
+    assert pq.read_table(shelved / "a.parquet").num_rows == 1
+
+
+def test_a_crash_in_the_middle_of_a_swap_loses_no_edition(spark, tmp_path):
+    publication = Publication(spark, str(tmp_path))
+    publication.publish({"a": spark.range(1)})
+    (tmp_path / "current").rename(tmp_path / "_outgoing")
+    assert values(publication.read("a")) == [0]
+    publication.publish({"a": spark.range(2)})
+    assert [path.name for path in tmp_path.iterdir()] == ["current"]
+
+
+@pytest.mark.usefixtures("either_size")
+def test_rows_without_ids_get_new_ones(spark, frames, tmp_path):
+    store = FareStore(spark, str(tmp_path))
+    store.append_fares(frames("fares", [fare(1, id=40)]))
+    without_ids = frames("fares", [fare(2, on=n % 3) for n in range(5)]).drop("id")
+    assert [store.append_fares(without_ids) for _ in range(2)] == [5, 5]
+    assert values(store.fares.read(), "id") == list(range(40, 51))
+
+
+@pytest.mark.parametrize(
+    "rows, dropped, reason",
+    [
+        ([fare(2, id=7), fare(2, id=9)], "", "already holds id 7"),
+        ([fare(2, id=9)] * 2, "", "repeated ids"),
+        ([fare(2, id=None)], "", "null or repeated"),
+        ([fare(2), fare(2, on=1, origin=None)], "", "no value for origin"),
+        ([fare(2, fetched_at=None)], "id", "no value for fetched_at"),
+        ([fare(2)], "days_ahead", "no value for days_ahead"),
+    ],
+)
+def test_a_faulty_write_stores_nothing(spark, frames, tmp_path, rows, dropped, reason):
+    store = FareStore(spark, str(tmp_path))
+    store.append_fares(frames("fares", [fare(1, id=7)]))
+    with pytest.raises(ValueError, match=reason):
+        store.append_fares(frames("fares", rows).drop(dropped))
+    assert values(store.fares.read(), "price_total") == [1]

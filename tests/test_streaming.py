@@ -110,3 +110,32 @@ def test_a_late_error_unites_two_incidents(spark, tmp_path, deliver):
 
     deliver(job, [logged("error", fetched_at=between)], FETCH_LOG)
     assert values(job.read()) == [("HUB-AAA", saturday, tuesday, 3)]
+
+
+@pytest.mark.parametrize(
+    "kind",
+    [averages.DailyAverages, averages.RouteDemand, prices.LatestFares, prices.PriceDropAlerts],
+)
+def test_one_late_fare_rewrites_one_partition(spark, frames, tmp_path, kind):
+    job = kind(spark, str(tmp_path), *[frames("routes", [])][: kind is averages.DailyAverages])
+    job.apply(frames("fares", [fare(5, f"HUB-{n % 5}", on=n % 7) for n in range(35)]), 0)
+    before = job.table.partitions()
+    job.apply(frames("fares", [fare(6, "HUB-1", on=2, id=99)]), 1)
+    assert len(before) >= 5 and len(job.table.partitions().items() - before.items()) == 1
+
+
+def test_a_late_success_rewrites_only_its_day(spark, frames, tmp_path):
+    job = health.ConfirmedRequests(spark, str(tmp_path))
+    batches = [([fare(5, on=on) for on in range(7)], []), ([], [logged("success", on=2)])]
+    for number, (fares, log) in enumerate(batches):
+        job.apply(job._input(frames("fares", fares), frames("fetch_log", log)), number)
+    assert [path.name for path in tmp_path.glob("table/commit=1/day=*")] == ["day=2024-01-03"]
+    assert values(job.read(), "n_fares") == [1]
+
+
+def test_many_batches_leave_one_copy_of_each_partition(spark, frames, tmp_path):
+    job = averages.RouteDemand(spark, str(tmp_path))
+    for number in range(20):
+        job.apply(frames("fares", [fare(5, on=number % 2)]), number)
+    assert len(list(tmp_path.glob("table/*"))) == len(list(tmp_path.rglob("*.parquet"))) == 2
+    assert values(job.table.read(), "n_t30") == [10, 10]

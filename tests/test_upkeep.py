@@ -2,13 +2,16 @@
 
 import json
 
+import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from fareloom.jobs import maintain, transfer
+from fareloom.jobs import clean, maintain, transfer
 from fareloom.sources import folders
 from fareloom.sources.commits import Publication
 from fareloom.sources.schemas import FARES, RESPONSES
-from fareloom.sources.store import FareStore
+from fareloom.sources.store import STORED_FARES, FareStore
+from fareloom.sources.tables import Tables
 from tests.builders import attempt, day, entry, fare, response, values
 
 
@@ -18,6 +21,7 @@ def test_landed_lines_are_split_into_responses_and_quarantine(frames, tmp_path):
     # The cut-off line is damaged on purpose.
     payloads = [good, good, " ", good[:-1], "{}"]
     lines = frames("landed_lines", [{"payload": payload} for payload in payloads])
+    transfer.validate_landed_lines(lines, str(tmp_path))
     written = transfer.validate_landed_lines(lines, str(tmp_path))
     assert written["responses"].schema == RESPONSES
     assert values(written["responses"], "request_id") == [7]
@@ -49,6 +53,9 @@ def test_a_new_export_replaces_the_previous_one(spark, frames, tmp_path):
         fares = frames("fares", [fare(price) for price in prices])
         transfer.export_fare_history(fares, frames("routes", []), str(tmp_path))
         assert values(transfer.read_exported_history(spark, str(tmp_path)), "price_total") == prices
+        assert duckdb.sql(f"FROM '{tmp_path}/current/*.csv'").shape[0] == len(prices)
+        everything = spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True)
+        assert everything.count() == len(prices)
 
 
 def test_an_earlier_batch_of_routes_cannot_undo_a_later_one(spark, frames, tmp_path):
@@ -84,7 +91,7 @@ def test_a_summary_refresh_rewrites_only_days_with_new_fares(spark, frames, tmp_
 @pytest.mark.usefixtures("either_size")
 def test_each_removed_copy_points_to_the_kept_fare(spark, frames, tmp_path):
     rows = [fare(None, airline=None)] * 90 + [fare(0.0), fare(-0.0), fare(0.0, on=1)]
-    kept = maintain.dedupe_fares(frames("fares", rows), str(tmp_path))
+    kept = clean.dedupe_fares(frames("fares", rows), str(tmp_path))
     assert set(FARES.names) <= set(kept.columns)
     assert values(kept, "id", "n_copies") == [(1, 90), (91, 2), (93, 1)]
     removed = values(Publication(spark, str(tmp_path)).read("removed"), "id", "kept_id")
@@ -98,7 +105,7 @@ def test_repricing_touches_only_prices_and_is_final(spark, frames, tmp_path):
         [fare(100, on=400, raw_offer=francs), fare(100, raw_offer=francs), fare(7, price_base=6)],
     )
     quotes = frames("fx_quotes", [{"quote_date": day(1), "ticker": "CHFUSD=X", "close": 1.1}])
-    changes = maintain.reprice_history(fares, quotes, str(tmp_path))
+    changes = clean.reprice_history(fares, quotes, str(tmp_path))
     assert values(changes) == [(1, "CHF", 1.1, 100, 110)]
 
     corrected = Publication(spark, str(tmp_path)).read("fares")
@@ -106,4 +113,39 @@ def test_repricing_touches_only_prices_and_is_final(spark, frames, tmp_path):
     assert values(corrected, "id", *prices) == [(1, 110, 110), (2, 100, 100), (3, 7, 6)]
     others = fares.drop(*prices)
     assert values(corrected, *others.columns) == values(others)
-    assert maintain.reprice_history(corrected, quotes, str(tmp_path)).isEmpty()
+    assert clean.reprice_history(corrected, quotes, str(tmp_path)).isEmpty()
+
+
+def test_a_summary_takes_in_fares_that_arrive_with_lower_ids(spark, frames, tmp_path):
+    data, summary = str(tmp_path / "store"), str(tmp_path / "summary")
+    for row in (fare(10, id=50), fare(20, id=3)):
+        FareStore(spark, data).append_fares(frames("fares", [row]))
+        maintain.refresh_daily_summary(Tables(spark, data).fares, summary)
+    assert values(maintain.daily_summary_table(spark, summary).read(), "n_rows") == [2]
+
+
+def test_a_plain_table_that_grew_out_of_order_is_refused(frames, tmp_path):
+    maintain.refresh_daily_summary(frames("fares", [fare(1, id=50)]), str(tmp_path))
+    with pytest.raises(ValueError, match="below id 50"):
+        maintain.refresh_daily_summary(frames("fares", [fare(1), fare(1, id=50)]), str(tmp_path))
+
+
+def test_cleaning_gives_a_store_that_needs_no_more_cleaning(spark, frames, tmp_path):
+    euros = json.dumps({"price_raw": "EUR 100"})
+    rows = [fare(100, ahead=7, raw_offer=euros), fare(110, ahead=7, raw_offer=euros), fare(100)]
+    fares = frames("fares", rows).withColumn("request_id", F.col("id") + 70)
+    quotes = frames("fx_quotes", [{"quote_date": day(0), "ticker": "EURUSD=X", "close": 1.1}])
+    report = clean.clean_and_report(fares, quotes, str(tmp_path))
+    assert values(report) == [("HUB", "AAA", 2, 1, 1, 110, 100, 10, 5)]
+
+    publication, store = Publication(spark, str(tmp_path)), FareStore(spark, f"{tmp_path}/current")
+    assert values(publication.read("removed")) == [(2, 1)]
+    assert values(publication.read("changes")) == [(1, "EUR", 1.1, 100, 110)]
+    kept = values(store.fares.read(), "id", "request_id", "price_base")
+    assert kept == [(1, 71, 110), (3, 73, 100)]
+
+    cleaned = values(store.fares.read(), *STORED_FARES.names)
+    history = Tables(spark, f"{tmp_path}/current").fares
+    again = clean.clean_and_report(history, quotes, str(tmp_path))
+    assert values(again, "n_removed", "n_repriced") == [(0, 0)]
+    assert values(store.fares.read(), *STORED_FARES.names) == cleaned
