@@ -126,18 +126,24 @@ def test_the_stored_summary_gives_the_same_tables(spark, run, awkward_folder, tm
         assert values(spark.read.parquet(str(other))) == values(spark.read.parquet(str(table)))
 
 
+def damage(files):
+    for file in files:
+        file.write_text("damaged on purpose, so that reading it again would fail")
+
+
 def test_refreshes_and_charts_read_no_fare_twice(spark, frames, run, data, tmp_path, capsys):
     store, board = tmp_path / "store", tmp_path / "board"
     for row, region in ((fare(100, id=50), "North"), (fare(300, id=3), "South")):
+        taken = list(store.rglob("part-*.parquet"))
         FareStore(spark, str(store)).append_fares(frames("fares", [row]))
+        damage(taken)
         write_file(tmp_path / "data" / "routes.parquet", [entry("HUB-AAA", region)], ROUTES)
         run("refresh", f"{store},{data}", board)
-        for file in store.rglob("part-*.parquet"):
-            file.write_text("damaged on purpose, so that reading it again would fail")
     regions = Publication(spark, str(board)).read("region")
     assert values(regions, "item", "avg_price") == [("South", 200)]
 
     capsys.readouterr()
+    damage(store.rglob("part-*.parquet"))
     run("charts", f"{store},{data}", board, "--region", "South", "--routes", "HUB-AAA")
     assert capsys.readouterr().out.count("200.0") == 3
 

@@ -75,9 +75,12 @@ def test_the_search_for_connections_leaves_only_its_result(spark, frames):
 
 
 def test_the_stopovers_between_two_hubs_are_spread_over_tasks(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
     spokes = spark.range(2000).selectExpr("string(id) AS via")
     legs = spokes.selectExpr("'EAST' AS origin", "via AS destination")
     legs = legs.union(spokes.selectExpr("via", "'WEST'")).withColumn("date", F.lit(0))
     lows = legs.union(spark.range(50).selectExpr("'EAST'", "'WEST'", "id"))
-    per_task = itineraries.with_stopovers(lows).groupBy(F.spark_partition_id()).count()
-    assert sum(values(per_task, "count")) == 100_000 and max(values(per_task, "count")) < 55_000
+    by_task = itineraries.with_stopovers(lows).groupBy(F.spark_partition_id())
+    counts = values(by_task.count(), "count")
+    assert sum(counts) == 100_000 and max(counts) < 20_000

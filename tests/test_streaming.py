@@ -118,7 +118,7 @@ def test_a_late_error_unites_two_incidents(spark, tmp_path, deliver):
 )
 def test_one_late_fare_rewrites_one_partition(spark, frames, tmp_path, kind):
     job = kind(spark, str(tmp_path), *[frames("routes", [])][: kind is averages.DailyAverages])
-    job.apply(frames("fares", [fare(5, f"HUB-{n % 5}", on=n % 7) for n in range(35)]), 0)
+    job.apply(frames("fares", [fare(5, f"HUB-{n % 12}", on=n % 7) for n in range(35)]), 0)
     before = job.table.partitions()
     job.apply(frames("fares", [fare(6, "HUB-1", on=2, id=99)]), 1)
     assert len(before) >= 5 and len(job.table.partitions().items() - before.items()) == 1
