@@ -8,6 +8,10 @@
 4. Each shard indexes its residents and answers every query with DivideSkip. It reports a spanning
    forest and link counts, never the pairs.
 5. The forests are joined into components.
+
+Counting every link takes time that grows with their number, the square of a family of near copies.
+Components alone don't: sets first visit one shard each, and after that only those outside the
+component that has formed there travel any further.
 """
 
 import math
@@ -52,6 +56,8 @@ from fareloom.sources.folders import temporary_folder
 # The usual number of shingles that a task indexes, and that it takes from visiting sets.
 SHARD_SHINGLES = 100_000
 
+_TRAVELLER = ("set_id", "home", "load")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -125,13 +131,16 @@ class Similarity:
         return {"set_id": ids[linked], "root": ids[roots], "n_links": n_links[linked]}
 
 
-def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def find_near_copies(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links``, ``kept``, ``row_key``.
 
     ``component_id`` is the smallest id that links reach, and ``kept`` marks its row, with any
     repeats of it; a null id ranks last. ``n_links`` counts the other rows that a row links with,
-    repeats included. A text with fewer words than a shingle has one, and a null or blank one has
-    none and links with nothing. Other columns are ignored, and an empty table gives no rows.
+    repeats included, and is left out without ``count_links``. A text shorter than a shingle has
+    one, a long one has all of its own, and a null or blank one has none and links with nothing.
+    Other columns are ignored, and an empty table gives no rows.
     """
     rows = on_all_cores(texts(docs)).withColumn("content", F.xxhash64("text"))
     key = F.struct("doc_id", "content")
@@ -144,11 +153,11 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
         sets = settle(sets.withColumn("set_id", F.monotonically_increasing_id()), folder)
 
         hopeful = _sets_sharing_enough(rows, sets, similarity, folder)
-        tasks = _tasks(_sharded(_rarest_first(hopeful, similarity, folder), folder), folder)
-        columns = "set_id long, root long, n_links long"
-        links = settle(map_groups(tasks, ["shard", "block"], similarity.search, columns), folder)
+        ordered = _rarest_first(hopeful, similarity, folder)
+        shards = _Shards(_sharded(ordered, folder), similarity, folder)
+        linked = shards.all_links() if count_links else shards.components()
 
-        verdicts = settle(_verdicts(sets, links, folder), folder)
+        verdicts = settle(_verdicts(sets, linked, folder), folder)
         leader = F.coalesce("leader", rank)
         found = join_lookup(members, verdicts, ["set_key"], "left", ["doc_id", "content"]).select(
             "doc_id",
@@ -158,12 +167,13 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
             (leader == rank).alias("kept"),
             key.alias("row_key"),
         )
-        return settle(found)
+        return settle(found if count_links else found.drop("n_links"))
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component, the one with the smallest id, with all its columns."""
-    kept = find_near_copies(docs, similarity).where("kept").select("row_key").distinct()
+    found = find_near_copies(docs, similarity, count_links=False)
+    kept = found.where("kept").select("row_key").distinct()
     return with_decisions(docs, row_key(text_or_empty()), kept).select("row.*")
 
 
@@ -238,51 +248,117 @@ def _sharded(sets: DataFrame, folder: str) -> DataFrame:
     return settle(sharded.drop("family", "n_parts"), folder)
 
 
-def _visits(sets: DataFrame, folder: str) -> DataFrame:
-    """For each set, the lower shards in which a resident's prefix meets its own."""
-    prefix = F.slice("shingles", 1, F.col("n_prefix").cast("int"))
-    prefixes = sets.select("set_id", "shard", "load", F.explode(prefix).alias("shingle"))
-    scattered = (
-        prefixes.groupBy("shingle")
-        .agg(F.sort_array(F.collect_set("shard")).alias("shards"))
-        .where(F.size("shards") > 1)
-    )
-    visits = (
-        join_lookup(prefixes, settle(scattered, folder), ["shingle"], "inner", ["set_id"])
-        .groupBy("set_id", "load", F.col("shard").alias("home"))
-        .agg(F.array_distinct(F.flatten(F.collect_set("shards"))).alias("shards"))
-        .withColumn("shard", F.explode("shards"))
-        .where(F.col("shard") < F.col("home"))
-    )
-    return settle(visits.select("set_id", "shard", "load"), folder)
-
-
-def _tasks(sets: DataFrame, folder: str) -> DataFrame:
-    """The sets of each task: a shard's residents and one ``block`` of its visitors."""
-    visits = _visits(sets, folder)
-    blocks = visits.groupBy("shard").agg(F.ceil(F.sum("load") / SHARD_SHINGLES).alias("n_blocks"))
-    blocks = broadcast_if_few(blocks, blocks.count())
-    every_block = F.sequence(F.lit(0), F.coalesce("n_blocks", F.lit(1)) - 1)
-    residents = sets.join(blocks, "shard", "left").withColumn("block", F.explode(every_block))
-    visitors = (
-        visits.join(blocks, "shard")
-        .withColumn("block", F.pmod(F.xxhash64("set_id", "shard"), "n_blocks"))
-        .join(sets.drop("shard"), "set_id")
-    )
-    columns = ["shard", "block", "set_id", "size", "n_docs", "shingles"]
-    return residents.select(*columns, F.lit(False).alias("visiting")).union(
-        visitors.select(*columns, F.lit(True))
-    )
+def _prefixes(sets: DataFrame, *more: Column) -> DataFrame:
+    prefix = F.explode(F.slice("shingles", 1, F.col("n_prefix").cast("int"))).alias("shingle")
+    return sets.withColumnRenamed("shard", "home").select(*_TRAVELLER, *more, prefix)
+
+
+@dataclass(frozen=True)
+class _Shards:
+    """Sets with a home shard, and the two ways of searching them."""
+
+    sets: DataFrame
+    similarity: Similarity
+    folder: str
+
+    def all_links(self) -> DataFrame:
+        """The ``root`` and ``n_links`` of every set with a link. Each pair meets exactly once."""
+        prefixes = _prefixes(self.sets)
+        holders = prefixes.groupBy("shingle").agg(F.collect_set("home").alias("shards"))
+        visits = self._visits(prefixes, holders.where(F.size("shards") > 1))
+        links = self._search(visits.where(F.col("shard") < F.col("home")), at_home=True)
+        degrees = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+        return self._roots(links).join(degrees, "set_id")
+
+    def components(self) -> DataFrame:
+        """The ``root`` of every set with a link, without looking for links inside a component.
+
+        Two linked sets that are still apart after the first visits share a prefix shingle. At most
+        one of them is in the component that holds this shingle most often, so the other travels.
+        """
+        prefixes, scattered = _prefixes(self.sets), F.col("lowest") < F.col("highest")
+        ends = F.min("home").alias("lowest"), F.max("home").alias("highest")
+        first_visits = (
+            self._joined(prefixes, prefixes.groupBy("shingle").agg(*ends).where(scattered))
+            .groupBy(*_TRAVELLER)
+            .agg(F.min("lowest").alias("shard"))
+            .where(F.col("shard") < F.col("home"))
+        )
+        roots = self._roots(self._search(first_visits, at_home=True))
+
+        placed = self.sets.join(roots, "set_id", "left")
+        prefixes = _prefixes(placed, F.coalesce("root", "set_id").alias("root"))
+        contested = (
+            prefixes.groupBy("shingle", "root")
+            .agg(F.count("*").alias("n_sets"), *ends)
+            .groupBy("shingle")
+            .agg(
+                F.max_by("root", "n_sets").alias("largest"),
+                F.count("*").alias("n_components"),
+                F.min("lowest").alias("lowest"),
+                F.max("highest").alias("highest"),
+            )
+            .where(scattered & (F.col("n_components") > 1))
+            .select("shingle", "largest")
+        )
+        prefixes = settle(self._joined(prefixes, contested), self.folder)
+        holders = prefixes.groupBy("shingle").agg(F.collect_set("home").alias("shards"))
+        outsiders = prefixes.where(F.col("root") != F.col("largest"))
+        further = self._search(self._visits(outsiders, holders), at_home=False)
+        if not further.isEmpty():
+            roots = self._roots(roots.unionByName(further.drop("n_links")))
+        return roots.withColumn("n_links", F.lit(0))
+
+    def _joined(self, prefixes: DataFrame, by_shingle: DataFrame) -> DataFrame:
+        by_shingle = settle(by_shingle, self.folder)
+        return join_lookup(prefixes, by_shingle, ["shingle"], "inner", ["set_id"])
+
+    def _visits(self, prefixes: DataFrame, holders: DataFrame) -> DataFrame:
+        """For each set, the other shards that hold one of these prefix shingles."""
+        return (
+            self._joined(prefixes, holders.withColumn("shards", F.sort_array("shards")))
+            .groupBy(*_TRAVELLER)
+            .agg(F.array_distinct(F.flatten(F.collect_set("shards"))).alias("shards"))
+            .withColumn("shard", F.explode("shards"))
+            .where(F.col("shard") != F.col("home"))
+        )
 
+    def _search(self, visits: DataFrame, at_home: bool) -> DataFrame:
+        """Search each shard for its visitors, in blocks, and ``at_home`` also for its residents.
+
+        The residents go to every block of their shard, and are queries too in block 0.
+        """
+        visits = settle(visits.select("set_id", "shard", "load"), self.folder)
+        n_blocks = F.ceil(F.sum("load") / SHARD_SHINGLES).alias("n_blocks")
+        blocks = visits.groupBy("shard").agg(n_blocks)
+        blocks, first = broadcast_if_few(blocks, blocks.count()), int(not at_home)
+        every_block = F.sequence(F.lit(first), F.coalesce("n_blocks", F.lit(1)) + first - 1)
+        residents = self.sets.join(blocks, "shard", "left" if at_home else "inner").withColumns(
+            {"block": F.explode(every_block), "visiting": F.lit(False)}
+        )
+        own_block = F.pmod(F.xxhash64("set_id", "shard"), "n_blocks") + first
+        visitors = (
+            visits.join(blocks, "shard")
+            .join(self.sets.drop("shard", "load"), "set_id")
+            .withColumns({"block": own_block, "visiting": F.lit(True)})
+        )
+        tasks, columns = residents.unionByName(visitors), "set_id long, root long, n_links long"
+        links = map_groups(tasks, ["shard", "block"], self.similarity.search, columns)
+        return settle(links, self.folder)
+
+    def _roots(self, links: DataFrame) -> DataFrame:
+        return component_roots(links.select("set_id", "root"), self.folder).toDF("set_id", "root")
 
-def _verdicts(sets: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+
+def _verdicts(sets: DataFrame, linked: DataFrame, folder: str) -> DataFrame:
     """The ``leader`` of the component and ``n_links`` for each set whose rows have any link."""
-    roots = component_roots(links.select("set_id", "root"), folder).toDF("set_id", "root")
-    degrees = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    linked = settle(sets.join(roots, "set_id").join(degrees, "set_id"), folder)
-    leaders = settle(linked.groupBy("root").agg(F.min("leader").alias("leader")), folder)
-    in_components = join_lookup(linked.drop("leader"), leaders, ["root"], "inner", ["set_id"])
-    only_copied = sets.where(F.col("n_docs") > 1).join(roots, "set_id", "anti")
-    return in_components.unionByName(only_copied, allowMissingColumns=True).select(
+    joined = (
+        sets.join(linked, "set_id", "left")
+        .where(F.isnotnull("root") | (F.col("n_docs") > 1))
+        .withColumn("root", F.coalesce("root", "set_id"))
+    )
+    joined = settle(joined, folder)
+    leaders = settle(joined.groupBy("root").agg(F.min("leader").alias("leader")), folder)
+    return join_lookup(joined.drop("leader"), leaders, ["root"], "inner", ["set_id"]).select(
         "set_key", "leader", (F.zeroifnull("n_links") + F.col("n_docs") - 1).alias("n_links")
     )

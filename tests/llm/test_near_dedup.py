@@ -49,7 +49,8 @@ def test_the_sample_matches_brute_force(spark, sample_folder, sample_documents):
 
 
 @pytest.mark.usefixtures("either_way")
-def test_families_chains_thresholds_and_odd_rows_match_brute_force(docs):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_families_chains_thresholds_and_odd_rows_match_brute_force(docs, count_links):
     chain = prose("chain", 400).split()
     texts = [edited(prose("family", 80), n, n % 4) for n in range(120)]
     texts += [" ".join(chain[at : at + 60]) for at in range(0, 340, 8)]
@@ -58,7 +59,8 @@ def test_families_chains_thresholds_and_odd_rows_match_brute_force(docs):
     texts += ["Two  Words", "two words", "two words more", "É", "é"]
     Random(1).shuffle(texts)
     rows = numbered(texts) + odd_rows()
-    assert values(near_dedup.find_near_copies(docs(rows)), *COLUMNS) == by_hand(rows)
+    found = near_dedup.find_near_copies(docs(rows), count_links=count_links).drop("kept", "row_key")
+    assert values(found) == [row if count_links else row[:-1] for row in by_hand(rows)]
 
 
 def test_other_shingles_and_thresholds_match_brute_force(docs):
