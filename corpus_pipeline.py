@@ -2,16 +2,19 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT
 
+writes the sequences with their token ids. ``run`` gives their layout, with a checksum of the ids.
+
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return documents with their columns unchanged, whatever those are called. An empty
 table passes through every stage, and texts of any length are read whole.
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.llm import exact_dedup, mixing, near_dedup, plans, quality
+from fareloom.llm import exact_dedup, mixing, near_dedup, packing, plans, quality
 from fareloom.llm.corpus import read_documents, settle
 from fareloom.session import session_builder
 from fareloom.sources.folders import Relay
@@ -63,10 +66,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
+def run(spark: SparkSession, folder: str, stages: Sequence[tuple] = STAGES) -> DataFrame:
     """Apply the stages to a folder's documents, through Parquet files in shared storage."""
     docs, relay = read_documents(spark, folder), Relay(spark)
-    for _, apply in STAGES:
+    for _, apply in stages:
         with relay.next_folder() as step_folder:
             docs = settle(apply(spark, docs, folder), step_folder)
     return docs
@@ -75,7 +78,8 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder that holds the documents and their labels")
-    parser.add_argument("out", help="a new folder for the packed pieces")
+    parser.add_argument("out", help="a new folder for the training sequences")
     arguments = parser.parse_args()
     session = session_builder("corpus-pipeline").getOrCreate()
-    run(session, arguments.data).write.parquet(arguments.out)
+    mixed = run(session, arguments.data, STAGES[:-1])
+    packing.assemble(packing.pack(packing.cut_pieces(mixed))).write.parquet(arguments.out)
