@@ -150,8 +150,12 @@ class AppendTable(Output):
 
         Each task writes a file for every partition that it meets, so pass rows ``clustered_by`` it.
         """
+        rows = rows.to(self.schema)
+        if self.partition_by:
+            # Compaction fills this column, and some readers want all files to have the same ones.
+            rows = rows.withColumn(FIRST_COMMIT, F.lit(None).cast(LONG))
         with self.commit(number) as pending:
-            rows.to(self.schema).write.parquet(pending, partitionBy=self.partition_by)
+            rows.write.parquet(pending, partitionBy=self.partition_by)
 
     def lacking(self, rows: DataFrame, key: Column, ordered: str) -> DataFrame:
         """The rows whose key the table does not hold.

@@ -106,13 +106,14 @@ def draft(spark: SparkSession, target: str) -> Iterator[str]:
 def retire(spark: SparkSession, folder: str, parts: Collection[str] | None = None) -> None:
     """Take a former ``draft``, or some of its children, out of the sight of readers.
 
-    If this run wrote it, it is removed. The work of an earlier run is kept, in ``_retired``.
+    If this run wrote it, it is removed. The work of an earlier run is kept, in a ``_retired``
+    folder beside it, or beside the table of a data folder that it is part of.
     """
     is_own = exists(spark, f"{folder}/{_MADE_BY_THIS_RUN}")
-    parent, _, name = folder.rpartition("/")
-    shelf = f"{parent}/{RETIRED}/{name.lstrip('_').replace('=', '-')}-{uuid4().hex}"
+    home, *names = folder.rsplit("/", 2 if folder.rpartition("/")[0].endswith(".parquet") else 1)
+    shelf = f"{home}/{RETIRED}/{'-'.join(names).lstrip('_').replace('=', '-')}-{uuid4().hex}"
     if not is_own:
-        make_folder(spark, shelf if parts else f"{parent}/{RETIRED}")
+        make_folder(spark, shelf if parts else f"{home}/{RETIRED}")
     for ending in [f"/{part}" for part in parts] if parts else [""]:
         if is_own:
             _remove(spark, folder + ending)

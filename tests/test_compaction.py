@@ -11,7 +11,7 @@ from fareloom.sources.tables import Tables
 from fareloom.streaming.averages import DailyAverages
 from fareloom.streaming.follow import follow
 from tests.builders import day, fare, values
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, run_sql
 
 FARES_PER_DAY = """
 SELECT timezone('UTC', fetched_at)::DATE AS fetch_date, count(*) AS n_rows, min(id) AS min_id,
@@ -43,6 +43,13 @@ def test_only_scattered_days_are_rewritten_and_only_once(spark, store):
     assert len(store.fares.commits()) == 2
 
 
+def test_an_earlier_runs_files_leave_the_table_but_are_kept(store, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_MADE_BY_THIS_RUN", "_run-later")
+    compact.compact(store.fares)
+    assert run_sql("FROM fares", str(tmp_path / "store")).num_rows == 6
+    assert len(list((tmp_path / "store" / folders.RETIRED).rglob("part-*.parquet"))) == 5
+
+
 def test_rows_that_differ_replace_nothing(store, monkeypatch):
     commits = store.fares.commits()
     read = compact.read_parquet
