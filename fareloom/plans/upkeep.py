@@ -109,7 +109,7 @@ def upsert_routes(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def refresh_daily_summary(spark: SparkSession, data_folder: str) -> DataFrame:
     """The daily summary table after being refreshed from the history in growing increments."""
-    fares, folder = Tables(spark, data_folder).fares, scratch_folder(spark)
+    fares, folder = Tables(spark, data_folder).fares.select(FARES.names), scratch_folder(spark)
     delivery = delivery_number(fares, "id")
     for number in range(N_DELIVERIES):
         maintain.refresh_daily_summary(fares.where(delivery <= number), folder)
