@@ -33,6 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.driver.extraJavaOptions", JAVA_OPTIONS)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.shuffle.partitions", "3")
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
         .config("spark.sql.session.timeZone", TIME_ZONE)
         .getOrCreate()
