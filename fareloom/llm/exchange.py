@@ -54,7 +54,8 @@ class Exchange:
 
     ``summarise`` gets all such entries of some owners, as sorted distinct records and their counts,
     and returns ``columns``. A short ``key_type`` saves bytes but lets a few lone entries through.
-    With ``across_owners``, only the entries of other owners count as company.
+    With ``across_owners``, only the entries of other owners count as company. A row's identity is
+    then its owner, and a task sends it once however many copies it reads.
     """
 
     entries_of: Callable[[pa.RecordBatch], Entries]
@@ -74,7 +75,7 @@ class Exchange:
         n_buckets = max(cores, math.ceil(n_entries / BUCKET_ENTRIES))
         sent = stream_texts(
             rows.sortWithinPartitions(identity),
-            partial(self._send, n_buckets),
+            partial(self._send_rows, identity, n_buckets),
             "bucket long, keys binary, records binary",
         )
         met = map_groups(
@@ -85,6 +86,13 @@ class Exchange:
         )
         return map_groups(met, ["bucket"], self._deliver, self.columns)
 
+    def _send_rows(
+        self, identity: list[str], n_buckets: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[Columns]:
+        if self.across_owners:
+            batches = _without_copies(batches, identity)
+        return self._send(n_buckets, batches)
+
     def _send(self, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         memory = np.ones(MEMORY_SLOTS, np.uint64)
         for turn, batch in enumerate(batches, TaskContext.get().partitionId() * 2**20):
@@ -128,6 +136,21 @@ class Exchange:
         return has_others[numbers]
 
 
+def _without_copies(
+    batches: Iterator[pa.RecordBatch], identity: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by some number columns, the first with each of their values."""
+    last = None
+    for batch in batches:
+        columns = [batch[name].to_numpy() for name in identity]
+        firsts = run_starts(*columns)
+        if [column[0] for column in columns] == last:
+            firsts = firsts[1:]
+        last = [column[-1] for column in columns]
+        if len(firsts):
+            yield batch.take(firsts)
+
+
 def _tally(records: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort(records.T[::-1])
     records = records.take(order, axis=0)

@@ -201,16 +201,19 @@ def _sets_sharing_enough(
     )
     shared = exchange.run(rows.drop("doc_id"), ["content"], _total(sets, "size"))
     hopeful = (
-        sets.select("set_id", "set_key", "size", "n_docs", "leader.content")
+        sets.select("set_id", "set_key", "size", "n_docs", "leader.doc_id", "leader.content")
         .join(shared, "content")
         .where(F.col("n_shared") >= similarity.needed(F.col("size")))
     )
     hopeful = settle(hopeful.drop("n_shared"), folder)
     hopeful = broadcast_if_few(hopeful, hopeful.count())
-    leaders = rows.join(hopeful, "content", "semi").select("content", "text").distinct()
+    # With the id in the key, the copies of a text don't all go to one task.
+    key = F.struct("doc_id", "content").alias("row_key")
+    leaders = rows.select(key, "content", "text").join(hopeful.select(key), "row_key", "semi")
+    leaders = leaders.select("content", "text").distinct()
     columns = "content long, set_key binary, shingles array<long>"
     shingled = map_texts(leaders, similarity.sets, columns).join(hopeful, ["content", "set_key"])
-    return settle(shingled.drop("content", "set_key"), folder)
+    return settle(shingled.drop("doc_id", "content", "set_key"), folder)
 
 
 def _rarest_first(sets: DataFrame, similarity: Similarity, folder: str) -> DataFrame:

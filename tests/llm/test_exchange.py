@@ -1,5 +1,7 @@
 """The search for repeated entries: frequent keys stay small, and a second attempt agrees."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -18,10 +20,10 @@ def sent(spark, in_small_parts, monkeypatch):
     """What one task sends for some texts, as the bucket and the keys of each row."""
     monkeypatch.setattr(exchange, "map_groups", lambda rows, *_: rows)
 
-    def run(texts):
+    def run(texts, search=SEARCH):
         rows = spark.createDataFrame(pa.Table.from_pylist(numbered(texts))).coalesce(1)
         rows = rows.select("text", F.xxhash64("text").alias("content"))
-        return values(SEARCH.run(rows, ["content"], 100_000), "bucket", "keys")
+        return values(search.run(rows, ["content"], 100_000), "bucket", "keys")
 
     return run
 
@@ -32,3 +34,9 @@ def test_a_frequent_key_is_sent_once_whatever_the_order_of_rows(sent):
     keys = np.frombuffer(b"".join(keys for _, keys in parcels), np.uint64)
     assert np.count_nonzero(keys) == 2 * len(texts) + 1
     assert parcels == sent(texts[::-1])
+
+
+def test_a_task_sends_the_copies_of_a_text_once(sent):
+    texts = [prose("copied", 20, 10**9)] * 3000 + [prose(n, 2, 10**9) for n in range(500)]
+    parcels = sent(texts, replace(SEARCH, across_owners=True))
+    assert len(np.frombuffer(b"".join(keys for _, keys in parcels), np.uint64)) == 20 + 2 * 500
