@@ -1,17 +1,19 @@
 """Exact order statistics of prices, and what they reveal about single fares.
 
-Fares are first counted per distinct price. What is then sorted for one group is bounded by the
-range of its prices in cents, not by its number of fares.
+Fares are first counted per distinct price. A group with very many prices is then sorted in blocks,
+so no task holds all of it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.money import to_cents
 from fareloom.operators.history import bookable, with_any_price
 from fareloom.scale.lookup import join_lookup
+from fareloom.scale.ordered import with_cumulative
+from fareloom.scale.sizing import reusable
 from fareloom.sources.schemas import SERIES
 
 
@@ -24,17 +26,10 @@ def fare_percentiles(
     fares: DataFrame, keys: Sequence[str] = SERIES, percents: Sequence[int] = (10, 25, 50, 75, 90)
 ) -> DataFrame:
     """Per group, the lowest observed price that covers each percentage of its prices."""
-    rising = Window.partitionBy(*keys).orderBy("price_total")
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    ranked = price_counts(fares, keys).withColumns(
-        {
-            "n_up_to": F.sum("n").over(rising.rowsBetween(first, 0)),
-            "n_all": F.sum("n").over(rising.rowsBetween(first, last)),
-        }
-    )
+    ranked = with_cumulative(reusable(price_counts(fares, keys)), "n", keys, "price_total")
     picks = []
     for percent in percents:
-        covers = F.col("n_up_to") * 100 >= F.col("n_all") * percent
+        covers = F.col("so_far") * 100 >= F.col("in_all") * percent
         picks.append(F.min(F.when(covers, F.col("price_total"))).alias(f"p{percent}"))
     return ranked.groupBy(*keys).agg(F.sum("n").alias("n_prices"), *picks)
 

@@ -115,6 +115,38 @@ def stage_numbered(rows: DataFrame, name: str, folder: str) -> tuple[DataFrame,
     return numbered.drop("_file", "_before"), pc.sum(counts["count"], min_count=0).as_py()
 
 
+def with_cumulative(rows: DataFrame, amount: str, keys: Sequence[str], order: str) -> DataFrame:
+    """Add the sum of a column over the group's rows ``so_far``, and ``in_all`` of them."""
+
+    def summed(table: DataFrame, partition: Sequence[str], by: str) -> DataFrame:
+        so_far = _up_to_here(partition, by)
+        in_all = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return table.withColumns(
+            {"so_far": F.sum(amount).over(so_far), "in_all": F.sum(amount).over(in_all)}
+        )
+
+    blocked = _with_blocks(rows, keys, order)
+    if blocked is None:
+        return summed(rows, keys, order)
+
+    block_key = [*keys, _BLOCK]
+    blocks = blocked.dropna(subset=_BLOCK).groupBy(block_key).agg(F.sum(amount).alias(amount))
+    before, whole = F.col("so_far") - F.col(amount), F.col("in_all")
+    # At most two rows per cut, so MAX_CUTS bounds this broadcast too.
+    carried = summed(blocks, keys, _BLOCK).select(
+        *block_key, before.alias("_before"), whole.alias("_whole")
+    )
+    return (
+        summed(blocked, block_key, order)
+        .join(F.broadcast(carried), block_key, "left")
+        .select(
+            *rows.columns,
+            (F.zeroifnull("_before") + F.col("so_far")).alias("so_far"),
+            F.coalesce("_whole", "in_all").alias("in_all"),
+        )
+    )
+
+
 def with_running_max(
     rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: str
 ) -> DataFrame:

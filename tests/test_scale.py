@@ -66,13 +66,23 @@ def test_block_windows_equal_plain_windows(rows, keys, max_cuts, monkeypatch):
         assert values(result) == values(rows.withColumn("out", plain))
 
 
+@pytest.mark.usefixtures("either_size")
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_cumulative_sums_equal_plain_windows(rows, keys):
+    rows, group = rows.withColumn("n", F.pmod("id", F.lit(7))), Window.partitionBy(*keys)
+    plain = rows.select("*", F.sum("n").over(group.orderBy("id")), F.sum("n").over(group))
+    assert values(ordered.with_cumulative(rows, "n", keys, "id")) == values(plain)
+
+
 @pytest.mark.usefixtures("as_if_large", "sixteen_tasks")
 def test_a_hot_key_is_shared_among_tasks(spark, rows):
     names = spark.range(101).select(F.col("id").alias("key"), F.hex("id").alias("out"))
+    ones = rows.withColumn("n", F.lit(1))
     assert largest_task(rows.join(names, "key")) >= N_ROWS / 2
     for result in (
         lookup.join_lookup(rows, names, ["key"]),
         ordered.with_row_number(rows, "out", ["key"], "id"),
+        ordered.with_cumulative(ones, "n", ["key"], "id").withColumnRenamed("so_far", "out"),
         ordered.with_trailing(rows, {"out": F.max("id")}, ["key"], "id", 3),
     ):
         assert largest_task(result) < N_ROWS / 4
