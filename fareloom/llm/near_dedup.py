@@ -9,13 +9,14 @@
    forest and link counts, never the pairs.
 5. The forests are joined into components.
 
-Counting every link takes time that grows with their number, the square of a family of near copies.
-Components alone don't: sets first visit one shard each, and after that only those outside the
-component that has formed there travel any further.
+A family of near copies has links by the square of its size. Its close members form a clique, whose
+links are counted without a search; only the others are still compared with all. Components alone
+need less: sets first visit one shard each, and after that only those outside the component that
+has formed there travel any further.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ from fareloom.llm.batches import (
     segment_sums,
     sequence_hashes,
 )
+from fareloom.llm.cliques import find_cliques
 from fareloom.llm.components import component_roots
 from fareloom.llm.corpus import (
     broadcast_if_few,
@@ -241,14 +243,24 @@ def _sharded(sets: DataFrame, folder: str) -> DataFrame:
     sets = sets.withColumns({"family": F.array_min("shingles"), "load": F.size("shingles")})
     large_families = (
         sets.groupBy("family")
-        .agg(F.ceil(F.sum("load") / SHARD_SHINGLES).alias("n_parts"))
+        .agg(_n_shards(F.sum("load")).alias("n_parts"), F.count("*").alias("family_size"))
         .where(F.col("n_parts") > 1)
     )
     part = F.pmod(F.xxhash64("set_id"), "n_parts")
     sharded = sets.join(broadcast_if_few(large_families, n_shards), "family", "left").withColumn(
         "shard", F.pmod(F.xxhash64("family", part), F.lit(n_shards))
     )
-    return settle(sharded.drop("family", "n_parts"), folder)
+    return settle(sharded.drop("n_parts"), folder)
+
+
+def _n_shards(load: Column) -> Column:
+    return F.ceil(load / SHARD_SHINGLES)
+
+
+def _actual_shard(part: Column) -> Column:
+    """The ``shard`` itself, or a negative number of its own for this part of a clique."""
+    of_clique = F.xxhash64("shard", part).bitwiseOR(-(2**63))
+    return F.when(part.isNull(), F.col("shard")).otherwise(of_clique)
 
 
 def _prefixes(sets: DataFrame, *more: Column) -> DataFrame:
@@ -258,18 +270,21 @@ def _prefixes(sets: DataFrame, *more: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Shards:
-    """Sets with a home shard, and the two ways of searching them."""
+    """Sets with a home shard, and the two ways of searching them.
+
+    A negative shard holds members of one clique, which need no search among themselves.
+    """
 
     sets: DataFrame
     similarity: Similarity
     folder: str
 
     def all_links(self) -> DataFrame:
-        """The ``root`` and ``n_links`` of every set with a link. Each pair meets exactly once."""
-        prefixes = _prefixes(self.sets)
-        holders = prefixes.groupBy("shingle").agg(F.collect_set("home").alias("shards"))
-        visits = self._visits(prefixes, holders.where(F.size("shards") > 1))
-        links = self._search(visits.where(F.col("shard") < F.col("home")), at_home=True)
+        """The ``root`` and ``n_links`` of every set with a link. Each pair counts once."""
+        if self.sets.where(F.isnotnull("family_size")).isEmpty():
+            links = self._search(self._visits_downwards(self.sets), at_home=True)
+        else:
+            links = self._links_with_cliques()
         degrees = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
         return self._roots(links).join(degrees, "set_id")
 
@@ -312,6 +327,36 @@ class _Shards:
             roots = self._roots(roots.unionByName(further.drop("n_links")))
         return roots.withColumn("n_links", F.lit(0))
 
+    def _links_with_cliques(self) -> DataFrame:
+        """The links inside cliques by arithmetic, and all others by search.
+
+        While visits are planned, a clique is a single shard below all ordinary ones, so its members
+        don't visit each other. Only then is it cut into parts, each of which gets all its visitors.
+        """
+        members = find_cliques(self.sets, self.similarity.percent, self.folder)
+        whole, n_parts = -1 - F.col("root"), _n_shards(F.col("clique_load")).alias("n_parts")
+        homes = members.select("set_id", whole.alias("clique"), n_parts)
+        sets = self.sets.join(homes, "set_id", "left")
+        sets = settle(sets.withColumn("shard", F.coalesce("clique", "shard")), self.folder)
+
+        cliques = settle(members.select(whole.alias("shard"), n_parts).distinct(), self.folder)
+        visits = settle(self._visits_downwards(sets).select("set_id", "shard", "load"), self.folder)
+        visits = (
+            join_lookup(visits, cliques, ["shard"], "left", ["set_id"])
+            .withColumn("part", F.explode_outer(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+            .withColumn("shard", _actual_shard(F.col("part")))
+        )
+        parted = sets.withColumn("shard", _actual_shard(F.pmod(F.xxhash64("set_id"), "n_parts")))
+        searched = replace(self, sets=parted)._search(visits, at_home=True)
+        return searched.unionByName(members.where(F.col("n_links") > 0).drop("clique_load"))
+
+    def _visits_downwards(self, sets: DataFrame) -> DataFrame:
+        """For each set, the shards below its home in which it may have a partner."""
+        prefixes = _prefixes(sets)
+        holders = prefixes.groupBy("shingle").agg(F.collect_set("home").alias("shards"))
+        visits = self._visits(prefixes, holders.where(F.size("shards") > 1))
+        return visits.where(F.col("shard") < F.col("home"))
+
     def _joined(self, prefixes: DataFrame, by_shingle: DataFrame) -> DataFrame:
         by_shingle = settle(by_shingle, self.folder)
         return join_lookup(prefixes, by_shingle, ["shingle"], "inner", ["set_id"])
@@ -332,12 +377,14 @@ class _Shards:
         The residents go to every block of their shard, and are queries too in block 0.
         """
         visits = settle(visits.select("set_id", "shard", "load"), self.folder)
-        n_blocks = F.ceil(F.sum("load") / SHARD_SHINGLES).alias("n_blocks")
-        blocks = visits.groupBy("shard").agg(n_blocks)
-        blocks, first = broadcast_if_few(blocks, blocks.count()), int(not at_home)
-        every_block = F.sequence(F.lit(first), F.coalesce("n_blocks", F.lit(1)) + first - 1)
-        residents = self.sets.join(blocks, "shard", "left" if at_home else "inner").withColumns(
-            {"block": F.explode(every_block), "visiting": F.lit(False)}
+        blocks = visits.groupBy("shard").agg(_n_shards(F.sum("load")).alias("n_blocks"))
+        blocks = broadcast_if_few(blocks, blocks.count())
+        first = F.when(F.lit(at_home) & (F.col("shard") >= 0), 0).otherwise(1)
+        every_block = F.sequence(first, F.coalesce("n_blocks", F.lit(1)) + first - 1)
+        residents = (
+            self.sets.join(blocks, "shard", "left")
+            .where((first == 0) | F.isnotnull("n_blocks"))
+            .withColumns({"block": F.explode(every_block), "visiting": F.lit(False)})
         )
         own_block = F.pmod(F.xxhash64("set_id", "shard"), "n_blocks") + first
         visitors = (

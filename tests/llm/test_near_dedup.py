@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from fareloom.llm import near_dedup, plans
+from fareloom.llm.cliques import find_cliques
 from fareloom.llm.components import component_roots
 from fareloom.llm.divide_skip import InvertedIndex
 from fareloom.llm.near_dedup import Similarity
@@ -63,6 +64,38 @@ def test_families_chains_thresholds_and_odd_rows_match_brute_force(docs, count_l
     assert values(found) == [row if count_links else row[:-1] for row in by_hand(rows)]
 
 
+@pytest.mark.parametrize("percent", [20, 75, 90])
+def test_all_members_of_a_clique_link(spark, percent):
+    random, sets = Random(percent), []
+    for number in range(200):
+        core = range(1000 * (number % 2), 1000 * (number % 2) + 100)
+        extra = random.sample(range(2000, 2050), number % 13)
+        sets.append({*random.sample(core, 100 - random.randrange(45)), *extra})
+    rows = [(n, len(s), 2, sorted(s), len(s), n % 2, 100) for n, s in enumerate(sets)]
+    names = ["set_id", "size", "n_docs", "shingles", "load", "family", "family_size"]
+    found = find_cliques(spark.createDataFrame(rows, names), percent, scratch_folder(spark))
+    members = values(found, "set_id", "root", "n_links")
+    assert len({root for _, root, _ in members}) == 2
+    for set_id, root, n_links in members:
+        own, clique = sets[set_id], [sets[other] for other, top, _ in members if top == root]
+        assert n_links == 2 * (len(clique) - 1)
+        assert all(100 * len(own & other) >= percent * len(own | other) for other in clique)
+
+
+def test_a_close_family_is_counted_without_visits(docs, monkeypatch):
+    search, n_visits = near_dedup._Shards._search, []
+
+    def counting(shards, visits, at_home):
+        n_visits.append(visits.count())
+        return search(shards, visits, at_home)
+
+    monkeypatch.setattr(near_dedup, "SHARD_SHINGLES", 2000)
+    monkeypatch.setattr(near_dedup._Shards, "_search", counting)
+    rows = numbered([edited(prose("family", 120), n, 1) for n in range(300)])
+    assert values(near_dedup.find_near_copies(docs(rows)), *COLUMNS) == by_hand(rows)
+    assert n_visits == [0]
+
+
 def test_other_shingles_and_thresholds_match_brute_force(docs):
     rows, loose = numbered([prose(n, n % 25, vocabulary=5) for n in range(150)]), Similarity(2, 55)
     assert values(near_dedup.find_near_copies(docs(rows), loose), *COLUMNS) == by_hand(rows, loose)
