@@ -4,7 +4,9 @@ Protected entities are the addresses and numbers found by pattern, and any words
 names. An entity's information content is ``-log2 p(entity)``, and a term discloses their pointwise
 mutual information, ``log2 p(entity | term) / p(entity)``, as the corpus shows it (Sánchez and
 Batet, 2016). A term that discloses nearly all of an entity is hidden wherever it stands, also
-without the entity. Hidden text is generalised to its kind, or removed if even that says too much.
+without the entity. Most entities occur just once, though, and so may the name before them. Such a
+companion is hidden too, but only in the texts that have the two side by side. Hidden text is
+generalised to its kind, or removed if even that says too much.
 """
 
 from collections.abc import Collection
@@ -15,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +51,7 @@ SCREEN_BITS = 2**24
 COUNTING_BYTES = 4 * 2**20
 
 _PROTECTED, _TERM = KINDS.index("protected"), KINDS.index("term")
+_PAIR = ("kind", "entity", "term")
 _NUMBERS = (KINDS.index("card"), KINDS.index("phone"))
 
 
@@ -56,14 +60,32 @@ class Policy:
     """What to protect, and how strictly.
 
     A term is hidden if it discloses the share ``max_disclosure`` of an entity's information. It
-    co-occurs with an entity at most ``reach`` terms away, and must do so in ``min_contexts``
-    different surroundings: copies of a passage are a single piece of evidence.
+    co-occurs with an entity at most ``reach`` terms away. To be hidden everywhere it must do so in
+    ``min_contexts`` different surroundings: copies of a passage are a single piece of evidence.
+
+    With fewer, it is a companion if the entity never occurs without it, it stands at most
+    ``companion_reach`` terms away (0 for no companions) and discloses ``companion_bits`` at least.
     """
 
     protected_words: Collection[str] = ()
     max_disclosure: float = 0.95
     reach: int = 10
     min_contexts: int = 3
+    companion_reach: int = 3
+    companion_bits: float = 7
+
+
+class Disclosure(NamedTuple):
+    """What gives entities away.
+
+    ``revealing`` has each ``term`` to hide everywhere, with the ``kind`` that it reveals.
+    ``companions`` has those to hide only in the text with the hash ``content``. The name of a kind
+    is telling if one entity makes up nearly all of that kind.
+    """
+
+    revealing: DataFrame
+    companions: DataFrame
+    telling_kinds: set[int]
 
 
 class Spans(NamedTuple):
@@ -85,56 +107,75 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     rows = on_all_cores(texts(docs)).withColumn("content", F.xxhash64("text"))
     with temporary_folder(docs.sparkSession) as folder:
-        revealing, telling_kinds = measure_disclosure(rows, policy, folder)
-        terms_by_text = settle(_terms_by_text(rows, settle(revealing, folder)))
-    marked = join_lookup(rows, terms_by_text, ["content"], "left", ["doc_id"])
-    labels = [b"" if n in telling_kinds else f"[{kind}]".encode() for n, kind in enumerate(KINDS)]
-    columns = (
-        "doc_id long, spans array<struct<kind: string, start: long, end: long>>, "
-        "sanitised_text string"
-    )
-    return map_texts(marked, partial(_hide, policy, labels), columns)
+        revealing, companions, telling_kinds = measure_disclosure(rows, policy, folder)
+        screen = _screen(revealing)
 
+        def texts_that_are(suspect: bool) -> DataFrame:
+            kernel = partial(_sort_out, policy, screen, suspect)
+            return map_texts(rows, kernel, "doc_id long, text string, content long")
 
-def measure_disclosure(rows: DataFrame, policy: Policy, folder: str) -> tuple[DataFrame, set[int]]:
-    """Each revealing ``term`` with the ``kind`` that it reveals, and the kinds that say too much.
+        # Only texts that may have something to hide are joined; the others are never shuffled.
+        suspects = settle(texts_that_are(suspect=True))
+        terms_by_text = settle(_terms_by_text(suspects, screen, revealing, companions, folder))
+    marked = join_lookup(suspects, terms_by_text, ["content"], "left", ["doc_id"])
+    labels = [b"" if n in telling_kinds else f"[{kind}]".encode() for n, kind in enumerate(KINDS)]
+    spans = "array<struct<kind: string, start: long, end: long>>"
+    columns = f"doc_id long, spans {spans}, sanitised_text string"
+    clean = texts_that_are(suspect=False).select("doc_id", F.array().cast(spans), "text")
+    return map_texts(marked, partial(_hide, policy, labels), columns).union(clean)
 
-    A kind's name says too much if one entity makes up nearly all of that kind.
-    """
-    rows, n_docs = rows.select("text"), rows.count()
 
-    def discloses(given: Column) -> Column:
-        information = F.log2(n_docs / F.col("n_entity"))
-        mutual = information + F.log2(given)
-        return (information > 0) & (mutual >= policy.max_disclosure * information)
+def measure_disclosure(rows: DataFrame, policy: Policy, folder: str) -> Disclosure:
+    """Count terms and entities over all rows, which have a ``text`` and its hash ``content``."""
+    rows, n_docs = rows.select("text", "content"), rows.count()
+    information = F.log2(n_docs / F.col("n_entity"))
 
-    columns = "kind int, entity long, term long, context long"
+    def discloses(given: Column, min_bits: float = 0) -> Column:
+        needed = F.greatest(policy.max_disclosure * information, F.lit(min_bits))
+        return (information > 0) & (information + F.log2(given) >= needed)
+
+    columns = "kind int, entity long, term long, context long, close_in long"
+    sightings = settle(map_texts(rows, partial(_meetings, policy), columns), folder)
+    attested = F.col("n_contexts") >= policy.min_contexts
     meetings = (
-        map_texts(rows, partial(_meetings, policy), columns)
-        .groupBy("kind", "entity", "term", "context")
-        .count()
-        .groupBy("kind", "entity", "term")
-        .agg(F.sum("count").alias("n_together"), F.count("*").alias("n_contexts"))
-        .where(F.isnull("term") | (F.col("n_contexts") >= policy.min_contexts))
+        sightings.groupBy(*_PAIR, "context")
+        .agg(F.count("*").alias("n"), F.count("close_in").alias("n_close"))
+        .groupBy(*_PAIR)
+        .agg(
+            F.sum("n").alias("n_together"),
+            F.sum("n_close").alias("n_close"),
+            F.count("*").alias("n_contexts"),
+        )
+        .where(F.isnull("term") | attested | (F.col("n_close") > 0))
     )
     meetings = settle(meetings, folder)
     entities = meetings.where(F.isnull("term"))
     entities = entities.select("kind", "entity", F.col("n_together").alias("n_entity"))
-    terms = map_texts(rows, _count_terms, "term long, n_term long", COUNTING_BYTES)
+    terms = map_texts(rows.select("text"), _count_terms, "term long, n_term long", COUNTING_BYTES)
     terms = terms.groupBy("term").agg(F.sum("n_term").alias("n_term"))
-    terms = settle(terms.where(F.col("n_term") >= policy.min_contexts), folder)
+    terms = settle(terms.where(F.col("n_term") > 1), folder)
 
     pairs = meetings.where(F.isnotnull("term"))
     pairs = join_lookup(pairs, entities, ["kind", "entity"], "inner", ["term"])
-    pairs = join_lookup(pairs, terms, ["term"], "inner", ["entity"])
+    pairs = join_lookup(pairs, terms, ["term"], "left", ["entity"]).fillna({"n_term": 1})
     n_apart = F.col("n_term") - F.col("n_together")
-    revealing = pairs.where(discloses(F.col("n_contexts") / (F.col("n_contexts") + n_apart)))
+    given_term = F.col("n_contexts") / (F.col("n_contexts") + n_apart)
+    pairs = settle(pairs.where(discloses(given_term)), folder)
+    revealing = pairs.where(attested).groupBy("term").agg(F.min("kind").alias("kind"))
+
+    inseparable = F.col("n_together") == F.col("n_entity")
+    tied = pairs.where(~attested & inseparable & discloses(given_term, policy.companion_bits))
+    close = sightings.select(*_PAIR, F.col("close_in").alias("content")).dropna(subset="content")
+    close = settle(close.distinct(), folder)
+    companions = join_lookup(close, tied.select(*_PAIR), _PAIR, "semi", ["content"])
 
     kinds = entities.groupBy("kind").agg(
         F.max("n_entity").alias("n_entity"), F.sum("n_entity").alias("n_kind")
     )
     telling = kinds.where(discloses(F.col("n_entity") / F.col("n_kind"))).collect()
-    return revealing.groupBy("term").agg(F.min("kind").alias("kind")), {row.kind for row in telling}
+    return Disclosure(
+        settle(revealing, folder), companions.drop("entity"), {row.kind for row in telling}
+    )
 
 
 def _terms(batch: Texts) -> Words:
@@ -152,12 +193,21 @@ def _count_terms(batch: pa.RecordBatch) -> Columns:
     return {"term": counted.field("values"), "n_term": counted.field("counts")}
 
 
-def _occurrences(batch: Texts, hashes: np.ndarray, kind: int) -> tuple[Spans, np.ndarray]:
-    """Where the terms with these hashes stand, and which of the hashes each is."""
+def _occurrences(
+    batch: Texts, hashes: np.ndarray, kind: int, counts: np.ndarray | None = None
+) -> tuple[Spans, np.ndarray]:
+    """Where the terms with these hashes stand, and which of the hashes each is.
+
+    With ``counts``, the hashes are a list for each text, and are looked for in that text alone.
+    """
     if not len(hashes):
         return Spans(*np.zeros((4, 0), np.int64)), np.zeros(0, np.int64)
     terms = _terms(batch)
-    places = pc.index_in(terms.hashes().view(np.int64), pa.array(hashes.view(np.int64)))
+    present, sought = terms.hashes(), hashes.view(np.uint64)
+    if counts is not None:
+        present = present + mix(segment_numbers(terms.counts()).view(np.uint64))
+        sought = sought + mix(segment_numbers(counts).view(np.uint64))
+    places = pc.index_in(present, pa.array(sought))
     found = np.flatnonzero(places.is_valid())
     rows = np.searchsorted(terms.bounds, found, side="right") - 1
     spans = Spans(rows, np.full(len(found), kind), terms.starts[found], terms.ends[found])
@@ -190,8 +240,11 @@ def _identities(batch: Texts, spans: Spans) -> np.ndarray:
 
 
 def _meetings(policy: Policy, batch: pa.RecordBatch) -> Columns:
-    """Per document, a row for each entity and term near it, and one without a term for itself."""
-    batch = Texts.of(batch["text"])
+    """Per document, a row for each entity and term near it, and one without a term for itself.
+
+    ``close_in`` is the hash of the text if the term is within a companion's reach, else null.
+    """
+    contents, batch = batch["content"].to_numpy(), Texts.of(batch["text"])
     spans, terms = _entities(batch, policy), _terms(batch)
     entities = _identities(batch, spans)
     touched = covered(
@@ -207,40 +260,64 @@ def _meetings(policy: Policy, batch: pa.RecordBatch) -> Columns:
     hashes = span_hashes(terms.data, starts[near], ends[near])
     contexts = segment_sums(hashes, bounds_of(counts))
 
-    met = is_first(hashes + mix(entities[owners]), spans.rows[owners])
+    far = np.abs(near - here[owners] + 0.5) > policy.companion_reach
+    met = np.argsort(far, kind="stable")
+    met = met[is_first(hashes[met] + mix(entities[owners[met]]), spans.rows[owners[met]])]
     alone = np.flatnonzero(is_first(entities + spans.kinds.view(np.uint64), spans.rows))
     owners, nothing = owners[met], pa.nulls(len(alone), pa.int64())
-    both = np.append(owners, alone)
+    both, close_in = np.append(owners, alone), pa.array(contents[spans.rows[owners]], mask=far[met])
     return {
         "kind": spans.kinds[both],
         "entity": entities[both].view(np.int64),
         "term": pa.concat_arrays([pa.array(hashes[met].view(np.int64)), nothing]),
         "context": pa.concat_arrays([pa.array(contexts[owners].view(np.int64)), nothing]),
+        "close_in": pa.concat_arrays([close_in, nothing]),
     }
 
 
-def _terms_by_text(rows: DataFrame, revealing: DataFrame) -> DataFrame:
-    """For each text that has revealing terms, by its hash: those ``terms`` and their ``kinds``."""
+def _screen(revealing: DataFrame) -> Broadcast:
+    """A bitmap of fixed size that every revealing term passes, and few others."""
     bit = F.pmod("term", F.lit(SCREEN_BITS))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
     filled = revealing.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(mask).alias("bits"))
     filled, screen = filled.toArrow(), np.zeros(SCREEN_BITS // 64, np.int64)
     screen[filled["at"].to_numpy()] = filled["bits"].to_numpy()
-    shared = rows.sparkSession.sparkContext.broadcast(screen)
+    return revealing.sparkSession.sparkContext.broadcast(screen)
+
+
+def _passing(screen: Broadcast, batch: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that pass the screen: their rows and their hashes."""
+    terms = _terms(batch)
+    hashes = terms.hashes().view(np.int64)
+    bits = hashes % (64 * len(screen.value))
+    passed = np.flatnonzero(screen.value[bits >> 6] >> (bits & 63) & 1)
+    return np.searchsorted(terms.bounds, passed, side="right") - 1, hashes[passed]
+
+
+def _sort_out(policy: Policy, screen: Broadcast, suspect: bool, batch: pa.RecordBatch) -> Columns:
+    """The suspect rows, with an entity or a term that passes the screen, or else all others."""
+    raw, is_suspect = Texts.of(batch["text"]), np.zeros(len(batch), bool)
+    is_suspect[_entities(raw, policy).rows] = True
+    if screen.value.any():
+        is_suspect[_passing(screen, raw)[0]] = True
+    return dict(zip(batch.column_names, batch.filter(is_suspect == suspect).columns))
+
+
+def _terms_by_text(
+    rows: DataFrame, screen: Broadcast, revealing: DataFrame, companions: DataFrame, folder: str
+) -> DataFrame:
+    """For each text that has terms to hide, by its hash: those ``terms`` and their ``kinds``."""
 
     def kernel(batch: pa.RecordBatch) -> Columns:
-        terms = _terms(Texts.of(batch["text"]))
-        hashes = terms.hashes().view(np.int64)
-        bits = hashes % (64 * len(shared.value))
-        passed = np.flatnonzero(shared.value[bits >> 6] >> (bits & 63) & 1)
-        owners = np.searchsorted(terms.bounds, passed, side="right") - 1
-        return {"content": batch["content"].take(owners), "term": hashes[passed]}
-
-    suspects = settle(map_texts(rows, kernel, "content long, term long").distinct())
+        owners, hashes = _passing(screen, Texts.of(batch["text"]))
+        return {"content": batch["content"].take(owners), "term": hashes}
+
+    passed = settle(map_texts(rows, kernel, "content long, term long").distinct(), folder)
     return (
-        join_lookup(suspects, revealing, ["term"], "inner", ["content"])
+        join_lookup(passed, revealing, ["term"], "inner", ["content"])
+        .unionByName(companions)
         .groupBy("content")
-        .agg(F.collect_list(F.struct("term", "kind")).alias("found"))
+        .agg(F.sort_array(F.collect_set(F.struct("term", "kind"))).alias("found"))
         .select("content", F.col("found.term").alias("terms"), F.col("found.kind").alias("kinds"))
     )
 
@@ -248,7 +325,8 @@ def _terms_by_text(rows: DataFrame, revealing: DataFrame) -> DataFrame:
 def _hide(policy: Policy, labels: list[bytes], batch: pa.RecordBatch) -> Columns:
     raw = Texts.of(batch["text"])
     entities = _entities(raw, policy)
-    terms, which = _occurrences(raw, flattened(batch["terms"])[0], _TERM)
+    hashes, counts = flattened(batch["terms"])
+    terms, which = _occurrences(raw, hashes, _TERM, counts)
     spans = Spans(*np.hstack([entities, terms]))
     shown_as = np.append(entities.kinds, flattened(batch["kinds"])[0][which])
 

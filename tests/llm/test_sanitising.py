@@ -87,6 +87,26 @@ def test_a_term_that_gives_an_address_away_is_hidden_everywhere(docs):
     ]
 
 
+@pytest.mark.parametrize("reach", [3, 0])
+def test_a_name_seen_once_is_hidden_only_beside_its_address(docs, reach):
+    texts = [
+        "Farflung and then please write to Zorvath Quillon at zq@example.org today, says Quillon",
+        "please write to Zorvath today",
+        "write to us at us@example.org today",
+    ]
+    texts += [f"and then please write to us at {prose(n, 2)} today, says" for n in range(600)]
+    policy = Policy(max_disclosure=0.85, companion_reach=reach)
+    given = docs(numbered(texts) + numbered(["a@example.org", "b@example.org"], doc_id=None))
+    found = dict(values(sanitising.sanitise(given.coalesce(1), policy), "doc_id", "sanitised_text"))
+    names = ("[email] [email]", "[email]") if reach else ("Zorvath Quillon", "Quillon")
+    assert [found[n] for n in range(len(texts))] == [
+        f"Farflung and then please write to {names[0]} at [email] today, says {names[1]}",
+        texts[1],
+        "write to us at [email] today",
+        *texts[3:],
+    ]
+
+
 def test_text_is_removed_where_even_its_kind_would_tell(docs):
     texts = [f"{prose(n, 3)} has Glimpox takes fizzol" for n in range(5)]
     texts += [f"{prose(n, 3)} has tea takes sugar" for n in range(5, 60)]
