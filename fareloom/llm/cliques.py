@@ -6,14 +6,12 @@ overlap that a link needs, any two of them link. This holds whatever the core is
 one only leaves more sets to the search.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.llm.corpus import settle
 from fareloom.scale.lookup import join_lookup
 
-_MEMBER = ("set_id", "n_docs", "load")
-
 
 def find_cliques(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """Each set in a clique, with that clique's ``root`` and ``clique_load``, and its ``n_links``.
@@ -22,15 +20,17 @@ def find_cliques(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     and, for large families only, ``family_size``. The root is the clique's smallest ``set_id``, and
     ``n_links`` counts the documents of its other sets. A set is in one clique at most.
     """
-    postings = sets.select(*_MEMBER, "size", F.explode("shingles").alias("shingle"))
-    sure_overlap = 2 * F.col("count") - F.col("n_core")
+    owners = settle(_core_shingles(sets), folder)
+    # A core is less than twice the size of its family's average set.
+    cores = settle(owners.groupBy("core").agg(F.collect_list("shingle").alias("held")), folder)
+    # A close member consists mostly of its core, so its middle shingle says which one to try.
+    probed = sets.withColumn("shingle", F.get("shingles", F.shiftright(F.size("shingles"), 1)))
+    tried = join_lookup(probed, owners, ["shingle"], "inner", ["set_id"])
+    sure_overlap = 2 * F.size(F.array_intersect("shingles", "held")).cast("long") - F.size("held")
     members = (
-        join_lookup(postings, settle(_cores(sets), folder), ["shingle"], "inner", ["set_id"])
-        .groupBy(*_MEMBER, "size", "core", "n_core")
-        .count()
-        .where(100 * sure_overlap >= percent * (2 * F.col("size") - sure_overlap))
-        .groupBy(*_MEMBER)
-        .agg(F.min("core").alias("core"))
+        join_lookup(tried, cores, ["core"], "inner", ["set_id"])
+        .where((100 + percent) * sure_overlap >= 2 * percent * F.col("size"))
+        .select("set_id", "n_docs", "load", "core")
     )
     members = settle(members, folder)
     cliques = members.groupBy("core").agg(
@@ -43,8 +43,8 @@ def find_cliques(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     return settle(members.select("set_id", "root", "clique_load", n_links), folder)
 
 
-def _cores(sets: DataFrame) -> DataFrame:
-    """Each ``shingle`` of a ``core``, and ``n_core``, which is below twice the size of a set.
+def _core_shingles(sets: DataFrame) -> DataFrame:
+    """Each ``shingle`` that most of a large family hold, with the ``core`` that it belongs to.
 
     A shingle goes only to the family that holds it most often. Offshoots of one text therefore
     share a core, and a passage common to many families does not multiply rows.
@@ -57,5 +57,4 @@ def _cores(sets: DataFrame) -> DataFrame:
         .where(2 * F.col("count") > F.col("family_size"))
         .groupBy("shingle")
         .agg(F.max(F.struct("count", "family"))["family"].alias("core"))
-        .withColumn("n_core", F.count("*").over(Window.partitionBy("core")))
     )
