@@ -159,7 +159,8 @@ def measure_disclosure(rows: DataFrame, policy: Policy, folder: str) -> Disclosu
     pairs = join_lookup(pairs, entities, ["kind", "entity"], "inner", ["term"])
     pairs = join_lookup(pairs, terms, ["term"], "left", ["entity"]).fillna({"n_term": 1})
     n_apart = F.col("n_term") - F.col("n_together")
-    given_term = F.col("n_contexts") / (F.col("n_contexts") + n_apart)
+    # Spark infers variants of this from equalities in a filter, and their divisor may be zero.
+    given_term = F.try_divide("n_contexts", F.col("n_contexts") + n_apart)
     pairs = settle(pairs.where(discloses(given_term)), folder)
     revealing = pairs.where(attested).groupBy("term").agg(F.min("kind").alias("kind"))
 
