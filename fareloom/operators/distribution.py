@@ -13,7 +13,6 @@ from fareloom.functions.money import to_cents
 from fareloom.operators.history import bookable, with_any_price
 from fareloom.scale.lookup import join_lookup
 from fareloom.scale.ordered import with_cumulative
-from fareloom.scale.sizing import reusable
 from fareloom.sources.schemas import SERIES
 
 
@@ -26,7 +25,7 @@ def fare_percentiles(
     fares: DataFrame, keys: Sequence[str] = SERIES, percents: Sequence[int] = (10, 25, 50, 75, 90)
 ) -> DataFrame:
     """Per group, the lowest observed price that covers each percentage of its prices."""
-    ranked = with_cumulative(reusable(price_counts(fares, keys)), "n", keys, "price_total")
+    ranked = with_cumulative(price_counts(fares, keys), "n", keys, "price_total")
     picks = []
     for percent in percents:
         covers = F.col("so_far") * 100 >= F.col("in_all") * percent
