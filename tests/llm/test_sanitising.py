@@ -107,6 +107,13 @@ def test_a_name_seen_once_is_hidden_only_beside_its_address(docs, reach):
     ]
 
 
+def test_an_address_in_two_settings_has_no_companions(docs):
+    texts = ["Zorvath zq@example.org", "Quillon zq@example.org"]
+    texts += [f"u{n}@example.org" for n in range(300)]
+    found = sanitising.sanitise(docs(numbered(texts))).where("doc_id < 2")
+    assert values(found, "sanitised_text") == ["Quillon [email]", "Zorvath [email]"]
+
+
 def test_text_is_removed_where_even_its_kind_would_tell(docs):
     texts = [f"{prose(n, 3)} has Glimpox takes fizzol" for n in range(5)]
     texts += [f"{prose(n, 3)} has tea takes sugar" for n in range(5, 60)]
