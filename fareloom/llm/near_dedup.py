@@ -57,6 +57,8 @@ from fareloom.sources.folders import temporary_folder
 
 # The usual number of shingles that a task indexes, and that it takes from visiting sets.
 SHARD_SHINGLES = 100_000
+# The shards that hold a shingle are listed in rows of about this many at most.
+LISTED_SHARDS = 4096
 
 _TRAVELLER = ("set_id", "home", "load")
 
@@ -156,7 +158,7 @@ def find_near_copies(
 
         hopeful = _sets_sharing_enough(rows, sets, similarity, folder)
         ordered = _rarest_first(hopeful, similarity, folder)
-        shards = _Shards(_sharded(ordered, folder), similarity, folder)
+        shards = _sharded(ordered, similarity, folder)
         linked = shards.all_links() if count_links else shards.components()
 
         verdicts = settle(_verdicts(sets, linked, folder), folder)
@@ -236,7 +238,7 @@ def _rarest_first(sets: DataFrame, similarity: Similarity, folder: str) -> DataF
     return settle(ordered.where(F.col("n_prefix") > 0), folder)
 
 
-def _sharded(sets: DataFrame, folder: str) -> DataFrame:
+def _sharded(sets: DataFrame, similarity: Similarity, folder: str) -> "_Shards":
     """Give each set a home ``shard`` by its least shingle; a large family gets several."""
     cores = sets.sparkSession.sparkContext.defaultParallelism
     n_shards = max(cores, math.ceil(_total(sets, F.size("shingles")) / SHARD_SHINGLES))
@@ -250,7 +252,8 @@ def _sharded(sets: DataFrame, folder: str) -> DataFrame:
     sharded = sets.join(broadcast_if_few(large_families, n_shards), "family", "left").withColumn(
         "shard", F.pmod(F.xxhash64("family", part), F.lit(n_shards))
     )
-    return settle(sharded.drop("n_parts"), folder)
+    sharded = settle(sharded.drop("n_parts"), folder)
+    return _Shards(sharded, math.ceil(n_shards / LISTED_SHARDS), similarity, folder)
 
 
 def _n_shards(load: Column) -> Column:
@@ -272,10 +275,12 @@ def _prefixes(sets: DataFrame, *more: Column) -> DataFrame:
 class _Shards:
     """Sets with a home shard, and the two ways of searching them.
 
-    A negative shard holds members of one clique, which need no search among themselves.
+    A negative shard holds members of one clique, which need no search among themselves. Shards are
+    dealt to ``n_zones``, and no row lists those of more than one zone.
     """
 
     sets: DataFrame
+    n_zones: int
     similarity: Similarity
     folder: str
 
@@ -320,9 +325,8 @@ class _Shards:
             .select("shingle", "largest")
         )
         prefixes = settle(self._joined(prefixes, contested), self.folder)
-        holders = prefixes.groupBy("shingle").agg(F.collect_set("home").alias("shards"))
         outsiders = prefixes.where(F.col("root") != F.col("largest"))
-        further = self._search(self._visits(outsiders, holders), at_home=False)
+        further = self._search(self._visits(outsiders, self._holders(prefixes)), at_home=False)
         if not further.isEmpty():
             roots = self._roots(roots.unionByName(further.drop("n_links")))
         return roots.withColumn("n_links", F.lit(0))
@@ -353,10 +357,15 @@ class _Shards:
     def _visits_downwards(self, sets: DataFrame) -> DataFrame:
         """For each set, the shards below its home in which it may have a partner."""
         prefixes = _prefixes(sets)
-        holders = prefixes.groupBy("shingle").agg(F.collect_set("home").alias("shards"))
-        visits = self._visits(prefixes, holders.where(F.size("shards") > 1))
+        may_be_elsewhere = (F.size("shards") > 1) | F.lit(self.n_zones > 1)
+        visits = self._visits(prefixes, self._holders(prefixes).where(may_be_elsewhere))
         return visits.where(F.col("shard") < F.col("home"))
 
+    def _holders(self, prefixes: DataFrame) -> DataFrame:
+        """For each of these prefix shingles and each ``zone``, the ``shards`` that hold it."""
+        zone = F.pmod("home", F.lit(self.n_zones)).alias("zone")
+        return prefixes.groupBy("shingle", zone).agg(F.collect_set("home").alias("shards"))
+
     def _joined(self, prefixes: DataFrame, by_shingle: DataFrame) -> DataFrame:
         by_shingle = settle(by_shingle, self.folder)
         return join_lookup(prefixes, by_shingle, ["shingle"], "inner", ["set_id"])
@@ -365,7 +374,7 @@ class _Shards:
         """For each set, the other shards that hold one of these prefix shingles."""
         return (
             self._joined(prefixes, holders.withColumn("shards", F.sort_array("shards")))
-            .groupBy(*_TRAVELLER)
+            .groupBy(*_TRAVELLER, "zone")
             .agg(F.array_distinct(F.flatten(F.collect_set("shards"))).alias("shards"))
             .withColumn("shard", F.explode("shards"))
             .where(F.col("shard") != F.col("home"))

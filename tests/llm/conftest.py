@@ -23,6 +23,7 @@ def in_small_parts(monkeypatch, as_if_large):
     monkeypatch.setattr(corpus, "MAX_SPREAD_BYTES", 0)
     monkeypatch.setattr(exchange, "BUCKET_ENTRIES", 2000)
     monkeypatch.setattr(lm_scoring, "MAX_FREQUENT_WORDS", 2000)
+    monkeypatch.setattr(near_dedup, "LISTED_SHARDS", 5)
     monkeypatch.setattr(near_dedup, "SHARD_SHINGLES", 500)
     monkeypatch.setattr(packing, "GROUP_PIECES", 100)
     monkeypatch.setattr(sanitising, "SCREEN_BITS", 64)
