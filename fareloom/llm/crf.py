@@ -15,6 +15,8 @@ from fareloom.llm.batches import bounds_of, ranges
 MAX_STEPS = 150
 # The steps from which the optimiser estimates curvature.
 HISTORY = 12
+# Chains up to this length are swept side by side, an item at a time; longer ones by doubling.
+SWEPT_ITEMS = 256
 
 
 class Chains:
@@ -25,7 +27,10 @@ class Chains:
         from_start = ranges(0, counts)
         from_end = np.repeat(counts, counts) - 1 - from_start
         self.has_next = from_end > 0
-        self.sweeps = {1: _by_distance(from_start), -1: _by_distance(from_end)}
+        is_long = np.repeat(counts > SWEPT_ITEMS, counts)
+        short, self.long = np.flatnonzero(~is_long), np.flatnonzero(is_long)
+        self.distances = {1: from_start, -1: from_end}
+        self.sweeps = {way: _by_distance(short, each) for way, each in self.distances.items()}
 
     def beliefs(self, evidence: np.ndarray, coupling: float, direction: int) -> np.ndarray:
         """Each item's log-odds given itself and all items before it, or after it for -1."""
@@ -33,6 +38,8 @@ class Chains:
         for items in self.sweeps[direction][1:]:
             passed = beliefs[items - direction]
             beliefs[items] += np.logaddexp(passed + coupling, 0) - np.logaddexp(passed, coupling)
+        if len(items := self.long[::direction]):
+            beliefs[items] = _doubled(beliefs[items], self.distances[direction][items], coupling)
         return beliefs
 
 
@@ -44,7 +51,11 @@ class Field(NamedTuple):
 
     def marginals(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each item's probability of label 1, given its whole chain."""
-        chains, evidence = Chains(bounds), features @ self.weights
+        return self.marginals_from(features @ self.weights, bounds)
+
+    def marginals_from(self, evidence: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The same from features that have already been weighed."""
+        chains = Chains(bounds)
         forward, backward = (chains.beliefs(evidence, self.coupling, way) for way in (1, -1))
         return _sigmoid(forward + backward - evidence)
 
@@ -83,8 +94,25 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _by_distance(distances: np.ndarray) -> list[np.ndarray]:
-    return np.split(np.argsort(distances, kind="stable"), bounds_of(np.bincount(distances))[1:-1])
+def _by_distance(items: np.ndarray, distances: np.ndarray) -> list[np.ndarray]:
+    nearest_first = items[np.argsort(distances[items], kind="stable")]
+    return np.split(nearest_first, bounds_of(np.bincount(distances[items]))[1:-1])
+
+
+def _doubled(evidence: np.ndarray, distances: np.ndarray, coupling: float) -> np.ndarray:
+    """The beliefs along consecutive chains, in as many steps as the longest has binary digits.
+
+    ``paths[a, b]`` is the log weight of all labellings of the stretch that ends at an item, if the
+    label before it is ``a`` and its last is ``b``. Each step joins two stretches. A chain's first
+    item ignores the label before it, so nothing passes from one chain to the next.
+    """
+    paths = np.eye(2)[:, :, None] * (coupling * (distances > 0))
+    paths[:, 1] += evidence
+    for reach in 2 ** np.arange(int(distances.max()).bit_length()):
+        earlier, later = paths[:, :, :-reach], paths[:, :, reach:]
+        joined = np.logaddexp(earlier[:, :1] + later[0], earlier[:, 1:] + later[1])
+        later[:] = joined - joined[0, 0]
+    return paths[0, 1] - paths[0, 0]
 
 
 def _minimise(

@@ -32,6 +32,8 @@ _KIND_OF_BYTE = np.array(
 )
 # Word counts at which a line or a document may start to look different.
 _WORD_STEPS = np.array([2, 4, 8, 16, 32, 64])
+# The lines whose features and those of their neighbours are in memory together while scoring.
+BLOCK_LINES = 2**13
 
 
 class Lines(NamedTuple):
@@ -46,12 +48,21 @@ class Lines(NamedTuple):
         """Features of each line and of its place in the document."""
         return np.hstack([self.own, self.setting])
 
-    def with_neighbours(self) -> np.ndarray:
+    def with_neighbours(self, block: slice = slice(None)) -> np.ndarray:
         """The same, and how the lines before and after it differ from it."""
-        counts, here = np.diff(self.bounds), np.arange(len(self.own))
-        before = np.maximum(here - 1, np.repeat(self.bounds[:-1], counts))
-        after = np.minimum(here + 1, np.repeat(self.bounds[1:], counts) - 1)
-        return np.hstack([self.alone(), self.own[before] - self.own, self.own[after] - self.own])
+        here, own = np.arange(*block.indices(len(self.own))), self.own[block]
+        next_text = np.searchsorted(self.bounds, here, side="right")
+        before = np.maximum(here - 1, self.bounds[next_text - 1])
+        after = np.minimum(here + 1, self.bounds[next_text] - 1)
+        return np.hstack([own, self.setting[block], self.own[before] - own, self.own[after] - own])
+
+    def weighed(self, weights: np.ndarray) -> np.ndarray:
+        """The product of ``with_neighbours`` and some weights, worked out block by block."""
+        totals = np.empty(len(self.own))
+        for first in range(0, len(totals), BLOCK_LINES):
+            block = slice(first, first + BLOCK_LINES)
+            totals[block] = self.with_neighbours(block) @ weights
+        return totals
 
 
 def describe_lines(column: pa.Array) -> Lines:

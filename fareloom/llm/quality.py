@@ -6,7 +6,6 @@ is fitted on the labels so corrected, and so learns how often quality changes fr
 Last, a logistic curve learns how large the good share must be for the document to count as good.
 """
 
-from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,7 @@ from fareloom.llm.batches import (
     segment_sums,
     small_batches,
 )
-from fareloom.llm.corpus import bounded_sample, doc_id, on_all_cores, settle, texts
+from fareloom.llm.corpus import bounded_sample, doc_id, on_all_cores, settle, text_or_empty, texts
 from fareloom.llm.crf import Field, fit_field
 from fareloom.llm.line_features import Lines, describe_lines
 from fareloom.sources.folders import temporary_folder
@@ -113,18 +112,24 @@ def score_quality(docs: DataFrame, model: Classifier, threshold: float = THRESHO
 
 
 def drop_rejected(docs: DataFrame, model: Classifier, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that ``score_quality`` accepts, unchanged and with all their columns."""
+    """The rows that ``score_quality`` accepts, unchanged and with all their columns.
 
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, ["text"], BATCH_BYTES):
-            yield batch.filter(_judge(model, batch["text"].fill_null(""))["score"] >= threshold)
+    Only the text goes to Python, so the other columns may have any name and type.
+    """
+
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
+        batches = small_batches([pa.record_batch({"text": column})], ["text"], BATCH_BYTES)
+        scores = [_judge(model, batch["text"])["score"] for batch in batches]
+        return pa.array(np.concatenate([np.zeros(0), *scores]))
 
-    return on_all_cores(docs).mapInArrow(task, docs.schema)
+    # Spark would move a deterministic filter in front of the step that spreads the work.
+    return on_all_cores(docs).where(score.asNondeterministic()(text_or_empty()) >= threshold)
 
 
 def _judge(model: Classifier, column: pa.Array) -> Columns:
     lines = describe_lines(column)
-    marginals = model.field.marginals(lines.with_neighbours(), lines.bounds)
+    marginals = model.field.marginals_from(lines.weighed(model.field.weights), lines.bounds)
     shares = _weighted_mean(marginals, lines)
     scores = model.curve.marginals(_curve_terms(shares), np.arange(len(shares) + 1))
     return {

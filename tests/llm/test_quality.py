@@ -5,9 +5,11 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from fareloom.llm import crf, plans, quality
+from fareloom.llm import crf, line_features, plans, quality
 from fareloom.llm.corpus import read_documents, read_labels
 from tests.builders import values
 from tests.llm.corpora import numbered, odd_rows
@@ -22,7 +24,9 @@ def sentence(seed, mark=""):
     return " ".join(word + mark for word in words).capitalize() + "."
 
 
-def test_marginals_likelihood_and_gradient_match_enumeration():
+@pytest.mark.parametrize("swept_items", [0, 2, 100])
+def test_marginals_likelihood_and_gradient_match_enumeration(monkeypatch, swept_items):
+    monkeypatch.setattr(crf, "SWEPT_ITEMS", swept_items)
     random, bounds = np.random.default_rng(0), np.array([0, 1, 1, 5, 7])
     features, point = random.normal(size=(7, 3)), random.normal(size=4)
     labellings = np.array(list(product([0, 1], repeat=7)))
@@ -37,6 +41,24 @@ def test_marginals_likelihood_and_gradient_match_enumeration():
     assert gradient == pytest.approx(chances @ totals - totals[45])
 
 
+@pytest.mark.parametrize("coupling", [-3, 0, 12])
+def test_doubling_gives_the_marginals_of_a_sweep_on_long_chains(monkeypatch, coupling):
+    bounds, field = np.array([0, 257, 260, 772, 6000]), crf.Field(np.ones(1), coupling)
+    evidence = np.random.default_rng(1).normal(0, 5, bounds[-1])
+    doubled = field.marginals_from(evidence, bounds)
+    monkeypatch.setattr(crf, "SWEPT_ITEMS", bounds[-1])
+    assert doubled == pytest.approx(field.marginals_from(evidence, bounds), abs=1e-9)
+
+
+def test_neighbours_reach_across_blocks_but_not_across_texts(monkeypatch):
+    monkeypatch.setattr(line_features, "BLOCK_LINES", 3)
+    texts = ["\n".join(map(sentence, range(n, 2 * n))) for n in (1, 0, 7, 2, 0)]
+    apart = [line_features.describe_lines(pa.array([text])).with_neighbours() for text in texts]
+    weights = np.random.default_rng(2).normal(size=apart[0].shape[1])
+    together = line_features.describe_lines(pa.array(texts)).weighed(weights)
+    assert together == pytest.approx(np.vstack(apart) @ weights)
+
+
 def test_held_out_labels_are_predicted(spark, sample_folder):
     scored = plans.document_quality(spark, sample_folder).toPandas()
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= 0.3)).all()
@@ -64,7 +86,7 @@ def test_single_lines_are_judged_from_labels_of_whole_documents(spark, docs):
 
 def test_odd_rows_and_labels_are_scored_and_filtered_alike(spark, docs):
     labels = [(-7, 1), (-7, 1), (None, 0), (-100, 1), (-104, 0), (-106, 0), (-105, None), (5, 7)]
-    given = docs(odd_rows())
+    given = docs(odd_rows()).withColumn("not_for_arrow", F.expr("INTERVAL 1 YEAR"))
     model = quality.train_classifier(given, spark.createDataFrame(labels, LABELS))
     scored = values(quality.score_quality(given, model), "doc_id", "score", "predicted")
     assert len(scored) == len(odd_rows()) and all(0 <= row[1] <= 1 for row in scored)
