@@ -55,11 +55,14 @@ def fingerprint_texts(rows: DataFrame, columns: Mapping[str, str] | None = None)
 
     Equal texts get equal fingerprints, null counts as empty, and long texts are parsed whole. Every
     row is kept, repeated or not, and so are other columns, unless they have one of the new names.
+    They may be of any type that Arrow can carry.
     """
     columns = dict(columns or {"text": "fingerprint"})
     filled = {new: F.coalesce(F.col(old).cast("string"), F.lit("")) for old, new in columns.items()}
     rows = rows.withColumns(filled).drop(*(columns.keys() - filled.keys()))
-    names = list(filled)
+    # Columns travel under their positions, since Spark would read a dot in a name as a path.
+    numbered = rows.toDF(*(f"c{at}" for at in range(len(rows.columns))))
+    names = [numbered.columns[rows.columns.index(name)] for name in filled]
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, names, BATCH_BYTES // 2):
@@ -70,7 +73,7 @@ def fingerprint_texts(rows: DataFrame, columns: Mapping[str, str] | None = None)
                 batch = batch.set_column(at, name, found.slice(number * len(batch), len(batch)))
             yield batch
 
-    return rows.mapInArrow(task, rows.schema)
+    return numbered.mapInArrow(task, numbered.schema).toDF(*rows.columns)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
