@@ -42,6 +42,11 @@ def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(doc_id(), text_or_empty().alias("text"), *more)
 
 
+def decodable_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
+    """The same for work on characters: bytes that are not valid UTF-8 become U+FFFD."""
+    return texts(docs, *more).withColumn("text", F.make_valid_utf8("text"))
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of the id's digits leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

@@ -25,7 +25,7 @@ from fareloom.llm.batches import (
     segment_numbers,
     segment_sums,
 )
-from fareloom.llm.corpus import bounded_sample, on_all_cores, texts
+from fareloom.llm.corpus import bounded_sample, decodable_texts, on_all_cores
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -33,6 +33,8 @@ LETTER = r"\p{L}"
 MAX_SUBWORD_BYTES = 5
 # One training document in this many is set aside for calibration.
 CALIBRATION_STRIDE = 5
+# The subwords of this many bytes are in memory together, however long a text is.
+BLOCK_BYTES = 2**18
 
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
@@ -87,7 +89,7 @@ def train_identifier(docs: DataFrame, training: Training = Training()) -> Langua
     Rows with a null ``lang`` or without a letter are left out. Without any row, the model knows
     only ``und``.
     """
-    rows = texts(docs, F.col("lang").cast("string"))
+    rows = decodable_texts(docs, F.col("lang").cast("string"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     cost = F.octet_length("text")
     sample = bounded_sample(rows, cost, training.max_docs, training.max_bytes, per="lang")
@@ -100,7 +102,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text or one without a letter is ``und`` with score 0. Any other gets the likeliest
     learned language, the first by name in a tie, and ``accepted`` says whether to rely on it. Texts
     are read whole, rows with null or repeated ids are treated like any other, further columns are
-    ignored, and an empty table gives no rows.
+    ignored, and an empty table gives no rows. Bytes that are not valid UTF-8 count as U+FFFD.
     """
     vectors = docs.sparkSession.sparkContext.broadcast(model.vectors)
     light = model._replace(vectors=None)
@@ -110,7 +112,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return {"doc_id": batch["doc_id"], **answers}
 
     columns = "doc_id long, lang_pred string, score double, accepted boolean"
-    return map_texts(on_all_cores(texts(docs)), kernel, columns)
+    return map_texts(on_all_cores(decodable_texts(docs)), kernel, columns)
 
 
 def predict(model: LanguageModel, column: pa.Array) -> Columns:
@@ -146,16 +148,24 @@ def fit_identifier(sample: pa.Table, training: Training) -> LanguageModel:
 
 
 def _subwords(column: pa.Array, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the bucket of the subword at every byte (0 for none), and text bounds."""
+    """Per block and length, the bucket of the subword at each byte (or 0), and text bounds."""
     lowered = pc.utf8_lower(column.cast(pa.string()))
     data, bounds = Texts.of(pc.binary_join_element_wise("", lowered, "", " "))
     data = np.append(data, np.zeros(MAX_SUBWORD_BYTES, np.uint8))
-    in_word = is_ascii_letter(data) | (data >= 128)
-    symbols, size = (data * in_word).astype(np.uint32) + np.uint32(1), bounds[-1]
+    for first in range(0, bounds[-1], BLOCK_BYTES):
+        block = data[first : first + BLOCK_BYTES + MAX_SUBWORD_BYTES]
+        for buckets in _buckets(block, bucket_bits):
+            yield buckets, np.clip(bounds - first, 0, len(buckets))
+
+
+def _buckets(data: np.ndarray, bucket_bits: int) -> Iterator[np.ndarray]:
+    """For each length, the buckets of the subwords that start before the block's overlap."""
+    in_word, size = is_ascii_letter(data) | (data >= 128), len(data) - MAX_SUBWORD_BYTES
+    symbols = (data * in_word).astype(np.uint32) + np.uint32(1)
     hashes, unbroken = symbols[:size] * _HASH_FACTOR, in_word[:size] | in_word[1 : size + 1]
     for last in range(1, MAX_SUBWORD_BYTES):
         hashes = ((hashes ^ (hashes >> np.uint32(15))) + symbols[last : size + last]) * _HASH_FACTOR
-        yield (hashes >> np.uint32(32 - bucket_bits)) * unbroken, bounds
+        yield (hashes >> np.uint32(32 - bucket_bits)) * unbroken
         unbroken = unbroken & in_word[last : size + last]
 
 
@@ -180,7 +190,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def _bags(column: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that some texts use, and the matrix that averages them for each text."""
     buckets, bounds = zip(*_subwords(column, bucket_bits))
-    rows = np.tile(segment_numbers(np.diff(bounds[0])), len(buckets))
+    rows = np.concatenate([segment_numbers(np.diff(each)) for each in bounds])
     buckets = np.concatenate(buckets)
     coded = pa.array(buckets[buckets > 0]).dictionary_encode()
     used = coded.dictionary.to_numpy()

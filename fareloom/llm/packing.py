@@ -24,7 +24,7 @@ from fareloom.llm.batches import (
     stream_texts,
 )
 from fareloom.llm.bin_packing import pack_sizes
-from fareloom.llm.corpus import on_all_cores, settle, texts
+from fareloom.llm.corpus import decodable_texts, on_all_cores, settle
 from fareloom.llm.tokens import CachingEncoder, Encoder, splits_at_words
 from fareloom.sources.schemas import LONG, record
 
@@ -46,7 +46,8 @@ def cut_pieces(
     ``ids`` holds them as little-endian 32-bit integers. Only a document longer than ``capacity`` is
     cut, and only its first piece may be shorter. A null or empty text gives the end id alone.
     Repeated rows, as from several epochs, each give their pieces, and so do rows with a null id.
-    Other columns are ignored. The tokenizer is by default a file in ``$TOKENIZER_DIR``.
+    Bytes that are not valid UTF-8 count as U+FFFD, and other columns are ignored. The tokenizer is
+    by default a file in ``$TOKENIZER_DIR``.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     definition = Path(path).read_text(encoding="utf-8")
@@ -62,7 +63,7 @@ def cut_pieces(
             yield _pieces(batch["doc_id"], ids, counts + 1, capacity)
 
     columns = "doc_id long, piece int, start long, length long, ids binary"
-    return stream_texts(on_all_cores(texts(docs)), task, columns)
+    return stream_texts(on_all_cores(decodable_texts(docs)), task, columns)
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -17,10 +17,11 @@ SCHEMA = pa.schema(
         "n_chars": pa.int64(),
     }
 )
-# Names that the operators use for columns of their own.
+# Names that the operators use for columns of their own, and names that look like paths.
 CLASHING = (
     *("key", "bucket", "row", "row_key", "place", "size", "score", "content", "kept", "draw"),
     *("left", "taken", "held_out", "owner", "positions", "length", "sequence_id", "spans", "good"),
+    *("row.text", "text.raw"),
 )
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -64,6 +65,13 @@ def documents(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return table.withColumns({name: F.create_map(F.lit(1), F.lit(2)) for name in CLASHING})
 
 
+def broken_documents(spark: SparkSession) -> DataFrame:
+    """Two texts with bytes that are not valid UTF-8, damaged on purpose for the tests."""
+    rows = [(0, b"ab \xff cd\xc3", "xx"), (1, b"\x80", "xx")]
+    raw = spark.createDataFrame(rows, "doc_id long, text binary, lang string")
+    return raw.withColumn("text", F.col("text").cast("string"))
+
+
 def in_order(rows: list[tuple]) -> list[tuple]:
     """Tuples sorted as ``values`` sorts them."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])

@@ -10,7 +10,7 @@ import pytest
 from fareloom.llm import language_id, plans
 from fareloom.llm.language_id import Training
 from tests.builders import values
-from tests.llm.corpora import numbered, odd_rows
+from tests.llm.corpora import broken_documents, numbered, odd_rows
 
 # The syllables of three made-up languages. The first two share some.
 SYLLABLES = {"ka": "ka mi ro tu na se", "lo": "lo pe ro tu na vi", "жи": "жи ла до ре му"}
@@ -49,6 +49,20 @@ def test_an_unknown_script_is_rejected_and_the_whole_text_counts(model):
     assert found["accepted"].tolist() == [False, True] and found["lang_pred"][1] == "жи"
 
 
+def test_the_evidence_does_not_depend_on_where_blocks_are_cut(model, monkeypatch):
+    texts = pa.array([speech("ka", 1, 40), "", speech("жи", 2, 3), "a", speech("lo", 3, 90)])
+    whole = model.evidence(texts)
+    monkeypatch.setattr(language_id, "BLOCK_BYTES", 7)
+    for found, expected in zip(model.evidence(texts), whole):
+        assert found == pytest.approx(expected, abs=1e-4)
+
+
+def test_invalid_bytes_stop_neither_training_nor_prediction(spark):
+    given = broken_documents(spark)
+    found = language_id.identify_languages(given, language_id.train_identifier(given, QUICK))
+    assert values(found, "doc_id", "lang_pred") == [(0, "xx"), (1, "und")]
+
+
 def test_a_rare_language_gets_its_share_of_the_sample(docs):
     rows = numbered([speech("ka", n, 30) for n in range(300)], lang="ka")
     rows.append({"doc_id": 999, "text": speech("жи", 0, 30), "lang": "жи"})

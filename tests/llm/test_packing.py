@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from fareloom.llm import bin_packing, packing, plans, tokens
 from tests.builders import values
-from tests.llm.corpora import in_order, numbered, odd_rows, prose
+from tests.llm.corpora import broken_documents, in_order, numbered, odd_rows, prose
 
 
 @pytest.fixture(scope="module")
@@ -100,5 +100,10 @@ def test_odd_rows_come_back_from_their_sequences(docs, definition):
     assert max(map(len, sequences.values())) == 4 * 512
 
 
+def test_invalid_bytes_are_packed_as_replacement_characters(spark, definition):
+    expected = pieces_by_hand(definition, numbered(["ab \ufffd cd\ufffd", "\ufffd"]), 2048)
+    assert values(packing.cut_pieces(broken_documents(spark))) == expected
+
+
 def test_an_empty_table_needs_no_sequence(docs):
     assert plans.packing_layout(docs([])).collect() == []
