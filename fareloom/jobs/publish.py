@@ -6,6 +6,7 @@ history.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +14,10 @@ from fareloom.jobs.maintain import daily_summary_table, refresh_daily_summary
 from fareloom.operators import dashboard, monitoring, reports
 from fareloom.operators.history import daily_totals
 from fareloom.operators.routes import RouteChoice
+from fareloom.scale.parallel import run_together
 from fareloom.settings import BASE_HORIZON
 from fareloom.sources import folders
-from fareloom.sources.commits import Publication
+from fareloom.sources.commits import Publication, writes_of
 from fareloom.sources.tables import Tables, table_path
 
 DASHBOARD_LOG_ROWS = 100
@@ -67,7 +69,6 @@ def dashboard_refresh(
     routes, log = tables.routes, tables.fetch_log
     with _totals(tables, summary_folder) as history, publication.edition() as pending:
         panels = dashboard.price_panels(history, routes)
-        _write_panels(panels, pending)
         others = {
             "network_kpis": dashboard.network_kpis(history),
             "demand_ranking": dashboard.demand_ranking(dashboard.region_summary(history, routes)),
@@ -75,8 +76,7 @@ def dashboard_refresh(
             "fetch_health": monitoring.fetch_health(log, DASHBOARD_LOG_ROWS),
             "recent_fetch_log": monitoring.recent_fetch_log(log, DASHBOARD_LOG_ROWS),
         }
-        for name, rows in others.items():
-            rows.write.parquet(table_path(pending, name))
+        run_together(spark, [partial(_write_panels, panels, pending), *writes_of(others, pending)])
     written = dict.fromkeys(dashboard.PANELS, panels.drop("panel")) | others
     return {name: publication.read(name, rows.schema) for name, rows in written.items()}
 
@@ -84,7 +84,7 @@ def dashboard_refresh(
 def _write_panels(panels: DataFrame, folder: str) -> None:
     """Write all panels in one pass, and make each a table, even if it has no rows."""
     spark = panels.sparkSession
-    panels.write.parquet(folder, partitionBy="panel")
+    panels.write.parquet(folder, mode="append", partitionBy="panel")
     for name in dashboard.PANELS:
         if folders.exists(spark, part := f"{folder}/panel={name}"):
             folders.rename(spark, part, table_path(folder, name))

@@ -9,11 +9,13 @@ streaming checkpoints do.
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareloom.scale.parallel import run_together
 from fareloom.scale.sizing import clustered_by
 from fareloom.sources import folders
 from fareloom.sources.schemas import COMMIT, FIRST_COMMIT, LONG, record
@@ -26,6 +28,11 @@ def added_after(number: int) -> Column:
     return (F.col(COMMIT) > number) & (first.isNull() | (first > number))
 
 
+def writes_of(tables: Mapping[str, DataFrame], folder: str) -> list[Callable[[], None]]:
+    """For ``run_together``: an action per table that writes it into a new data folder."""
+    return [partial(rows.write.parquet, table_path(folder, name)) for name, rows in tables.items()]
+
+
 @dataclass(frozen=True)
 class Publication:
     """Tables that are replaced together. The folder ``current`` holds one edition of them."""
@@ -59,8 +66,7 @@ class Publication:
     def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write the tables as a new edition, and return them as read back."""
         with self.edition() as pending:
-            for name, rows in tables.items():
-                rows.write.parquet(table_path(pending, name))
+            run_together(self.spark, writes_of(tables, pending))
         return {name: self.read(name, rows.schema) for name, rows in tables.items()}
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:

@@ -1,10 +1,14 @@
 """The skew helpers give the results of plain joins and windows, and really split a hot key."""
 
+import time
+from threading import Barrier
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fareloom.scale import lookup, ordered
+from fareloom.scale.parallel import run_together
 from tests.builders import values
 
 N_ROWS = 900
@@ -86,3 +90,24 @@ def test_a_hot_key_is_shared_among_tasks(spark, rows):
         ordered.with_trailing(rows, {"out": F.max("id")}, ["key"], "id", 3),
     ):
         assert largest_task(result) < N_ROWS / 4
+
+
+def test_actions_overlap_keep_the_job_group_and_all_end_before_a_failure_is_raised(spark):
+    context, both_running, groups = spark.sparkContext, Barrier(2, timeout=60), []
+
+    def failing():
+        both_running.wait()
+        raise OSError("no space left")
+
+    def slow():
+        both_running.wait()
+        time.sleep(0.2)
+        groups.append(context.getLocalProperty("spark.jobGroup.id"))
+
+    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        with pytest.raises(OSError, match="no space left"):
+            run_together(spark, [failing, slow])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert groups == ["nightly"]
