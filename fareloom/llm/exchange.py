@@ -4,10 +4,13 @@ Entries travel as raw bytes, one row per batch and bucket, since a row for each
 times the size of the corpus. They go to their key's bucket, and those that meet their like there go
 on to their owner's. A key that a task has seen repeat needs no such meeting: one witness goes to
 its bucket and its entries take any other way, so no bucket fills up with a frequent key.
+
+A very large corpus has more buckets than a batch has entries. Its rows stay full by a stop at a
+relay, which gathers the entries of many batches for a few of the buckets.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -30,6 +33,8 @@ from fareloom.llm.batches import (
 
 # The usual number of entries in a bucket, which a task holds in memory.
 BUCKET_ENTRIES = 750_000
+# Entries go straight to their bucket if there are at most this many, and otherwise by a relay.
+MAX_DIRECT_BUCKETS = 2**15
 # The repeated keys that a task remembers.
 MEMORY_SLOTS = 2**18
 
@@ -48,6 +53,45 @@ class Entries(NamedTuple):
     records: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Grid:
+    """Buckets in lines of ``width``. If that is over 1, there is a relay for each bucket.
+
+    A sender has one parcel for each line, which goes to the relay in the sender's own column. That
+    has one for each bucket of its line. Relays thus hold as many entries as buckets do.
+    """
+
+    n_buckets: int
+    width: int
+
+    def columns(self, *contents: str) -> str:
+        """The columns of the ``parcels`` with these contents."""
+        return _parcel_columns([*contents, "places"] if self.width > 1 else contents)
+
+    def parcels(self, routes: np.ndarray, sender: int, **contents: np.ndarray) -> Columns:
+        """The rows that take entries to the buckets of their routes."""
+        buckets = routes % self.n_buckets
+        if self.width == 1:
+            return _parcels(buckets, **contents)
+        places, column = buckets % self.width, mix(np.array([sender], np.uint64)) % self.width
+        return _parcels(buckets - places + column, **contents, places=places.astype(np.uint16))
+
+    def received(
+        self, parcels: DataFrame, kernel: Callable[[pa.Table], Columns], columns: str
+    ) -> DataFrame:
+        """Apply a kernel to all that was sent to each bucket."""
+        if self.width > 1:
+            contents = parcels.drop("bucket", "places").columns
+            forward = partial(self._forward, contents)
+            parcels = map_groups(parcels, ["bucket"], forward, _parcel_columns(contents))
+        return map_groups(parcels, ["bucket"], kernel, columns)
+
+    def _forward(self, contents: list[str], relay: pa.Table) -> Columns:
+        places = _unpack(relay, "places", np.uint16).astype(np.int64)
+        raw = {name: _unpack(relay, name, np.uint8).reshape(len(places), -1) for name in contents}
+        return _parcels(relay["bucket"][0].as_py() // self.width * self.width + places, **raw)
+
+
 @dataclass(frozen=True)
 class Exchange:
     """A search for the entries that share their key with another.
@@ -73,27 +117,23 @@ class Exchange:
         """
         cores = rows.sparkSession.sparkContext.defaultParallelism
         n_buckets = max(cores, math.ceil(n_entries / BUCKET_ENTRIES))
+        grid = _Grid(n_buckets, math.isqrt(n_buckets) if n_buckets > MAX_DIRECT_BUCKETS else 1)
         sent = stream_texts(
             rows.sortWithinPartitions(identity),
-            partial(self._send_rows, identity, n_buckets),
-            "bucket long, keys binary, records binary",
-        )
-        met = map_groups(
-            sent,
-            ["bucket"],
-            partial(self._meet, n_buckets),
-            "bucket long, records binary, counts binary",
+            partial(self._send_rows, identity, grid),
+            grid.columns("keys", "records"),
         )
-        return map_groups(met, ["bucket"], self._deliver, self.columns)
+        met = grid.received(sent, partial(self._meet, grid), grid.columns("records", "counts"))
+        return grid.received(met, self._deliver, self.columns)
 
     def _send_rows(
-        self, identity: list[str], n_buckets: int, batches: Iterator[pa.RecordBatch]
+        self, identity: list[str], grid: _Grid, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[Columns]:
         if self.across_owners:
             batches = _without_copies(batches, identity)
-        return self._send(n_buckets, batches)
+        return self._send(grid, batches)
 
-    def _send(self, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def _send(self, grid: _Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         memory = np.ones(MEMORY_SLOTS, np.uint64)
         for turn, batch in enumerate(batches, TaskContext.get().partitionId() * 2**20):
             keys, routes, records = self.entries_of(batch)
@@ -109,15 +149,15 @@ class Exchange:
             known = np.flatnonzero(repeated | remembered)
             sent_keys[known], ways[known] = _KNOWN_TO_REPEAT, mix(np.array([turn], np.uint64))
             records = np.vstack([records, np.full_like(records[witnessed], _WITNESS)])
-            yield _parcels(ways % n_buckets, keys=sent_keys, records=records)
+            yield grid.parcels(ways, turn, keys=sent_keys, records=records)
 
-    def _meet(self, n_buckets: int, bucket: pa.Table) -> Columns:
+    def _meet(self, grid: _Grid, bucket: pa.Table) -> Columns:
         keys, records = _unpack(bucket, "keys", self.key_type), self._records(bucket)
         shared = self._in_company(keys, records[:, 0]) | (keys == _KNOWN_TO_REPEAT)
         records = records[shared & (records[:, -1] != _WITNESS)]
         records, counts = _tally(records, np.ones(len(records), np.int64))
-        owners_buckets = mix(records[:, 0].view(np.uint64)) % n_buckets
-        return _parcels(owners_buckets, records=records, counts=counts)
+        to_owners = mix(records[:, 0].view(np.uint64))
+        return grid.parcels(to_owners, bucket["bucket"][0].as_py(), records=records, counts=counts)
 
     def _deliver(self, bucket: pa.Table) -> Columns:
         return self.summarise(*_tally(self._records(bucket), _unpack(bucket, "counts", np.int64)))
@@ -158,6 +198,10 @@ def _tally(records: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return records[starts], segment_sums(counts[order], np.append(starts, len(order)))
 
 
+def _parcel_columns(contents: Sequence[str]) -> str:
+    return ", ".join(["bucket long", *(f"{name} binary" for name in contents)])
+
+
 def _parcels(buckets: np.ndarray, **columns: np.ndarray) -> Columns:
     narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
     order = np.argsort(narrow, kind="stable")

@@ -17,11 +17,12 @@ def docs(spark):
 
 @pytest.fixture
 def in_small_parts(monkeypatch, as_if_large):
-    """Makes a small corpus need many batches, buckets and shards, and no broadcast."""
+    """Makes a small corpus need many batches, buckets, relays and shards, and no broadcast."""
     monkeypatch.setattr(batches, "BATCH_BYTES", 3000)
     monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", -1)
     monkeypatch.setattr(corpus, "MAX_SPREAD_BYTES", 0)
     monkeypatch.setattr(exchange, "BUCKET_ENTRIES", 2000)
+    monkeypatch.setattr(exchange, "MAX_DIRECT_BUCKETS", 4)
     monkeypatch.setattr(lm_scoring, "MAX_FREQUENT_WORDS", 2000)
     monkeypatch.setattr(near_dedup, "LISTED_SHARDS", 5)
     monkeypatch.setattr(near_dedup, "SHARD_SHINGLES", 500)

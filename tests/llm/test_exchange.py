@@ -40,3 +40,10 @@ def test_a_task_sends_the_copies_of_a_text_once(sent):
     texts = [prose("copied", 20, 10**9)] * 3000 + [prose(n, 2, 10**9) for n in range(500)]
     parcels = sent(texts, replace(SEARCH, across_owners=True))
     assert len(np.frombuffer(b"".join(keys for _, keys in parcels), np.uint64)) == 20 + 2 * 500
+
+
+def test_a_batch_is_cut_into_few_parcels_however_many_buckets_there_are(sent, monkeypatch):
+    texts = [prose("one batch", 5000, 10**9)]
+    assert len(sent(texts)) == 8
+    monkeypatch.setattr(exchange, "MAX_DIRECT_BUCKETS", 50)
+    assert len(sent(texts)) == 50
