@@ -74,6 +74,14 @@ class Vocabulary(NamedTuple):
     unit_masses: np.ndarray
 
 
+class Model(NamedTuple):
+    """A trained model: the table of all word ``counts``, their summary, and the network."""
+
+    counts: DataFrame
+    vocabulary: Vocabulary
+    network: gru.Network
+
+
 def score_documents(
     docs: DataFrame, held_out: Column, training: Training = Training()
 ) -> DataFrame:
@@ -89,33 +97,26 @@ def score_documents(
     rows = on_all_cores(texts(docs, held_out.eqNullSafe(True).alias("held_out")))
     with temporary_folder(docs.sparkSession) as folder:
         counts = settle(count_words(rows.where(~F.col("held_out"))), folder)
-        vocabulary = _summarise(counts, training.n_classes * training.class_size)
-        encoded = _encode(rows, vocabulary).withColumn("row", F.monotonically_increasing_id())
-        encoded = settle(encoded, folder)
-        network = _train(encoded.where(~F.col("held_out")), vocabulary, training)
-
-        n_rare_known = F.zeroifnull("n_rare_known")
-        log_counts = (
-            F.col("frequent_log")
-            + F.zeroifnull("rare_log")
-            + (F.col("n_tokens") - F.col("n_frequent") - n_rare_known) * math.log10(SMOOTHING)
-        )
-        whole = math.log10(vocabulary.n_tokens + SMOOTHING * (vocabulary.n_words + 1))
-        rare = settle(_look_up_rare(encoded, counts), folder)
-        scores = (
-            _run_network(encoded, network, vocabulary.unit_masses)
-            .join(rare, "row", "left")
-            .select(
-                "doc_id",
-                "held_out",
-                "n_tokens",
-                (F.col("n_frequent") + n_rare_known).alias("n_known"),
-                F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
-                (log_counts - F.col("n_tokens") * whole).alias("base_score"),
-                (log_counts + F.col("unit_log")).alias("score"),
-            )
-        )
-        return settle(scores)
+        model, encoded = _fit(rows, counts, training, folder)
+        return _scores(encoded, model, folder)
+
+
+def train_model(docs: DataFrame, training: Training = Training()) -> Model:
+    """Train on every row, for ``score_with``. The counts stay in shared storage until Spark exits.
+
+    Odd rows count as in ``score_documents``.
+    """
+    rows = on_all_cores(texts(docs, F.lit(False).alias("held_out")))
+    with temporary_folder(docs.sparkSession) as folder:
+        return _fit(rows, settle(count_words(rows)), training, folder)[0]
+
+
+def score_with(docs: DataFrame, model: Model) -> DataFrame:
+    """Score any corpus with a trained model: ``score_documents`` without its ``held_out``."""
+    rows = on_all_cores(texts(docs, F.lit(True).alias("held_out")))
+    with temporary_folder(docs.sparkSession) as folder:
+        encoded = settle(_encode(rows, model.vocabulary), folder)
+        return _scores(encoded, model, folder).drop("held_out")
 
 
 def count_words(rows: DataFrame) -> DataFrame:
@@ -137,6 +138,41 @@ def count_words(rows: DataFrame) -> DataFrame:
     return by_word.agg(F.min("ending").alias("ending"), F.sum("count").alias("count"))
 
 
+def _fit(
+    rows: DataFrame, counts: DataFrame, training: Training, folder: str
+) -> tuple[Model, DataFrame]:
+    """The model of the rows that are not held out, and all rows as it encodes them."""
+    vocabulary = _summarise(counts, training.n_classes * training.class_size)
+    encoded = settle(_encode(rows, vocabulary), folder)
+    network = _train(encoded.where(~F.col("held_out")), vocabulary, training)
+    return Model(counts, vocabulary, network), encoded
+
+
+def _scores(encoded: DataFrame, model: Model, folder: str) -> DataFrame:
+    vocabulary, n_rare_known = model.vocabulary, F.zeroifnull("n_rare_known")
+    log_counts = (
+        F.col("frequent_log")
+        + F.zeroifnull("rare_log")
+        + (F.col("n_tokens") - F.col("n_frequent") - n_rare_known) * math.log10(SMOOTHING)
+    )
+    whole = math.log10(vocabulary.n_tokens + SMOOTHING * (vocabulary.n_words + 1))
+    rare = settle(_look_up_rare(encoded, model.counts), folder)
+    scores = (
+        _run_network(encoded, model.network, vocabulary.unit_masses)
+        .join(rare, "row", "left")
+        .select(
+            "doc_id",
+            "held_out",
+            "n_tokens",
+            (F.col("n_frequent") + n_rare_known).alias("n_known"),
+            F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
+            (log_counts - F.col("n_tokens") * whole).alias("base_score"),
+            (log_counts + F.col("unit_log")).alias("score"),
+        )
+    )
+    return settle(scores)
+
+
 def _endings(words: Words, chosen: np.ndarray) -> np.ndarray:
     ends = words.ends[chosen]
     starts = np.maximum(words.starts[chosen], ends - ENDING_BYTES)
@@ -173,7 +209,10 @@ def _units_of(endings: np.ndarray, ending_units: pd.Series, other_unit: int) ->
 
 
 def _encode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each text as units, with the log counts of its frequent tokens and a list of the others."""
+    """Each text as units, with the log counts of its frequent tokens and a list of the others.
+
+    Its number ``row`` holds only once the result is written down.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary.frequent)
     ending_units, other_unit = vocabulary.endings, vocabulary.other_unit
 
@@ -206,7 +245,7 @@ def _encode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         "doc_id long, held_out boolean, n_tokens long, n_frequent long, frequent_log double, "
         "units binary, rare array<long>"
     )
-    return stream_texts(rows, task, columns)
+    return stream_texts(rows, task, columns).withColumn("row", F.monotonically_increasing_id())
 
 
 def _look_up_rare(encoded: DataFrame, counts: DataFrame) -> DataFrame:

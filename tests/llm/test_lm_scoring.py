@@ -90,6 +90,17 @@ def test_word_order_matters_and_probabilities_stay_below_one(docs):
     assert 0.5 < sum(10 ** row[2] for row in found) <= 1
 
 
+def test_a_trained_model_scores_another_corpus_like_held_out_rows(docs):
+    rows = numbered([None, "never seen", *(prose(n, 30, 40) for n in range(60))])
+    model = lm_scoring.train_model(docs(rows[5:]))
+    apart = values(lm_scoring.score_with(docs(rows[:5]), model))
+    together = lm_scoring.score_documents(docs(rows), F.col("doc_id") < 5)
+    expected = values(together.where("held_out").drop("held_out"))
+    assert [row[:-1] for row in apart] == [pytest.approx(row[:-1]) for row in expected]
+    # The averaged network depends a little on how the training rows are dealt to tasks.
+    assert [row[-1] for row in apart] == pytest.approx([row[-1] for row in expected], rel=0.02)
+
+
 @pytest.mark.usefixtures("in_small_parts")
 def test_rare_words_and_odd_rows_are_counted_exactly(docs):
     rows = numbered([f"The THE {prose(n, 50, 9000)}" for n in range(40)]) + odd_rows()
