@@ -1,8 +1,9 @@
 """From a raw corpus to packed training sequences.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT [--keep WORK]
 
 writes the sequences with their token ids. ``run`` gives their layout, with a checksum of the ids.
+With ``--keep``, a run that was stopped goes on after the last stage that it finished.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return documents with their columns unchanged, whatever those are called. An empty
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fareloom.llm import exact_dedup, mixing, near_dedup, packing, plans, quality
 from fareloom.llm.corpus import read_documents, settle
 from fareloom.session import session_builder
-from fareloom.sources.folders import Relay
+from fareloom.sources.folders import Relay, draft, exists
+from fareloom.sources.tables import table_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -75,11 +77,32 @@ def run(spark: SparkSession, folder: str, stages: Sequence[tuple] = STAGES) -> D
     return docs
 
 
+def resume(
+    spark: SparkSession, folder: str, work_folder: str, stages: Sequence[tuple] = STAGES
+) -> DataFrame:
+    """Like ``run``, but keep each stage's result by its name, and start after the last one kept.
+
+    A result appears whole or not at all. Each corpus needs a ``work_folder`` of its own.
+    """
+    paths = [table_path(work_folder, name) for name, _ in stages]
+    n_done = max((n for n, path in enumerate(paths, 1) if exists(spark, path)), default=0)
+    docs = spark.read.parquet(paths[n_done - 1]) if n_done else read_documents(spark, folder)
+    for (_, apply), path in zip(stages[n_done:], paths[n_done:]):
+        with draft(spark, path) as pending:
+            apply(spark, docs, folder).write.parquet(pending)
+        docs = spark.read.parquet(path)
+    return docs
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder that holds the documents and their labels")
     parser.add_argument("out", help="a new folder for the training sequences")
+    parser.add_argument("--keep", metavar="WORK", help="keep the stages' results here, to resume")
     arguments = parser.parse_args()
     session = session_builder("corpus-pipeline").getOrCreate()
-    mixed = run(session, arguments.data, STAGES[:-1])
+    if arguments.keep:
+        mixed = resume(session, arguments.data, arguments.keep, STAGES[:-1])
+    else:
+        mixed = run(session, arguments.data, STAGES[:-1])
     packing.assemble(packing.pack(packing.cut_pieces(mixed))).write.parquet(arguments.out)

@@ -6,12 +6,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from fareloom.llm.corpus import read_documents
 from fareloom.sources.folders import stage
 from tests.builders import values
-from tests.llm.corpora import SCHEMA, odd_rows, words_of
+from tests.llm.corpora import SCHEMA, numbered, odd_rows, words_of
 
 
 def n_words(rows):
@@ -44,3 +46,20 @@ def test_odd_and_empty_corpora_pass_through(spark, tmp_path, rows, kept):
     no_labels = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}).empty_table()
     pq.write_table(no_labels, tmp_path / "labels.parquet")
     assert set(values(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")) == kept
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path):
+    pq.write_table(pa.Table.from_pylist(numbered([*"abc"]), SCHEMA), tmp_path / "documents.parquet")
+
+    def resume(*conditions):
+        stages = [
+            (f"stage_{n}", lambda _spark, docs, _folder, kept=kept: docs.where(kept))
+            for n, kept in enumerate(conditions)
+        ]
+        return corpus_pipeline.resume(spark, str(tmp_path), str(tmp_path / "work"), stages)
+
+    failing = "assert_true(doc_id < 0, 'stopped') IS NULL"
+    with pytest.raises((PySparkException, Py4JJavaError), match="stopped"):
+        resume("text != 'a'", failing)
+    assert values(resume(failing, "text != 'c'"), "text") == ["b"]
+    assert values(resume(failing, failing), "text") == ["b"]
