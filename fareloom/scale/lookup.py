@@ -14,8 +14,9 @@ ROWS_PER_SALT = 100_000
 MAX_SALTS = 500_000
 # Hot keys are found from one row in this many.
 SAMPLE_STRIDE = 500
-# Bounds the broadcast list of hot keys, at 16 bytes each. Any other key is joined unsplit.
-MAX_HOT_KEYS = 10_000
+# Bounds the broadcast list of hot keys, at 16 bytes each. The largest come first, so a key that is
+# left unsplit holds at most about one row in this many: 200 MB of 100 TB.
+MAX_HOT_KEYS = 500_000
 # A stream's hot keys are not known in advance, so each of its keys is split this many ways, or
 # more on a large cluster.
 STREAM_SALTS = 32
