@@ -28,3 +28,36 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
+
+NEAR_COPIES = r"""
+WITH RECURSIVE lowered AS (
+    SELECT doc_id,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), split AS (
+    SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM lowered
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 5 OR place = 1
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+    SELECT one.doc_id, other.doc_id AS partner
+    FROM sized one JOIN sized other ON one.shingle = other.shingle AND one.doc_id <> other.doc_id
+    GROUP BY one.doc_id, other.doc_id, one.size, other.size
+    HAVING 100 * count(*) >= 75 * (one.size + other.size - count(*))
+), reachable AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION
+    SELECT reachable.doc_id, partner FROM reachable JOIN links ON links.doc_id = reached
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reachable.doc_id) AS n_shingles,
+       min(reached) AS component_id,
+       (SELECT count(*) FROM links WHERE doc_id = reachable.doc_id) AS n_links
+FROM reachable
+GROUP BY doc_id
+"""

@@ -5,13 +5,14 @@ from random import Random
 import numpy as np
 import pytest
 
-from fareloom.llm import near_dedup, plans
+from fareloom.llm import near_dedup, plans, sql
 from fareloom.llm.cliques import find_cliques
 from fareloom.llm.components import component_roots
 from fareloom.llm.divide_skip import InvertedIndex
 from fareloom.llm.near_dedup import Similarity
 from fareloom.sources.folders import scratch_folder
 from tests.builders import values
+from tests.comparison import assert_matches_sql
 from tests.llm.corpora import in_order, lowered_words, numbered, odd_rows, prose
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "n_links")
@@ -44,9 +45,10 @@ def edited(text, seed, n_edits):
     return " ".join(words)
 
 
-def test_the_sample_matches_brute_force(spark, sample_folder, sample_documents):
-    expected = by_hand(sample_documents.to_dict("records"))
-    assert values(plans.near_copies(spark, sample_folder)) == expected
+def test_the_sample_matches_brute_force_and_its_sql(spark, sample_folder, sample_documents):
+    found = plans.near_copies(spark, sample_folder)
+    assert values(found) == by_hand(sample_documents.to_dict("records"))
+    assert_matches_sql(found, sql.NEAR_COPIES, sample_folder)
 
 
 @pytest.mark.usefixtures("either_way")
