@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,9 +24,23 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
 
+SPACE = 32
+
 _FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 
+class Shared:
+    """A broadcast that brings its value's classes along, for executors that lack this package."""
+
+    def __init__(self, context: SparkContext, value: object) -> None:
+        self._pickled = context.broadcast(cloudpickle.dumps(value))
+
+    @cached_property
+    def value(self) -> object:
+        """The value, for use inside a task."""
+        return cloudpickle.loads(self._pickled.value)
+
+
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of a Spark column list."""
     return to_arrow_schema(StructType.fromDDL(columns))
@@ -203,6 +218,16 @@ class Words(NamedTuple):
         """A 64-bit hash of each word."""
         return span_hashes(self.data, self.starts, self.ends)
 
+    def spaced(self) -> "Texts":
+        """Each word with one space after it, so that words in a row read as a phrase."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        words = Texts.of(binary_column(self.data, edges).take(2 * np.arange(len(self.starts))))
+        bounds = words.bounds + np.arange(len(words.bounds))
+        data, is_word = np.full(bounds[-1], SPACE, np.uint8), np.ones(bounds[-1], bool)
+        is_word[bounds[1:] - 1] = False
+        data[is_word] = words.data
+        return Texts(data, bounds)
+
 
 class Texts(NamedTuple):
     """The bytes of a batch's texts. Text ``i`` has those from ``bounds[i]`` to the next."""
