@@ -27,6 +27,11 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "labels"))
 
 
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors: ``vec_id`` and ``embedding``."""
+    return spark.read.parquet(table_path(folder, "embeddings"))
+
+
 def doc_id() -> Column:
     """The document's id as a 64-bit integer."""
     return F.col("doc_id").cast("long").alias("doc_id")
