@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.llm import (
+    collocations,
     exact_dedup,
     language_id,
     lm_scoring,
@@ -15,9 +16,11 @@ from fareloom.llm import (
     packing,
     quality,
     sanitising,
+    simhash,
     substring_dedup,
+    whitening,
 )
-from fareloom.llm.corpus import in_fold, read_documents, read_labels
+from fareloom.llm.corpus import in_fold, read_documents, read_embeddings, read_labels
 from fareloom.llm.personal_data import FINDERS
 
 # The held-out fold of each model, as a remainder and the number of folds.
@@ -101,3 +104,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the default mix of sources takes, repeats counted."""
     return mixing.plan_mix(read_documents(spark, folder)).drop("row_key")
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together most strongly."""
+    return collocations.mine_collocations(read_documents(spark, folder))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its SimHash, and the group of those that differ from it in few bits."""
+    groups = simhash.find_near_copies(read_documents(spark, folder))
+    return groups.withColumn("fingerprint", simhash.as_hex())
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's whitened value on each of the four main components."""
+    return whitening.whiten_on_grid(read_embeddings(spark, folder))

@@ -61,3 +61,41 @@ SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reachable.doc_id) A
 FROM reachable
 GROUP BY doc_id
 """
+
+TOP_COLLOCATIONS = r"""
+WITH lowered AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), pieces AS (
+    SELECT lang, unnest(regexp_split_to_array(text, '[.,;:!?\x0A-\x0D]')) AS piece FROM lowered
+), split AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces
+), suffixes AS (
+    SELECT lang, unnest([words[place:place + 2] FOR place IN range(1, len(words) + 1)]) AS suffix
+    FROM split
+), counts AS (
+    SELECT lang, suffix[:size] AS words, count(*) AS f
+    FROM suffixes JOIN (VALUES (1), (2), (3)) sizes(size) ON size <= len(suffix)
+    GROUP BY ALL
+), candidates AS (
+    FROM counts WHERE len(words) > 1 AND f >= 10
+), nested AS (
+    SELECT lang, unnest([words[:2], words[2:]]) AS words, f FROM candidates WHERE len(words) = 3
+), cuts AS (
+    SELECT lang, words, f AS a, unnest(range(1, len(words))) AS k
+    FROM candidates own
+    WHERE NOT EXISTS (FROM nested WHERE lang = own.lang AND words = own.words AND 2 * f >= own.f)
+), scored AS (
+    SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, a, head.f AS l, tail.f AS r,
+           (1000000::HUGEINT * a * a // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts
+    JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM suffixes GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
