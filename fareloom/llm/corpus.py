@@ -1,8 +1,14 @@
 """The corpus tables, and DataFrame steps that several operators share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from threading import Lock
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareloom.scale.sizing import is_stored
 from fareloom.sources.folders import stage, temporary_folder
 from fareloom.sources.tables import table_path
 
@@ -13,8 +19,18 @@ BLANKS = r"[\x20\x09-\x0D]+"
 MAX_BROADCAST_ROWS = 500_000
 # An input with fewer splits than cores is dealt out before costly work, up to this size.
 MAX_SPREAD_BYTES = 24 * 2**20
+# However many groups there are, they share at most this many tasks.
+MAX_TASKS = 200_000
+# In a sample, no text takes more than one in this many parts of its group's room from the others.
+MIN_SAMPLED_TEXTS = 32
+# A text that has too little room is cut down to excerpts: this many at most, or fewer of this size.
+MAX_EXCERPTS = 64
+MIN_EXCERPT_BYTES = 2048
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session, that setting as each write under way has found it. Only the first found the user's.
+_settings_found: dict[SparkSession, list[str]] = {}
+_changing_settings = Lock()
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,13 +87,29 @@ def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
     Spark would keep those files until some later garbage collection. Freed at once, a chain of
     steps needs the disk of its largest step rather than that of all.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _freeing_shuffle_files(rows.sparkSession):
         return stage(rows, folder)
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on until the last of all threads that need it has finished."""
+    with _changing_settings:
+        _settings_found.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLE_FILES))
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        with _changing_settings:
+            spark.conf.set(_FREE_SHUFFLE_FILES, _settings_found[spark].pop())
+            if not _settings_found[spark]:
+                del _settings_found[spark]
+
+
+def in_tasks(rows: DataFrame, n_wanted: int, *keys: str) -> DataFrame:
+    """Deal groups to about so many tasks. Spark would go by their bytes, and not by their work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, min(n_wanted, MAX_TASKS)), *keys)
 
 
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
@@ -90,6 +122,14 @@ def row_key(*content: Column) -> Column:
     return F.struct(doc_id(), F.xxhash64(*content).alias("content")).alias("row_key")
 
 
+def row_salt(rows: DataFrame) -> Column:
+    """Tells even repeated rows apart, in a way that a task which runs again will repeat.
+
+    Stored rows have a fixed order. Of others only the partition is sure, which bounds them too.
+    """
+    return F.monotonically_increasing_id() if is_stored(rows) else F.spark_partition_id()
+
+
 def with_decisions(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
     """Join each decision, by its unique ``row_key``, to one whole document: the struct ``row``.
 
@@ -106,12 +146,19 @@ def with_decisions(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFr
 
 
 def bounded_sample(
-    rows: DataFrame, cost: Column, max_rows: int, max_cost: int, per: str | None = None
+    rows: DataFrame,
+    cost: Column,
+    max_rows: int,
+    max_cost: int,
+    per: str | None = None,
+    ending: bytes = b"\n",
 ) -> DataFrame:
-    """Whole documents drawn by hash, at most ``max_rows`` and together at most ``max_cost``.
+    """Documents drawn by hash, at most ``max_rows`` and together about ``max_cost`` at most.
 
-    With ``per``, the values of that column take turns, so that rare ones are not crowded out.
-    Repeated rows are drawn once. The result has a unique ``draw`` to order it by.
+    With ``per``, the values of that column share rows and cost evenly, so that none is crowded out.
+    Nor does a long ``text`` crowd out others: it is cut down to excerpts from all over it, each
+    closed by the ``ending`` and a whole number of times as long. Repeated rows are drawn once. The
+    result has a unique ``draw`` to order it by.
     """
     rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1))
     costs = rows.groupBy("draw").agg(F.max(cost).alias("cost"), F.min(per or F.lit(0)).alias("per"))
@@ -122,10 +169,51 @@ def bounded_sample(
         turn = F.col("draw") / 2.0**63 * F.col("count")
         first = costs.join(F.broadcast(sizes), "per").where(turn <= 2 * max_rows + 30)
         candidates = first.orderBy(turn, "draw").limit(max_rows).collect()
-    drawn, room = [], max_cost
+    shares = _shares(candidates, max_cost)
+    drawn = rows.where(F.expr(f"draw IN ({', '.join(map(str, shares)) or 'NULL'})"))
+    drawn = drawn.dropDuplicates(["draw"])
+    if cut := [f"{draw}L, {share}D" for draw, share in shares.items() if share < 1]:
+        share = F.expr(f"map({', '.join(cut)})[draw]")
+        excerpts = _excerpts(F.col("text").cast("binary"), share, ending)
+        if dict(rows.dtypes)["text"] != "binary":
+            excerpts = F.make_valid_utf8(excerpts.cast("string"))
+        drawn = drawn.withColumn("text", F.when(share.isNull(), F.col("text")).otherwise(excerpts))
+    return drawn
+
+
+def _shares(candidates: list[Row], max_cost: int) -> dict[int, float]:
+    """By its draw, how much of each text is taken. Texts come in their order while room is left."""
+    groups, shares = defaultdict(dict), {}
     for row in candidates:
-        if row.cost <= room:
-            drawn.append(row.draw)
-            room -= row.cost
-    chosen = F.expr(f"draw IN ({', '.join(map(str, drawn)) or 'NULL'})")
-    return rows.where(chosen).dropDuplicates(["draw"])
+        groups[row.per][row.draw] = max(row.cost, 1)
+    group_room = _fair_share((sum(costs.values()) for costs in groups.values()), max_cost)
+    for costs in groups.values():
+        room = group_room
+        most = max(_fair_share(costs.values(), room), room / MIN_SAMPLED_TEXTS)
+        for draw, cost in costs.items():
+            if taken := min(cost, most, room):
+                shares[draw], room = taken / cost, room - taken
+    return shares
+
+
+def _fair_share(claims: Iterable[float], total: float) -> float:
+    """The most that any claim gets of a total, when what small ones leave goes to the others."""
+    claims, left = sorted(claims), total
+    for n_served, claim in enumerate(claims):
+        if claim * (len(claims) - n_served) > left:
+            return left / (len(claims) - n_served)
+        left -= claim
+    return total
+
+
+def _excerpts(data: Column, share: Column, ending: bytes) -> Column:
+    """That share of some bytes, in evenly spaced pieces."""
+    n_units = F.length(data) / len(ending)
+    wanted = F.ceil(F.length(data) * share / MIN_EXCERPT_BYTES)
+    n_pieces = F.greatest(F.least(wanted, F.lit(MAX_EXCERPTS)), F.lit(1))
+
+    def plus_piece(so_far: Column, number: Column) -> Column:
+        start, size = (F.floor(part * n_units / n_pieces) * len(ending) for part in (number, share))
+        return F.concat(so_far, F.substring(data, start + 1, size), F.lit(ending))
+
+    return F.aggregate(F.sequence(F.lit(0), n_pieces - 1), F.lit(b""), plus_piece)

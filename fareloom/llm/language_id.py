@@ -41,7 +41,7 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class Training:
-    """How to train. The sample holds at most ``max_docs`` whole documents and ``max_bytes``.
+    """How to train. The sample holds at most ``max_docs`` documents and about ``max_bytes``.
 
     Among accepted answers, the share ``precision`` should be right even for very short texts.
     """
@@ -86,8 +86,8 @@ class LanguageModel(NamedTuple):
 def train_identifier(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from a bounded sample, shared evenly among the values of ``lang``.
 
-    Rows with a null ``lang`` or without a letter are left out. Without any row, the model knows
-    only ``und``.
+    A text too long for its part of the sample gives excerpts from all over it. Rows with a null
+    ``lang`` or without a letter are left out. Without any row, the model knows only ``und``.
     """
     rows = decodable_texts(docs, F.col("lang").cast("string"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))

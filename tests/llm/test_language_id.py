@@ -1,13 +1,17 @@
 """Language identification on held-out documents, short and foreign texts, and odd rows."""
 
+import re
 import zlib
+from dataclasses import replace
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fareloom.llm import language_id, plans
+from fareloom.llm.corpus import bounded_sample
 from fareloom.llm.language_id import Training
 from tests.builders import values
 from tests.llm.corpora import broken_documents, numbered, odd_rows
@@ -70,6 +74,50 @@ def test_a_rare_language_gets_its_share_of_the_sample(docs):
     assert trained.languages == ["ka", "жи"]
 
 
+@pytest.mark.parametrize("max_bytes", [40_000, 200_000])
+def test_texts_as_long_as_the_sample_or_longer_teach_every_language(docs, max_bytes):
+    names = [*SYLLABLES] * 3
+    rows = numbered([speech(name, n, 20_000) for n, name in enumerate(names)])
+    given = docs([row | {"lang": name} for row, name in zip(rows, names)])
+    trained = language_id.train_identifier(given, replace(QUICK, max_bytes=max_bytes))
+    found = language_id.identify_languages(given, trained)
+    assert values(found, "doc_id", "lang_pred") == list(enumerate(names))
+
+
+def test_a_sample_shares_its_bytes_and_takes_excerpts_from_all_over_a_long_text(docs):
+    rows = numbered(["a" * 100_000 + "é" * 50_000, "short"], lang="long")
+    rows += numbered([f"{n:0100}" for n in range(900)], lang="many") + numbered(["x"], lang="rare")
+    given = docs(rows).select("doc_id", "text", "lang")
+    sample = bounded_sample(given, F.octet_length("text"), 500, 20_001, "lang").toPandas()
+    joined = sample.groupby("lang").text.sum()
+    sizes = {lang: len(text.encode()) for lang, text in joined.items()}
+    assert sizes == pytest.approx({"long": 10_000, "many": 10_000, "rare": 1}, rel=0.005)
+    assert "short" in joined["long"] and min(map(joined["long"].count, "aé")) > 1500
+
+
+def test_logits_equal_a_plain_average_over_subwords(model):
+    def bucket(subword):
+        state = (subword[0] + 1) * 0x9E3779B1 % 2**32
+        for byte in subword[1:]:
+            state = ((state ^ state >> 15) + byte + 1) * 0x9E3779B1 % 2**32
+        return state >> 32 - QUICK.bucket_bits
+
+    def plain_logits(text):
+        words = [b"\0" + word.encode() + b"\0" for word in re.findall("[a-zа-я]+", text.lower())]
+        subwords = [w[i - n : i] for w in words for n in range(2, 6) for i in range(n, len(w) + 1)]
+        vectors = model.vectors[[each for each in map(bucket, subwords) if each]]
+        return vectors.mean(axis=0)[:-1] @ model.weights
+
+    texts = ["a", "Kami-ROTU, 12 x", speech("жи", 7, 50).title(), speech("lo", 8, 200)]
+    expected = np.array([plain_logits(text) for text in texts])
+    assert model.evidence(pa.array(texts))[0] == pytest.approx(expected, abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language_by_name_and_is_rejected(model):
+    found = language_id.predict(model._replace(weights=0 * model.weights), pa.array(["lope"]))
+    assert [each[0] for each in found.values()] == ["ka", pytest.approx(1 / 3), False]
+
+
 def test_odd_rows_get_the_only_language_unless_they_have_no_letter(docs):
     given = docs([*odd_rows(), {"doc_id": 1, "text": "12 € … ²"}])
     found = language_id.identify_languages(given, language_id.train_identifier(given, QUICK))
