@@ -6,7 +6,8 @@ its own probability while the network stays small, and each unit keeps a share f
 The counts stay in a distributed table; only the frequent words are broadcast.
 
 Training is local descent with parameter averaging. After a warm start, every training document is
-learned from once: in each round, all tasks train a copy on their part, and the copies are averaged.
+learned from once: in each round, a copy is trained on every shard, and the copies are averaged.
+Shards follow from the texts alone, so neither files nor partitions nor cores change the model.
 """
 
 import math
@@ -29,11 +30,15 @@ from fareloom.llm.batches import (
     binary_column,
     leading_bytes,
     list_column,
+    map_groups,
     map_texts,
+    mix,
+    ranges,
+    segment_numbers,
     segment_sums,
     stream_texts,
 )
-from fareloom.llm.corpus import bounded_sample, on_all_cores, settle, texts
+from fareloom.llm.corpus import bounded_sample, in_tasks, on_all_cores, settle, texts
 from fareloom.scale.lookup import join_lookup
 from fareloom.sources.folders import temporary_folder
 
@@ -45,6 +50,7 @@ MAX_FREQUENT_WORDS = 2**22
 COUNTING_BYTES = 4 * 2**20
 # The bytes of encoded text that run through the network together.
 NETWORK_BYTES = 8 * 2**20
+SHARDS_PER_TASK = 4
 
 _END_WORD = 0
 _UNIT = np.uint16
@@ -52,7 +58,10 @@ _UNIT = np.uint16
 
 @dataclass(frozen=True)
 class Training:
-    """The network's size, and a learning rate for each pass of the warm start and each round."""
+    """The network's size, and a learning rate for each pass of the warm start and each round.
+
+    A copy of the network learns from about ``shard_tokens`` tokens at most.
+    """
 
     width: int = 16
     n_classes: int = 16
@@ -60,6 +69,7 @@ class Training:
     warm_up_tokens: int = 500_000
     warm_up_rates: tuple[float, ...] = (0.02, 0.02, 0.005)
     round_rates: tuple[float, ...] = (0.01, 0.003)
+    shard_tokens: int = 1_000_000
     seed: int = 0
 
 
@@ -270,21 +280,17 @@ def _train(encoded: DataFrame, vocabulary: Vocabulary, training: Training) -> gr
     frequencies = vocabulary.unit_masses.reshape(training.n_classes, training.class_size)
     trainer = gru.Trainer(gru.Network.untrained(frequencies, training.width, training.seed))
     rows = encoded.select("doc_id", F.col("units").alias("text"), "n_tokens")
-    max_tokens = training.warm_up_tokens
-    sample = bounded_sample(rows, F.col("n_tokens"), max_tokens // 100, max_tokens).toArrow()
+    max_tokens, end = training.warm_up_tokens, _UNIT(gru.END).tobytes()
+    sample = bounded_sample(rows, F.col("n_tokens"), max_tokens // 100, max_tokens, ending=end)
+    sample = sample.toArrow().sort_by("draw")
     for rate in training.warm_up_rates if len(sample) else ():
-        trainer.learn(_units(sample.sort_by("draw")["text"].combine_chunks())[0], rate)
+        trainer.learn(_units(sample["text"].combine_chunks())[0], rate)
 
-    network, lot = trainer.network, F.xxhash64("doc_id", "units")
+    network, n_rounds = trainer.network, len(training.round_rates)
     for number, rate in enumerate(training.round_rates):
-        share = encoded.where(F.pmod(lot, F.lit(len(training.round_rates))) == number)
-        copies = stream_texts(
-            share.sortWithinPartitions(lot).select("units"),
-            partial(_train_copy, network, rate),
-            "place int, weighted double, n_tokens long",
-            ["units"],
-            NETWORK_BYTES,
-        )
+        shards = _shards(encoded, number, n_rounds, vocabulary.n_tokens / training.shard_tokens)
+        columns = "place int, weighted double, n_tokens long"
+        copies = map_groups(shards, ["shard"], partial(_train_copy, network, rate), columns)
         mean = (F.sum("weighted") / F.sum("n_tokens")).cast("float").alias("mean")
         averaged = copies.groupBy("place").agg(mean).toArrow().sort_by("place")
         if len(averaged):
@@ -292,20 +298,40 @@ def _train(encoded: DataFrame, vocabulary: Vocabulary, training: Training) -> gr
     return network
 
 
-def _train_copy(
-    network: gru.Network, rate: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
-    trainer, n_tokens = gru.Trainer(network), 0
-    for batch in batches:
-        units, _ = _units(batch["units"])
-        trainer.learn(units, rate)
-        n_tokens += len(units)
-    if n_tokens:
-        yield {
-            "place": np.arange(len(trainer.vector)),
-            "weighted": trainer.vector.astype(np.float64) * n_tokens,
-            "n_tokens": np.full(len(trainer.vector), n_tokens),
-        }
+def _shards(encoded: DataFrame, number: int, n_rounds: int, n_shards: float) -> DataFrame:
+    """The ``units`` of one round's texts, with each ``shard`` that gets some of their ``copies``.
+
+    Equal texts are counted first. Their copies are then dealt out evenly, as one row per shard.
+    """
+    n_shards, count = max(1, math.ceil(n_shards / n_rounds)), F.col("count")
+    first_shard, turn = F.pmod(F.xxhash64("units"), F.lit(n_shards)), F.col("turn")
+    dealt = (
+        encoded.where(F.pmod(F.xxhash64("doc_id", "units"), F.lit(n_rounds)) == number)
+        .groupBy("units")
+        .count()
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(count, F.lit(n_shards)) - 1)))
+        .select(
+            "units",
+            ((first_shard + turn) % n_shards).alias("shard"),
+            F.ceil((count - turn) / n_shards).alias("copies"),
+            F.xxhash64("units", turn).alias("lot"),
+        )
+    )
+    return in_tasks(dealt, n_shards // SHARDS_PER_TASK, "shard")
+
+
+def _train_copy(network: gru.Network, rate: float, shard: pa.Table) -> Columns:
+    copies = shard["copies"].to_numpy()
+    rows = segment_numbers(copies)
+    lots = mix((shard["lot"].to_numpy()[rows] + ranges(0, copies)).view(np.uint64))
+    units, _ = _units(shard["units"].take(rows[np.argsort(lots)]).combine_chunks())
+    trainer = gru.Trainer(network)
+    trainer.learn(units, rate)
+    return {
+        "place": np.arange(len(trainer.vector)),
+        "weighted": trainer.vector.astype(np.float64) * len(units),
+        "n_tokens": np.full(len(trainer.vector), len(units)),
+    }
 
 
 def _run_network(encoded: DataFrame, network: gru.Network, unit_masses: np.ndarray) -> DataFrame:

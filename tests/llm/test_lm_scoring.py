@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fareloom.llm import gru, lm_scoring, plans
+from fareloom.llm import corpus, gru, lm_scoring, plans
+from fareloom.sources.folders import stage
 from tests.builders import values
 from tests.llm.corpora import in_order, lowered_words, numbered, odd_rows, prose
 
@@ -96,9 +97,50 @@ def test_a_trained_model_scores_another_corpus_like_held_out_rows(docs):
     apart = values(lm_scoring.score_with(docs(rows[:5]), model))
     together = lm_scoring.score_documents(docs(rows), F.col("doc_id") < 5)
     expected = values(together.where("held_out").drop("held_out"))
-    assert [row[:-1] for row in apart] == [pytest.approx(row[:-1]) for row in expected]
-    # The averaged network depends a little on how the training rows are dealt to tasks.
-    assert [row[-1] for row in apart] == pytest.approx([row[-1] for row in expected], rel=0.02)
+    assert apart == [pytest.approx(row) for row in expected]
+
+
+def test_scores_depend_on_neither_files_nor_partitions(spark, docs, tmp_path, monkeypatch):
+    rows = numbered([prose(n, 80, 60) for n in range(200)]) + [{"text": prose(0, 9, 60)}] * 100
+    training = lm_scoring.Training(warm_up_tokens=2000, shard_tokens=1500)
+    found = []
+    for n_files in (1, 5):
+        stored = stage(docs(rows).repartition(n_files), str(tmp_path))
+        scored = lm_scoring.score_documents(stored, F.col("doc_id") < 20, training)
+        found.append([score for _, score in values(scored, "doc_id", "score")])
+        monkeypatch.setattr(corpus, "MAX_SPREAD_BYTES", 0)
+    assert found[0] == pytest.approx(found[1])
+
+
+def test_the_copies_of_one_row_are_dealt_evenly_to_the_shards(spark):
+    encoded = spark.range(1003).select(F.lit(1).alias("doc_id"), F.lit(b"\0\0").alias("units"))
+    shards = lm_scoring._shards(encoded, 0, 1, 10)
+    assert values(shards, "shard") == list(range(10))
+    assert values(shards, "copies") == [100] * 7 + [101] * 3
+
+
+def test_a_score_is_the_networks_units_times_each_words_share_of_its_unit(docs):
+    texts = [prose(n, 30, 40) for n in range(40)]
+    training = lm_scoring.Training(width=5, n_classes=3, class_size=4)
+    model = lm_scoring.train_model(docs(numbered(texts)), training)
+    counts = Counter(word for text in texts for word in lowered_words(text))
+    words = [*counts, "unseen"]
+    alone = docs(numbered(words)).select("doc_id", "text", F.lit(True).alias("held_out"))
+    encoded = values(lm_scoring._encode(alone, model.vocabulary), "doc_id", "units")
+    unit_of = {word: units[0] for word, (_, units) in zip(words, encoded)}
+    open_to_unseen = {*model.vocabulary.endings, model.vocabulary.other_unit}
+
+    def plain_score(text):
+        units = [unit_of[word] for word in lowered_words(text)]
+        score = step_by_step(model.network, [*units, gru.END]) / math.log(10)
+        for word, unit in zip(lowered_words(text), units):
+            mass = sum(n + 0.5 for other, n in counts.items() if unit_of[other] == unit)
+            score += math.log10((counts[word] + 0.5) / (mass + 0.5 * (unit in open_to_unseen)))
+        return score
+
+    trials = ["", "UNSEEN", texts[0], prose("other", 200, 40)]
+    found = values(lm_scoring.score_with(docs(numbered(trials)), model), "doc_id", "score")
+    assert [score for _, score in found] == pytest.approx([*map(plain_score, trials)], rel=1e-5)
 
 
 @pytest.mark.usefixtures("in_small_parts")
