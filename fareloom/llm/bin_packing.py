@@ -1,62 +1,87 @@
-"""Packing one task's sizes into bins: dominance reduction, then best fit for what is left.
+"""Packing sizes into bins: dominance reduction, then best fit for what is left.
 
 A set of items dominates another if the other's items can be grouped so that each group is no
 larger than an item of its own in the first. If one set dominates all that hold a given item, some
 optimal packing has it as a bin (Martello and Toth, 1990), so it can be fixed for good.
+
+Both steps work on how many items there are of each size, and fill all equal bins at once. Their
+time and memory therefore depend on the capacity, and not on the number of items.
 """
 
 from bisect import bisect_left, bisect_right, insort
+from collections import Counter
+from collections.abc import Mapping
+from typing import NamedTuple
+
+# A dominating set has at most this many items, so further ones of a size change no decision.
+_MAX_FIXED_ITEMS = 3
+
+
+class Bins(NamedTuple):
+    """A number of equal bins, and how many items of each size one of them holds."""
 
+    n_bins: int
+    contents: dict[int, int]
 
-def pack_sizes(sizes: list[int], capacity: int) -> list[list[int]]:
-    """The sizes in each bin."""
-    fixed, rest = reduce_by_dominance(sizes, capacity)
+
+def pack_sizes(counts: Mapping[int, int], capacity: int) -> list[Bins]:
+    """Bins for so many items of each size."""
+    fixed, rest = reduce_by_dominance(counts, capacity)
     return fixed + best_fit(rest, capacity)
 
 
-def reduce_by_dominance(sizes: list[int], capacity: int) -> tuple[list[list[int]], list[int]]:
-    """Bins of up to three items that an optimal packing can keep, and the sizes left over.
+def reduce_by_dominance(counts: Mapping[int, int], capacity: int) -> tuple[list[Bins], Counter]:
+    """Bins of up to three items that an optimal packing can keep, and the items left over.
 
-    Fixing a bin takes away alternatives of other items, so the search goes on until it finds none.
+    Fixing a bin only takes alternatives away. So a set goes on dominating while its items last, and
+    the search goes on until it finds none.
     """
-    free, fixed, n_fixed = sorted(sizes), [], -1
+    left, fixed, n_fixed = Counter(counts), [], -1
+    free = [size for size in sorted(left) for _ in range(min(left[size], _MAX_FIXED_ITEMS))]
+
+    def take(size: int, n_items: int) -> None:
+        left[size] -= n_items
+        listed = slice(bisect_left(free, size), bisect_right(free, size))
+        free[listed] = [size] * min(left[size], _MAX_FIXED_ITEMS)
+
     while n_fixed < len(fixed):
         n_fixed = len(fixed)
-        for size in sorted(set(free), reverse=True):
-            while _take(free, size):
+        for size in sorted(left, reverse=True):
+            while left[size]:
+                take(size, 1)
                 companions = _dominant_companions(free, capacity - size)
+                take(size, -1)
                 if companions is None:
-                    insort(free, size)
                     break
-                for companion in companions:
-                    _take(free, companion)
-                fixed.append([size, *companions])
-    return fixed, free
-
-
-def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
-    """Put each size, largest first, into the fullest bin that has room for it."""
-    bins, rooms = [], []
-    for size in sorted(sizes, reverse=True):
-        tightest = bisect_left(rooms, (size, 0))
-        if tightest < len(rooms):
-            room, number = rooms.pop(tightest)
-        else:
-            room, number = capacity, len(bins)
-            bins.append([])
-        bins[number].append(size)
-        if room > size:
-            insort(rooms, (room - size, number))
-    return bins
-
-
-def _take(free: list[int], size: int) -> bool:
-    """Remove one item of this size from the sorted list, if there is any."""
-    at = bisect_right(free, size) - 1
-    found = at >= 0 and free[at] == size
-    if found:
-        del free[at]
-    return found
+                contents = Counter([size, *companions])
+                fixed.append(Bins(min(left[each] // n for each, n in contents.items()), contents))
+                for each, n_items in contents.items():
+                    take(each, fixed[-1].n_bins * n_items)
+    return fixed, +left
+
+
+def best_fit(counts: Mapping[int, int], capacity: int) -> list[Bins]:
+    """Put each item, largest first, into the fullest bin that has room for it.
+
+    A bin that has taken one is fuller still, so it takes as many of that size as it can.
+    """
+    by_room: list[tuple[int, Bins]] = []
+
+    def keep(room: int, n_bins: int, contents: dict[int, int]) -> None:
+        if n_bins and contents:
+            insort(by_room, (room, Bins(n_bins, contents)), key=lambda entry: entry[0])
+
+    for size, n_items in sorted(counts.items(), reverse=True):
+        while n_items:
+            tightest = bisect_left(by_room, size, key=lambda entry: entry[0])
+            has_room = tightest < len(by_room)
+            room, bins = by_room.pop(tightest) if has_room else (capacity, Bins(n_items, {}))
+            per_bin = min(room // size, n_items)
+            n_filled = min(bins.n_bins, n_items // per_bin)
+            keep(room - per_bin * size, n_filled, bins.contents | {size: per_bin})
+            keep(room, bins.n_bins - n_filled, bins.contents)
+            n_items -= n_filled * per_bin
+    return [bins for _, bins in by_room]
 
 
 def _dominant_companions(free: list[int], room: int) -> list[int] | None:

@@ -1,13 +1,12 @@
 """Packing tokenized documents into training sequences without cutting any that fits in one.
 
-Pieces are dealt at random into groups of bounded size, so every group has the corpus's mix of
-lengths. Each is packed on its own, which wastes about one sequence in several thousand.
+Pieces have no more different lengths than a sequence has tokens. The whole corpus is therefore
+packed at once, from the count of each length. That gives every length a list of places, and the
+pieces of a length take them by a rank that is computed in blocks.
 """
 
-import math
 import os
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,16 +22,14 @@ from fareloom.llm.batches import (
     segment_numbers,
     stream_texts,
 )
-from fareloom.llm.bin_packing import pack_sizes
+from fareloom.llm.bin_packing import Bins, pack_sizes
 from fareloom.llm.corpus import decodable_texts, on_all_cores, settle
 from fareloom.llm.tokens import CachingEncoder, Encoder, splits_at_words
-from fareloom.sources.schemas import LONG, record
+from fareloom.scale.ordered import with_row_number
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# The usual number of pieces that one task packs together.
-GROUP_PIECES = 16_000
 
 
 def cut_pieces(
@@ -69,28 +66,36 @@ def cut_pieces(
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add to every row with a ``length`` its ``sequence_id`` and its ``offset`` in that sequence.
 
-    Other columns travel along, but earlier ones of these two names are replaced. Rows of equal
-    length are placed in their order. An empty table gives no rows.
+    Other columns travel along, but earlier ones of these two names are replaced. The number of
+    sequences depends on the lengths alone. Rows of equal length take their places in a scrambled
+    but repeatable order, which parts neighbours such as the epochs of one document. A length that
+    is null or doesn't fit raises ``ValueError``, and an empty table gives no rows.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    # Until the pieces are packed, the two new columns hold a row's group and a number of its own.
-    # Written down once, these are the same for a task that runs again.
-    numbered = settle(pieces.withColumn("offset", F.monotonically_increasing_id()))
-    n_groups = max(1, math.ceil(numbered.count() / GROUP_PIECES))
-    first_id = F.shiftleft(F.pmod(F.xxhash64("offset"), F.lit(n_groups)), 32)
+    # For now the offset holds a lot. Written down once, it is the same for a task that runs again.
+    lot = F.xxhash64(F.monotonically_increasing_id())
+    pieces = settle(pieces.drop("sequence_id", "offset").withColumn("offset", lot))
+    length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    counts = dict(pieces.groupBy(length).count().collect())
+    if None in counts:
+        raise ValueError(f"every length must be from 1 to {capacity}")
+    shared = pieces.sparkSession.sparkContext.broadcast(_runs(pack_sizes(counts, capacity)))
 
-    def pack_group(group: pa.Table) -> pa.Table:
-        return _pack_group(group, capacity)
+    @F.arrow_udf("sequence_id long, offset long")
+    def place_of(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
+        return _places(shared.value, lengths.to_numpy(), ranks.to_numpy() - 1)
 
-    return (
-        numbered.withColumn("sequence_id", first_id)
-        .groupBy("sequence_id")
-        .applyInArrow(pack_group, record(numbered.schema[:-1], sequence_id=LONG, offset=LONG))
-    )
+    whole = F.struct("*").dropFields("offset").alias("row")
+    ranked = with_row_number(pieces.select("length", "offset", whole), "rank", ["length"], "offset")
+    placed = ranked.select("row", place_of("length", "rank").alias("place"))
+    return placed.select("row.*", "place.*")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces.
+
+    A null id stays in the list, repeated pieces each have their place, other columns are ignored,
+    and an empty table gives no rows.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")
@@ -118,20 +123,29 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: in
     }
 
 
-def _pack_group(group: pa.Table, capacity: int) -> pa.Table:
-    """Pack one group, whose ``sequence_id`` so far is the first number that it may use."""
-    lengths = group["length"].to_numpy()
-    if not (0 < lengths.min() and lengths.max() <= capacity):
-        raise ValueError(f"every length must be from 1 to {capacity}")
-    bins = pack_sizes(lengths.tolist(), capacity)
-    sizes = np.fromiter(chain.from_iterable(bins), np.int64)
-    counts = np.array([len(each) for each in bins])
-    numbers, starts = segment_numbers(counts), bounds_of(sizes)[:-1]
-    occupants = np.empty(len(sizes), np.int64)
-    occupants[np.argsort(sizes, kind="stable")] = np.lexsort((group["offset"].to_numpy(), lengths))
-    return (
-        group.drop_columns(["sequence_id", "offset"])
-        .take(occupants)
-        .append_column("sequence_id", [group["sequence_id"][0].as_py() + numbers])
-        .append_column("offset", [starts - starts[bounds_of(counts)[numbers]]])
-    )
+def _runs(packing: list[Bins]) -> np.ndarray:
+    """The *runs* by length: the places that one length has in some equal bins.
+
+    A run has its length, the places in all runs before it, its first sequence, its places per bin
+    and the offset of the first.
+    """
+    runs, sequence = [], 0
+    for n_bins, contents in packing:
+        offset = 0
+        for length, per_bin in contents.items():
+            runs.append((length, n_bins * per_bin, sequence, per_bin, offset))
+            offset += length * per_bin
+        sequence += n_bins
+    columns = np.array(sorted(runs), np.int64).reshape(-1, 5).T.copy()
+    columns[1] = bounds_of(columns[1])[:-1]
+    return columns
+
+
+def _places(runs: np.ndarray, lengths: np.ndarray, ranks: np.ndarray) -> pa.Array:
+    """The sequence and the offset for pieces with these ranks, from 0, among their length."""
+    run_lengths, before, first_sequences, per_bin, offsets = runs
+    places = before[np.searchsorted(run_lengths, lengths)] + ranks
+    run = np.searchsorted(before, places, side="right") - 1
+    bins, turns = np.divmod(places - before[run], per_bin[run])
+    fields = [first_sequences[run] + bins, offsets[run] + turns * lengths]
+    return pa.StructArray.from_arrays(fields, ["sequence_id", "offset"])

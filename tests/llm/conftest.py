@@ -5,7 +5,7 @@ from functools import partial
 import pandas as pd
 import pytest
 
-from fareloom.llm import batches, corpus, exchange, lm_scoring, near_dedup, packing, sanitising
+from fareloom.llm import batches, corpus, exchange, lm_scoring, near_dedup, sanitising
 from tests.llm.corpora import documents
 
 
@@ -26,7 +26,6 @@ def in_small_parts(monkeypatch, as_if_large):
     monkeypatch.setattr(lm_scoring, "MAX_FREQUENT_WORDS", 2000)
     monkeypatch.setattr(near_dedup, "LISTED_SHARDS", 5)
     monkeypatch.setattr(near_dedup, "SHARD_SHINGLES", 500)
-    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
     monkeypatch.setattr(sanitising, "SCREEN_BITS", 64)
 
 

@@ -4,6 +4,7 @@ import json
 import math
 import os
 import zlib
+from collections import Counter
 from functools import cache
 from itertools import chain
 from pathlib import Path
@@ -12,6 +13,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fareloom.llm import bin_packing, packing, plans, tokens
@@ -35,6 +37,19 @@ def pieces_by_hand(definition, rows, capacity):
     return in_order(found)
 
 
+def spelled_out(packed):
+    return sorted([*Counter(contents).elements()] for n, contents in packed for _ in range(n))
+
+
+def rooms_after_plain_best_fit(sizes, capacity):
+    rooms = []
+    for size in sorted(sizes, reverse=True):
+        if not any(room >= size for room in rooms):
+            rooms.append(capacity)
+        rooms[rooms.index(min(room for room in rooms if room >= size))] -= size
+    return sorted(rooms)
+
+
 @cache
 def fewest_bins(sizes, capacity, room=0):
     if not sizes:
@@ -66,7 +81,8 @@ def test_fixed_bins_never_cost_optimality():
     random, bin_sizes = Random(1), set()
     for _ in range(300):
         sizes = sorted(random.randint(random.choice([1, 5, 7]), 20) for _ in range(8))
-        fixed, rest = bin_packing.reduce_by_dominance(sizes, 30)
+        fixed, rest = bin_packing.reduce_by_dominance(Counter(sizes), 30)
+        fixed, rest = spelled_out(fixed), sorted(rest.elements())
         assert sorted(chain(rest, *fixed)) == sizes and all(sum(each) <= 30 for each in fixed)
         assert len(fixed) + fewest_bins(tuple(rest), 30) == fewest_bins(tuple(sizes), 30)
         bin_sizes |= set(map(len, fixed))
@@ -74,7 +90,50 @@ def test_fixed_bins_never_cost_optimality():
 
 
 def test_best_fit_takes_the_tightest_bin():
-    assert bin_packing.best_fit([1, 4, 5, 7], 10) == [[7], [5, 4, 1]]
+    assert spelled_out(bin_packing.best_fit(Counter([1, 4, 5, 7]), 10)) == [[5, 4, 1], [7]]
+
+
+def test_best_fit_on_counts_equals_placing_item_by_item():
+    random = Random(2)
+    for _ in range(200):
+        sizes = random.choices(random.sample(range(1, 41), random.randint(1, 12)), k=120)
+        bins = spelled_out(bin_packing.best_fit(Counter(sizes), 40))
+        assert sorted(chain(*bins)) == sorted(sizes)
+        assert sorted(40 - sum(each) for each in bins) == rooms_after_plain_best_fit(sizes, 40)
+
+
+def test_trillions_of_items_make_a_small_plan():
+    random = Random(3)
+    counts = {size: random.randrange(10**13) // size for size in range(1, 2049)}
+    packed, placed = bin_packing.pack_sizes(counts, 2048), Counter()
+    for n_bins, contents in packed:
+        placed.update({size: n_bins * n_items for size, n_items in contents.items()})
+    assert placed == counts and len(packed) <= 3 * 2048
+
+
+@pytest.mark.parametrize("n_partitions", [1, 7])
+def test_exact_pairs_find_each_other_in_any_partitioning(spark, n_partitions):
+    halves = [1 + n % 2047 for n in range(16_000)]
+    lengths = spark.createDataFrame(pa.table({"length": halves + [2048 - n for n in halves]}))
+    packed = packing.pack(lengths.repartition(n_partitions)).toPandas()
+    assert packed.groupby("sequence_id").length.sum().tolist() == [2048] * 16_000
+
+
+@pytest.mark.usefixtures("either_size")
+def test_equal_lengths_get_scrambled_places_that_a_rerun_repeats(docs):
+    given = docs(numbered([""] * 60)).withColumn("length", F.lit(3))
+    packed = packing.pack(given, 10)
+    assert packed.dtypes[:-2] == given.drop("sequence_id").dtypes
+    places = values(packed, "sequence_id", "offset", "doc_id")
+    assert [row[:2] for row in places] == [(n // 3, n % 3 * 3) for n in range(60)]
+    assert [row[2] for row in places] != list(range(60))
+    assert values(packing.pack(given, 10), "sequence_id", "offset", "doc_id") == places
+
+
+@pytest.mark.parametrize("length", [None, 0, 11])
+def test_a_length_that_cannot_be_placed_is_refused(spark, length):
+    with pytest.raises(ValueError, match="from 1 to 10"):
+        packing.pack(spark.createDataFrame([(length,)], "length int"), 10)
 
 
 def test_the_sample_is_packed_tightly(spark, sample_folder, sample_documents, definition):
