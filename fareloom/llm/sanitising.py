@@ -9,6 +9,7 @@ companion is hidden too, but only in the texts that have the two side by side. H
 generalised to its kind, or removed if even that says too much.
 """
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
@@ -28,7 +29,6 @@ from fareloom.llm.batches import (
     bounds_of,
     covered,
     flattened,
-    is_ascii_letter,
     is_digit,
     is_first,
     list_column,
@@ -41,6 +41,7 @@ from fareloom.llm.batches import (
 )
 from fareloom.llm.corpus import on_all_cores, settle, texts
 from fareloom.llm.personal_data import FINDERS, digits_of
+from fareloom.llm.terms import cut_runs, cut_terms
 from fareloom.scale.lookup import join_lookup
 from fareloom.sources.folders import temporary_folder
 
@@ -104,6 +105,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     order of ``KINDS`` and then of their starts. Where they overlap, the text shows the first, and
     the longest in a tie. A null text is empty, and long ones are read whole. Rows with null or
     repeated ids count like any other, further columns are ignored, an empty table gives no rows.
+    Terms, and protected words with them, are cut and compared as ``terms`` describes.
     """
     rows = on_all_cores(texts(docs)).withColumn("content", F.xxhash64("text"))
     with temporary_folder(docs.sparkSession) as folder:
@@ -115,9 +117,10 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
             return map_texts(rows, kernel, "doc_id long, text string, content long")
 
         # Only texts that may have something to hide are joined; the others are never shuffled.
-        suspects = settle(texts_that_are(suspect=True))
+        suspects = texts_that_are(suspect=True).withColumn("row", F.monotonically_increasing_id())
+        suspects = settle(suspects)
         terms_by_text = settle(_terms_by_text(suspects, screen, revealing, companions, folder))
-    marked = join_lookup(suspects, terms_by_text, ["content"], "left", ["doc_id"])
+    marked = join_lookup(suspects, terms_by_text, ["content"], "left", ["row"])
     labels = [b"" if n in telling_kinds else f"[{kind}]".encode() for n, kind in enumerate(KINDS)]
     spans = "array<struct<kind: string, start: long, end: long>>"
     columns = f"doc_id long, spans {spans}, sanitised_text string"
@@ -179,15 +182,9 @@ def measure_disclosure(rows: DataFrame, policy: Policy, folder: str) -> Disclosu
     )
 
 
-def _terms(batch: Texts) -> Words:
-    """The runs of letters, digits and characters beyond ASCII, with A to Z in lower case."""
-    data = batch.data
-    return batch.lowered().words(is_ascii_letter(data) | is_digit(data) | (data >= 128))
-
-
 def _count_terms(batch: pa.RecordBatch) -> Columns:
     """In how many of the texts each term is."""
-    terms = _terms(Texts.of(batch["text"]))
+    terms = cut_terms(Texts.of(batch["text"]))
     hashes = terms.hashes()
     once_per_text = hashes[is_first(hashes, segment_numbers(terms.counts()))]
     counted = pa.array(once_per_text.view(np.int64)).value_counts()
@@ -203,7 +200,7 @@ def _occurrences(
     """
     if not len(hashes):
         return Spans(*np.zeros((4, 0), np.int64)), np.zeros(0, np.int64)
-    terms = _terms(batch)
+    terms = cut_terms(batch)
     present, sought = terms.hashes(), hashes.view(np.uint64)
     if counts is not None:
         present = present + mix(segment_numbers(terms.counts()).view(np.uint64))
@@ -224,16 +221,31 @@ def _entities(batch: Texts, policy: Policy) -> Spans:
         text = batch.data[first:last].tobytes()
         for kind, find in enumerate(FINDERS.values()):
             matches += [(row, kind, first + start, first + end) for start, end in find(text)]
-    named = _terms(Texts.of(pa.array(list(policy.protected_words), pa.string()))).hashes()
+    spaced, unspaced = cut_runs(Texts.of(pa.array(list(policy.protected_words), pa.string())))
+    matches += _within_runs(batch, unspaced)
     matches = np.array(matches, np.int64).reshape(-1, 4).T
-    return Spans(*np.hstack([matches, _occurrences(batch, named, _PROTECTED)[0]]))
+    return Spans(*np.hstack([matches, _occurrences(batch, spaced.hashes(), _PROTECTED)[0]]))
+
+
+def _within_runs(batch: Texts, protected: Words) -> list[tuple[int, int, int, int]]:
+    """Where protected words stand that nothing sets off, in a script without spaces."""
+    words = {protected.data[a:b].tobytes() for a, b in zip(protected.starts, protected.ends)}
+    if not words:
+        return []
+    pattern = re.compile(b"|".join(sorted(words, key=len, reverse=True)))
+    data, edges = batch.data.tobytes(), batch.bounds.tolist()
+    return [
+        (row, _PROTECTED, *match.span())
+        for row, text in enumerate(zip(edges, edges[1:]))
+        for match in pattern.finditer(data, *text)
+    ]
 
 
 def _identities(batch: Texts, spans: Spans) -> np.ndarray:
     """A hash of each entity that ignores case and the separators in numbers."""
     written = [batch.data[start:end].tobytes() for start, end in zip(spans.starts, spans.ends)]
     plain = [
-        digits_of(each) if kind in _NUMBERS else each.lower()
+        digits_of(each) if kind in _NUMBERS else each.decode().casefold().encode()
         for kind, each in zip(spans.kinds, written)
     ]
     data, bounds = Texts.of(pa.array(plain, pa.binary()))
@@ -246,7 +258,7 @@ def _meetings(policy: Policy, batch: pa.RecordBatch) -> Columns:
     ``close_in`` is the hash of the text if the term is within a companion's reach, else null.
     """
     contents, batch = batch["content"].to_numpy(), Texts.of(batch["text"])
-    spans, terms = _entities(batch, policy), _terms(batch)
+    spans, terms = _entities(batch, policy), cut_terms(batch)
     entities = _identities(batch, spans)
     touched = covered(
         np.searchsorted(terms.ends, spans.starts, side="right"),
@@ -288,7 +300,7 @@ def _screen(revealing: DataFrame) -> Broadcast:
 
 def _passing(screen: Broadcast, batch: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The terms that pass the screen: their rows and their hashes."""
-    terms = _terms(batch)
+    terms = cut_terms(batch)
     hashes = terms.hashes().view(np.int64)
     bits = hashes % (64 * len(screen.value))
     passed = np.flatnonzero(screen.value[bits >> 6] >> (bits & 63) & 1)

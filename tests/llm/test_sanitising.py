@@ -3,13 +3,17 @@
 All names, addresses and numbers here are made up for the tests.
 """
 
+import math
 import re
+from collections import Counter, defaultdict
 from hashlib import sha256
 from random import Random
 
+import pyarrow as pa
 import pytest
 
-from fareloom.llm import personal_data, plans, sanitising
+from fareloom.llm import personal_data, plans, sanitising, terms
+from fareloom.llm.batches import Texts
 from fareloom.llm.sanitising import Policy
 from tests.builders import values
 from tests.llm.corpora import in_order, numbered, odd_rows, prose
@@ -129,5 +133,80 @@ def test_overlaps_get_one_label_and_odd_rows_pass_unchanged(docs):
     assert found == in_order([(0, "at [phone] or [ip], [phone]"), *expected])
 
 
+def test_terms_end_at_any_punctuation_and_unspaced_scripts_come_in_pairs():
+    texts = ["“Žofie”’s\xa0café—ΟΔΟΣ…x²", "a王小明b。的 ไทย", "", "STRAẞE e\u0301😀𝔸", "语"]
+    # The last three are damaged on purpose.
+    raw = [*(text.encode() for text in texts), b"a\xffb\xe8c\xc3", b"\xa9d", b"\xe8\xc3\xa9"]
+    found = terms.cut_terms(Texts.of(pa.array(raw)))
+    spelled = [found.data[a:b].tobytes().decode() for a, b in zip(found.starts, found.ends)]
+    assert [" ".join(spelled[a:b]) for a, b in zip(found.bounds, found.bounds[1:])] == [
+        *("žofie s café οδοσ x²", "a 王小 小明 b 的 ไท ทย", "", "straẞe e\u0301 𝔸", "语"),
+        *("a b c", "d", "é"),
+    ]
+
+
+@pytest.mark.parametrize("is_named", [False, True])
+def test_a_name_is_hidden_whatever_punctuation_or_case_it_comes_in(docs, is_named):
+    forms = ["ask “{}” now", "ask {}’s clerk", "ask\xa0{}\xa0now", "«{}»—now", "请问{}先生"]
+    texts = [form.format(name) for name in ("Želinka", "žELINKA") for form in forms]
+    texts += [f"{prose(n, 4)} u{n}@example.org Harrow" for n in range(100, 900)]
+    texts += [f"{prose(n, 4)} Želinka z@example.org" for n in range(0 if is_named else 100)]
+    policy = Policy(protected_words=["ŽELINKA", "Harrow"] * is_named)
+    found = sanitising.sanitise(docs(numbered(texts)), policy).where("doc_id < 10")
+    hidden = [re.sub(r"\[\w+]", "", row[1]) for row in values(found, "doc_id", "sanitised_text")]
+    assert hidden == [form.format("") for form in forms] * 2
+
+
+def test_unspaced_text_survives_around_an_address_and_loses_its_protected_names(docs):
+    before, after = ("".join(map(chr, range(at, at + 200))) for at in (0x4E00, 0x5E00))
+    texts = [f"{before}z@example.org{after}", "请问王小明先生和李。小明"]
+    texts += [f"请问小明先生和 u{n}@example.org" for n in range(300)]
+    result = sanitising.sanitise(docs(numbered(texts)), Policy(protected_words=["王小明", "李"]))
+    found = dict(values(result, "doc_id", "sanitised_text"))
+    assert found[0].replace("[email]", "") == before[:-4] + after[4:]
+    assert found[1] == "请问[protected]先生和[protected]。小明"
+
+
+def plainly_hidden(texts, policy):
+    """Per text, the words to hide. Texts have only words and addresses, with spaces between."""
+    n_with = Counter(token for text in texts for token in set(text.split()))
+    contexts, together, close = defaultdict(set), Counter(), defaultdict(set)
+    for text in texts:
+        words = [token for token in text.split() if "@" not in token]
+        for at, entity in enumerate(text.split()):
+            near = words[max(at - policy.reach, 0) : at + policy.reach] if "@" in entity else []
+            for term in set(near):
+                contexts[entity, term].add(tuple(sorted(near)))
+                together[entity, term] += 1
+                if term in words[max(at - policy.companion_reach, 0) : at + policy.companion_reach]:
+                    close[entity, term].add(text)
+    hidden = defaultdict(set)
+    for (entity, term), seen in contexts.items():
+        information = math.log2(len(texts) / n_with[entity])
+        n_apart = n_with[term] - together[entity, term]
+        disclosed = information + math.log2(len(seen) / (len(seen) + n_apart))
+        if disclosed < policy.max_disclosure * information:
+            continue
+        is_tied = together[entity, term] == n_with[entity] and disclosed >= policy.companion_bits
+        for text in texts if len(seen) >= policy.min_contexts else [*close[entity, term]] * is_tied:
+            hidden[text].add(term)
+    return hidden
+
+
+def test_added_spans_equal_a_plain_count_of_disclosure(docs):
+    random, texts = Random(4), []
+    for n in range(400):
+        words, owner = prose(n, 14, 1500).split(), int(300 ** random.random())
+        at = random.randrange(15)
+        words[at:at] = random.sample([f"name{owner}", f"u{owner}@example.org"], 1 + (n % 4 > 0))
+        texts += [" ".join(words)] * (1 + (n % 50 == 0))
+    policy = Policy(max_disclosure=0.9, reach=5)
+    hidden = plainly_hidden(texts, policy)
+    expected = [[m.span() for m in re.finditer(r"\S+", t) if m[0] in hidden[t]] for t in texts]
+    result = sanitising.sanitise(docs(numbered(texts)), policy).orderBy("doc_id").collect()
+    assert [[span[1:] for span in row.spans if span.kind == "term"] for row in result] == expected
+    assert 100 < sum(map(bool, expected)) < len(texts)
+
+
 def test_an_empty_table_has_nothing_to_hide(docs):
     assert sanitising.sanitise(docs([])).collect() == []
