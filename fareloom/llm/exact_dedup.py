@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareloom.llm.corpus import row_key, settle, text_or_empty, texts, with_decisions
+from fareloom.llm.corpus import row_key, row_salt, settle, text_or_empty, texts, with_decisions
 from fareloom.sources.folders import temporary_folder
 
 # A bucket is overfull beyond this many bytes of distinct texts.
@@ -74,7 +74,7 @@ def build_index(docs: DataFrame, bucket_bytes: int, key_bits: int) -> DataFrame:
         placed = (
             keyed.withColumn("slot", F.shiftright("key", key_bits - depth))
             .join(F.broadcast(directory), "slot")
-            .withColumn("page", F.pmod(F.xxhash64("doc_id"), "n_pages"))
+            .withColumn("page", F.pmod(F.xxhash64("doc_id", row_salt(docs)), "n_pages"))
             .select(*_PAGE, "key", "doc_id", "text", (F.col("n_pages") > 1).alias("overflows"))
         )
         return settle(_chained(placed.repartition(*_PAGE)))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareloom.llm import exact_dedup, plans, sql
-from fareloom.sources.folders import scratch_folder
+from fareloom.sources.folders import scratch_folder, stage
 from tests.builders import values
 from tests.comparison import assert_matches_sql
 from tests.llm.corpora import in_order, numbered, odd_rows, prose
@@ -49,6 +49,16 @@ def test_overfull_buckets_split_and_copies_get_pages(spark, docs):
     assert placed[placed.text == "hot"].n_pages.min() >= 4
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_one_row_repeated_very_often_is_spread_over_pages(spark, doc_id):
+    row = F.lit(doc_id).cast("long").alias("doc_id"), F.lit(prose(1, 20)).alias("text")
+    given = stage(spark.range(20_000, numPartitions=1).select(*row))
+    pages = exact_dedup.build_index(given, 20_000, 63).groupBy("bucket", "page").count()
+    assert max(values(pages, "count")) < 400
+    found = exact_dedup.find_copies(given, 20_000).groupBy("kept", "group_size").count()
+    assert values(found) == [(False, 20_000, 19_999), (True, 20_000, 1)]
+
+
 def test_dropping_keeps_one_whole_row_of_each_text(docs):
     given = docs(odd_rows())
     kept = exact_dedup.drop_copies(given)
