@@ -2,6 +2,10 @@
 
 DivideSkip (Li, Lu and Lu, 2008) sets the longest inverted lists aside, merges the short ones with a
 heap that skips hopeless sets, and looks the survivors up in the long ones by binary search.
+
+Lists that hold much of the shard are probed as bitmaps. Where a query has T of those, as in a
+family of near copies, any set may reach T without a short list. No merge could then skip a set, so
+the bitmaps are added up for the whole shard, whose size is bounded.
 """
 
 import math

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.functions import computed_once
 from fareloom.llm.batches import (
     Columns,
     Texts,
@@ -81,6 +82,10 @@ class Similarity:
         """The overlap that a set of this size has with any partner at least."""
         return F.ceil(size * self.percent / 100)
 
+    def needed_with(self, size: Column, partner_size: Column) -> Column:
+        """The overlap that sets of these two sizes need."""
+        return F.ceil((size + partner_size) * self.percent / (100 + self.percent))
+
     def shingles(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all shingles, repeated ones too, and how many each text has."""
         words, gap = Texts.of(batch["text"]).lowered().words(), self.words - 1
@@ -223,17 +228,28 @@ def _sets_sharing_enough(
 def _rarest_first(sets: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
     """Keep of each set the shingles that another holds too, in one order: by rising frequency.
 
-    In that order, two sets that link have a shingle in common among their first ``n_prefix``.
+    In that order, two sets that link have a shingle in common among their first ``n_prefix``. The
+    first one that they share must leave enough shingles after it for their overlap. That grows with
+    the partner's size, so the prefix ends where even a shingle's smallest holder is too large.
     """
-    postings = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    frequencies = postings.groupBy("shingle").count().where(F.col("count") > 1)
-    by_frequency = F.sort_array(F.collect_list(F.struct("count", "shingle")))
+    postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
+    holders = F.count("*").alias("count"), F.min("size").cast("int").alias("smallest")
+    frequencies = settle(postings.groupBy("shingle").agg(*holders).where("count > 1"), folder)
+
+    def prefix_up_to(entry: Column, place: Column) -> Column:
+        size, n_left = F.col("size"), F.size("entries") - place
+        with_smallest = similarity.needed_with(size, entry["smallest"])
+        return F.when(n_left >= F.greatest(similarity.needed(size), with_smallest), place + 1)
+
+    by_frequency = F.sort_array(F.collect_list(F.struct("count", "shingle", "smallest")))
     ordered = (
-        join_lookup(postings, settle(frequencies, folder), ["shingle"], "inner", ["set_id"])
+        join_lookup(postings.drop("size"), frequencies, ["shingle"], "inner", ["set_id"])
         .groupBy("set_id")
-        .agg(by_frequency["shingle"].alias("shingles"))
+        .agg(by_frequency.alias("entries"))
         .join(sets.drop("shingles"), "set_id")
-        .withColumn("n_prefix", F.size("shingles") - similarity.needed(F.col("size")) + 1)
+        .withColumn("shingles", F.col("entries.shingle"))
+        .withColumn("n_prefix", computed_once(F.array_max(F.transform("entries", prefix_up_to))))
+        .drop("entries")
     )
     return settle(ordered.where(F.col("n_prefix") > 0), folder)
 

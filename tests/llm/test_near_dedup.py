@@ -98,6 +98,23 @@ def test_a_close_family_is_counted_without_visits(docs, monkeypatch):
     assert n_visits == [0]
 
 
+def test_a_template_too_varied_for_any_link_is_not_searched(docs, monkeypatch):
+    sharded, n_searched = near_dedup._sharded, []
+
+    def counting(sets, *arguments):
+        n_searched.append(sets.count())
+        return sharded(sets, *arguments)
+
+    def filled(seed):
+        words = enumerate(prose("form", 200).split())
+        return " ".join(f"field{seed}" if place % 30 == 25 else word for place, word in words)
+
+    monkeypatch.setattr(near_dedup, "_sharded", counting)
+    rows = numbered([*map(filled, range(150)), f"{filled(0)} and more"])
+    assert values(near_dedup.find_near_copies(docs(rows)), *COLUMNS) == by_hand(rows)
+    assert n_searched == [2]
+
+
 def test_other_shingles_and_thresholds_match_brute_force(docs):
     rows, loose = numbered([prose(n, n % 25, vocabulary=5) for n in range(150)]), Similarity(2, 55)
     assert values(near_dedup.find_near_copies(docs(rows), loose), *COLUMNS) == by_hand(rows, loose)
