@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fareloom.llm.batches import Columns, Texts, map_groups, map_texts, ranges, segment_numbers
 from fareloom.llm.components import component_roots
-from fareloom.llm.corpus import on_all_cores, settle, texts
+from fareloom.llm.corpus import in_tasks, on_all_cores, settle, texts
 from fareloom.llm.tiles import spanning_links
 from fareloom.scale.lookup import join_lookup
 from fareloom.sources.folders import temporary_folder
@@ -31,6 +31,7 @@ SEED = 42
 # The usual number of fingerprints in a cell, and the number beyond which it is cut into slabs.
 CELL_SIZE = 8192
 SLAB_SIZE = 32_768
+CELLS_PER_TASK = 64
 # A wide radius would need very many dealings. It gets fewer, larger cells instead.
 MAX_DEALINGS = 128
 
@@ -103,10 +104,8 @@ def link_fingerprints(distinct: DataFrame, radius: int, folder: str) -> DataFram
     n_distinct, task = distinct.count(), ["cell", "low", "high"]
     masks, n_cells = block_masks(n_distinct, radius), math.ceil(n_distinct / CELL_SIZE)
     meetings = slab_pairs(_dealt(distinct, masks, n_cells), radius, folder)
-    # Fingerprints are few bytes but much work, so Spark must not merge their tasks by size.
-    cores = distinct.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, n_distinct * len(masks) // (64 * CELL_SIZE))
-    return map_groups(meetings.repartition(n_tasks, *task), task, compare, "member long, root long")
+    meetings = in_tasks(meetings, n_cells * len(masks) // CELLS_PER_TASK, *task)
+    return map_groups(meetings, task, compare, "member long, root long")
 
 
 def block_masks(n_fingerprints: int, radius: int) -> list[int]:

@@ -35,6 +35,7 @@ from fareloom.llm.batches import (
     segment_sums,
     stream_texts,
 )
+from fareloom.llm.corpus import in_tasks
 
 # The bytes at which a text falls into pieces. No phrase reaches across one.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -181,8 +182,8 @@ def subtree_nodes(
         for nodes in Subtrees.grown_from(parcels, depth, budget).nodes(min_count):
             yield pa.RecordBatch.from_pydict(nodes, schema)
 
-    n_tasks = max(partitioning.n_groups, context.defaultParallelism)
-    parcels = map_texts(rows, send, _PARCELS, SENDING_BYTES).repartition(n_tasks, "group")
+    parcels = map_texts(rows, send, _PARCELS, SENDING_BYTES)
+    parcels = in_tasks(parcels, partitioning.n_groups, "group")
     nodes = parcels.groupBy("group").applyInArrow(build, _NODES)
     return nodes.withColumn("phrase", F.col("phrase").cast("string"))
 
