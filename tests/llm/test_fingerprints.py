@@ -1,5 +1,6 @@
 """Local consistency of the parse, and what fingerprints say about similar texts."""
 
+from itertools import groupby
 from random import Random
 
 import numpy as np
@@ -7,11 +8,45 @@ import pyarrow as pa
 import pytest
 
 from fareloom.llm import fingerprints
-from fareloom.llm.batches import Texts
+from fareloom.llm.batches import GOLDEN, Texts, mix
 from tests.builders import values
 from tests.llm.corpora import numbered, odd_rows, prose
 
 
+def plain_levels(text):
+    """The phrases of each level, as names with their lengths, worked out symbol by symbol."""
+
+    def scrambled(number):
+        return int(mix(np.array([number % 2**64], np.uint64))[0])
+
+    def tossed(label, before):
+        place = next(bit for bit in range(64) if (label ^ before) >> bit & 1)
+        return 2 * place + (label >> place & 1)
+
+    def joined(block):
+        name = sum(part * (scrambled(place) | 1) for place, (part, _) in enumerate(block, 1))
+        return scrambled(name), sum(length for _, length in block)
+
+    phrases, levels = [(byte, 1) for byte in text.encode()], []
+    while len(phrases) > bool(levels):
+        runs = [(*phrase, len(list(run))) for phrase, run in groupby(phrases)]
+        symbols = [((name + n * int(GOLDEN)) % 2**64, n * length) for name, length, n in runs]
+        labels = [name for name, _ in symbols]
+        for _ in range(fingerprints.TOSSES):
+            labels = list(map(tossed, labels, [labels[0] ^ 1, *labels]))
+        inner = range(1, len(labels) - 1)
+        cuts = [0, *(at for at in inner if labels[at - 1] < labels[at] > labels[at + 1]), None]
+        levels.append(phrases := [joined(symbols[a:b]) for a, b in zip(cuts, cuts[1:])])
+    return levels
+
+
+@pytest.mark.parametrize("text", ["", "a", "aaab", "é𝔸" * 40, prose(1, 400, 30)], ids=len)
+def test_the_parse_equals_a_plain_one(text):
+    levels = fingerprints.parse(Texts.of(pa.array([text])))
+    found = [list(zip(level.names.tolist(), level.lengths.tolist())) for level in levels]
+    assert found == plain_levels(text)
+
+
 def test_every_level_covers_its_texts_and_about_halves_them():
     random = Random(0)
     texts = ["".join(random.choices("abc", k=n)) for n in range(1, 99)] + ["ab" * 300, "a" * 500]

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fareloom.llm import mixing, plans
 from fareloom.llm.mixing import Recipe
@@ -34,6 +35,21 @@ def test_the_excess_is_reshared_until_no_source_is_above_its_cap(docs):
     assert taken == {"B": 100, "a": 800, "é": 1255, None: 200}
 
 
+@pytest.mark.usefixtures("either_way")
+def test_the_prefix_sums_equal_reading_each_source_in_key_order(docs):
+    rows = [{"doc_id": n, "text": prose(n, n % 23), "source": "aaabc"[n % 5]} for n in range(400)]
+    plan = mixing.plan_mix(docs(rows), Recipe(share=1.1))
+    in_key_order = plan.orderBy(F.xxhash64(F.lit(0), "row_key")).collect()
+    taken = Counter()
+    for source in "abc":
+        own = [row for row in in_key_order if rows[row.doc_id]["source"] == source]
+        left = int(own[0].target + 0.5)
+        for row in own * 2:
+            taken[row.doc_id] += min(left, row.size)
+            left -= min(left, row.size)
+    assert dict(values(plan, "doc_id", "taken")) == taken
+
+
 def test_named_weights_leave_other_sources_out(docs):
     rows = sources({"a": 100, "b": 100, "c": 100})
     _, taken = per_source(mixing.plan_mix(docs(rows), Recipe({"a": 3, "b": 1}, 0.2)), rows)

@@ -41,8 +41,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_folder, sampl
 @pytest.mark.parametrize(
     "rows, kept", [([], set()), (odd_rows(), {-104, -105, -106, -7, None, 2**63 - 1})]
 )
-def test_odd_and_empty_corpora_pass_through(spark, tmp_path, rows, kept):
-    pq.write_table(pa.Table.from_pylist(rows, SCHEMA), tmp_path / "documents.parquet")
+def test_odd_and_empty_corpora_pass_through(spark, docs, tmp_path, rows, kept):
+    docs(rows).write.parquet(str(tmp_path / "documents.parquet"))
     no_labels = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}).empty_table()
     pq.write_table(no_labels, tmp_path / "labels.parquet")
     assert set(values(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")) == kept

@@ -59,6 +59,25 @@ def test_neighbours_reach_across_blocks_but_not_across_texts(monkeypatch):
     assert together == pytest.approx(np.vstack(apart) @ weights)
 
 
+def test_a_documents_score_follows_from_all_labellings_of_its_lines(docs):
+    texts = ["\n".join(sentence(n + k, "#" * k) for k in range(n)) for n in range(1, 7)]
+    described = [line_features.describe_lines(pa.array([text])) for text in texts]
+    weights = np.random.default_rng(3).normal(0, 0.2, described[0].with_neighbours().shape[1])
+    model = quality.Classifier(crf.Field(weights, 0.7), crf.Field(np.array([0.3, 1.5]), 0))
+
+    def plain_score(text, lines):
+        labellings = np.array(list(product([0, 1], repeat=len(lines.own))))
+        agreeing = (labellings[:, 1:] == labellings[:, :-1]).sum(axis=1)
+        odds = np.exp(labellings @ lines.with_neighbours() @ weights + 0.7 * agreeing)
+        marginals = odds @ labellings / odds.sum()
+        share = np.average(marginals, weights=[len(line) + 1 for line in text.split("\n")])
+        return 1 / (1 + np.exp(-0.3 - 1.5 * (4 * share - 2)))
+
+    found = values(quality.score_quality(docs(numbered(texts)), model), "doc_id", "score")
+    expected = list(map(plain_score, texts, described))
+    assert [score for _, score in found] == pytest.approx(expected, abs=1e-5)
+
+
 def test_held_out_labels_are_predicted(spark, sample_folder):
     scored = plans.document_quality(spark, sample_folder).toPandas()
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= 0.3)).all()
