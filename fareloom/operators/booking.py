@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fareloom.functions.money import PricePool, demand_class, demand_delta, to_cents
@@ -54,3 +54,54 @@ def best_booking_horizon(fares: DataFrame, horizons: Sequence[int] = HORIZONS) -
         )
     per_route = departures.groupBy(*ROUTE).agg(F.array(*scores).alias("scores"))
     return per_route.select(*ROUTE, F.inline("scores"))
+
+
+def signal_outcomes(fares: DataFrame, threshold: float = DEMAND_THRESHOLD) -> DataFrame:
+    """Each departure seen 30 days out, with that day's demand ``signal`` and what came of it.
+
+    The signal sets the day's 7-day fares, which are for other departures, against this one's. The
+    ``outcome`` does so for the departure's own 7-day fares from later days, and ``later_ratio`` is
+    their ratio. All three means must be above 0.
+
+    A route is down to a row per day and departure before its windows, so none is hot.
+    """
+    same_day = Window.partitionBy(*ROUTE, "fetch_date")
+    backwards = Window.partitionBy(*DEPARTURE).orderBy(F.desc("fetch_date"))
+    base, own = pool_at(BASE_HORIZON), pool_at(NEAR_HORIZON)
+
+    def near_fares(window: WindowSpec) -> PricePool:
+        return PricePool(F.sum(own.cents).over(window), F.sum(own.count).over(window))
+
+    later = near_fares(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    compared = (NEAR_HORIZON, BASE_HORIZON)
+    return (
+        by_horizon(at_horizons(fares, *compared), [*DEPARTURE, "fetch_date"], compared)
+        .repartition(*ROUTE)
+        .select(
+            *DEPARTURE,
+            "fetch_date",
+            demand_class(demand_delta(near_fares(same_day), base), threshold).alias("signal"),
+            demand_class(demand_delta(later, base), threshold).alias("outcome"),
+            F.try_divide(later.mean, base.mean).alias("later_ratio"),
+        )
+        .dropna(subset=["signal", "outcome"])
+    )
+
+
+def demand_signal_backtest(fares: DataFrame, threshold: float = DEMAND_THRESHOLD) -> DataFrame:
+    """Per route and signal, how its ``signal_outcomes`` turned out and how often it was right."""
+    outcome = F.col("outcome")
+    by_outcome = [
+        F.count_if(outcome == name).alias(f"n_{name.lower()}")
+        for name in ("Strong", "Neutral", "Weak")
+    ]
+    return (
+        signal_outcomes(fares, threshold)
+        .groupBy(*ROUTE, "signal")
+        .agg(
+            F.count("*").alias("n_cases"),
+            *by_outcome,
+            (F.count_if(outcome == F.col("signal")) / F.count("*")).alias("hit_rate"),
+            F.avg("later_ratio").alias("avg_later_ratio"),
+        )
+    )

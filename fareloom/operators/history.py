@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fareloom.functions import ColumnOrName
 from fareloom.functions.dates import day_start, utc_date
 from fareloom.functions.money import PricePool, to_cents
-from fareloom.sources.schemas import DOUBLE, LONG, SERIES, TIMESTAMP, record
+from fareloom.sources.schemas import DOUBLE, LONG, SEARCH, SERIES, TIMESTAMP, record
 
 TOTALS = record(
     n_rows=LONG,
@@ -40,6 +40,12 @@ def with_fetch_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("fetch_date", utc_date("fetched_at"))
 
 
+def with_archive(fares: DataFrame, archive: DataFrame) -> DataFrame:
+    """The stored and the archived fares as one long history, in the columns that both have."""
+    shared = [*SEARCH, "departure_date", "price_total"]
+    return fares.select(shared).unionByName(archive.select(shared))
+
+
 def with_any_price(fares: DataFrame) -> DataFrame:
     """Fares that have a price, even if it is zero."""
     return fares.where(F.col("price_total").isNotNull())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.operators import booking, competition, distribution, estimates, itineraries, trends
+from fareloom.operators.history import with_archive
 from fareloom.sources.tables import Tables
 
 
@@ -47,6 +48,12 @@ def best_booking_horizon(spark: SparkSession, data_folder: str) -> DataFrame:
     return booking.best_booking_horizon(Tables(spark, data_folder).fares)
 
 
+def demand_signal_backtest(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How often each route's demand signal foretold what its 30-day fares then really did."""
+    tables = Tables(spark, data_folder)
+    return booking.demand_signal_backtest(with_archive(tables.fares, tables.fare_archive))
+
+
 def cheapest_offers(spark: SparkSession, data_folder: str) -> DataFrame:
     """The three cheapest offers of each day, route and horizon."""
     return competition.cheapest_offers(Tables(spark, data_folder).fares)

@@ -196,3 +196,18 @@ def test_a_split_must_save_a_cent_and_ties_go_to_the_first_via(answer):
 def test_percentiles_are_observed_prices(answer):
     found = answer("fare_percentiles", fares=[fare(price) for price in (40, 0, 20, 20, None)])
     assert found() == [("HUB", "AAA", 30, 4, 0, 0, 20, 20, 40)]
+
+
+def test_a_signal_is_held_against_the_same_departures_later_fares(answer):
+    def case(on, near, *later):
+        outcomes = [fare(price, on=on + 23, ahead=7) for price in later]
+        return [fare(100, on=on), fare(near, on=on, ahead=7), *outcomes]
+
+    fares = case(0, 104, 100, 120) + case(1, 103.01, 97) + case(2, 103, 0, 100, None)
+    # Not cases: a later mean of 0, no later fare, and one for the departure on the very same day.
+    fares += case(3, 110, 0) + case(4, 110) + [fare(50, on=4, ahead=7, departure_date=day(34))]
+    found = answer("demand_signal_backtest", fares=fares[::2], fare_archive=fares[1::2])
+    assert [row[2:] for row in found()] == [
+        ("Neutral", 1, 0, 0, 1, 0, 0.5),
+        ("Strong", 2, 1, 1, 0, 0.5, pytest.approx(1.035)),
+    ]
