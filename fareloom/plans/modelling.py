@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.models import buy_or_wait, clipping, fare_index, levels, pricing, segments
+from fareloom.models import buy_or_wait, clipping, fare_index, levels, pricing, segments, shifts
+from fareloom.operators.history import with_archive
 from fareloom.sources.folders import scratch_folder
 from fareloom.sources.tables import Tables
 
@@ -24,7 +25,8 @@ def route_segments(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def fare_level_shifts(spark: SparkSession, data_folder: str) -> DataFrame:
     """The days on which a route's fares moved to a lasting new level."""
-    return levels.fare_level_shifts(Tables(spark, data_folder).fares)
+    tables = Tables(spark, data_folder)
+    return shifts.lasting_shifts(with_archive(tables.fares, tables.fare_archive))
 
 
 def archive_level_shifts(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fareloom.models import clipping, fare_index, levels, segments
+from fareloom.models import clipping, fare_index, levels, segments, shifts
 from tests.builders import day, fare, values
 
 
@@ -97,7 +97,7 @@ def test_segments_are_filled_as_far_as_distinct_routes_allow(frames, n_distinct)
     assert set(labels) == set(range(min(n_distinct, 4)))
 
 
-def test_level_shifts_are_told_from_sales_weekdays_and_drift(frames):
+def shaped_histories():
     shapes = {
         "UP": lambda on: 0.2 * (on >= 40),
         "TWICE": lambda on: -0.3 * (30 <= on < 70),
@@ -121,10 +121,40 @@ def test_level_shifts_are_told_from_sales_weekdays_and_drift(frames):
     ]
     rows += [fare(100, "HUB-CONSTANT", on) for on in range(60)]
     rows += [fare(100 if on < 30 else 90.5, "HUB-SMALL_DROP", on) for on in range(60)]
-    shifts = levels.fare_level_shifts(frames("fares", rows))
-    assert values(shifts, "destination", "shift_date", "direction", "change_pct") == [
+    return rows
+
+
+def test_level_shifts_are_told_from_sales_weekdays_and_drift(frames):
+    found = levels.fare_level_shifts(frames("fares", shaped_histories()))
+    assert values(found, "destination", "shift_date", "direction", "change_pct") == [
         ("ON_DRIFT", day(55), "down", pytest.approx(-22, abs=4)),
         ("TWICE", day(30), "down", pytest.approx(-26, abs=4)),
         ("TWICE", day(70), "up", pytest.approx(35, abs=6)),
         ("UP", day(40), "up", pytest.approx(22, abs=4)),
     ]
+
+
+def test_ranks_tell_shifts_from_sales_weekdays_and_drift_too(frames):
+    found = values(shifts.lasting_shifts(frames("fares", shaped_histories())))
+    assert [row[1:4] for row in found] == [
+        ("ON_DRIFT", day(55), "down"),
+        ("TWICE", day(30), "down"),
+        ("TWICE", day(70), "up"),
+        ("UP", day(40), "up"),
+    ]
+
+
+def test_a_shift_where_the_archive_ends_is_found_in_both_tables_together(answer):
+    archive = [fare(100, on=on) for on in range(20)] + [fare(0), fare(999, ahead=14)]
+    fares = [fare(125 if on < 39 else 100, on=on) for on in range(20, 40)]
+    found = answer("fare_level_shifts", fares=fares, fare_archive=archive)
+    assert found() == [("HUB", "AAA", day(20), "up", 25, 0.95)]
+
+
+def test_the_archives_step_is_found_and_its_sale_is_not(answer):
+    step = [fare(130 if on >= 45 else 100, on=on) for on in range(90)]
+    sale = [fare(65 if 45 <= on < 55 else 100, "HUB-SALE", on) for on in range(90)]
+    found = answer("archive_level_shifts", fare_archive=step + sale)
+    assert found("destination", "shift_date", "direction", "change_pct") == [
+        ("AAA", day(45), "up", pytest.approx(30, abs=1))
+    ]
