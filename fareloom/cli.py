@@ -3,22 +3,22 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom import __doc__ as description
-from fareloom.jobs import clean, collect, compact, maintain, publish, transfer
+from fareloom.jobs import clean, collect, compact, correct, maintain, publish, transfer
+from fareloom.jobs.daily_fares import DailyFares
 from fareloom.models.pricing import FarePriceModel
 from fareloom.plans import all_plans
 from fareloom.session import session_builder
 from fareloom.settings import FALLBACK_RATES, FETCH_MODES, MAX_OFFERS, IngestRules
-from fareloom.sources import schemas
 from fareloom.sources.store import FareStore
 from fareloom.sources.tables import Tables
 from fareloom.sources.textfiles import read_fare_dump, read_json_lines
 from fareloom.streaming import averages, health, prices
-from fareloom.streaming.base import read_landing
 from fareloom.streaming.follow import COMMITS_PER_BATCH, follow
 from fareloom.streaming.ingest import IncrementalIngest
 
@@ -74,8 +74,8 @@ def _daily(data: Tables, args: Namespace) -> DataFrame:
 
 def _ingest(data: Tables, args: Namespace) -> None:
     """Collect the response files that have landed since the last start, then stop."""
-    responses = read_landing(data.spark, args.landing, schemas.RESPONSES, args.files_per_batch)
-    IncrementalIngest(data.spark, args.output, data.folder, _rules(args)).catch_up(responses)
+    job = IncrementalIngest(data.spark, args.output, data.folder, _rules(args))
+    job.take_landed(args.landing, args.files_per_batch)
 
 
 def _validate(data: Tables, args: Namespace) -> DataFrame:
@@ -138,8 +138,23 @@ def _routes(data: Tables, args: Namespace) -> None:
 
 
 def _summary(data: Tables, args: Namespace) -> None:
-    """Merge the fares added since the last refresh into the daily summary."""
-    maintain.refresh_daily_summary(data.fares, args.output)
+    """Bring the daily summary up to date with new and corrected fares."""
+    maintain.follow_fares(data, args.output)
+
+
+def _daily_fares(data: Tables, args: Namespace) -> DataFrame:
+    """Bring the published daily fares, their regions and the newest log rows up to date."""
+    published = DailyFares(data.spark, args.output)
+    published.refresh(data)
+    return published.read()
+
+
+def _correct(data: Tables, args: Namespace) -> DataFrame:
+    """Reprice a store's fares and drop their copies in place, rewriting only the faulty days."""
+    quotes = None if args.only == "copies" else data.fx_quotes
+    table = FareStore(data.spark, data.folder.split(",")[0]).fares
+    report = correct.correct_history(table, quotes, args.only != "prices", args.since)
+    return report.orderBy("fetch_date", ascending=False)
 
 
 def _dedupe(data: Tables, args: Namespace) -> None:
@@ -199,6 +214,7 @@ _JOBS: tuple[Command, ...] = (
     _export,
     _routes,
     _summary,
+    _daily_fares,
     _dedupe,
     _reprice,
     _clean,
@@ -243,8 +259,8 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.")
     parsers = {}
-    for run in (_query, _charts, _compact, *_JOBS):
-        name = run.__name__.removeprefix("_")
+    for run in (_query, _charts, _compact, _correct, *_JOBS):
+        name = run.__name__.removeprefix("_").replace("_", "-")
         parsers[run] = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         parsers[run].set_defaults(run=run)
         parsers[run].add_argument("data", help="folder with the input tables")
@@ -261,6 +277,8 @@ def build_parser() -> ArgumentParser:
         parsers[run].add_argument("--summary", metavar="FOLDER", help="refresh and use this one")
     parsers[_charts].add_argument("dashboard", help="the output folder of `refresh`")
     parsers[_compact].add_argument("--target-mib", type=float, default=compact.TARGET_BYTES / 2**20)
+    parsers[_correct].add_argument("--since", type=date.fromisoformat, help="first day to check")
+    parsers[_correct].add_argument("--only", choices=("prices", "copies"))
     parsers[_query].add_argument("name", choices=all_plans(), metavar="name", help="see `list`")
     parsers[_query].add_argument("--save", metavar="FOLDER", help="a new folder for Parquet files")
     parsers[_ingest].add_argument("landing", help="folder in which Parquet files of responses land")

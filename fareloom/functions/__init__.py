@@ -18,3 +18,8 @@ def computed_once(value: ColumnOrName) -> Column:
     this one-element generator, a costly expression is reused instead.
     """
     return F.explode(F.array(value))
+
+
+def row_hash(*columns: ColumnOrName) -> Column:
+    """A 64-bit hash of some values, in which it matters where nulls stand."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))

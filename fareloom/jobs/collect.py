@@ -44,7 +44,7 @@ def _not_yet_in(table: AppendTable, requests: DataFrame, days: Sequence[date]) -
     """The requests that a table lacks. Only its rows of the given days are read."""
     if not table.commits():
         return requests
-    stored = table.read().where(F.col("fetch_date").isin(days)).select("request_id").distinct()
+    stored = table.read(days).select("request_id").distinct()
     return requests.join(stored, "request_id", "anti")
 
 
@@ -66,15 +66,18 @@ def ingest(
     run_rates: DataFrame | None,
     store: FareStore,
     rules: IngestRules = DEFAULT_RULES,
+    extent: DataFrame | None = None,
 ) -> Collected:
     """Store the fares and the outcome of each request that the store has not logged yet.
 
     New ids lie above all stored ones and follow the order of requests and offers. The requests are
-    sorted and numbered once, while they are condensed; fares and log are written from there.
+    sorted and numbered once, while they are condensed; fares and log are written from there. A
+    small ``extent`` with every ``fetch_date`` of the responses spares a pass over them.
     """
     delivered = with_fetch_date(responses.select(RESPONSES.names))
     has_rows = store.fares.commits() or store.log.commits()
-    seen = delivered.select("fetch_date").distinct().collect() if has_rows else []
+    extent = delivered if extent is None else extent
+    seen = extent.select("fetch_date").distinct().collect() if has_rows else []
     days = [row.fetch_date for row in seen]
     new = _not_yet_in(store.log, offers.distinct_requests(offers.condense(delivered, rules)), days)
 
@@ -104,7 +107,7 @@ def _unsaved(store: FareStore, requests: DataFrame, days: Sequence[date]) -> Dat
 
     Only ids are compared to find out, so the usual case leaves the flights where they are.
     """
-    stored = store.fares.read().where(F.col("fetch_date").isin(days)).select("request_id")
+    stored = store.fares.read(days).select("request_id")
     if not days or stored.join(requests, "request_id", "semi").isEmpty():
         return requests
     return _not_yet_in(store.fares, requests, days)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fareloom.sources import folders
 from fareloom.sources.commits import AppendTable
 from fareloom.sources.schemas import COMMIT, FIRST_COMMIT
-from fareloom.sources.tables import REPLACING, read_parquet, replacing_commits
+from fareloom.sources.tables import REPLACING, digest, read_parquet, replacing_commits
 
 TARGET_BYTES = 128 * 2**20
 
@@ -49,7 +49,7 @@ def compact(table: AppendTable, target_bytes: int = TARGET_BYTES) -> list[str]:
         raise ValueError(f"the target size must be positive, not {target_bytes}")
     rewritten = set()
     while True:
-        _retire_replaced(table)
+        retire_replaced(table)
         # Merging shrinks a day, so it may turn out to need fewer files still.
         wanted = {
             day: math.ceil(files.size / target_bytes)
@@ -65,15 +65,14 @@ def compact(table: AppendTable, target_bytes: int = TARGET_BYTES) -> list[str]:
 def _rewrite(table: AppendTable, n_files: dict[str, int]) -> None:
     day = F.col(table.partition_by)
     with table.commit() as pending:
-        rows = table.read().where(day.isin(*n_files))
-        rows = rows.withColumn(FIRST_COMMIT, F.coalesce(FIRST_COMMIT, COMMIT)).drop(COMMIT)
+        rows = with_first_commit(table.read().where(day.isin(*n_files)))
         cores = table.spark.sparkContext.defaultParallelism
         # Every file that a day needs beyond its first adds a task; small days share tasks.
         n_tasks = max(cores, 2 * (sum(n_files.values()) - len(n_files)))
         file = F.pmod(F.xxhash64("id"), _looked_up(n_files, day.cast("string")))
         rows.repartition(n_tasks, day, file).write.parquet(pending, partitionBy=table.partition_by)
         written = read_parquet(table.spark, pending, rows.schema).select(rows.columns)
-        if _digest(written) != _digest(rows):
+        if digest(written) != digest(rows):
             raise RuntimeError(f"the merged files of {table.path} differ from the stored rows")
         folders.make_file(table.spark, f"{pending}/{REPLACING}")
 
@@ -82,13 +81,13 @@ def _looked_up(values: dict[str, int], key: Column) -> Column:
     return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[key]
 
 
-def _digest(rows: DataFrame) -> tuple:
-    """The number of rows and the sum of their hashes, in which it matters where nulls stand."""
-    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    return rows.agg(F.count("*"), F.sum(hashed.cast("decimal(38,0)"))).first()
+def with_first_commit(rows: DataFrame) -> DataFrame:
+    """Stored rows, ready to move into another commit without seeming new there."""
+    return rows.withColumn(FIRST_COMMIT, F.coalesce(FIRST_COMMIT, COMMIT)).drop(COMMIT)
 
 
-def _retire_replaced(table: AppendTable) -> None:
+def retire_replaced(table: AppendTable) -> None:
+    """Retire the old files of the days that a later commit has replaced."""
     for number in replacing_commits(table.spark, table.path):
         folder = table.commit_folder(number)
         table.retire_before(number, table.partition_by)

@@ -1,21 +1,27 @@
 """Upkeep: derived tables that are kept current."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.operators import estimates
-from fareloom.operators.history import TOTALS, daily_totals
+from fareloom.operators.history import TOTALS, daily_totals, roll_up
 from fareloom.operators.routes import as_route_versions, merge_route_versions
 from fareloom.operators.searches import open_searches
-from fareloom.sources.commits import MergedTable, Publication, added_after
+from fareloom.sources.changes import Changes, Retraction, changes_since
+from fareloom.sources.commits import MergedTable, Publication
 from fareloom.sources.schemas import COMMIT, DATE, INT, LONG, ROUTE_KEY, SERIES_KEY, STRING, record
-from fareloom.sources.tables import Tables
+from fareloom.sources.tables import Position, Tables
 
 ROUTE_TABLE = record(
     ROUTE_KEY, label=STRING, region=STRING, distance_km=INT, first_ord=LONG, last_ord=LONG
 )
 DAILY_SUMMARY = record(record(fetch_date=DATE), SERIES_KEY, TOTALS)
 
+# Stands for the identity of a table that is plain files. A position in it is an id.
+_PLAIN_TABLE = "plain"
+
 
 def route_table(spark: SparkSession, table_folder: str) -> MergedTable:
     """One row per route, as its last entry describes it."""
@@ -33,26 +39,57 @@ def daily_summary_table(spark: SparkSession, table_folder: str) -> MergedTable:
     return MergedTable(spark, table_folder, DAILY_SUMMARY, "fetch_date")
 
 
-def refresh_daily_summary(fares: DataFrame, table_folder: str) -> None:
-    """Merge the fares appended since the last refresh into the days that they belong to.
+def refresh_daily_summary(fares: DataFrame, table_folder: str) -> Position | None:
+    """Bring a summary up to date with the fares, and return the position that it has reached.
 
-    In a store, new fares are those of new commits, whatever their ids. A plain table must grow in
-    the order of its ids, and raises ``ValueError`` if it has not. The summary's own commit is
-    numbered by the last commit or id that it covers. The new totals and the record of how far they
-    reach thus appear together, and no stop can make a fare count twice.
+    In a store, new fares are those of new commits, whatever their ids. Only their days and
+    corrected ones are rewritten, but all if the table is another than before. A plain table must
+    grow in the order of its ids and keep its older fares, and raises ``ValueError`` if it has not.
+    New totals appear together with their position, so no stop can make a fare count twice.
     """
     table = daily_summary_table(fares.sparkSession, table_folder)
-    position, merged_up_to = COMMIT if COMMIT in fares.columns else "id", table.last_commit()
-    if merged_up_to is not None and position == COMMIT:
-        fares = fares.where(added_after(merged_up_to))
-    elif merged_up_to is not None:
-        is_new = F.col("id") > merged_up_to
-        if fares.where(~is_new).count() > table.read().agg(F.sum("n_rows")).first()[0]:
-            raise ValueError(f"fares were added below id {merged_up_to}; keep them in a store")
+    position = _position(table)
+    if COMMIT in fares.columns:
+        changes = changes_since(fares, position)
+    else:
+        changes = _changes_of_plain_table(fares, position, table)
+    if changes.position != position:
+        outdated = changes.retraction.covers(F.col("fetch_date"))
+        totals = daily_totals(changes.rows)
+        table.merge(totals, daily_totals, outdated=outdated, note=changes.position)
+    return changes.position
+
+
+def follow_fares(tables: Tables, table_folder: str) -> Position | None:
+    """Refresh a summary from a data folder, without even listing the commits that it has seen."""
+    position = _position(daily_summary_table(tables.spark, table_folder))
+    return refresh_daily_summary(tables.fares_since(position), table_folder)
+
+
+def _position(summary: MergedTable) -> Position | None:
+    note = summary.last_note()
+    return note and Position(*note)
+
+
+def _changes_of_plain_table(
+    fares: DataFrame, position: Position | None, summary: MergedTable
+) -> Changes:
+    is_same_table = position is not None and position.table == _PLAIN_TABLE
+    highest_id = fares.agg(F.max("id")).first()[0]
+    if is_same_table:
+        is_new = F.col("id") > position.commit
+        now, then = (
+            roll_up(history).select(F.zeroifnull("n_rows"), F.zeroifnull("sum_cents")).first()
+            for history in (fares.where(~is_new), summary.read())
+        )
+        if now[0] != then[0] or not math.isclose(now[1], then[1], rel_tol=1e-14):
+            raise ValueError(
+                f"fares were added, removed or repriced at or below id {position.commit}; "
+                "keep them in a store, or start a new summary"
+            )
         fares = fares.where(is_new)
-    reached = fares.agg(F.max(position)).first()[0]
-    if reached is not None:
-        table.merge(daily_totals(fares), daily_totals, reached)
+    reached = None if highest_id is None else Position(_PLAIN_TABLE, highest_id)
+    return Changes(Retraction(everything=not is_same_table), fares, fares, reached)
 
 
 def sketch_coverage(fares: DataFrame, routes: DataFrame, output_folder: str) -> DataFrame:

@@ -9,8 +9,9 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from fareloom.jobs.maintain import daily_summary_table, refresh_daily_summary
+from fareloom.jobs.maintain import daily_summary_table, follow_fares
 from fareloom.operators import dashboard, monitoring, reports
 from fareloom.operators.history import daily_totals
 from fareloom.operators.routes import RouteChoice
@@ -18,8 +19,9 @@ from fareloom.scale.parallel import run_together
 from fareloom.settings import BASE_HORIZON
 from fareloom.sources import folders
 from fareloom.sources.commits import Publication, writes_of
-from fareloom.sources.tables import Tables, table_path
+from fareloom.sources.tables import Tables, read_parquet, table_path
 
+REPORT_LOG_ROWS = 20
 DASHBOARD_LOG_ROWS = 100
 
 
@@ -34,7 +36,7 @@ def _totals(tables: Tables, summary_folder: str | None) -> Iterator[DataFrame]:
         with folders.temporary_folder(tables.spark) as folder:
             yield folders.stage(daily_totals(tables.fares), folder)
     else:
-        refresh_daily_summary(tables.fares, summary_folder)
+        follow_fares(tables, summary_folder)
         yield daily_summary_table(tables.spark, summary_folder).read()
 
 
@@ -46,14 +48,14 @@ def analysis_report(
     With ``summary_folder``, only new fares are read, into the daily summary that is kept there.
     """
     tables = Tables(spark, data_folder, strict=True)
-    routes, key_routes, log = tables.routes, tables.key_routes, tables.fetch_log
+    routes, key_routes, log = tables.routes, tables.key_routes, tables.log_tail(REPORT_LOG_ROWS)
     with _totals(tables, summary_folder) as history:
         sections = {
             "dataset_overview": reports.dataset_overview(history),
             "route_summary": reports.route_summary(history, routes),
             "regional_prices": reports.regional_prices(history, routes),
             "key_route_trend": reports.key_route_trend(history, key_routes),
-            "recent_fetch_log": monitoring.recent_fetch_log(log),
+            "recent_fetch_log": monitoring.recent_fetch_log(log, REPORT_LOG_ROWS),
         }
         return Publication(spark, output_folder).publish(sections)
 
@@ -66,19 +68,35 @@ def dashboard_refresh(
     With ``summary_folder``, only new fares are read, into the daily summary that is kept there.
     """
     tables, publication = Tables(spark, data_folder, strict=True), Publication(spark, output_folder)
-    routes, log = tables.routes, tables.fetch_log
     with _totals(tables, summary_folder) as history, publication.edition() as pending:
-        panels = dashboard.price_panels(history, routes)
-        others = {
-            "network_kpis": dashboard.network_kpis(history),
-            "demand_ranking": dashboard.demand_ranking(dashboard.region_summary(history, routes)),
-            "observed_routes": dashboard.observed_routes(history, routes),
-            "fetch_health": monitoring.fetch_health(log, DASHBOARD_LOG_ROWS),
-            "recent_fetch_log": monitoring.recent_fetch_log(log, DASHBOARD_LOG_ROWS),
-        }
-        run_together(spark, [partial(_write_panels, panels, pending), *writes_of(others, pending)])
-    written = dict.fromkeys(dashboard.PANELS, panels.drop("panel")) | others
-    return {name: publication.read(name, rows.schema) for name, rows in written.items()}
+        schemas = _write_dashboard(tables, history, pending)
+    return {name: publication.read(name, schema) for name, schema in schemas.items()}
+
+
+def _write_dashboard(tables: Tables, history: DataFrame, folder: str) -> dict[str, StructType]:
+    """Write the dashboard's tables side by side, and return their schemas."""
+    routes = tables.routes
+    recent = monitoring.recent_fetch_log(tables.log_tail(DASHBOARD_LOG_ROWS), DASHBOARD_LOG_ROWS)
+    panels = dashboard.price_panels(history, routes)
+    others = {
+        "network_kpis": dashboard.network_kpis(history),
+        "demand_ranking": dashboard.demand_ranking(dashboard.region_summary(history, routes)),
+        "observed_routes": dashboard.observed_routes(history, routes),
+    }
+    writes = [partial(_write_panels, panels, folder), partial(_write_log, recent, folder)]
+    run_together(tables.spark, [*writes, *writes_of(others, folder)])
+    logs = {"fetch_health": monitoring.fetch_health(recent), "recent_fetch_log": recent}
+    written = dict.fromkeys(dashboard.PANELS, panels.drop("panel")) | others | logs
+    return {name: rows.schema for name, rows in written.items()}
+
+
+def _write_log(recent: DataFrame, folder: str) -> None:
+    """Write the newest log rows, and their health from there, so that the log is read once."""
+    path = table_path(folder, "recent_fetch_log")
+    recent.write.parquet(path)
+    written = read_parquet(recent.sparkSession, path, recent.schema)
+    health = monitoring.fetch_health(written, DASHBOARD_LOG_ROWS)
+    health.write.parquet(table_path(folder, "fetch_health"))
 
 
 def _write_panels(panels: DataFrame, folder: str) -> None:
@@ -95,13 +113,21 @@ def _write_panels(panels: DataFrame, folder: str) -> None:
 def keep_dashboard_current(
     spark: SparkSession, store_folder: str, dashboard_folder: str
 ) -> DataFrame:
-    """Take in what a store has gained, republish the dashboard, and return its key figures.
+    """Take in how a store has changed, republish the dashboard, and return its key figures.
 
     The summary knows no regions, so a route that moves to another needs no fare to be read again.
+    If fares, routes and log are as they were for the current edition, nothing is written.
     """
-    dashboard_refresh(spark, store_folder, dashboard_folder, summary_of(dashboard_folder))
+    tables = Tables(spark, store_folder, strict=True)
+    publication = Publication(spark, dashboard_folder)
+    position = follow_fares(tables, summary_of(dashboard_folder))
     summary = daily_summary_table(spark, summary_of(dashboard_folder)).read()
-    return dashboard.key_figures(summary, Tables(spark, store_folder).routes)
+    inputs = {name: tables.stamp(name) for name in ("routes", "fetch_log")}
+    inputs["fares"] = list(position or ())
+    if inputs != publication.note():
+        with publication.edition(inputs) as pending:
+            _write_dashboard(tables, summary, pending)
+    return dashboard.key_figures(summary, tables.routes)
 
 
 def answer_controls(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from fareloom.functions import computed_once, documents, text
+from fareloom.functions import computed_once, documents, row_hash, text
 from fareloom.functions.dates import month_start
 from fareloom.functions.money import round_to_cents
 from fareloom.operators.currency import with_historical_rate
@@ -147,14 +147,15 @@ def currency_exposure(fares: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def reprice_fares(fares: DataFrame, quotes: DataFrame) -> DataFrame:
+def reprice_fares(fares: DataFrame, quotes: DataFrame, *carried: str) -> DataFrame:
     """All fares, with prices converted anew from their original text at the rate of their day.
 
     Fares without a readable price or a rate stay as they are. ``repriced`` marks those that
-    changed, and ``old_price``, ``source_currency`` and ``rate`` explain the change.
+    changed, and ``old_price``, ``source_currency`` and ``rate`` explain the change. Of other
+    columns than the stored ones, only those ``carried`` remain.
     """
     old_price, new_price = F.col("price_total"), F.col("new_price")
-    repriced, stored = F.col("repriced"), [*FARES.names, *_provenance(fares)]
+    repriced, stored = F.col("repriced"), [*FARES.names, *_provenance(fares), *carried]
     return (
         with_historical_rate(_with_original_price(fares.select(stored)), quotes)
         .withColumn("new_price", text.price_amount("price_raw") * F.col("rate"))
@@ -176,3 +177,21 @@ def price_changes(repriced_fares: DataFrame) -> DataFrame:
     return repriced_fares.where("repriced").select(
         "id", "source_currency", "rate", "old_price", F.col("price_total").alias("new_price")
     )
+
+
+def corrections_by_day(repriced_fares: DataFrame, drop_copies: bool = True) -> DataFrame:
+    """Per day of ``reprice_fares``: its fares, those repriced, and those that are then copies.
+
+    Fares are compared by a hash of 128 bits, so that finding the faulty days shuffles no text.
+    """
+    content = [row_hash(F.lit(salt), *_CONTENT) for salt in range(2)]
+    n_kept = F.count_distinct(*content) if drop_copies else F.count("*")
+    return (
+        with_fetch_date(repriced_fares)
+        .groupBy("fetch_date")
+        .agg(
+            F.count("*").alias("n_fares"),
+            F.count_if("repriced").alias("n_repriced"),
+            (F.count("*") - n_kept).alias("n_removed"),
+        )
+    )

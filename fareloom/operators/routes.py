@@ -43,6 +43,12 @@ def current_routes(routes: DataFrame) -> DataFrame:
     return merge_route_versions(as_route_versions(routes)).select(*ROUTE, "region", "distance_km")
 
 
+def ruling_entries(routes: DataFrame) -> DataFrame:
+    """The route list without the entries that a later one has overruled."""
+    merged = merge_route_versions(as_route_versions(routes))
+    return merged.select(F.col("last_ord").alias("route_ord"), *ROUTE, *ATTRIBUTES)
+
+
 def listed_routes(routes: DataFrame) -> DataFrame:
     """Each listed route once, with ``listed`` set to true."""
     return routes.select(*ROUTE).distinct().withColumn("listed", F.lit(True))

@@ -8,12 +8,12 @@ from fareloom.sources.tables import Tables
 
 def recent_fetch_log(spark: SparkSession, data_folder: str) -> DataFrame:
     """The 20 most recent request outcomes."""
-    return monitoring.recent_fetch_log(Tables(spark, data_folder).fetch_log)
+    return monitoring.recent_fetch_log(Tables(spark, data_folder).log_tail(20), 20)
 
 
 def fetch_health(spark: SparkSession, data_folder: str) -> DataFrame:
     """Successes and errors among the 100 most recent requests."""
-    return monitoring.fetch_health(Tables(spark, data_folder).fetch_log)
+    return monitoring.fetch_health(Tables(spark, data_folder).log_tail(100), 100)
 
 
 def run_health(spark: SparkSession, data_folder: str) -> DataFrame:

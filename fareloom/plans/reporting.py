@@ -12,12 +12,10 @@ from fareloom.operators import dashboard, reports, routes, yields
 from fareloom.operators.history import horizon_columns
 from fareloom.operators.routes import RouteChoice
 from fareloom.settings import BASE_HORIZON, HORIZONS
-from fareloom.sources.commits import AppendTable
 from fareloom.sources.folders import scratch_folder
-from fareloom.sources.schemas import DOUBLE, LONG, ROUTES, STRING, record
-from fareloom.sources.store import FareStore
-from fareloom.sources.tables import Tables, table_path
-from fareloom.streaming.backfill import N_DELIVERIES, delivery_number
+from fareloom.sources.schemas import DOUBLE, LONG, STRING, record
+from fareloom.sources.tables import Tables
+from fareloom.streaming.backfill import N_DELIVERIES, GrowingStore
 
 _AVERAGES = horizon_columns(HORIZONS, "avg")
 _DIGEST = record(
@@ -60,18 +58,11 @@ def dashboard_refresh(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def keep_dashboard_current(spark: SparkSession, data_folder: str) -> DataFrame:
     """The dashboard's key figures, refreshed after each increment of a growing store."""
-    tables, folder = Tables(spark, data_folder), scratch_folder(spark)
-    store, dashboard_folder = FareStore(spark, folder), scratch_folder(spark)
-    route_list = AppendTable(spark, table_path(folder, "routes"), ROUTES)
-    feeds = [
-        (store.append_fares, tables.fares, delivery_number(tables.fares, "id")),
-        (store.append_fetch_log, tables.fetch_log, delivery_number(tables.fetch_log, "id")),
-        (route_list.append, tables.routes, delivery_number(tables.routes, "route_ord")),
-    ]
+    folder, dashboard_folder = scratch_folder(spark), scratch_folder(spark)
+    store = GrowingStore(Tables(spark, data_folder), folder, ["fares", "fetch_log", "routes"])
     # The lowest ids come last, as they do when older history is imported.
     for number in (*range(1, N_DELIVERIES), 0):
-        for append, rows, delivery in feeds:
-            append(rows.where(delivery == number))
+        store.grow(number)
         figures = publish.keep_dashboard_current(spark, folder, dashboard_folder)
     return figures
 

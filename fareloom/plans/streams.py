@@ -6,14 +6,17 @@ from fareloom.sources.folders import scratch_folder
 from fareloom.sources.schemas import SEARCH
 from fareloom.sources.tables import Tables
 from fareloom.streaming import averages, health, prices
-from fareloom.streaming.backfill import backfill
+from fareloom.streaming.backfill import backfill, land_in_parts
 from fareloom.streaming.ingest import IncrementalIngest
 
 
 def ingest_incremental(spark: SparkSession, data_folder: str) -> DataFrame:
     """What is logged and stored per request after ingesting the responses over several starts."""
     job = IncrementalIngest(spark, scratch_folder(spark), rates_folder=data_folder)
-    return backfill(job, [Tables(spark, data_folder).responses], "request_id")
+    responses = Tables(spark, data_folder).responses
+    for landing in land_in_parts(responses, "request_id", scratch_folder(spark)):
+        job.take_landed(landing)
+    return job.read()
 
 
 def stream_daily_avg(spark: SparkSession, data_folder: str) -> DataFrame:

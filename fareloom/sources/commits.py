@@ -9,7 +9,10 @@ streaming checkpoints do.
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
+from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +21,20 @@ from pyspark.sql.types import StructType
 from fareloom.scale.parallel import run_together
 from fareloom.scale.sizing import clustered_by
 from fareloom.sources import folders
-from fareloom.sources.schemas import COMMIT, FIRST_COMMIT, LONG, record
-from fareloom.sources.tables import empty_table, read_parquet, read_table, table_path
+from fareloom.sources.schemas import COMMIT, FIRST_COMMIT, LINEAGE, LONG, record
+from fareloom.sources.tables import (
+    IDENTITY,
+    Position,
+    empty_table,
+    head_of,
+    read_parquet,
+    read_since,
+    read_table,
+    table_path,
+)
+
+# Declared for a reader, since commits without any file don't show this column.
+_WITH_COMMIT = record(**{COMMIT: LONG})
 
 
 def added_after(number: int) -> Column:
@@ -50,22 +65,26 @@ class Publication:
         is_stranded = folders.exists(self.spark, outgoing) > folders.exists(self.spark, current)
         return outgoing if is_stranded else current
 
+    def note(self) -> Any:
+        """The note that the current edition came with, if any."""
+        return folders.read_note(self.spark, self.current_folder())
+
     @contextmanager
-    def edition(self) -> Iterator[str]:
+    def edition(self, note: object = None) -> Iterator[str]:
         """Yield a hidden path to write to, and make it current if the block succeeds."""
         current, outgoing = f"{self.path}/current", f"{self.path}/_outgoing"
         self._finish_swap(current, outgoing)
         try:
-            with folders.draft(self.spark, current) as pending:
+            with folders.draft(self.spark, current, note) as pending:
                 yield pending
                 if folders.exists(self.spark, current):
                     folders.rename(self.spark, current, outgoing)
         finally:
             self._finish_swap(current, outgoing)
 
-    def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def publish(self, tables: Mapping[str, DataFrame], note: object = None) -> dict[str, DataFrame]:
         """Write the tables as a new edition, and return them as read back."""
-        with self.edition() as pending:
+        with self.edition(note) as pending:
             run_together(self.spark, writes_of(tables, pending))
         return {name: self.read(name, rows.schema) for name, rows in tables.items()}
 
@@ -97,6 +116,11 @@ class Output:
         """The highest commit number, if there is one."""
         return max(self.commits(), default=None)
 
+    def last_note(self) -> Any:
+        """The note that the last commit came with, if any."""
+        last = self.last_commit()
+        return None if last is None else folders.read_note(self.spark, self.commit_folder(last))
+
     def has_reached(self, number: int) -> bool:
         """Whether this commit or a later one was made, as for a batch that is being replayed."""
         return any(made >= number for made in self.commits())
@@ -106,14 +130,14 @@ class Output:
         return f"{self.path}/{COMMIT}={number}"
 
     @contextmanager
-    def commit(self, number: int | None = None) -> Iterator[str]:
+    def commit(self, number: int | None = None, note: object = None) -> Iterator[str]:
         """Yield a hidden path to write to, and reveal it if the block ends without an error."""
         last = self.last_commit()
         if number is None:
             number = (last or 0) + 1
         elif last is not None and number <= last:
             raise ValueError(f"{self.path} is at commit {last}, which is not before {number}")
-        with folders.draft(self.spark, self.commit_folder(number)) as pending:
+        with folders.draft(self.spark, self.commit_folder(number), note) as pending:
             yield pending
             if self.last_commit() != last:
                 raise RuntimeError(f"another job wrote to {self.path} in the meantime")
@@ -144,12 +168,24 @@ class AppendTable(Output):
         """Make the table's folder, if it is absent."""
         folders.make_folder(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """All rows, with the columns that ``added_after`` needs."""
-        schema = record(self.schema, **{COMMIT: LONG, FIRST_COMMIT: LONG})
+    def head(self) -> Position | None:
+        """The table's identity and its newest commit, if it has one."""
+        return head_of(self.spark, self.path)
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """All rows, or those of some days, with the columns that ``added_after`` needs."""
+        parts = None if self.commits() else []
+        if days is not None:
+            listed = f"{self.partition_by}={{{','.join(map(str, days))}}}"
+            parts = folders.matching(self.spark, f"{self.path}/{COMMIT}=*/{listed}")
+        rows = read_table(self.spark, self.path, self.schema, _WITH_COMMIT, parts)
+        return rows.select(*self.schema.names, COMMIT, *LINEAGE.names)
+
+    def read_since(self, position: Position | None) -> DataFrame:
+        """As many of the rows as a follower at this position has to see."""
         if not self.commits():
-            return empty_table(self.spark, schema)
-        return read_table(self.spark, self.path, schema[:-1]).select(schema.names)
+            return self.read()
+        return read_since(self.spark, self.path, position, self.schema, _WITH_COMMIT)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows as one commit. Columns that they lack are stored as null.
@@ -158,10 +194,13 @@ class AppendTable(Output):
         """
         rows = rows.to(self.schema)
         if self.partition_by:
-            # Compaction fills this column, and some readers want all files to have the same ones.
-            rows = rows.withColumn(FIRST_COMMIT, F.lit(None).cast(LONG))
+            # Rewrites fill these columns, and some readers want all files to have the same ones.
+            rows = rows.to(record(self.schema, LINEAGE))
+        is_first = not self.commits()
         with self.commit(number) as pending:
             rows.write.parquet(pending, partitionBy=self.partition_by)
+            if is_first:
+                folders.make_file(self.spark, f"{self.path}/{IDENTITY}{uuid4().hex}")
 
     def lacking(self, rows: DataFrame, key: Column, ordered: str) -> DataFrame:
         """The rows whose key the table does not hold.
@@ -214,13 +253,17 @@ class MergedTable(Output):
         return reader.parquet(*paths).select(self.schema.names)
 
     def replace(
-        self, rows: DataFrame, number: int | None = None, partitions: Collection[str] = ()
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        partitions: Collection[str] = (),
+        note: object = None,
     ) -> None:
         """Replace the partitions in which the rows lie, and those named even if they get none."""
         rows = rows.to(self.schema)
         if self.partition_by is not None:
             rows = clustered_by(rows, self.partition_by)
-        with self.commit(number) as pending:
+        with self.commit(number, note) as pending:
             rows.write.parquet(pending, partitionBy=self.partition_by)
             for value in partitions:
                 folders.make_folder(self.spark, f"{pending}/{self.partition_by}={value}")
@@ -231,18 +274,24 @@ class MergedTable(Output):
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         number: int | None = None,
+        outdated: Column | bool = False,
+        note: object = None,
     ) -> None:
         """Fold changes into the partitions they touch, unless that commit was already made.
 
-        ``combine`` gets the stored rows of those partitions together with the changes, and
-        returns the rows to keep.
+        ``combine`` gets the changes together with the stored rows of those partitions that are not
+        ``outdated``, and returns the rows to keep. If all are, every partition is replaced.
         """
         if number is not None and self.has_reached(number):
             return
         if self.partition_by is None:
-            self.replace(combine(self.read().unionByName(changes)), number)
+            stored = self.read().where(~F.lit(outdated))
+            self.replace(combine(stored.unionByName(changes)), number, note=note)
             return
         with folders.temporary_folder(self.spark) as folder:
             changes = folders.stage(changes, folder)
-            stored = self.read(self.partitions_of(changes) if self.commits() else ())
-            self.replace(combine(stored.unionByName(changes)), number)
+            if outdated is True or not self.commits():
+                self.replace(combine(changes), number, self.partitions(), note)
+            else:
+                stored = self.read(self.partitions_of(changes)).where(~F.lit(outdated))
+                self.replace(combine(stored.unionByName(changes)), number, note=note)

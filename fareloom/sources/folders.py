@@ -3,9 +3,11 @@
 Only folders that this very run has made are ever removed.
 """
 
+import json
 import tempfile
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -18,6 +20,17 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 RETIRED = "_retired"
 
 _MADE_BY_THIS_RUN = f"_run-{uuid4().hex}"
+_NOTE = "_note.json"
+_HIDDEN = ("_", ".")
+
+
+class Entry(NamedTuple):
+    """A file or folder, with its size in bytes and its modification time in milliseconds."""
+
+    name: str
+    is_folder: bool
+    size: int
+    modified: int
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -66,7 +79,31 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(located):
         return []
     names = (child.getPath().getName() for child in file_system.listStatus(located))
-    return [name for name in names if not name.startswith(("_", "."))]
+    return [name for name in names if not name.startswith(_HIDDEN)]
+
+
+def _entry(status: JavaObject) -> Entry:
+    name = status.getPath().getName()
+    return Entry(name, status.isDirectory(), status.getLen(), status.getModificationTime())
+
+
+def entry(spark: SparkSession, path: str) -> Entry:
+    """What is at a path, which must exist."""
+    file_system, located = _locate(spark, path)
+    return _entry(file_system.getFileStatus(located))
+
+
+def entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """The ``children`` of a folder, which must exist, in full."""
+    file_system, located = _locate(spark, folder)
+    listed = map(_entry, file_system.listStatus(located))
+    return [each for each in listed if not each.name.startswith(_HIDDEN)]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one absolute spelling of a path, with the scheme of its file system."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
 
 
 def file_sizes(spark: SparkSession, folder: str) -> list[int]:
@@ -91,11 +128,18 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
 
 
 @contextmanager
-def draft(spark: SparkSession, target: str) -> Iterator[str]:
-    """A new hidden path beside ``target``. On success it gets that name; else it is removed."""
+def draft(spark: SparkSession, target: str, note: object = None) -> Iterator[str]:
+    """A new hidden path beside ``target``. On success it gets that name; else it is removed.
+
+    A ``note``, which is anything that JSON can hold, appears together with the contents.
+    """
     pending = f"{target.rpartition('/')[0]}/_pending-{uuid4().hex}"
     try:
         yield pending
+        if note is not None:
+            file_system, located = _locate(spark, f"{pending}/{_NOTE}")
+            with closing(file_system.create(located, False)) as stream:
+                stream.write(json.dumps(note).encode())
         make_file(spark, f"{pending}/{_MADE_BY_THIS_RUN}")
         rename(spark, pending, target)
     except Exception:
@@ -103,6 +147,22 @@ def draft(spark: SparkSession, target: str) -> Iterator[str]:
         raise
 
 
+def make_own_folder(spark: SparkSession, path: str, note: object = None) -> None:
+    """Make a ``draft`` that holds at most a note, unless the folder exists."""
+    if not exists(spark, path):
+        with draft(spark, path, note) as pending:
+            make_folder(spark, pending)
+
+
+def read_note(spark: SparkSession, folder: str) -> Any:
+    """The note that a former ``draft`` came with, if it exists and has one."""
+    file_system, located = _locate(spark, f"{folder}/{_NOTE}")
+    if not file_system.exists(located):
+        return None
+    with closing(file_system.open(located)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def retire(spark: SparkSession, folder: str, parts: Collection[str] | None = None) -> None:
     """Take a former ``draft``, or some of its children, out of the sight of readers.
 

@@ -1,18 +1,46 @@
 """Checking that Parquet files have their columns, since Spark reads an absent one as null."""
 
 import json
+import string
+import sys
 from collections.abc import Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-# Footers are small, so reading them is mostly waiting for the file system.
-READERS = 16
+# So few footers are read sooner than a job is started. It is also how many are read at a time.
+FEW_FILES = 16
 
+# The check travels with its tasks, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def require_columns(spark: SparkSession, files: Collection[str], schema: StructType) -> None:
-    """Raise ``ValueError`` if a file, given by its URI, lacks a column or a nested field."""
+
+def require_columns(files: DataFrame, schema: StructType) -> None:
+    """Raise ``ValueError`` if a file lacks a column or a nested field. ``files`` holds their URIs.
+
+    Tasks read the footers, and each reports only its first faulty file. What they cannot open, for
+    being on a file system that only Hadoop knows, is left to ``require_columns_of_few``.
+    """
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        suspects = _suspects((uri for batch in batches for uri in batch[0].to_pylist()), schema)
+        yield pa.record_batch({"file": pa.array(suspects, pa.string())})
+
+    suspects = files.distinct().mapInArrow(inspect, "file string").collect()
+    require_columns_of_few(files.sparkSession, [row.file for row in suspects], schema)
+
+
+def require_columns_of_few(spark: SparkSession, files: Collection[str], schema: StructType) -> None:
+    """The same check without a job, through Hadoop's file systems."""
+    if not files:
+        return
     jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
     parquet = jvm.org.apache.parquet.hadoop
     sources = jvm.org.apache.spark.sql.execution.datasources
@@ -26,12 +54,30 @@ def require_columns(spark: SparkSession, files: Collection[str], schema: StructT
             found = converter.convert(reader.getFileMetaData().getSchema()).json()
         finally:
             reader.close()
-        present = set(_field_paths(StructType.fromJson(json.loads(found))))
-        if absent := [name for name in _field_paths(schema) if name not in present]:
+        if absent := _absent(schema, StructType.fromJson(json.loads(found))):
             raise ValueError(f"{file} lacks the columns {', '.join(absent)}")
 
-    with ThreadPoolExecutor(READERS) as pool:
-        list(pool.map(check, files) if len(files) > READERS else map(check, files))
+    with ThreadPoolExecutor(FEW_FILES) as pool:
+        list(pool.map(check, files) if len(files) > FEW_FILES else map(check, files))
+
+
+def _suspects(files: Iterator[str], schema: StructType) -> list[str]:
+    """The first file that lacks a column, or else all from the first that cannot be opened."""
+    for uri in files:
+        in_arrows_terms = quote(uri.replace("s3a://", "s3://", 1), safe=string.punctuation)
+        try:
+            file_system, path = FileSystem.from_uri(in_arrows_terms)
+            found = from_arrow_schema(pq.read_schema(path, filesystem=file_system))
+        except (OSError, TypeError, pa.ArrowException):
+            return [uri, *files]
+        if _absent(schema, found):
+            return [uri]
+    return []
+
+
+def _absent(wanted: StructType, found: StructType) -> list[str]:
+    present = set(_field_paths(found))
+    return [name for name in _field_paths(wanted) if name not in present]
 
 
 def _field_paths(kind: DataType, prefix: str = "") -> Iterator[str]:

@@ -31,6 +31,8 @@ SEARCH = (*SERIES, "fetched_at")
 # In a table of commits: the one that holds a row, and the one that added it if that is another.
 COMMIT = "commit"
 FIRST_COMMIT = "first_commit"
+# The last commit that corrected a row's observation day, if the row was stored by then.
+CORRECTED_IN = "corrected_in"
 
 # Values of fetch_log.status, and the parts of fetch_log.message.
 SUCCESS = "success"
@@ -50,6 +52,7 @@ def attempts_of(flight: StructType, fetch_mode: DataType = STRING) -> ArrayType:
     return ArrayType(record(fetch_mode=fetch_mode, flights=ArrayType(flight)))
 
 
+LINEAGE = record(**{FIRST_COMMIT: LONG, CORRECTED_IN: LONG})
 ROUTE_KEY = record(origin=STRING, destination=STRING)
 SERIES_KEY = record(ROUTE_KEY, days_ahead=INT)
 

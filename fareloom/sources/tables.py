@@ -1,17 +1,25 @@
 """Reading the input tables of a data folder with their declared schemas."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareloom.functions import row_hash
 from fareloom.sources import folders, schemas
-from fareloom.sources.footers import require_columns
-from fareloom.sources.schemas import COMMIT, FIRST_COMMIT, LONG, record
+from fareloom.sources.footers import FEW_FILES, require_columns, require_columns_of_few
+from fareloom.sources.schemas import COMMIT, LINEAGE, LONG, record
 
 # A file by this name in a commit says that its days replace those of all earlier commits.
 REPLACING = "_replacing"
+# A table gets a file with this prefix and a random ending along with its first commit. Appends,
+# compaction and corrections leave it, so it tells the table from another at the same path.
+IDENTITY = "_table-"
+# The newest log rows are first sought among this many times as many ids, which may have gaps.
+IDS_PER_ROW = 16
 # The tables that arrive from outside, with the columns without which their rows would be lost.
 DELIVERED = {
     "responses": schemas.RESPONSE_PRICES,
@@ -20,15 +28,31 @@ DELIVERED = {
 }
 
 
+class Position(NamedTuple):
+    """A point in a table's life: the table's identity, and one of its commits."""
+
+    table: str
+    commit: int
+
+    def leads_to(self, other: "Position | None") -> bool:
+        """Whether the other is this point or a later one of the same table."""
+        return other is not None and other.table == self.table and other.commit >= self.commit
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a data folder keeps a table: a Parquet file, or a folder of them."""
     return f"{folder}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read with a declared schema. A missing path or a damaged file is an error, never skipped."""
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType, parts: Sequence[str] = ()
+) -> DataFrame:
+    """Read with a declared schema. A missing path or a damaged file is an error, never skipped.
+
+    If ``parts`` names folders inside the path, only they are listed and read.
+    """
     reader = spark.read.schema(schema).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    return reader.parquet(path)
+    return reader.option("basePath", path).parquet(*parts) if parts else reader.parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -36,28 +60,82 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def digest(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows and the sum of their hashes, in which it matters where nulls stand."""
+    hashes = F.sum(row_hash(*rows.columns).cast("decimal(38,0)"))
+    n_rows, total = rows.agg(F.count("*"), F.zeroifnull(hashes)).first()
+    return n_rows, int(total)
+
+
+def commit_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """A table's commits, rising, with their folders; none if it is plain files or absent."""
+    found = folders.matching(spark, f"{path}/{COMMIT}=*")
+    return dict(sorted((int(folder.rpartition("=")[2]), folder) for folder in found))
+
+
+def head_of(spark: SparkSession, path: str) -> Position | None:
+    """The newest commit of a table, if it has any. Finding it opens none of them."""
+    if not (commits := commit_folders(spark, path)):
+        return None
+    marks = folders.matching(spark, f"{path}/{IDENTITY}*")
+    return Position("+".join(sorted(mark.rpartition("/")[2] for mark in marks)), max(commits))
+
+
+def position_of(rows: DataFrame) -> Position | None:
+    """The ``head_of`` a table at the time when ``read_table`` gave these rows."""
+    noted = rows.schema[COMMIT].metadata if COMMIT in rows.columns else None
+    return Position(**noted) if noted else None
+
+
 def replacing_commits(spark: SparkSession, path: str) -> list[int]:
-    """The compactions of a table whose old files may still be there."""
+    """The compactions and corrections of a table whose old files may still be there."""
     marks = folders.matching(spark, f"{path}/{COMMIT}=*/{REPLACING}")
     return sorted(int(mark.split("/")[-2].removeprefix(f"{COMMIT}=")) for mark in marks)
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: StructType, if_stored: StructType = StructType()
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    if_stored: StructType = StructType(),
+    parts: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read plain Parquet files, or a table of commits with the columns that tell them apart.
 
-    The latter also has the columns ``if_stored``. A table stored by day keeps that column too, so
-    that filters on it skip whole folders.
+    The latter also has the columns ``if_stored``, and may be cut down to some folders, its
+    ``parts``. A table stored by day keeps that column too, so that filters on it skip folders.
     """
-    rows = read_parquet(spark, path, record(schema, if_stored, **{FIRST_COMMIT: LONG}))
-    kept = {*schema.names, "fetch_date"}
-    if COMMIT in rows.columns:
-        kept |= {COMMIT, FIRST_COMMIT, *if_stored.names}
-        for number in replacing_commits(spark, path):
-            days = folders.partition_values(spark, f"{path}/{COMMIT}={number}", "fetch_date")
-            rows = rows.where((F.col(COMMIT) >= number) | ~F.col("fetch_date").isin(days))
-    return rows.select([name for name in rows.columns if name in kept])
+    stored = record(schema, if_stored, LINEAGE)
+    if parts is None or parts:
+        rows = read_parquet(spark, path, stored, parts or ())
+    else:
+        rows = empty_table(spark, stored).withColumn(COMMIT, F.lit(None))
+    if COMMIT not in rows.columns:
+        return rows.select([name for name in rows.columns if name in (*schema.names, "fetch_date")])
+    for number in replacing_commits(spark, path) if "fetch_date" in rows.columns else ():
+        days = folders.partition_values(spark, f"{path}/{COMMIT}={number}", "fetch_date")
+        rows = rows.where((F.col(COMMIT) >= number) | ~F.col("fetch_date").isin(days))
+    head, rows = head_of(spark, path), rows.withColumn(COMMIT, F.col(COMMIT).cast(LONG))
+    return rows.withMetadata(COMMIT, head._asdict() if head else {})
+
+
+def read_since(
+    spark: SparkSession,
+    path: str,
+    position: Position | None,
+    schema: StructType,
+    if_stored: StructType = StructType(),
+) -> DataFrame:
+    """Read the commits after a position, or everything if it is none of this table's."""
+    while True:
+        head, parts = head_of(spark, path), None
+        if position is not None and position.leads_to(head):
+            commits = commit_folders(spark, path).items()
+            parts = [folder for number, folder in commits if number > position.commit]
+        rows = read_table(spark, path, schema, if_stored, parts)
+        # A commit that was made meanwhile may have moved rows out of the listed ones.
+        if position_of(rows) in (head, None):
+            return rows
 
 
 @dataclass(frozen=True)
@@ -81,12 +159,42 @@ class Tables:
 
     def _read(self, name: str, schema: StructType, *if_stored: StructType) -> DataFrame:
         rows = read_table(self.spark, self._path(name), schema, *if_stored)
-        if self.strict and name in DELIVERED:
-            require_columns(self.spark, rows.inputFiles(), DELIVERED[name])
-        elif self.strict and COMMIT not in rows.columns:
-            require_columns(self.spark, list(rows._jdf.inputFiles()[:1]), schema)
+        if self.strict and (name in DELIVERED or COMMIT not in rows.columns):
+            files = rows._jdf.inputFiles()
+            if name not in DELIVERED:
+                require_columns_of_few(self.spark, list(files[:1]), schema)
+            elif len(files) <= FEW_FILES:
+                require_columns_of_few(self.spark, list(files), DELIVERED[name])
+            else:
+                require_columns(rows.select("_metadata.file_path"), DELIVERED[name])
         return rows
 
+    def stamp(self, name: str) -> list:
+        """A short value that changes whenever a table does: its newest commit, or its digest."""
+        return list(head_of(self.spark, self._path(name)) or digest(getattr(self, name)))
+
+    def fares_since(self, position: Position | None) -> DataFrame:
+        """As much of the history as a follower at this position has to see."""
+        path = self._path("fares")
+        if head_of(self.spark, path) is None:
+            return self.fares
+        return read_since(self.spark, path, position, schemas.FARES, schemas.PROVENANCE)
+
+    def log_tail(self, n: int) -> DataFrame:
+        """A part of the log that has its ``n`` highest ids. In a store, it is a small part.
+
+        There no id exceeds the number of its commit. The rows above some id are therefore all in
+        the commits above it, and older commits are opened only if those rows are too few.
+        """
+        path = self._path("fetch_log")
+        commits = commit_folders(self.spark, path)
+        for floor in _falling_floors(list(commits), n * IDS_PER_ROW):
+            parts = [folder for number, folder in commits.items() if number > floor]
+            newest = read_table(self.spark, path, schemas.FETCH_LOG, parts=parts)
+            if (tail := newest.where(F.col("id") > floor)).count() >= n:
+                return tail
+        return self.fetch_log
+
     @property
     def fares(self) -> DataFrame:
         """The history: one row per observed offer."""
@@ -150,3 +258,12 @@ class Tables:
     def load_factors(self) -> DataFrame:
         """The published share of seats filled, by month."""
         return self._read("load_factors", schemas.LOAD_FACTORS)
+
+
+def _falling_floors(commits: list[int], n_ids: int) -> list[int]:
+    """Ids above which to look: just below the newest commit, then ever more commits back."""
+    if not commits:
+        return []
+    first = commits[-1] - n_ids
+    further = (commits[-(2**power)] for power in range(1, len(commits).bit_length()))
+    return [first, *(number for number in further if number < first)]

@@ -1,13 +1,24 @@
 """Averages over a stream of fares."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fareloom.functions.dates import utc_date
 from fareloom.functions.money import demand_class, demand_delta, to_dollars
-from fareloom.operators.history import TOTALS, at_horizons, by_horizon, pool, pool_at, roll_up
-from fareloom.operators.routes import enrich_routes, regional_totals
+from fareloom.functions.text import route_name
+from fareloom.operators.history import (
+    TOTALS,
+    at_horizons,
+    by_horizon,
+    daily_totals,
+    pool,
+    pool_at,
+    roll_up,
+)
+from fareloom.operators.routes import describe_routes, enrich_routes
 from fareloom.scale.sizing import is_small
 from fareloom.settings import BASE_HORIZON, NEAR_HORIZON
 from fareloom.sources import folders
@@ -19,6 +30,7 @@ from fareloom.sources.schemas import (
     ROUTE,
     ROUTE_KEY,
     SEARCH,
+    SERIES_KEY,
     STRING,
     record,
 )
@@ -29,30 +41,34 @@ _COMPARED = (NEAR_HORIZON, BASE_HORIZON)
 
 
 class DailyAverages(MergingJob):
-    """The average fare per day, route and horizon. Late fares always count for their own day."""
+    """The average fare per day, route and horizon. Late fares always count for their own day.
 
-    _KEY = record(fetch_date=DATE, region=STRING, route=STRING, days_ahead=INT)
+    The state knows no regions. They are looked up at every ``read``, so a route that moves takes
+    all its days along. Give ``routes`` as a function if the list may change while the job lives.
+    """
 
     inputs = (*SEARCH, "price_total")
-    schema = record(_KEY, TOTALS)
+    schema = record(record(fetch_date=DATE), SERIES_KEY, TOTALS)
     partition_by = "fetch_date"
 
-    def __init__(self, spark: SparkSession, folder: str, routes: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, routes: DataFrame | Callable[[], DataFrame]
+    ) -> None:
         super().__init__(spark, folder)
         self.routes = routes
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        return self.combine(regional_totals(batch, self.routes, "fetch_date", "days_ahead"))
+        return daily_totals(batch)
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return roll_up(rows, *self._KEY.names)
+        return daily_totals(rows)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(
-            "fetch_date",
-            "region",
-            "route",
-            "days_ahead",
+        routes = self.routes() if callable(self.routes) else self.routes
+        days = describe_routes(self.table.read(), routes).withColumn("route", route_name())
+        key = ("fetch_date", "region", "route", "days_ahead")
+        return roll_up(days, *key).select(
+            *key,
             "n_prices",
             to_dollars("sum_cents").alias("sum_price"),
             pool().mean.alias("avg_price"),

@@ -1,11 +1,17 @@
-"""Building a streaming job's table from stored rows, by feeding them to it in order."""
+"""Running a recurring job over stored rows, by feeding them to it in order."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.scale.parallel import run_together
 from fareloom.sources import folders
+from fareloom.sources.commits import AppendTable
+from fareloom.sources.schemas import ROUTES
+from fareloom.sources.store import FareStore
+from fareloom.sources.tables import Tables, table_path
 from fareloom.streaming.base import StreamJob, read_landing
 
 N_DELIVERIES = 3
@@ -47,3 +53,44 @@ def backfill(
                 folders.rename(spark, due, f"{landing}/{index}/{delivery}")
         job.catch_up(*streams)
     return job.read()
+
+
+def land_in_parts(rows: DataFrame, order: str, folder: str) -> Iterator[str]:
+    """Land rows by rising ``order`` inside a new folder, yielding the landing after each part.
+
+    Every part is a delivery of its own, except the last, which comes late to the first delivery.
+    """
+    spark, waiting, landing = rows.sparkSession, f"{folder}/waiting", f"{folder}/landing"
+    numbered = rows.withColumn("delivery", delivery_number(rows, order))
+    numbered.write.partitionBy("delivery").parquet(waiting)
+    for part in range(N_DELIVERIES):
+        due, delivery = f"{waiting}/delivery={part}", f"{landing}/{part % (N_DELIVERIES - 1)}"
+        folders.make_folder(spark, delivery)
+        for name in folders.children(spark, due):
+            folders.rename(spark, f"{due}/{name}", f"{delivery}/{part}-{name}")
+        yield landing
+
+
+class GrowingStore(FareStore):
+    """A new store into which some tables of a data folder arrive, in increments of rising id."""
+
+    def __init__(
+        self, source: Tables, folder: str, names: Sequence[str], n_increments: int = N_DELIVERIES
+    ) -> None:
+        super().__init__(source.spark, folder)
+        self.tables = Tables(source.spark, folder)
+        route_list = AppendTable(source.spark, table_path(folder, "routes"), ROUTES)
+        sinks = {
+            "fares": (self.append_fares, "id"),
+            "fetch_log": (self.append_fetch_log, "id"),
+            "routes": (route_list.append, "route_ord"),
+        }
+        self._feeds = []
+        for name in names:
+            (append, order), rows = sinks[name], getattr(source, name)
+            self._feeds.append((append, rows, delivery_number(rows, order, n_increments)))
+
+    def grow(self, increment: int) -> None:
+        """Append one increment, counted from 0, of every table."""
+        appends = [partial(add, rows.where(part == increment)) for add, rows, part in self._feeds]
+        run_together(self.tables.spark, appends)

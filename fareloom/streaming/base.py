@@ -3,12 +3,15 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from fareloom.sources.changes import Retraction
 from fareloom.sources.commits import MergedTable
 
 # Spark commits one state store per shuffle partition in every batch. A state that does not grow
@@ -17,14 +20,22 @@ FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
 
 
 def read_landing(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    in_order: bool = False,
+    names: str = "*",
 ) -> DataFrame:
     """The Parquet files that appear anywhere under a folder, as a stream with a declared schema.
 
-    The folder may be a table of a ``FareStore``, whose commits then arrive as they are made.
+    Only files whose ``names`` match a pattern count. The stream remembers all of them for ever,
+    unless their times are known to be ``in_order``.
     """
-    # By default Spark silently skips a file whose time is a week behind the newest one's.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, pathGlobFilter=names)
+    if not in_order:
+        # By default Spark silently skips a file whose time is a week behind the newest one's.
+        reader = reader.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -47,6 +58,8 @@ class StreamJob(ABC):
 
     # The columns that the job needs from its sources.
     inputs: ClassVar[tuple[str, ...]]
+    # Whether results stand for good, even if the rows behind them are corrected.
+    is_final: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -69,32 +82,41 @@ class StreamJob(ABC):
         """Session settings that hold for this job only."""
         return {}
 
-    def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
+    def start(
+        self, *streams: DataFrame, checkpoint: str | None = None, **trigger: str | bool
+    ) -> StreamingQuery:
         """Resume where the job last stopped, with a trigger such as ``processingTime="1 hour"``."""
         writer = self._sink(self._input(*streams)).trigger(**trigger)
         # A query copies the session's settings as it starts, so they can be put back at once.
         with _overridden(self.spark, self._settings()):
-            return writer.start(checkpointLocation=f"{self.folder}/_checkpoint")
+            return writer.start(checkpointLocation=checkpoint or f"{self.folder}/_checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process whatever has arrived and stop, as a scheduled run does."""
         self.start(*streams, availableNow=True).awaitTermination()
 
+    def revise(self, retraction: Retraction, *streams: DataFrame) -> None:
+        """Catch up on one batch, which restates what is retracted. Final results stand."""
+        self.catch_up(*streams)
+
 
 class MergingJob(StreamJob):
     """A job whose state is its own result table, into which every batch is merged.
 
     When rows count however late they come, no state can ever be dropped. Keeping it in a table
     rather than in Spark's state store means that a batch reads and rewrites only the partitions it
-    touches. Commits carry the batch number, so a replayed batch changes nothing.
+    touches. Commits carry the batch number, so a replayed batch changes nothing. What a batch
+    retracts goes in the same commit, so readers see the old figures or the new ones.
     """
 
+    is_final = False
     schema: ClassVar[StructType]
     partition_by: ClassVar[str | None] = None
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = MergedTable(spark, f"{folder}/table", self.schema, self.partition_by)
+        self.retraction = Retraction()
 
     @abstractmethod
     def summarize(self, batch: DataFrame) -> DataFrame:
@@ -104,9 +126,19 @@ class MergingJob(StreamJob):
     def combine(self, rows: DataFrame) -> DataFrame:
         """What stored and new rows of the table come to together."""
 
+    def observation_day(self) -> Column:
+        """The day of the fares behind a row of the table; null if it rests on none."""
+        return F.col("fetch_date")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch into the table, unless that was done before."""
-        self.table.merge(self.summarize(batch), self.combine, batch_id)
+        outdated = self.retraction.covers(self.observation_day())
+        self.table.merge(self.summarize(batch), self.combine, batch_id, outdated)
+
+    def revise(self, retraction: Retraction, *streams: DataFrame) -> None:
+        for_this_batch = copy(self)
+        for_this_batch.retraction = retraction
+        for_this_batch.catch_up(*streams)
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
         # Spark cannot prune columns through foreachBatch, so they are chosen before it.

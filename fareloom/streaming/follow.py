@@ -1,43 +1,88 @@
 """Keeping a streaming job up to date with the tables of a store.
 
-A stream on a table's own folder would take compacted files for new ones. Instead, the rows of new
-commits are handed to the job through an inbox, whose last commit records how far it has come.
+A stream on a table's own folder would take compacted or corrected files for new rows. Instead, the
+tables' changes reach the job through an inbox, one delivery and thus one batch at a time. A note
+in the delivery says how far it reaches in each table, and what the job has to forget first.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql.types import StructType
 
-from fareloom.sources.commits import AppendTable, added_after
+from fareloom.sources import folders
+from fareloom.sources.changes import Changes, Retraction, changes_since, is_replaced
+from fareloom.sources.commits import AppendTable, Output
+from fareloom.sources.schemas import COMMIT
+from fareloom.sources.tables import Position
 from fareloom.streaming.base import StreamJob, read_landing
 
 # A backlog is worked off in batches of this many commits of each table.
 COMMITS_PER_BATCH = 32
 
 
+class SourceReplacedError(RuntimeError):
+    """A job whose results are final was to follow another table than before."""
+
+
 def follow(
     job: StreamJob, tables: Sequence[AppendTable], commits_per_batch: int = COMMITS_PER_BATCH
 ) -> None:
-    """Give the job what was appended to the tables, one per input stream, since its last start."""
-    inboxes = []
-    for index, table in enumerate(tables):
-        needed = StructType([field for field in table.schema if field.name in job.inputs])
-        inboxes.append(AppendTable(job.spark, f"{job.folder}/_inbox/{index}", needed))
-        inboxes[-1].create()
-    streams = [read_landing(job.spark, inbox.path, inbox.schema) for inbox in inboxes]
-    has_more = True
-    while has_more:
-        has_more = any([_deliver(*pair, commits_per_batch) for pair in zip(tables, inboxes)])
-        job.catch_up(*streams)
-        for inbox in inboxes:
-            inbox.retire_before(inbox.last_commit() or 0)
-
-
-def _deliver(table: AppendTable, inbox: AppendTable, n_commits: int) -> bool:
-    """Copy the next commits of a table to its inbox, and say whether more are waiting."""
-    delivered = inbox.last_commit() or 0
-    waiting = [number for number in table.commits() if number > delivered]
-    if waiting:
-        last = waiting[:n_commits][-1]
-        inbox.append(table.read().where(added_after(delivered) & ~added_after(last)), last)
-    return len(waiting) > n_commits
+    """Bring the job up to date with the tables, one per input stream, and stop.
+
+    Corrected days are worked out anew, and so is everything if a table was replaced. A job whose
+    results are final passes over corrections, and raises ``SourceReplacedError`` for a replaced
+    table. If nothing has changed, nothing is written.
+    """
+    inbox = Output(job.spark, f"{job.folder}/_inbox")
+    while _undelivered(inbox) or _post(job, tables, inbox, commits_per_batch):
+        number, every_delivery = inbox.last_commit(), f"{inbox.path}/{COMMIT}=*"
+        streams = [
+            read_landing(job.spark, f"{every_delivery}/{index}", _needed(job, table), in_order=True)
+            for index, table in enumerate(tables)
+        ]
+        job.revise(Retraction(*inbox.last_note()["retraction"]), *streams)
+        inbox.retire_before(number)
+        folders.retire(job.spark, inbox.commit_folder(number), _undelivered(inbox))
+
+
+def _needed(job: StreamJob, table: AppendTable) -> StructType:
+    return StructType([field for field in table.schema if field.name in job.inputs])
+
+
+def _undelivered(inbox: Output) -> list[str]:
+    """The folders of rows in the last delivery. They go once the job has taken them in."""
+    last = inbox.last_commit()
+    return [] if last is None else folders.children(inbox.spark, inbox.commit_folder(last))
+
+
+def _post(job: StreamJob, tables: Sequence[AppendTable], inbox: Output, n_commits: int) -> bool:
+    """Put the tables' next changes into the inbox, and say whether there were any."""
+    note = inbox.last_note() or {"positions": [None] * len(tables)}
+    before = [position and Position(*position) for position in note["positions"]]
+    heads = [table.head() for table in tables]
+    if heads == before:
+        return False
+    replaced = [table.path for table, *ends in zip(tables, before, heads) if is_replaced(*ends)]
+    if replaced and job.is_final:
+        raise SourceReplacedError(
+            f"{replaced[0]} is not the table that {job.folder} has followed so far, and the "
+            "results there cannot be revised; start the job in a new folder"
+        )
+
+    starts = [None] * len(tables) if replaced else before
+    steps = [_next_changes(table, start, n_commits) for table, start in zip(tables, starts)]
+    days = sorted({day for step in steps for day in step.retraction.days})
+    note = {
+        "positions": [step.position for step in steps],
+        "retraction": Retraction(everything=not any(starts), days=days),
+    }
+    with inbox.commit(note=note) as pending:
+        for index, (table, step) in enumerate(zip(tables, steps)):
+            rows = step.added if job.is_final else step.rows
+            rows.select(_needed(job, table).names).write.parquet(f"{pending}/{index}")
+    return True
+
+
+def _next_changes(table: AppendTable, start: Position | None, n_commits: int) -> Changes:
+    waiting = [number for number in table.commits() if start is None or number > start.commit]
+    return changes_since(table.read_since(start), start, max(waiting[:n_commits], default=None))

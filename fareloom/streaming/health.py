@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -107,6 +107,8 @@ class RouteOutages(MergingJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self.retraction.everything:
+            super().apply(batch, batch_id)
         if self.table.has_reached(batch_id):
             return
         reach = F.timestamp_seconds(F.unix_seconds(F.min("fetched_at")) - self.MAX_GAP_SECONDS)
@@ -143,6 +145,9 @@ class ConfirmedRequests(MergingJob):
         successes = log.where(succeeded()).select(*LOGGED_SERIES, "fetched_at", "status")
         return offers.unionByName(successes, allowMissingColumns=True)
 
+    def observation_day(self) -> Column:
+        return F.when(F.col("origin").isNotNull(), F.col("day"))
+
     def summarize(self, batch: DataFrame) -> DataFrame:
         """A success as a day begins may end a search of the day before, so it enters both."""
         time = F.col("fetched_at")

@@ -1,5 +1,7 @@
 """The recurring collection job."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,13 +9,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from fareloom.functions.money import to_dollars
 from fareloom.jobs.collect import ingest
 from fareloom.operators.currency import resolve_fx_rates
-from fareloom.operators.history import roll_up
+from fareloom.operators.history import roll_up, with_fetch_date
 from fareloom.settings import DEFAULT_RULES, IngestRules
+from fareloom.sources import folders
 from fareloom.sources.footers import require_columns
 from fareloom.sources.schemas import RESPONSES
 from fareloom.sources.store import FareStore
 from fareloom.sources.tables import DELIVERED, Tables
 from fareloom.streaming.base import StreamJob
+from fareloom.streaming.deliveries import Landing, in_lots
+
+logger = logging.getLogger(__name__)
 
 
 class IncrementalIngest(StreamJob):
@@ -40,12 +46,35 @@ class IncrementalIngest(StreamJob):
         self.rate_tables = Tables(spark, rates_folder, strict=True)
         self.rules = rules
 
+    def take_landed(self, landing_folder: str, files_per_batch: int | None = None) -> int:
+        """Ingest the files that have landed since the last start, stop, and return their number.
+
+        Finished deliveries are not opened, and each stream knows only the files that it reads. A
+        start thus costs no more after years of daily deliveries, but for one look at their folder.
+        """
+        landing, n_taken = Landing(self.spark, landing_folder, f"{self.folder}/_progress"), 0
+        for lot in in_lots(landing.waiting(), files_per_batch):
+            checkpoint, n_files = landing.checkpoint_of(lot), sum(len(each.new) for each in lot)
+            if n_files:
+                folders.make_own_folder(self.spark, checkpoint)
+                stream = landing.stream(lot, RESPONSES, files_per_batch)
+                self.start(stream, checkpoint=checkpoint, availableNow=True).awaitTermination()
+            for delivery in lot:
+                landing.sign(delivery)
+            if n_files:
+                folders.retire(self.spark, checkpoint)
+            n_taken += n_files
+        logger.info("took %d new files from %s", n_taken, landing_folder)
+        return n_taken
+
     def _ingest(self, responses: DataFrame, _batch_id: int) -> None:
-        files = [row.file for row in responses.select("file").distinct().collect()]
-        require_columns(self.spark, files, DELIVERED["responses"])
-        tables = self.rate_tables
-        run_rates = resolve_fx_rates(tables.runs, tables.fx_quotes, self.rules.fallback_rates)
-        ingest(responses, run_rates, self.store, self.rules)
+        with folders.temporary_folder(self.spark) as folder:
+            files_and_days = with_fetch_date(responses).select("file", "fetch_date").distinct()
+            extent = folders.stage(files_and_days, folder)
+            require_columns(extent.select("file"), DELIVERED["responses"])
+            tables = self.rate_tables
+            run_rates = resolve_fx_rates(tables.runs, tables.fx_quotes, self.rules.fallback_rates)
+            ingest(responses, run_rates, self.store, self.rules, extent)
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
         responses = stream.select(*self.inputs, F.col("_metadata.file_path").alias("file"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.functions.dates import utc_date
 from fareloom.functions.money import to_cents
 from fareloom.operators.history import as_totals, bookable, pool
 from fareloom.scale.ordered import last_rows, with_trailing
@@ -47,6 +48,9 @@ class LatestFares(MergingJob):
     )
     partition_by = "bucket"
 
+    def observation_day(self) -> Column:
+        return utc_date("fetched_at")
+
     def summarize(self, batch: DataFrame) -> DataFrame:
         offer = F.when(F.col("price_total").isNotNull(), F.struct("price_total", "id"))
         offers = as_totals(batch).withColumns({"cheapest": offer, "bucket": _bucket()})
@@ -77,6 +81,7 @@ class PriceDropAlerts(MergingJob):
     _FARE = record(record(id=LONG, fetched_at=TIMESTAMP), SERIES_KEY, price_total=DOUBLE)
 
     inputs = ("id", *SEARCH, "price_total")
+    is_final = True
     schema = record(_FARE, bucket=INT)
     partition_by = "bucket"
 

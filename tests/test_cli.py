@@ -12,6 +12,7 @@ from fareloom.sources.schemas import FARES, ROUTES
 from fareloom.sources.store import FareStore
 from fareloom.sources.tables import Tables
 from tests.builders import attempt, entry, fare, logged, response, values, write_file, write_tables
+from tests.disturbances import damage
 
 
 @pytest.fixture
@@ -126,11 +127,6 @@ def test_the_stored_summary_gives_the_same_tables(spark, run, awkward_folder, tm
         assert values(spark.read.parquet(str(other))) == values(spark.read.parquet(str(table)))
 
 
-def damage(files):
-    for file in files:
-        file.write_text("damaged on purpose, so that reading it again would fail")
-
-
 def test_refreshes_and_charts_read_no_fare_twice(spark, frames, run, data, tmp_path, capsys):
     store, board = tmp_path / "store", tmp_path / "board"
     for row, region in ((fare(100, id=50), "North"), (fare(300, id=3), "South")):
