@@ -71,14 +71,18 @@ class Landing:
     path: str
     progress_folder: str
 
-    def waiting(self) -> Iterator[Delivery]:
-        """The deliveries that have new files or are yet to be finished, in the order of names."""
+    def waiting(self, rescan: bool = False) -> Iterator[Delivery]:
+        """The deliveries that have new files or are yet to be finished, in the order of names.
+
+        A ``rescan`` opens finished ones too, in case some tool has set a folder's time back.
+        """
         finished = set(folders.children(self.spark, f"{self.progress_folder}/finished"))
         top = folders.qualified(self.spark, self.path)
         unvisited = [(top, folders.entry(self.spark, top).modified)]
         while unvisited:
             path, modified = unvisited.pop()
-            if _mark(path, modified) in finished:
+            is_finished = _mark(path, modified) in finished
+            if is_finished and not rescan:
                 continue
             entries = self._entries(path)
             inner = sorted((entry for entry in entries if entry.is_folder), reverse=True)
@@ -86,7 +90,7 @@ class Landing:
             files = {entry for entry in entries if entry.size and not entry.is_folder}
             new = tuple(sorted(files - self._taken(path))) if files else ()
             delivery = Delivery(path, modified, time.monotonic(), entries, new)
-            if new or delivery.can_be_finished():
+            if new or (delivery.can_be_finished() and not is_finished):
                 yield delivery
 
     def stream(

@@ -2,6 +2,7 @@
 
 import logging
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,7 +18,7 @@ from fareloom.sources.schemas import RESPONSES
 from fareloom.sources.store import FareStore
 from fareloom.sources.tables import DELIVERED, Tables
 from fareloom.streaming.base import StreamJob
-from fareloom.streaming.deliveries import Landing, in_lots
+from fareloom.streaming.deliveries import Delivery, Landing, in_lots
 
 logger = logging.getLogger(__name__)
 
@@ -28,8 +29,8 @@ class IncrementalIngest(StreamJob):
     Runs and quotes are read from ``rates_folder`` anew for every batch, so a long-running job
     picks up new ones. ``ingest`` itself makes replays and repeated deliveries harmless.
 
-    A file that lacks a column stops the job before any write. It goes on once that file has been
-    replaced or taken away.
+    A file that lacks a column stops its batch before any write. That goes on once the file has
+    been replaced or taken away.
     """
 
     inputs = tuple(RESPONSES.names)
@@ -46,27 +47,48 @@ class IncrementalIngest(StreamJob):
         self.rate_tables = Tables(spark, rates_folder, strict=True)
         self.rules = rules
 
-    def take_landed(self, landing_folder: str, files_per_batch: int | None = None) -> int:
+    def take_landed(
+        self, landing_folder: str, files_per_batch: int | None = None, rescan: bool = False
+    ) -> int:
         """Ingest the files that have landed since the last start, stop, and return their number.
 
-        Finished deliveries are not opened, and each stream knows only the files that it reads. A
-        start thus costs no more after years of daily deliveries, but for one look at their folder.
+        Finished deliveries are not opened, except for a ``rescan``, and each stream knows only the
+        files that it reads. Of old deliveries, a start thus sees no more than names and times.
+
+        A delivery that fails holds up no other: its error is raised once the rest have been taken.
         """
-        landing, n_taken = Landing(self.spark, landing_folder, f"{self.folder}/_progress"), 0
-        for lot in in_lots(landing.waiting(), files_per_batch):
-            checkpoint, n_files = landing.checkpoint_of(lot), sum(len(each.new) for each in lot)
-            if n_files:
-                folders.make_own_folder(self.spark, checkpoint)
-                stream = landing.stream(lot, RESPONSES, files_per_batch)
-                self.start(stream, checkpoint=checkpoint, availableNow=True).awaitTermination()
-            for delivery in lot:
-                landing.sign(delivery)
-            if n_files:
-                folders.retire(self.spark, checkpoint)
-            n_taken += n_files
+        landing = Landing(self.spark, landing_folder, f"{self.folder}/_progress")
+        n_taken, failures = 0, []
+        for lot in in_lots(landing.waiting(rescan), files_per_batch):
+            untried = [lot]
+            while untried:
+                part = untried.pop()
+                try:
+                    n_taken += self._take(landing, part, files_per_batch)
+                except StreamingQueryException as failure:
+                    if len(part) > 1:
+                        untried += [part[len(part) // 2 :], part[: len(part) // 2]]
+                    else:
+                        logger.error("could not take the delivery %s", part[0].path)
+                        failures.append(failure)
         logger.info("took %d new files from %s", n_taken, landing_folder)
+        if failures:
+            raise failures[0]
         return n_taken
 
+    def _take(self, landing: Landing, lot: list[Delivery], files_per_batch: int | None) -> int:
+        """Stream the new files of some deliveries. Their receipts then replace its checkpoint."""
+        checkpoint, n_files = landing.checkpoint_of(lot), sum(len(each.new) for each in lot)
+        if n_files:
+            folders.make_own_folder(self.spark, checkpoint)
+            stream = landing.stream(lot, RESPONSES, files_per_batch)
+            self.start(stream, checkpoint=checkpoint, availableNow=True).awaitTermination()
+        for delivery in lot:
+            landing.sign(delivery)
+        if n_files:
+            folders.retire(self.spark, checkpoint)
+        return n_files
+
     def _ingest(self, responses: DataFrame, _batch_id: int) -> None:
         with folders.temporary_folder(self.spark) as folder:
             files_and_days = with_fetch_date(responses).select("file", "fetch_date").distinct()

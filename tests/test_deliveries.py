@@ -152,8 +152,8 @@ def take(spark, landing, tmp_path, monkeypatch):
     monkeypatch.setattr(deliveries, "CLOCK_TICK", 0.02)
     progress = Landing(spark, str(landing), str(tmp_path / "progress"))
 
-    def run(meanwhile=lambda: None):
-        waiting = list(progress.waiting())
+    def run(meanwhile=lambda: None, rescan=False):
+        waiting = list(progress.waiting(rescan))
         meanwhile()
         for delivery in waiting:
             progress.sign(delivery)
@@ -181,6 +181,13 @@ def test_a_file_that_is_still_empty_keeps_its_delivery_open(landing, land, take)
     assert take() == ["b.parquet"]
 
 
+def test_a_rescan_finds_a_file_whose_folder_was_given_its_old_time(landing, land, take):
+    for name in ("a.parquet", "b.parquet"):
+        land(f"day/{name}", 1)
+        os.utime(landing / "day", (0, 0))
+        assert take(rescan=True) == [name]
+
+
 def test_without_folder_times_every_delivery_is_compared(landing, land, take, monkeypatch):
     monkeypatch.setattr(deliveries, "TIMED_SCHEMES", ())
     for name in ("a.parquet", "b.parquet"):
@@ -189,14 +196,19 @@ def test_without_folder_times_every_delivery_is_compared(landing, land, take, mo
         assert [take(), take()] == [[name], []]
 
 
-def test_a_faulty_file_holds_up_its_batch_until_it_is_replaced(job, landing, land):
-    land("day/a.parquet", 1)
-    land("day/b.parquet", 2, schema=REQUESTS)
+def test_a_faulty_file_holds_up_only_its_delivery_until_it_is_replaced(job, landing, land):
+    land("1/a.parquet", 1)
+    land("2/a.parquet", 2)
+    land("2/b.parquet", 3, schema=REQUESTS)
+    land("3/a.parquet", 4)
+    land("4/a.parquet", 5)
+    damage([landing / "3" / "a.parquet"])
     with pytest.raises(Exception, match="b.parquet lacks the columns attempts"):
         job.take_landed(str(landing))
-    assert stored(job) == []
-    land("day/b.parquet", 2)
-    assert job.take_landed(str(landing)) == 2 and stored(job) == [1, 2]
+    assert stored(job) == [1, 5]
+    land("2/b.parquet", 3)
+    land("3/a.parquet", 4)
+    assert job.take_landed(str(landing)) == 3 and stored(job) == [1, 2, 3, 4, 5]
 
 
 def test_tasks_read_the_footers_and_report_only_faulty_files(spark, landing, land, monkeypatch):
