@@ -11,8 +11,8 @@ from fareloom.operators.routes import as_route_versions, merge_route_versions
 from fareloom.operators.searches import open_searches
 from fareloom.sources.changes import Changes, Retraction, changes_since
 from fareloom.sources.commits import MergedTable, Publication
-from fareloom.sources.schemas import COMMIT, DATE, INT, LONG, ROUTE_KEY, SERIES_KEY, STRING, record
-from fareloom.sources.tables import Position, Tables
+from fareloom.sources.schemas import DATE, INT, LONG, ROUTE_KEY, SERIES_KEY, STRING, record
+from fareloom.sources.tables import Position, Tables, position_of
 
 ROUTE_TABLE = record(
     ROUTE_KEY, label=STRING, region=STRING, distance_km=INT, first_ord=LONG, last_ord=LONG
@@ -49,7 +49,7 @@ def refresh_daily_summary(fares: DataFrame, table_folder: str) -> Position | Non
     """
     table = daily_summary_table(fares.sparkSession, table_folder)
     position = _position(table)
-    if COMMIT in fares.columns:
+    if position_of(fares) is not None:
         changes = changes_since(fares, position)
     else:
         changes = _changes_of_plain_table(fares, position, table)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from fareloom.scale.parallel import run_together
 from fareloom.scale.sizing import clustered_by
 from fareloom.sources import folders
-from fareloom.sources.schemas import COMMIT, FIRST_COMMIT, LINEAGE, LONG, record
+from fareloom.sources.schemas import COMMIT, FIRST_COMMIT, IN_COMMIT, LINEAGE, record
 from fareloom.sources.tables import (
     IDENTITY,
     Position,
@@ -33,9 +33,6 @@ from fareloom.sources.tables import (
     table_path,
 )
 
-# Declared for a reader, since commits without any file don't show this column.
-_WITH_COMMIT = record(**{COMMIT: LONG})
-
 
 def added_after(number: int) -> Column:
     """Whether a row of an ``AppendTable`` came after a commit. Compaction doesn't make it new."""
@@ -175,17 +172,19 @@ class AppendTable(Output):
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some days, with the columns that ``added_after`` needs."""
         parts = None if self.commits() else []
-        if days is not None:
+        if days is not None and self.partition_by:
             listed = f"{self.partition_by}={{{','.join(map(str, days))}}}"
             parts = folders.matching(self.spark, f"{self.path}/{COMMIT}=*/{listed}")
-        rows = read_table(self.spark, self.path, self.schema, _WITH_COMMIT, parts)
+        rows = read_table(self.spark, self.path, self.schema, IN_COMMIT, parts)
+        if days is not None:
+            rows = rows.where(F.col("fetch_date").isin(*days))
         return rows.select(*self.schema.names, COMMIT, *LINEAGE.names)
 
     def read_since(self, position: Position | None) -> DataFrame:
         """As many of the rows as a follower at this position has to see."""
         if not self.commits():
             return self.read()
-        return read_since(self.spark, self.path, position, self.schema, _WITH_COMMIT)
+        return read_since(self.spark, self.path, position, self.schema)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows as one commit. Columns that they lack are stored as null.

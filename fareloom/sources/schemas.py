@@ -52,6 +52,7 @@ def attempts_of(flight: StructType, fetch_mode: DataType = STRING) -> ArrayType:
     return ArrayType(record(fetch_mode=fetch_mode, flights=ArrayType(flight)))
 
 
+IN_COMMIT = record(**{COMMIT: LONG})
 LINEAGE = record(**{FIRST_COMMIT: LONG, CORRECTED_IN: LONG})
 ROUTE_KEY = record(origin=STRING, destination=STRING)
 SERIES_KEY = record(ROUTE_KEY, days_ahead=INT)

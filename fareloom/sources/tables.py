@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from fareloom.functions import row_hash
 from fareloom.sources import folders, schemas
 from fareloom.sources.footers import FEW_FILES, require_columns, require_columns_of_few
-from fareloom.sources.schemas import COMMIT, LINEAGE, LONG, record
+from fareloom.sources.schemas import COMMIT, DATE, IN_COMMIT, LINEAGE, LONG, record
 
 # A file by this name in a commit says that its days replace those of all earlier commits.
 REPLACING = "_replacing"
@@ -120,21 +120,20 @@ def read_table(
 
 
 def read_since(
-    spark: SparkSession,
-    path: str,
-    position: Position | None,
-    schema: StructType,
-    if_stored: StructType = StructType(),
+    spark: SparkSession, path: str, position: Position | None, schema: StructType
 ) -> DataFrame:
-    """Read the commits after a position, or everything if it is none of this table's."""
+    """Read a table's commits after a position, or all of them if it is none of this table's.
+
+    The schema must include the column that the table is stored by, which empty commits don't show.
+    """
     while True:
         head, parts = head_of(spark, path), None
         if position is not None and position.leads_to(head):
             commits = commit_folders(spark, path).items()
             parts = [folder for number, folder in commits if number > position.commit]
-        rows = read_table(spark, path, schema, if_stored, parts)
+        rows = read_table(spark, path, schema, IN_COMMIT, parts)
         # A commit that was made meanwhile may have moved rows out of the listed ones.
-        if position_of(rows) in (head, None):
+        if position_of(rows) == head:
             return rows
 
 
@@ -178,7 +177,7 @@ class Tables:
         path = self._path("fares")
         if head_of(self.spark, path) is None:
             return self.fares
-        return read_since(self.spark, path, position, schemas.FARES, schemas.PROVENANCE)
+        return read_since(self.spark, path, position, record(schemas.FARES, fetch_date=DATE))
 
     def log_tail(self, n: int) -> DataFrame:
         """A part of the log that has its ``n`` highest ids. In a store, it is a small part.

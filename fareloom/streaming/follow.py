@@ -31,7 +31,7 @@ def follow(
 
     Corrected days are worked out anew, and so is everything if a table was replaced. A job whose
     results are final passes over corrections, and raises ``SourceReplacedError`` for a replaced
-    table. If nothing has changed, nothing is written.
+    table. One that has vanished is an error too. If nothing has changed, nothing is written.
     """
     inbox = Output(job.spark, f"{job.folder}/_inbox")
     while _undelivered(inbox) or _post(job, tables, inbox, commits_per_batch):
@@ -63,6 +63,8 @@ def _post(job: StreamJob, tables: Sequence[AppendTable], inbox: Output, n_commit
     if heads == before:
         return False
     replaced = [table.path for table, *ends in zip(tables, before, heads) if is_replaced(*ends)]
+    if absent := [path for path in replaced if not folders.exists(job.spark, path)]:
+        raise FileNotFoundError(absent[0])
     if replaced and job.is_final:
         raise SourceReplacedError(
             f"{replaced[0]} is not the table that {job.folder} has followed so far, and the "
@@ -71,6 +73,9 @@ def _post(job: StreamJob, tables: Sequence[AppendTable], inbox: Output, n_commit
 
     starts = [None] * len(tables) if replaced else before
     steps = [_next_changes(table, start, n_commits) for table, start in zip(tables, starts)]
+    if any(start and step.retraction.everything for start, step in zip(starts, steps)):
+        # A table was replaced just now.
+        return _post(job, tables, inbox, n_commits)
     days = sorted({day for step in steps for day in step.retraction.days})
     note = {
         "positions": [step.position for step in steps],

@@ -6,6 +6,7 @@ from random import Random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from fareloom.cli import main
 from fareloom.jobs import clean, compact, correct, maintain, publish
@@ -15,7 +16,7 @@ from fareloom.operators.monitoring import recent_fetch_log
 from fareloom.sources import folders
 from fareloom.sources.commits import MergedTable, Publication
 from fareloom.sources.schemas import ROUTES
-from fareloom.sources.store import FareStore
+from fareloom.sources.store import FareStore, Slots
 from fareloom.sources.tables import Tables
 from fareloom.streaming import averages, health, prices
 from fareloom.streaming.follow import SourceReplacedError, follow
@@ -179,6 +180,31 @@ def test_a_stream_that_stops_within_a_correction_still_ends_right(
     assert not list(Path(stream.folder, "_inbox").rglob("*.parquet"))
 
 
+def test_a_collection_without_fares_changes_nothing(frames, store, tables, add, summary, stream):
+    def add_nothing():
+        store.append_fares(frames("fares", []).drop("id"), Slots(F.lit(1), 10))
+
+    for change, n_rows in ((add_nothing, []), (lambda: add(fare(5)), [1]), (add_nothing, [1])):
+        change()
+        maintain.follow_fares(tables, summary.path)
+        follow(stream, [store.fares])
+        assert values(summary.read(), "n_rows") == values(stream.table.read(), "n_rows") == n_rows
+
+
+def test_a_store_read_as_plain_parquet_is_summarised_too(spark, store, add, summary):
+    for n_rows in (1, 2):
+        add(fare(5))
+        maintain.refresh_daily_summary(spark.read.parquet(store.fares.path), summary.path)
+        assert values(summary.read(), "n_rows") == [n_rows]
+
+
+def test_a_wrong_path_empties_no_stream(spark, store, add, stream, tmp_path):
+    add(fare(5))
+    follow(stream, [store.fares])
+    with writing_nothing(tmp_path), pytest.raises(FileNotFoundError, match="mistyped"):
+        follow(stream, [FareStore(spark, str(tmp_path / "mistyped")).fares])
+
+
 def test_a_moved_route_stays_one_series(store, add, stream, tmp_path):
     add(fare(10), fare(30, on=1))
     follow(stream, [store.fares])
