@@ -136,6 +136,8 @@ def with_decisions(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFr
     Of repeated rows one stands for all; Spark drops the others before the shuffle.
     """
     place = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    # With any other type the join would cast the key, and shuffle the documents a second time.
+    key = key.cast(decisions.schema["row_key"].dataType).alias("row_key")
     return (
         docs.select(key, F.struct("*").alias("row"))
         .withColumn("place", place)
