@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareloom.llm.corpus import row_key, row_salt, settle, text_or_empty, texts, with_decisions
+from fareloom.llm.corpus import row_key, row_salt, settle, texts
 from fareloom.sources.folders import temporary_folder
 
 # A bucket is overfull beyond this many bytes of distinct texts.
@@ -38,44 +38,33 @@ def find_copies(
     the one with the largest id. A null id ranks lowest, and a repeated row is one more copy. Other
     columns are ignored, and an empty table gives no rows.
     """
-    index = build_index(docs, bucket_bytes, key_bits)
-    heads = index.where(F.col("overflow_text").isNotNull())
-    same_text = ["key", "overflow_text"]
-    merged = heads.groupBy(same_text).agg(
-        F.max(F.struct("keep_id", "page")).alias("best"), F.sum("group_size").alias("total")
-    )
-    verdicts = heads.join(merged, same_text).select(*_LINK, "best", "total")
-    overflowed = (
-        index.where("overflows")
-        .join(verdicts, _LINK)
-        .withColumns(
-            {
-                "keep_id": F.col("best.keep_id"),
-                "group_size": F.col("total"),
-                "kept": F.col("kept") & (F.col("page") == F.col("best.page")),
-            }
-        )
-    )
     columns = ["doc_id", "keep_id", "group_size", "kept", "text_sha256", "row_key"]
-    return index.where(~F.col("overflows")).select(columns).union(overflowed.select(columns))
+    return _across_pages(build_index(docs, bucket_bytes, key_bits), columns)
 
 
-def drop_copies(docs: DataFrame) -> DataFrame:
+def drop_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """The rows that ``find_copies`` keeps, unchanged and with all their columns."""
-    kept = find_copies(docs).where("kept").select("row_key")
-    return with_decisions(docs, row_key(text_or_empty()), kept).select("row.*")
+    index = build_index(docs, bucket_bytes, KEY_BITS, with_rows=True).where("kept")
+    return _across_pages(index, ["kept", "row"]).where("kept").select("row.*")
+
 
+def build_index(
+    docs: DataFrame, bucket_bytes: int, key_bits: int, with_rows: bool = False
+) -> DataFrame:
+    """The index as written to shared storage: one entry per row, judged within its page.
 
-def build_index(docs: DataFrame, bucket_bytes: int, key_bits: int) -> DataFrame:
-    """The index as written to shared storage: one entry per row, judged within its page."""
-    keyed = texts(docs).withColumn("key", F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits))
+    ``with_rows``, a kept entry holds its whole ``row``. The other columns travel along with the
+    text, which its owner needs anyway, so no second shuffle has to fetch them.
+    """
+    rows = texts(docs, _without_text(docs)) if with_rows else texts(docs)
+    keyed = rows.withColumn("key", F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits))
     with temporary_folder(docs.sparkSession) as folder:
         directory, depth = build_directory(keyed, bucket_bytes, key_bits, folder)
         placed = (
             keyed.withColumn("slot", F.shiftright("key", key_bits - depth))
             .join(F.broadcast(directory), "slot")
             .withColumn("page", F.pmod(F.xxhash64("doc_id", row_salt(docs)), "n_pages"))
-            .select(*_PAGE, "key", "doc_id", "text", (F.col("n_pages") > 1).alias("overflows"))
+            .select(*_PAGE, "key", *rows.columns, (F.col("n_pages") > 1).alias("overflows"))
         )
         return settle(_chained(placed.repartition(*_PAGE)))
 
@@ -122,6 +111,11 @@ def _buckets(loads: DataFrame, capacity: int, key_bits: int, max_depth: int) ->
     return prefixes.withColumn("made", parent_split | (depth == 0)).where(F.col("made") & ~splits)
 
 
+def _without_text(docs: DataFrame) -> Column:
+    """A whole row, of whose text only remains whether it was null."""
+    return F.struct("*").withField("text", F.left(docs["text"], F.lit(0))).alias("row")
+
+
 def _shifted(function: str, value: Column, bits: Column) -> Column:
     return F.call_function(function, value.cast("long"), bits)
 
@@ -138,9 +132,34 @@ def _chained(pages: DataFrame) -> DataFrame:
             "kept": F.row_number().over(copies) == 1,
         }
     ).withColumn("link", F.dense_rank().over(chain))
+    if "row" in pages.columns:
+        whole = F.col("row").withField("text", F.concat("row.text", "text"))
+        judged = judged.withColumn("row", F.when(F.col("kept"), whole))
     return judged.select(
         "*",
         row_key(F.col("text")),
         F.sha2("text", 256).alias("text_sha256"),
         F.when(F.col("overflows") & F.col("kept"), F.col("text")).alias("overflow_text"),
     ).drop("text")
+
+
+def _across_pages(index: DataFrame, columns: list[str]) -> DataFrame:
+    """Some columns of the entries, judged across all the pages of their bucket."""
+    heads = index.where(F.col("overflow_text").isNotNull())
+    same_text = ["key", "overflow_text"]
+    merged = heads.groupBy(same_text).agg(
+        F.max(F.struct("keep_id", "page")).alias("best"), F.sum("group_size").alias("total")
+    )
+    verdicts = heads.join(merged, same_text).select(*_LINK, "best", "total")
+    overflowed = (
+        index.where("overflows")
+        .join(verdicts, _LINK)
+        .withColumns(
+            {
+                "keep_id": F.col("best.keep_id"),
+                "group_size": F.col("total"),
+                "kept": F.col("kept") & (F.col("page") == F.col("best.page")),
+            }
+        )
+    )
+    return index.where(~F.col("overflows")).select(columns).union(overflowed.select(columns))

@@ -59,11 +59,14 @@ def test_one_row_repeated_very_often_is_spread_over_pages(spark, doc_id):
     assert values(found) == [(False, 20_000, 19_999), (True, 20_000, 1)]
 
 
-def test_dropping_keeps_one_whole_row_of_each_text(docs):
-    given = docs(odd_rows())
-    kept = exact_dedup.drop_copies(given)
+@pytest.mark.parametrize("bucket_bytes", [2**30, 500])
+def test_dropping_keeps_one_whole_row_of_each_text(docs, bucket_bytes):
+    given = docs(ROWS + odd_rows())
+    kept = exact_dedup.drop_copies(given, bucket_bytes)
     assert kept.dtypes == given.dtypes
-    assert values(kept, "doc_id") == [row[0] for row in by_hand(odd_rows()) if row[3]]
+    assert values(kept, "doc_id") == [row[0] for row in by_hand(ROWS + odd_rows()) if row[3]]
+    columns = ("doc_id", "text", "lang", "source")
+    assert set(values(kept, *columns)) <= set(values(given, *columns))
 
 
 def test_an_empty_table_has_no_copies(docs):
