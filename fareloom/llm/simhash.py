@@ -6,7 +6,8 @@ are cut into b blocks, two fingerprints within radius r agree on b - r of them.
 every such choice of blocks thus brings each linked pair together in some cell.
 
 A family of close fingerprints can crowd a cell. That is cut into *slabs* by population count, and
-only pairs of slabs whose counts come within the radius are compared, each in a task of its own.
+each is compared within itself, which already unites most of the family. Only the fingerprints that
+are still outside the cell's largest component then visit the slabs whose counts are within reach.
 """
 
 import math
@@ -32,9 +33,11 @@ SEED = 42
 CELL_SIZE = 8192
 SLAB_SIZE = 32_768
 CELLS_PER_TASK = 64
+SLABS_PER_TASK = 16
 # A wide radius would need very many dealings. It gets fewer, larger cells instead.
 MAX_DEALINGS = 128
 
+_MEETING = ["cell", "slab", "block"]
 _HASHED_AT_ONCE = 2**16
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 
@@ -74,7 +77,7 @@ def find_near_copies(
         rows = settle(rows, folder)
         alike = (F.min("doc_id").alias("component_id"), F.count("*").alias("component_size"))
         distinct = settle(rows.groupBy("fingerprint").agg(*alike), folder)
-        roots = component_roots(link_fingerprints(distinct, radius, folder), folder)
+        roots = connect_fingerprints(distinct, radius, folder)
         components = _components(distinct, roots, folder)
         return settle(
             join_lookup(rows, components, ["fingerprint"], "left", ["row"]).select(
@@ -91,21 +94,21 @@ def as_hex(fingerprint: str = "fingerprint") -> Column:
     return F.lpad(F.lower(F.hex(fingerprint)), BITS // 4, "0")
 
 
-def link_fingerprints(distinct: DataFrame, radius: int, folder: str) -> DataFrame:
-    """Edges between stored, distinct values of ``fingerprint`` that connect all linked ones."""
-
-    def compare(slabs: pa.Table) -> Columns:
-        values = slabs["fingerprint"].to_numpy().view(np.uint64)
-        is_low = slabs["slab"].to_numpy() == slabs["low"].to_numpy()
-        other = None if slabs["low"][0] == slabs["high"][0] else values[~is_low]
-        members, roots = spanning_links(values[is_low], other, radius)
-        return {"member": members.view(np.int64), "root": roots.view(np.int64)}
-
-    n_distinct, task = distinct.count(), ["cell", "low", "high"]
+def connect_fingerprints(distinct: DataFrame, radius: int, folder: str) -> DataFrame:
+    """The ``component_roots`` of stored, distinct values of ``fingerprint`` that have a link."""
+    n_distinct = distinct.count()
     masks, n_cells = block_masks(n_distinct, radius), math.ceil(n_distinct / CELL_SIZE)
-    meetings = slab_pairs(_dealt(distinct, masks, n_cells), radius, folder)
-    meetings = in_tasks(meetings, n_cells * len(masks) // CELLS_PER_TASK, *task)
-    return map_groups(meetings, task, compare, "member long, root long")
+    dealt = _dealt(distinct, masks, n_cells)
+    crowded = settle(_crowded_weights(dealt, radius), folder)
+    placed = _in_slabs(dealt, crowded)
+    at_home = placed.select("cell", "slab", "fingerprint", F.lit(0).alias("block"))
+    links = _compared(at_home, n_cells * len(masks) // CELLS_PER_TASK, radius)
+    roots = component_roots(links, folder)
+    if crowded.isEmpty():
+        return roots
+    visits = settle(_visits(placed.where(F.isnotnull("first")), roots, folder), folder)
+    further = _compared(visits, visits.count() // (SLABS_PER_TASK * SLAB_SIZE), radius)
+    return component_roots(roots.union(further), folder)
 
 
 def block_masks(n_fingerprints: int, radius: int) -> list[int]:
@@ -122,41 +125,77 @@ def block_masks(n_fingerprints: int, radius: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(blocks, n_blocks - radius)]
 
 
-def slab_pairs(dealt: DataFrame, radius: int, folder: str) -> DataFrame:
-    """Each ``fingerprint`` of a ``cell`` in its ``slab``, once per pair ``low`` to ``high``.
+def _dealt(distinct: DataFrame, masks: list[int], n_cells: int) -> DataFrame:
+    """Each fingerprint once per mask, in the cell that its bits under that mask hash to.
 
-    Fingerprints with the same population count are ranked by hash, so nothing has to be sorted.
+    Its ``weight`` is its population count.
     """
-    dealt = dealt.withColumn("weight", F.bit_count("fingerprint"))
+    signed = F.lit(np.array(masks, np.uint64).view(np.int64).tolist())
+    dealings = distinct.select("fingerprint", F.posexplode(signed).alias("dealing", "mask"))
+    bits, weight = F.col("fingerprint").bitwiseAND(F.col("mask")), F.bit_count("fingerprint")
+    cell = F.pmod(F.xxhash64(bits), F.lit(max(n_cells, 1))) * len(masks) + F.col("dealing")
+    return dealings.select("fingerprint", cell.alias("cell"), weight.alias("weight"))
+
+
+def _crowded_weights(dealt: DataFrame, radius: int) -> DataFrame:
+    """Per crowded cell and weight: its ``count``, those ``before`` it, and the slabs in reach."""
     by_weight = Window.partitionBy("cell").orderBy("weight")
 
     def up_to(distance: int) -> Column:
         frame = by_weight.rangeBetween(Window.unboundedPreceding, distance)
         return F.zeroifnull(F.sum("count").over(frame))
 
-    def slab_of(rank: Column) -> Column:
-        return F.zeroifnull(F.floor(rank / SLAB_SIZE))
-
-    ranks = {"before": up_to(-1), "first": up_to(-radius - 1), "last": up_to(radius) - 1}
-    weights = dealt.groupBy("cell", "weight").count().withColumns({**ranks, "size": up_to(BITS)})
-    crowded = settle(weights.where(F.col("size") > SLAB_SIZE), folder)
-    rank = F.col("before") + F.pmod(F.xxhash64("fingerprint"), F.col("count"))
-    within_reach = F.sequence(slab_of(F.col("first")), slab_of(F.col("last")))
+    first, last = (F.floor(rank / SLAB_SIZE) for rank in (up_to(-radius - 1), up_to(radius) - 1))
     return (
-        join_lookup(dealt, crowded, ["cell", "weight"], "left", ["fingerprint"])
-        .select("cell", "fingerprint", slab_of(rank).alias("slab"), F.explode(within_reach))
-        .withColumns({"low": F.least("slab", "col"), "high": F.greatest("slab", "col")})
-        .drop("col")
+        dealt.groupBy("cell", "weight")
+        .count()
+        .withColumns({"before": up_to(-1), "first": first, "last": last, "size": up_to(BITS)})
+        .where(F.col("size") > SLAB_SIZE)
     )
 
 
-def _dealt(distinct: DataFrame, masks: list[int], n_cells: int) -> DataFrame:
-    """Each fingerprint once per mask, in the cell that its bits under that mask hash to."""
-    signed = F.lit(np.array(masks, np.uint64).view(np.int64).tolist())
-    dealings = distinct.select("fingerprint", F.posexplode(signed).alias("dealing", "mask"))
-    bits = F.col("fingerprint").bitwiseAND(F.col("mask"))
-    cell = F.pmod(F.xxhash64(bits), F.lit(max(n_cells, 1))) * len(masks) + F.col("dealing")
-    return dealings.select("fingerprint", cell.alias("cell"))
+def _in_slabs(dealt: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add each fingerprint's ``slab``. Equal weights are ranked by hash, so nothing is sorted."""
+    rank = F.col("before") + F.pmod(F.xxhash64("fingerprint", "cell"), F.col("count"))
+    slab = F.zeroifnull(F.floor(rank / SLAB_SIZE)).alias("slab")
+    joined = join_lookup(dealt, crowded, ["cell", "weight"], "left", ["fingerprint"])
+    return joined.select("cell", "fingerprint", slab, "first", "last")
+
+
+def _visits(placed: DataFrame, roots: DataFrame, folder: str) -> DataFrame:
+    """The slabs of crowded cells, each once per ``block`` of outsiders who are ``visiting`` it.
+
+    Of two linked fingerprints that are still apart, at most one is in the largest component.
+    """
+    members = placed.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    members = settle(members.withColumn("root", F.coalesce("root", "fingerprint")), folder)
+    largest = F.max(F.struct("count", "root"))["root"].alias("largest")
+    n_blocks = F.ceil((F.sum("count") - F.max("count")) / SLAB_SIZE).alias("n_blocks")
+    cells = members.groupBy("cell", "root").count().groupBy("cell").agg(largest, n_blocks)
+    cells = settle(cells.where(F.col("n_blocks") > 0), folder)
+    members = join_lookup(members, cells, ["cell"], "inner", ["fingerprint"])
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    hosts = members.select("cell", "slab", every_block, "fingerprint", F.lit(False))
+    own_block = F.pmod(F.xxhash64("fingerprint"), "n_blocks")
+    visitors = members.where(F.col("root") != F.col("largest")).select(
+        "cell", F.explode(F.sequence("first", "last")), own_block, "fingerprint", F.lit(True)
+    )
+    return hosts.union(visitors).toDF(*_MEETING, "fingerprint", "visiting")
+
+
+def _compared(meetings: DataFrame, n_tasks: int, radius: int) -> DataFrame:
+    """Spanning links within each meeting, or only between its hosts and any ``visiting`` rows."""
+
+    def compare(meeting: pa.Table) -> Columns:
+        hosts, visitors = meeting["fingerprint"].to_numpy().view(np.uint64), None
+        if "visiting" in meeting.column_names:
+            visiting = meeting["visiting"].to_numpy()
+            hosts, visitors = hosts[~visiting], hosts[visiting]
+        members, roots = spanning_links(hosts, visitors, radius)
+        return {"member": members.view(np.int64), "root": roots.view(np.int64)}
+
+    meetings = in_tasks(meetings, n_tasks, *_MEETING)
+    return map_groups(meetings, _MEETING, compare, "member long, root long")
 
 
 def _components(distinct: DataFrame, roots: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """SimHash fingerprints and their components against comparing every pair."""
 
-from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -121,20 +120,52 @@ def test_linked_fingerprints_agree_under_some_mask(n_values, n_masks):
         assert any(not mask & difference for mask in masks)
 
 
-@pytest.mark.usefixtures("either_size")
-def test_a_crowded_cell_is_cut_into_slabs_and_loses_no_link(spark, monkeypatch, tmp_path):
+@pytest.fixture
+def connect(spark, monkeypatch, tmp_path):
+    """Gives the roots of some fingerprints in tiny cells, and the hosts and visitors per task."""
     monkeypatch.setattr(simhash, "CELL_SIZE", 40)
     monkeypatch.setattr(simhash, "SLAB_SIZE", 50)
+    compared = simhash._compared
+
+    def run(fingerprints):
+        sizes = []
+
+        def measured(meetings, *arguments):
+            visiting = F.col("visiting") if "visiting" in meetings.columns else F.lit(False)
+            tasks = meetings.groupBy("cell", "slab", "block")
+            counted = tasks.agg(F.count_if(~visiting), F.count_if(visiting))
+            sizes.extend(row[-2:] for row in counted.collect())
+            return compared(meetings, *arguments)
+
+        monkeypatch.setattr(simhash, "_compared", measured)
+        distinct = spark.createDataFrame(fingerprints.view(np.int64)).toDF("fingerprint")
+        roots = values(simhash.connect_fingerprints(distinct, 4, str(tmp_path)))
+        return [(node % 2**64, root % 2**64) for node, root in roots], np.array(sizes)
+
+    return run
+
+
+@pytest.mark.usefixtures("either_size")
+def test_a_crowded_cell_is_cut_into_slabs_and_loses_no_link(connect):
+    fingerprints = planted_fingerprints()
+    links, sizes = connect(fingerprints)
+    assert grouped(fingerprints.tolist(), links) == plain_groups(fingerprints.tolist())
+    assert sizes.max() < 2 * 50 and sizes[:, 1].any()
+
+
+def test_links_that_only_a_visit_can_find_are_found(connect, monkeypatch):
+    monkeypatch.setattr(simhash, "CELL_SIZE", 10_000)
     fingerprints = planted_fingerprints()
-    distinct = spark.createDataFrame(fingerprints.view(np.int64)).toDF("fingerprint")
-    edges = values(simhash.link_fingerprints(distinct, 4, str(tmp_path)))
-    links = [(one % 2**64, other % 2**64) for one, other in edges]
+    links, _ = connect(fingerprints)
     assert grouped(fingerprints.tolist(), links) == plain_groups(fingerprints.tolist())
 
-    one_cell = simhash.slab_pairs(distinct.withColumn("cell", F.lit(0)), 4, str(tmp_path))
-    tasks = Counter(values(one_cell, "low", "high"))
-    n_slabs = 1 + max(high for _, high in tasks)
-    assert max(tasks.values()) < 3 * 50 and len(tasks) < n_slabs * (n_slabs + 1) / 2
+
+def test_a_dense_family_is_united_without_comparing_all_its_pairs(connect):
+    family = np.arange(2**13, dtype=np.uint64)
+    links, sizes = connect(family)
+    assert {root for _, root in links} == {0} and len(links) == len(family)
+    n_pairs = sum(hosts * (visitors or hosts / 2) for hosts, visitors in sizes)
+    assert n_pairs < 200 * len(family)
 
 
 def test_invalid_bytes_are_hashed_as_they_are(spark):
