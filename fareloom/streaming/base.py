@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from fareloom.sources.changes import Retraction
 from fareloom.sources.commits import MergedTable
+from fareloom.sources.folders import temporary_folder
 
 # Spark commits one state store per shuffle partition in every batch. A state that does not grow
 # with the traffic needs only a few.
@@ -64,6 +65,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/_checkpoint"
 
     @abstractmethod
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
@@ -89,14 +91,14 @@ class StreamJob(ABC):
         writer = self._sink(self._input(*streams)).trigger(**trigger)
         # A query copies the session's settings as it starts, so they can be put back at once.
         with _overridden(self.spark, self._settings()):
-            return writer.start(checkpointLocation=checkpoint or f"{self.folder}/_checkpoint")
+            return writer.start(checkpointLocation=checkpoint or self.checkpoint)
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame, checkpoint: str | None = None) -> None:
         """Process whatever has arrived and stop, as a scheduled run does."""
-        self.start(*streams, availableNow=True).awaitTermination()
+        self.start(*streams, checkpoint=checkpoint, availableNow=True).awaitTermination()
 
-    def revise(self, retraction: Retraction, *streams: DataFrame) -> None:
-        """Catch up on one batch, which restates what is retracted. Final results stand."""
+    def revise(self, number: int, retraction: Retraction, *streams: DataFrame) -> None:
+        """Catch up on one numbered batch, which restates what is retracted. Final results stand."""
         self.catch_up(*streams)
 
 
@@ -116,7 +118,7 @@ class MergingJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = MergedTable(spark, f"{folder}/table", self.schema, self.partition_by)
-        self.retraction = Retraction()
+        self.first_number, self.retraction = 0, Retraction()
 
     @abstractmethod
     def summarize(self, batch: DataFrame) -> DataFrame:
@@ -135,11 +137,14 @@ class MergingJob(StreamJob):
         outdated = self.retraction.covers(self.observation_day())
         self.table.merge(self.summarize(batch), self.combine, batch_id, outdated)
 
-    def revise(self, retraction: Retraction, *streams: DataFrame) -> None:
+    def revise(self, number: int, retraction: Retraction, *streams: DataFrame) -> None:
+        """The number guards against a replay, so no checkpoint has to remember the files."""
         for_this_batch = copy(self)
-        for_this_batch.retraction = retraction
-        for_this_batch.catch_up(*streams)
+        for_this_batch.first_number, for_this_batch.retraction = number, retraction
+        with temporary_folder(self.spark) as checkpoint:
+            for_this_batch.catch_up(*streams, checkpoint=checkpoint)
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
         # Spark cannot prune columns through foreachBatch, so they are chosen before it.
-        return stream.select(*self.inputs).writeStream.foreachBatch(self.apply)
+        writer = stream.select(*self.inputs).writeStream
+        return writer.foreachBatch(lambda batch, n: self.apply(batch, self.first_number + n))

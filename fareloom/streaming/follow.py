@@ -21,7 +21,7 @@ COMMITS_PER_BATCH = 32
 
 
 class SourceReplacedError(RuntimeError):
-    """A job whose results are final was to follow another table than before."""
+    """A job was to follow another source than before, and cannot start over."""
 
 
 def follow(
@@ -34,13 +34,15 @@ def follow(
     table. One that has vanished is an error too. If nothing has changed, nothing is written.
     """
     inbox = Output(job.spark, f"{job.folder}/_inbox")
+    if not inbox.commits() and folders.exists(job.spark, job.checkpoint):
+        raise SourceReplacedError(f"{job.folder} was fed from elsewhere; use a new folder")
     while _undelivered(inbox) or _post(job, tables, inbox, commits_per_batch):
         number, every_delivery = inbox.last_commit(), f"{inbox.path}/{COMMIT}=*"
         streams = [
             read_landing(job.spark, f"{every_delivery}/{index}", _needed(job, table), in_order=True)
             for index, table in enumerate(tables)
         ]
-        job.revise(Retraction(*inbox.last_note()["retraction"]), *streams)
+        job.revise(number, Retraction(*inbox.last_note()["retraction"]), *streams)
         inbox.retire_before(number)
         folders.retire(job.spark, inbox.commit_folder(number), _undelivered(inbox))
 

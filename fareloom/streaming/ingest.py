@@ -81,8 +81,7 @@ class IncrementalIngest(StreamJob):
         checkpoint, n_files = landing.checkpoint_of(lot), sum(len(each.new) for each in lot)
         if n_files:
             folders.make_own_folder(self.spark, checkpoint)
-            stream = landing.stream(lot, RESPONSES, files_per_batch)
-            self.start(stream, checkpoint=checkpoint, availableNow=True).awaitTermination()
+            self.catch_up(landing.stream(lot, RESPONSES, files_per_batch), checkpoint=checkpoint)
         for delivery in lot:
             landing.sign(delivery)
         if n_files:

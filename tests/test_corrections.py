@@ -19,6 +19,7 @@ from fareloom.sources.schemas import ROUTES
 from fareloom.sources.store import FareStore, Slots
 from fareloom.sources.tables import Tables
 from fareloom.streaming import averages, health, prices
+from fareloom.streaming.backfill import backfill
 from fareloom.streaming.follow import SourceReplacedError, follow
 from tests.builders import day, entry, fare, logged, values, write_file, write_tables
 from tests.disturbances import damage, stopped_at, writing_nothing
@@ -129,6 +130,7 @@ def test_followers_equal_a_fresh_summary_after_any_mix_of_changes(
         follow(stream, [store.fares], commits_per_batch)
         fresh = values(daily_totals(tables.fares))
         assert values(summary.read()) == values(stream.table.read()) == fresh
+    assert not Path(stream.checkpoint).exists()
 
 
 def test_a_republished_copy_counts_only_once(spark, frames, quotes, summary, stream, tmp_path):
@@ -205,6 +207,12 @@ def test_a_wrong_path_empties_no_stream(spark, store, add, stream, tmp_path):
         follow(stream, [FareStore(spark, str(tmp_path / "mistyped")).fares])
 
 
+def test_a_job_that_was_fed_from_a_landing_folder_follows_no_table(frames, store, stream):
+    backfill(stream, [frames("fares", [fare(5)])], "id", n_deliveries=1)
+    with pytest.raises(SourceReplacedError, match="fed from elsewhere"):
+        follow(stream, [store.fares])
+
+
 def test_a_moved_route_stays_one_series(store, add, stream, tmp_path):
     add(fare(10), fare(30, on=1))
     follow(stream, [store.fares])
