@@ -11,6 +11,7 @@ import time
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ TIMED_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs")
 # Changes to a folder within this many seconds may leave it with the same time.
 CLOCK_TICK = 1.0
 # One stream reads at most this many deliveries, and picks at most this many files by one pattern.
-DELIVERIES_PER_STREAM = 64
+DELIVERIES_PER_STREAM = 256
 NAMES_PER_PATTERN = 1000
 
 # The ending of a file that Hadoop's shell is still copying.
@@ -97,10 +98,10 @@ class Landing:
         self, deliveries: Iterable[Delivery], schema: StructType, files_per_batch: int | None
     ) -> DataFrame:
         """The new files of some deliveries as one stream."""
+        patterns = [pattern for delivery in deliveries for pattern in delivery.patterns()]
         streams = [
             read_landing(self.spark, path, schema, files_per_batch, names=names)
-            for delivery in deliveries
-            for path, names in delivery.patterns()
+            for path, names in _merged(patterns, folders.qualified(self.spark, self.path))
         ]
         return reduce(DataFrame.union, [each.select("*", "_metadata") for each in streams])
 
@@ -150,6 +151,20 @@ def in_lots(deliveries: Iterable[Delivery], max_files: int | None) -> Iterator[l
         yield lot
 
 
+def _merged(patterns: list[tuple[str, str]], top: str) -> list[tuple[str, str]]:
+    """Unite the whole folders under ``top`` in one pattern, so that small files share their tasks.
+
+    Hadoop resolves a choice with slashes without listing anything, but fails at escapes and colons.
+    """
+    choices, others = [], []
+    for path, names in patterns:
+        if names != "*" or path == top or "\\" in path or ":" in urlsplit(path).path:
+            others.append((path, names))
+        else:
+            choices.append(path.removeprefix(f"{top}/") + "/")
+    return [*others, (f"{top}/{{{','.join(choices)}}}", "*")] if choices else others
+
+
 def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:32]
 
