@@ -38,7 +38,7 @@ from fareloom.llm.batches import (
     segment_sums,
     stream_texts,
 )
-from fareloom.llm.corpus import bounded_sample, in_tasks, on_all_cores, settle, texts
+from fareloom.llm.corpus import MAX_TASKS, bounded_sample, on_all_cores, settle, texts
 from fareloom.scale.lookup import join_lookup
 from fareloom.sources.folders import temporary_folder
 
@@ -50,7 +50,8 @@ MAX_FREQUENT_WORDS = 2**22
 COUNTING_BYTES = 4 * 2**20
 # The bytes of encoded text that run through the network together.
 NETWORK_BYTES = 8 * 2**20
-SHARDS_PER_TASK = 4
+# Even a small corpus is learned from in this many shards per round, so that several cores work.
+MIN_SHARDS = 8
 
 _END_WORD = 0
 _UNIT = np.uint16
@@ -303,7 +304,7 @@ def _shards(encoded: DataFrame, number: int, n_rounds: int, n_shards: float) ->
 
     Equal texts are counted first. Their copies are then dealt out evenly, as one row per shard.
     """
-    n_shards, count = max(1, math.ceil(n_shards / n_rounds)), F.col("count")
+    n_shards, count = max(MIN_SHARDS, math.ceil(n_shards / n_rounds)), F.col("count")
     first_shard, turn = F.pmod(F.xxhash64("units"), F.lit(n_shards)), F.col("turn")
     dealt = (
         encoded.where(F.pmod(F.xxhash64("doc_id", "units"), F.lit(n_rounds)) == number)
@@ -312,12 +313,12 @@ def _shards(encoded: DataFrame, number: int, n_rounds: int, n_shards: float) ->
         .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(count, F.lit(n_shards)) - 1)))
         .select(
             "units",
-            ((first_shard + turn) % n_shards).alias("shard"),
+            ((first_shard + turn) % n_shards).cast("int").alias("shard"),
             F.ceil((count - turn) / n_shards).alias("copies"),
             F.xxhash64("units", turn).alias("lot"),
         )
     )
-    return in_tasks(dealt, n_shards // SHARDS_PER_TASK, "shard")
+    return dealt.repartitionById(min(n_shards, MAX_TASKS), "shard")
 
 
 def _train_copy(network: gru.Network, rate: float, shard: pa.Table) -> Columns:
