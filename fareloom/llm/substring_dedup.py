@@ -34,6 +34,7 @@ from fareloom.llm.batches import (
 )
 from fareloom.llm.corpus import on_all_cores, settle, texts
 from fareloom.llm.exchange import Entries, Exchange
+from fareloom.llm.repeats import PartedTexts
 from fareloom.sources.folders import temporary_folder
 
 WINDOW_WORDS = 35
@@ -93,9 +94,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     Returns for every row ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` (the other words,
     joined by one space) and ``removed`` (spans of word positions, end exclusive). All occurrences
-    go, so repeated rows remove each other. Null, empty and short texts lose nothing, long ones are
-    read whole, a null id is an id like any other, further columns are ignored, and an empty table
-    gives no rows. Windows count as equal if their 64-bit hashes and their buckets are.
+    go, so repeated rows remove each other; very many of them are shared among tasks. Null, empty
+    and short texts lose nothing, long ones are read whole, a null id is an id like any other,
+    further columns are ignored, and an empty table gives no rows. Windows count as equal if their
+    64-bit hashes and their buckets are.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -103,7 +105,6 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     rows = on_all_cores(texts(docs)).withColumns(
         {"owner": F.coalesce("doc_id", F.xxhash64("text")), "tag": F.hash("text")}
     )
-    n_bytes = texts(docs).agg(F.sum(F.octet_length("text"))).first()[0] or 0
     density = len(COVERS[anchoring.period]) / anchoring.period
     search = partial(
         Exchange,
@@ -112,12 +113,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         record_width=2,
     )
     with temporary_folder(docs.sparkSession) as folder:
-        n_anchors = n_bytes / BYTES_PER_WORD * density
+        parted = PartedTexts.of(rows, _ROW, folder)
+        n_anchors = parted.n_bytes / BYTES_PER_WORD * density
         anchored = settle(search(anchoring.anchors).run(rows, _ROW, n_anchors), folder)
         n_windows = (anchored.agg(F.sum(F.size("positions"))).first()[0] or 0) / density
-        suspects = rows.join(anchored, _ROW)
+        suspects = parted.join(anchored)
         repeats = settle(search(anchoring.extensions).run(suspects, _ROW, n_windows))
-    return map_texts(rows.join(repeats, _ROW, "left"), partial(_remove, window), _RESULT)
+    return map_texts(parted.join(repeats, "left"), partial(_remove, window), _RESULT)
 
 
 def _entries(batch: pa.RecordBatch, words: Words, starts: np.ndarray, length: int) -> Entries:

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from fareloom.llm import plans, sql, substring_dedup
+from fareloom.llm import plans, repeats, sql, substring_dedup
 from tests.builders import values
 from tests.comparison import assert_matches_sql
 from tests.llm.corpora import in_order, numbered, odd_rows, prose, words_of
@@ -55,6 +55,14 @@ def test_other_windows_work_on_texts_full_of_chance_repeats(docs, window):
     assert values(found, *COLUMNS) == by_hand(rows, window)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_repeats_of_a_row_in_many_parts_each_get_their_result(docs, monkeypatch):
+    monkeypatch.setattr(repeats, "PART_BYTES", 100_000)
+    rows = [{"doc_id": doc_id, "text": prose(doc_id, 40)} for doc_id in (7, None)] * 2000
+    rows += numbered([f"before {prose(7, 40)} after", prose(None, 36), prose("alone", 50)])
+    assert values(substring_dedup.remove_repeats(docs(rows)), *COLUMNS) == by_hand(rows, 35)
+
+
 def test_removed_spans_are_word_positions(docs):
     found = substring_dedup.remove_repeats(docs(numbered(["a b c x a b c", "a b c y"])), 3)
     spans = values(found.selectExpr("doc_id", "inline(removed)"))
