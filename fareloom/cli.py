@@ -75,7 +75,7 @@ def _daily(data: Tables, args: Namespace) -> DataFrame:
 def _ingest(data: Tables, args: Namespace) -> None:
     """Collect the response files that have landed since the last start, then stop."""
     job = IncrementalIngest(data.spark, args.output, data.folder, _rules(args))
-    job.take_landed(args.landing, args.files_per_batch, args.rescan)
+    job.take_landed(args.landing, args.files_per_batch, args.rescan, args.marker)
 
 
 def _validate(data: Tables, args: Namespace) -> DataFrame:
@@ -284,6 +284,7 @@ def build_parser() -> ArgumentParser:
     parsers[_ingest].add_argument("landing", help="folder in which Parquet files of responses land")
     parsers[_ingest].add_argument("--files-per-batch", type=int, help="all at once by default")
     parsers[_ingest].add_argument("--rescan", action="store_true", help="also old deliveries")
+    parsers[_ingest].add_argument("--marker", metavar="NAME", help="file that ends every write")
     parsers[_import].add_argument("--dump", metavar="PATH", help="read text files instead")
     parsers[_import].add_argument("--format", choices=("csv", "json"), default="csv")
     parsers[_follow].add_argument("job", choices=_STREAMING_JOBS)

@@ -11,6 +11,7 @@ from typing import Any, NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.sources.tables import read_parquet
@@ -93,6 +94,16 @@ def entry(spark: SparkSession, path: str) -> Entry:
     return _entry(file_system.getFileStatus(located))
 
 
+def entry_if_present(spark: SparkSession, path: str) -> Entry | None:
+    """What is at a path, if anything is. Another job may be replacing it just now."""
+    try:
+        return entry(spark, path)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() == "java.io.FileNotFoundException":
+            return None
+        raise
+
+
 def entries(spark: SparkSession, folder: str) -> list[Entry]:
     """The ``children`` of a folder, which must exist, in full."""
     file_system, located = _locate(spark, folder)

@@ -3,6 +3,9 @@
 Every folder with files in it, at any depth, is a *delivery*. A *receipt* lists the files taken from
 one. Once a delivery has no others, it is marked as finished together with its modification time.
 From then on it is not opened again unless that time changes, as it does when a late file lands.
+
+Folders on an object store have no time. There a *marker* can stand in: a file such as ``_SUCCESS``,
+which the writer puts down anew after every write.
 """
 
 import hashlib
@@ -22,7 +25,7 @@ from fareloom.sources.folders import Entry
 from fareloom.streaming.base import read_landing
 
 # The file systems on which a folder's time changes with its entries. Elsewhere, as on object
-# stores, no delivery is ever finished, and each is compared with its receipts at every start.
+# stores, a delivery without a marker is compared with its receipts at every start.
 TIMED_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs")
 # Changes to a folder within this many seconds may leave it with the same time.
 CLOCK_TICK = 1.0
@@ -36,17 +39,20 @@ _BEING_COPIED = "._COPYING_"
 
 @dataclass(frozen=True)
 class Delivery:
-    """A folder as it was listed at some moment, and those of its files that have no receipt."""
+    """A folder as it was listed at some moment, and those of its files that have no receipt.
+
+    ``modified`` is a time that changes with its files, if there is such a time.
+    """
 
     path: str
-    modified: int
+    modified: int | None
     listed_at: float
     entries: frozenset[Entry]
     new: tuple[Entry, ...]
 
     def can_be_finished(self) -> bool:
         """Whether its time will tell of all news. It misses subfolders, and a file that grows."""
-        is_timed = self.path.partition(":")[0] in TIMED_SCHEMES
+        is_timed = self.modified is not None
         return is_timed and all(entry.size and not entry.is_folder for entry in self.entries)
 
     def patterns(self) -> list[tuple[str, str]]:
@@ -66,28 +72,38 @@ class Landing:
     """The deliveries under ``path``, and one job's receipts for them in ``progress_folder``.
 
     A file is known by its name, size and time, so one that is replaced by another is new.
+
+    With a ``marker``, files of that name tell of changes in their folder and all below it, and the
+    times of folders play no part. A delivery that has none is taken too, but is never finished.
     """
 
     spark: SparkSession
     path: str
     progress_folder: str
+    marker: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.marker is not None and not re.fullmatch(r"[_.][^/.][^/]*", self.marker):
+            raise ValueError(f"a marker needs a hidden name, like _SUCCESS, not {self.marker!r}")
 
     def waiting(self, rescan: bool = False) -> Iterator[Delivery]:
         """The deliveries that have new files or are yet to be finished, in the order of names.
 
-        A ``rescan`` opens finished ones too, in case some tool has set a folder's time back.
+        A ``rescan`` opens finished ones too, in case some tool has set a folder's time back, or a
+        writer has not renewed its marker.
         """
         finished = set(folders.children(self.spark, f"{self.progress_folder}/finished"))
         top = folders.qualified(self.spark, self.path)
-        unvisited = [(top, folders.entry(self.spark, top).modified)]
+        unvisited = [(top, folders.entry(self.spark, top), None)]
         while unvisited:
-            path, modified = unvisited.pop()
-            is_finished = _mark(path, modified) in finished
+            path, folder, time_above = unvisited.pop()
+            modified = self._time_of(path, folder, time_above)
+            is_finished = modified is not None and _mark(path, modified) in finished
             if is_finished and not rescan:
                 continue
             entries = self._entries(path)
             inner = sorted((entry for entry in entries if entry.is_folder), reverse=True)
-            unvisited += [(f"{path}/{entry.name}", entry.modified) for entry in inner]
+            unvisited += [(f"{path}/{entry.name}", entry, modified) for entry in inner]
             files = {entry for entry in entries if entry.size and not entry.is_folder}
             new = tuple(sorted(files - self._taken(path))) if files else ()
             delivery = Delivery(path, modified, time.monotonic(), entries, new)
@@ -123,6 +139,13 @@ class Landing:
             mark = _mark(delivery.path, delivery.modified)
             folders.make_file(self.spark, f"{self.progress_folder}/finished/{mark}")
 
+    def _time_of(self, path: str, folder: Entry, time_above: int | None) -> int | None:
+        """The folder's own time, or that of the newest marker in it or above it."""
+        if self.marker is None:
+            return folder.modified if path.partition(":")[0] in TIMED_SCHEMES else None
+        marker = folders.entry_if_present(self.spark, f"{path}/{self.marker}")
+        return time_above if marker is None else max(marker.modified, time_above or 0)
+
     def _entries(self, path: str) -> frozenset[Entry]:
         listed = folders.entries(self.spark, path)
         return frozenset(entry for entry in listed if not entry.name.endswith(_BEING_COPIED))

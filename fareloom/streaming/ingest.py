@@ -48,16 +48,21 @@ class IncrementalIngest(StreamJob):
         self.rules = rules
 
     def take_landed(
-        self, landing_folder: str, files_per_batch: int | None = None, rescan: bool = False
+        self,
+        landing_folder: str,
+        files_per_batch: int | None = None,
+        rescan: bool = False,
+        marker: str | None = None,
     ) -> int:
         """Ingest the files that have landed since the last start, stop, and return their number.
 
         Finished deliveries are not opened, except for a ``rescan``, and each stream knows only the
         files that it reads. Of old deliveries, a start thus sees no more than names and times.
+        Where folders have none, name the ``marker`` file that the collector renews after a write.
 
         A delivery that fails holds up no other: its error is raised once the rest have been taken.
         """
-        landing = Landing(self.spark, landing_folder, f"{self.folder}/_progress")
+        landing = Landing(self.spark, landing_folder, f"{self.folder}/_progress", marker)
         n_taken, failures = 0, []
         for lot in in_lots(landing.waiting(rescan), files_per_batch):
             untried = [lot]

@@ -65,6 +65,14 @@ def test_json_files_are_validated_and_then_ingested(spark, run, data, tmp_path):
     assert values(Tables(spark, str(tmp_path / "store")).fares, "price_total") == [108]
 
 
+def test_ingest_goes_by_the_marker_that_spark_writes(spark, frames, run, data, tmp_path):
+    for request_id, expected in ((1, [1]), (2, [1, 2])):
+        landed = frames("responses", [response(request_id, attempt("local", f"${request_id}"))])
+        landed.write.parquet(str(tmp_path / "landing" / "run"), mode="append")
+        run("ingest", data, tmp_path / "store", tmp_path / "landing", "--marker", "_SUCCESS")
+        assert values(Tables(spark, str(tmp_path / "store")).fares, "price_total") == expected
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_a_database_dump_is_imported_from_text_files(spark, run, data, tmp_path, file_format):
     dates = {"fetched_at": "2023-12-31T23:00:00", "departure_date": "2024-01-30"}

@@ -150,9 +150,9 @@ def test_a_restart_goes_on_where_a_stop_left_off(
 def take(spark, landing, tmp_path, monkeypatch):
     """Signs for whatever waits, after a disturbance, and gives the names of its files."""
     monkeypatch.setattr(deliveries, "CLOCK_TICK", 0.02)
-    progress = Landing(spark, str(landing), str(tmp_path / "progress"))
 
-    def run(meanwhile=lambda: None, rescan=False):
+    def run(meanwhile=lambda: None, rescan=False, marker=None):
+        progress = Landing(spark, str(landing), str(tmp_path / "progress"), marker)
         waiting = list(progress.waiting(rescan))
         meanwhile()
         for delivery in waiting:
@@ -196,6 +196,56 @@ def test_without_folder_times_every_delivery_is_compared(landing, land, take, mo
         assert [take(), take()] == [[name], []]
 
 
+def test_markers_spare_old_deliveries_where_folders_have_no_times(
+    job, landing, land, batches, listed, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(deliveries, "TIMED_SCHEMES", ())
+    for number, folder in enumerate(["old", "old", "late", "unmarked"]):
+        land(f"{folder}/{number}.parquet", number)
+    for folder in ("old", "late"):
+        (landing / folder / "_SUCCESS").touch()
+    assert job.take_landed(str(landing), marker="_SUCCESS") == 4
+
+    listed.clear()
+    with writing_nothing(tmp_path):
+        assert job.take_landed(str(landing), marker="_SUCCESS") == 0
+    assert listed == {"landing", "unmarked"}
+
+    land("late/4.parquet", 4)
+    (landing / "late" / "_SUCCESS").touch()
+    land("unmarked/5.parquet", 5)
+    assert job.take_landed(str(landing), marker="_SUCCESS") == 2
+    assert listed == {"landing", "unmarked", "late"}
+    assert batches == [[0, 1, 2, 3], [4, 5]] and stored(job) == list(range(6))
+
+
+def test_a_marker_speaks_for_the_folders_below_it(landing, land, take, listed):
+    for name in ("a.parquet", "b.parquet"):
+        land(f"run/day=1/{name}", 1)
+        (landing / "run" / "_SUCCESS").touch()
+        assert take(marker="_SUCCESS") == [name]
+        listed.clear()
+        assert take(marker="_SUCCESS") == [] and listed == {"landing", "run"}
+
+
+def test_a_file_behind_an_old_marker_takes_a_rescan_or_the_marker_to_go(landing, land, take):
+    land("day/a.parquet", 1)
+    (landing / "day" / "_SUCCESS").touch()
+    assert take(marker="_SUCCESS") == ["a.parquet"]
+    land("day/b.parquet", 2)
+    assert take(marker="_SUCCESS") == []
+    assert take(marker="_SUCCESS", rescan=True) == ["b.parquet"]
+    land("day/c.parquet", 3)
+    (landing / "day" / "_SUCCESS").unlink()
+    assert take(marker="_SUCCESS") == ["c.parquet"]
+
+
+@pytest.mark.parametrize("marker", ["", "..", "DONE", "_meta/_SUCCESS"])
+def test_a_marker_must_be_a_name_that_spark_does_not_read(take, marker):
+    with pytest.raises(ValueError, match="a marker"):
+        take(marker=marker)
+
+
 def test_a_faulty_file_holds_up_only_its_delivery_until_it_is_replaced(job, landing, land):
     land("1/a.parquet", 1)
     land("2/a.parquet", 2)
