@@ -66,9 +66,10 @@ def test_json_files_are_validated_and_then_ingested(spark, run, data, tmp_path):
 
 
 def test_ingest_goes_by_the_marker_that_spark_writes(spark, frames, run, data, tmp_path):
-    for request_id, expected in ((1, [1]), (2, [1, 2])):
+    for request_id, marks, expected in ((1, True, [1]), (2, False, [1]), (3, True, [1, 2, 3])):
         landed = frames("responses", [response(request_id, attempt("local", f"${request_id}"))])
-        landed.write.parquet(str(tmp_path / "landing" / "run"), mode="append")
+        writer = landed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marks)
+        writer.parquet(str(tmp_path / "landing" / "run"), mode="append")
         run("ingest", data, tmp_path / "store", tmp_path / "landing", "--marker", "_SUCCESS")
         assert values(Tables(spark, str(tmp_path / "store")).fares, "price_total") == expected
 
