@@ -4,12 +4,14 @@ Only folders that this very run has made are ever removed.
 """
 
 import json
+import re
 import tempfile
 from collections.abc import Collection, Iterator
 from contextlib import closing, contextmanager
 from typing import Any, NamedTuple
 from uuid import uuid4
 
+from py4j.java_collections import JavaArray
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +25,18 @@ RETIRED = "_retired"
 _MADE_BY_THIS_RUN = f"_run-{uuid4().hex}"
 _NOTE = "_note.json"
 _HIDDEN = ("_", ".")
+# A listing of more entries than this is fetched from the JVM as one text, not field by field.
+_FEW_ENTRIES = 4
+# How Hadoop prints the status of a file or folder.
+_PRINTED_STATUS = re.compile(
+    r".*/(.+); isDirectory=(true|false)(?:; length=(\d+))?"
+    r"(?:; \w+=\d+)*; modification_time=(\d+)",
+    re.DOTALL,
+)
 
 
 class Entry(NamedTuple):
-    """A file or folder, with its size in bytes and its modification time in milliseconds."""
+    """A file with its size in bytes, or a folder, and its modification time in milliseconds."""
 
     name: str
     is_folder: bool
@@ -36,7 +46,7 @@ class Entry(NamedTuple):
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path in its terms."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -79,13 +89,30 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     file_system, located = _locate(spark, folder)
     if not file_system.exists(located):
         return []
-    names = (child.getPath().getName() for child in file_system.listStatus(located))
-    return [name for name in names if not name.startswith(_HIDDEN)]
+    return [each.name for each in _visible(spark, file_system.listStatus(located))]
 
 
 def _entry(status: JavaObject) -> Entry:
-    name = status.getPath().getName()
-    return Entry(name, status.isDirectory(), status.getLen(), status.getModificationTime())
+    name, is_folder = status.getPath().getName(), status.isDirectory()
+    return Entry(name, is_folder, 0 if is_folder else status.getLen(), status.getModificationTime())
+
+
+def _visible(spark: SparkSession, statuses: JavaArray) -> list[Entry]:
+    listed = _all_at_once(spark, statuses) if len(statuses) > _FEW_ENTRIES else None
+    return [each for each in listed or map(_entry, statuses) if not each.name.startswith(_HIDDEN)]
+
+
+def _all_at_once(spark: SparkSession, statuses: JavaArray) -> list[Entry] | None:
+    """A whole listing for a few calls to the JVM; None if a file system prints it another way."""
+    printed = spark._jvm.scala.Predef.genericWrapArray(statuses).mkString("\0")
+    matches = [_PRINTED_STATUS.match(status) for status in printed.split("\0")]
+    if not all(matches):
+        return None
+    listed = [
+        Entry(name, is_folder == "true", int(size or 0), int(modified))
+        for name, is_folder, size, modified in (match.groups() for match in matches)
+    ]
+    return listed if listed[0] == _entry(statuses[0]) else None
 
 
 def entry(spark: SparkSession, path: str) -> Entry:
@@ -107,8 +134,7 @@ def entry_if_present(spark: SparkSession, path: str) -> Entry | None:
 def entries(spark: SparkSession, folder: str) -> list[Entry]:
     """The ``children`` of a folder, which must exist, in full."""
     file_system, located = _locate(spark, folder)
-    listed = map(_entry, file_system.listStatus(located))
-    return [each for each in listed if not each.name.startswith(_HIDDEN)]
+    return _visible(spark, file_system.listStatus(located))
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -32,6 +32,8 @@ CLOCK_TICK = 1.0
 # One stream reads at most this many deliveries, and picks at most this many files by one pattern.
 DELIVERIES_PER_STREAM = 256
 NAMES_PER_PATTERN = 1000
+# A delivery that keeps growing has at most this many receipts. The next one stands for them all.
+MAX_RECEIPTS = 16
 
 # The ending of a file that Hadoop's shell is still copying.
 _BEING_COPIED = "._COPYING_"
@@ -129,8 +131,7 @@ class Landing:
     def sign(self, delivery: Delivery) -> None:
         """Note that the new files have been taken, and finish the delivery if no more have come."""
         if delivery.new:
-            receipt = f"{self._receipts(delivery.path)}/{uuid4().hex}"
-            folders.make_own_folder(self.spark, receipt, delivery.new)
+            self._write_receipt(delivery)
         if not delivery.can_be_finished():
             return
         # A file that lands after this wait is sure to change the folder's time.
@@ -139,6 +140,17 @@ class Landing:
             mark = _mark(delivery.path, delivery.modified)
             folders.make_file(self.spark, f"{self.progress_folder}/finished/{mark}")
 
+    def _write_receipt(self, delivery: Delivery) -> None:
+        """A receipt that replaces others leaves out the files that have since been cleared away."""
+        home, files = self._receipts(delivery.path), delivery.new
+        earlier = folders.children(self.spark, home)
+        superseded = earlier if len(earlier) >= MAX_RECEIPTS else []
+        if superseded:
+            files = [*files, *delivery.entries & self._taken(delivery.path)]
+        folders.make_own_folder(self.spark, f"{home}/{uuid4().hex}", files)
+        for name in superseded:
+            folders.retire(self.spark, f"{home}/{name}")
+
     def _time_of(self, path: str, folder: Entry, time_above: int | None) -> int | None:
         """The folder's own time, or that of the newest marker in it or above it."""
         if self.marker is None:

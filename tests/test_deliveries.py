@@ -1,6 +1,7 @@
 """The recurring ingest: what a start opens, late and faulty files, and stops at every step."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -162,6 +163,83 @@ def take(spark, landing, tmp_path, monkeypatch):
     return run
 
 
+@pytest.fixture
+def jvm_calls(spark, monkeypatch):
+    """Counts the method calls from Python to the JVM that an action makes."""
+    client, sent = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def note_and_send(command, *arguments, **options):
+        sent.append(command.startswith("c\n"))
+        return send(command, *arguments, **options)
+
+    def count(action):
+        sent.clear()
+        action()
+        return sum(sent)
+
+    monkeypatch.setattr(client, "send_command", note_and_send)
+    return count
+
+
+@pytest.mark.parametrize("layout", ["{}.parquet", "run-{}/a.parquet"])
+def test_what_has_landed_before_costs_no_calls_to_the_jvm(land, take, jvm_calls, layout):
+    costs = []
+    for numbers in (range(10), range(10, 80)):
+        for number in numbers:
+            land(layout.format(number), number)
+        assert len(take()) == len(numbers)
+        land(layout.format(f"after-{number}"), 0)
+        costs.append((jvm_calls(take), jvm_calls(take)))
+    (busy_early, idle_early), (busy_late, idle_late) = costs
+    assert 0 < idle_late <= idle_early + 20 and busy_late <= busy_early + 60
+
+
+def test_a_growing_folder_keeps_few_receipts_and_forgets_cleared_files(
+    landing, land, take, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(deliveries, "MAX_RECEIPTS", 3)
+    land("cleared.parquet", 0)
+    take()
+    (landing / "cleared.parquet").unlink()
+    for number in range(10):
+        land(f"{number}.parquet", number)
+        assert [take(), take(rescan=True)] == [[f"{number}.parquet"], []]
+        receipts = list(tmp_path.glob("progress/receipts/*/*/_note.json"))
+        assert len(receipts) <= 3
+    assert not any("cleared" in receipt.read_text() for receipt in receipts)
+
+
+@pytest.mark.parametrize("step, n_again", [("make_own_folder", 1), ("retire", 0)])
+def test_a_stop_while_receipts_are_merged_loses_none(land, take, monkeypatch, step, n_again):
+    monkeypatch.setattr(deliveries, "MAX_RECEIPTS", 2)
+    for name in "ab":
+        land(f"{name}.parquet", 1)
+        take()
+    land("c.parquet", 1)
+    monkeypatch.setattr(folders, "_MADE_BY_THIS_RUN", "_run-later")
+    with stopped_at(folders, step):
+        take()
+    assert [take(rescan=True), take(rescan=True)] == [["c.parquet"] * n_again, []]
+
+
+def test_a_long_listing_equals_the_file_system_whatever_the_names(spark, landing, monkeypatch):
+    names = ["plain", "ü %20 [x]", "a\nb", "x; isDirectory=true; modification_time=1", " "]
+    for size, name in enumerate(names):
+        (landing / name).write_bytes(b"x" * size)
+        (landing / f"{name}=folder").mkdir()
+    expected = {
+        (path.name, path.is_dir(), path.is_file() * stat.st_size, stat.st_mtime_ns // 10**6)
+        for path, stat in ((path, path.stat()) for path in landing.iterdir())
+    }
+    file_system, located = folders._locate(spark, str(landing))
+    assert set(folders._all_at_once(spark, file_system.listStatus(located))) == expected
+    (landing / "_hidden").touch()
+    assert set(folders.entries(spark, str(landing))) == expected
+    monkeypatch.setattr(folders, "_PRINTED_STATUS", re.compile("printed another way"))
+    assert set(folders.entries(spark, str(landing))) == expected
+
+
 def test_a_file_that_lands_within_one_tick_of_the_clock_is_not_missed(landing, land, take):
     land("day/a.parquet", 1)
     before = (landing / "day").stat()
