@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from fareloom.functions import ColumnOrName, as_column
 from fareloom.settings import HOME_CURRENCY
 
+ROUTE_ARROW = "→"
+
 _SPACE = r"\p{IsWhite_Space}"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
@@ -95,7 +97,7 @@ def airport_code(code: ColumnOrName) -> Column:
 
 def route_name() -> Column:
     """A row's route as reports spell it: ``AAA→BBB``."""
-    return F.concat("origin", F.lit("→"), "destination")
+    return F.concat("origin", F.lit(ROUTE_ARROW), "destination")
 
 
 def logged_route_name() -> Column:

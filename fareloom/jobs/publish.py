@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fareloom.jobs.maintain import daily_summary_table, follow_fares
+from fareloom.jobs.rollups import RollUps
 from fareloom.operators import dashboard, monitoring, reports
 from fareloom.operators.history import daily_totals
 from fareloom.operators.routes import RouteChoice
@@ -69,15 +70,17 @@ def dashboard_refresh(
     """
     tables, publication = Tables(spark, data_folder, strict=True), Publication(spark, output_folder)
     with _totals(tables, summary_folder) as history, publication.edition() as pending:
-        schemas = _write_dashboard(tables, history, pending)
+        panels = dashboard.price_panels(history, tables.routes)
+        schemas = _write_dashboard(tables, history, panels, pending)
     return {name: publication.read(name, schema) for name, schema in schemas.items()}
 
 
-def _write_dashboard(tables: Tables, history: DataFrame, folder: str) -> dict[str, StructType]:
+def _write_dashboard(
+    tables: Tables, history: DataFrame, panels: DataFrame, folder: str
+) -> dict[str, StructType]:
     """Write the dashboard's tables side by side, and return their schemas."""
     routes = tables.routes
     recent = monitoring.recent_fetch_log(tables.log_tail(DASHBOARD_LOG_ROWS), DASHBOARD_LOG_ROWS)
-    panels = dashboard.price_panels(history, routes)
     others = {
         "network_kpis": dashboard.network_kpis(history),
         "demand_ranking": dashboard.demand_ranking(dashboard.region_summary(history, routes)),
@@ -116,18 +119,24 @@ def keep_dashboard_current(
     """Take in how a store has changed, republish the dashboard, and return its key figures.
 
     The summary knows no regions, so a route that moves to another needs no fare to be read again.
-    If fares, routes and log are as they were for the current edition, nothing is written.
+    Only its changed months are added up anew. If fares, routes and log are as they were for the
+    current edition, nothing is written.
     """
     tables = Tables(spark, store_folder, strict=True)
     publication = Publication(spark, dashboard_folder)
     position = follow_fares(tables, summary_of(dashboard_folder))
-    summary = daily_summary_table(spark, summary_of(dashboard_folder)).read()
+    summary = daily_summary_table(spark, summary_of(dashboard_folder))
     inputs = {name: tables.stamp(name) for name in ("routes", "fetch_log")}
     inputs["fares"] = list(position or ())
+    routes, roll_ups = tables.routes, RollUps(summary, dashboard_folder)
+    roll_ups.refresh(routes, inputs["routes"])
+    monthly = roll_ups.monthly.read()
     if inputs != publication.note():
+        regional = roll_ups.regional.read()
+        panels = dashboard.price_panels(summary.read(), routes, monthly=monthly, regional=regional)
         with publication.edition(inputs) as pending:
-            _write_dashboard(tables, summary, pending)
-    return dashboard.key_figures(summary, tables.routes)
+            _write_dashboard(tables, monthly, panels, pending)
+    return dashboard.key_figures(monthly, routes)
 
 
 def answer_controls(

@@ -7,15 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.money import demand_class, demand_delta
-from fareloom.functions.text import route_name
+from fareloom.functions.text import ROUTE_ARROW, route_name
 from fareloom.operators.history import (
     TOTALS,
-    as_totals,
     at_horizons,
     by_horizon,
+    count_days,
     horizon_columns,
     latest_date,
     latest_days,
+    monthly_totals,
     pool,
     pool_at,
     roll_up,
@@ -42,14 +43,19 @@ _COMPARED = (NEAR_HORIZON, BASE_HORIZON)
 def network_kpis(
     history: DataFrame, horizons: Sequence[int] = HORIZONS, threshold: float = DEMAND_THRESHOLD
 ) -> DataFrame:
-    """One row of headline figures. The network counts as neutral when it has no usable delta."""
+    """One row of headline figures. The network counts as neutral when it has no usable delta.
+
+    Monthly totals will do as the history.
+    """
+    is_monthly = "day_bits" in history.columns
+    n_days = count_days(history).scalar() if is_monthly else F.count_distinct("fetch_date")
     network = by_horizon(
         history,
         [],
         (*horizons, *_COMPARED),
         F.max("last_fetch").alias("last_fetch"),
         F.count_distinct(route_name()).alias("n_routes"),
-        F.count_distinct("fetch_date").alias("n_days"),
+        n_days.alias("n_days"),
     )
     near, base = map(pool_at, _COMPARED)
     delta = F.when(base.mean == 0, 0.0).otherwise(near.percent_change_from(base))
@@ -177,21 +183,39 @@ def _counted_under(totals: DataFrame, label: str, **cells: tuple[Column, Column]
     return totals.select("*", F.inline(F.array(*copies))).dropna(subset=label)
 
 
+def regional_days(totals: DataFrame, routes: DataFrame) -> DataFrame:
+    """Daily totals added up per region, day and horizon."""
+    return roll_up(describe_routes(totals, routes), "region", "fetch_date", "days_ahead")
+
+
 def price_panels(
-    history: DataFrame, routes: DataFrame, horizons: Sequence[int] = HORIZONS
+    totals: DataFrame,
+    routes: DataFrame,
+    horizons: Sequence[int] = HORIZONS,
+    monthly: DataFrame | None = None,
+    regional: DataFrame | None = None,
 ) -> DataFrame:
-    """Count, average and lowest price per panel, item, day and horizon. Pass stored totals.
+    """Count, average and lowest price per panel, item, day and horizon, of stored daily totals.
 
     The panels answer any setting of the controls by a filter alone. Those that cover the whole
     history carry its latest day. Rows are copied to several panels only after being added up.
+
+    Given their stored ``monthly_totals`` and ``regional_days``, the daily totals are read for
+    ``route_day`` alone, into which they pass without a shuffle.
     """
     region, charted = F.col("region"), F.col("days_ahead").isin(*horizons)
     configured = charted & F.col("is_configured")
-    daily = describe_routes(as_totals(history), routes)
-    per_series = describe_routes(roll_up(history, *SERIES), routes).withColumns(
-        {"fetch_date": latest_date(history), "is_configured": in_configured_region(routes)}
+    last_day = latest_date(totals if regional is None else regional)
+    per_series = roll_up(totals if monthly is None else monthly, *SERIES)
+    per_series = describe_routes(per_series, routes).withColumns(
+        {"fetch_date": last_day, "is_configured": in_configured_region(routes)}
+    )
+    per_region = regional_days(totals, routes) if regional is None else regional
+    route_days = totals.where(charted).withColumns(
+        {"panel": F.lit("route_day"), "item": route_name()}
     )
-    per_region = roll_up(daily, "region", "fetch_date", "days_ahead")
+    # Two routes can have the same name only if a code holds an arrow, or is null.
+    has_own_name = F.concat(*ROUTE).contains(ROUTE_ARROW).eqNullSafe(False)
     parts = [
         _counted_under(
             per_series,
@@ -201,37 +225,43 @@ def price_panels(
             route=(configured, route_name()),
         ),
         _counted_under(
-            per_region.withColumn("last_day", latest_date(history)),
+            per_region.withColumn("last_day", last_day),
             "panel",
             region_day=(charted, region),
             latest=(F.col("fetch_date") == F.col("last_day"), region),
         ),
-        _counted_under(as_totals(history), "panel", route_day=(charted, route_name())),
+        route_days.where(~has_own_name),
     ]
     keys = ("panel", "item", "fetch_date", "days_ahead")
     placed = reduce(DataFrame.union, (part.select(*keys, *TOTALS.names) for part in parts))
-    avg_price = pool().mean.alias("avg_price")
-    return roll_up(placed, *keys).select(*keys, "n_prices", avg_price, "min_price")
+    cell = (*keys, "n_prices", pool().mean.alias("avg_price"), "min_price")
+    return roll_up(placed, *keys).select(*cell).union(route_days.where(has_own_name).select(*cell))
 
 
 def key_figures(
     history: DataFrame, routes: DataFrame, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
-    """Size, reach and average fares of the network, of each region and of each route."""
+    """Size, reach and average fares of the network, of each region and of each route.
+
+    Monthly totals will do as the history.
+    """
     always = F.lit(True)
     totals = _counted_under(
-        regional_totals(history, routes, "fetch_date", "days_ahead"),
+        describe_routes(monthly_totals(history), routes),
         "level",
         network=(always, F.lit("all")),
         region=(always, F.col("region")),
-        route=(always, F.col("route")),
+        route=(always, route_name()),
+    )
+    totals = totals.withColumn("key", F.struct("level", "item"))
+    figures = by_horizon(
+        totals,
+        ["key"],
+        horizons,
+        F.sum("n_rows").alias("n_rows"),
+        F.count_distinct(*ROUTE).alias("n_routes"),
+        F.max("last_fetch").alias("last_fetch"),
+    )
+    return figures.join(count_days(totals, "key"), "key").select(
+        "key.*", "n_rows", "n_routes", "n_days", "last_fetch", *horizon_columns(horizons, "avg")
     )
-    sizes = {
-        "n_rows": F.sum("n_rows"),
-        "n_routes": F.count_distinct(*ROUTE),
-        "n_days": F.count_distinct("fetch_date"),
-        "last_fetch": F.max("last_fetch"),
-    }
-    named = [each.alias(name) for name, each in sizes.items()]
-    figures = by_horizon(totals, ["level", "item"], horizons, *named)
-    return figures.select("level", "item", *sizes, *horizon_columns(horizons, "avg"))

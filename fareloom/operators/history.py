@@ -96,10 +96,13 @@ def as_totals(history: DataFrame) -> DataFrame:
     )
 
 
+def _added_up() -> list[Column]:
+    return [F.expr(f"{how}({name}) AS {name}") for name, how in _HOW_TO_ADD_UP.items()]
+
+
 def roll_up(history: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Totals per key. They are combined before the shuffle, and unused ones are never computed."""
-    totals = [F.expr(f"{how}({name}) AS {name}") for name, how in _HOW_TO_ADD_UP.items()]
-    return as_totals(history).groupBy(*keys).agg(*totals)
+    return as_totals(history).groupBy(*keys).agg(*_added_up())
 
 
 def priced_totals(history: DataFrame, *keys: ColumnOrName) -> DataFrame:
@@ -112,6 +115,28 @@ def daily_totals(history: DataFrame) -> DataFrame:
     return roll_up(history, "fetch_date", *SERIES)
 
 
+def month() -> Column:
+    """The first day of the observation day's month."""
+    return F.trunc("fetch_date", "month").alias("month")
+
+
+def monthly_totals(history: DataFrame) -> DataFrame:
+    """Totals per ``month``, route and horizon. Monthly totals pass unchanged.
+
+    ``day_bits`` has a bit for each day of the month with fares, so days can still be counted.
+    """
+    if "day_bits" in history.columns:
+        return history
+    day_bits = F.expr("bit_or(shiftleft(1, dayofmonth(fetch_date) - 1)) AS day_bits")
+    return as_totals(history).groupBy(month(), *SERIES).agg(*_added_up(), day_bits)
+
+
+def count_days(monthly: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the ``n_days`` on which any of some monthly totals has fares."""
+    months = monthly.groupBy(*keys, "month").agg(F.bit_count(F.bit_or("day_bits")).alias("n_days"))
+    return months.groupBy(*keys).agg(F.zeroifnull(F.sum("n_days")).alias("n_days"))
+
+
 def pool() -> PricePool:
     """The prices behind a row of totals."""
     return PricePool(F.col("sum_cents"), F.col("n_prices"))
