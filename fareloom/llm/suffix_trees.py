@@ -6,8 +6,13 @@ tallied again, and the prefixes that fit are packed into groups. Each task then
 of one group. A phrase is a node, and its count is the total of the leaves below it.
 
 Hashes only decide where a suffix goes. Words travel and are compared as bytes, so counts are exact.
+
+A very large corpus has so many groups that a batch of text would send each only a few suffixes. The
+groups then stand in lines. A batch sends one parcel per line, to a relay that gathers those of many
+batches and deals them to the line's groups.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -48,9 +53,13 @@ MIN_SLOTS = 2**14
 MAX_SLOTS = 2**24
 # Equal suffixes within this much text travel as one.
 SENDING_BYTES = 4 * 2**20
+# Suffixes go straight to their group if there are at most this many, and otherwise by a relay.
+MAX_DIRECT_GROUPS = 2**15
 
 _ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))
 _PARCELS = "group long, lang string, words binary, counts binary, cuts binary"
+# A parcel for a line of groups also holds the place of each suffix's group in that line.
+_LINE_PARCELS = f"{_PARCELS}, places binary"
 _NODES = "lang string, phrase binary, n_words int, count long, is_whole boolean"
 _TYPICAL_WORD_BYTES = 6
 
@@ -102,6 +111,10 @@ class Partitioning:
         """Whether every suffix has a group."""
         return bool(self.levels) and bool(self.levels[-1].n_groups.all())
 
+    def line_width(self) -> int:
+        """The number of groups in a line, which is also that of its relays; 1 without relays."""
+        return math.isqrt(self.n_groups) if self.n_groups > MAX_DIRECT_GROUPS else 1
+
     def descend(self, suffixes: Suffixes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Per prefix length: the suffixes that need it, their slots, and the rest of the hashes."""
         word_hashes = np.append(suffixes.words.hashes(), np.uint64(0))
@@ -172,22 +185,40 @@ def subtree_nodes(
     A node at or below its cut ``is_whole``, and is left out under ``min_count``. One above it,
     like the empty phrase at the root, has leaves in other groups too, whose counts are to be added.
     """
-    context = rows.sparkSession.sparkContext
-    shared, depth, schema = Shared(context, partitioning), partitioning.depth, arrow_schema(_NODES)
-
-    def send(batch: pa.RecordBatch) -> Columns:
-        return _parcels(batch, shared.value)
+    depth, schema = partitioning.depth, arrow_schema(_NODES)
 
     def build(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for nodes in Subtrees.grown_from(parcels, depth, budget).nodes(min_count):
             yield pa.RecordBatch.from_pydict(nodes, schema)
 
-    parcels = map_texts(rows, send, _PARCELS, SENDING_BYTES)
-    parcels = in_tasks(parcels, partitioning.n_groups, "group")
+    parcels = in_tasks(addressed(rows, partitioning, budget), partitioning.n_groups, "group")
     nodes = parcels.groupBy("group").applyInArrow(build, _NODES)
     return nodes.withColumn("phrase", F.col("phrase").cast("string"))
 
 
+def addressed(rows: DataFrame, partitioning: Partitioning, budget: int) -> DataFrame:
+    """All suffixes in parcels, each for one ``group`` and language.
+
+    A relay is chosen by the sender's partition, so a task that runs again uses the same ones.
+    """
+    shared = Shared(rows.sparkSession.sparkContext, partitioning)
+    width, depth, schema = partitioning.line_width(), partitioning.depth, arrow_schema(_PARCELS)
+
+    def send(batch: pa.RecordBatch) -> Columns:
+        return _parcels(batch, shared.value, width)
+
+    def relay(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for gathered in _gathered(parcels, budget):
+            yield pa.RecordBatch.from_pydict(_dealt_to_groups(gathered, width, depth), schema)
+
+    if width == 1:
+        return map_texts(rows, send, _PARCELS, SENDING_BYTES)
+    parcels = map_texts(rows, send, _LINE_PARCELS, SENDING_BYTES)
+    parcels = parcels.withColumn("relay", F.col("group") * width + F.spark_partition_id() % width)
+    parcels = in_tasks(parcels, partitioning.n_groups, "relay")
+    return parcels.groupBy("relay").applyInArrow(relay, _PARCELS)
+
+
 class Leaves(NamedTuple):
     """Suffixes with their counts and cuts. Each has as many ``words`` as the tree is deep.
 
@@ -289,10 +320,12 @@ def _tally_next_level(rows: DataFrame, partitioning: Partitioning) -> np.ndarray
     return costs
 
 
-def _parcels(batch: pa.RecordBatch, partitioning: Partitioning) -> Columns:
-    """A batch's distinct suffixes, in one row for each group and language."""
+def _parcels(batch: pa.RecordBatch, partitioning: Partitioning, width: int) -> Columns:
+    """A batch's distinct suffixes, in one row for each language and line of ``width`` groups."""
     suffixes = Suffixes(batch, partitioning.depth)
     groups, cuts = partitioning.assign(suffixes)
+    places = (groups % width).astype(np.uint16)
+    groups //= width
     langs = _numbered([batch["lang"]])[1][suffixes.rows]
     spaced = binary_column(*suffixes.words.spaced())
     vocabulary, words = _numbered([spaced, pa.array([b" "])])
@@ -308,6 +341,34 @@ def _parcels(batch: pa.RecordBatch, partitioning: Partitioning) -> Columns:
         "words": binary_column(text.data, text.bounds[parcels * len(path)]),
         "counts": binary_column(np.diff(bounds).astype(np.uint32), parcels),
         "cuts": binary_column(cuts[sent], parcels),
+        "places": binary_column(places[sent], parcels),
+    }
+
+
+def _gathered(parcels: Iterator[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
+    """Parcels joined into batches that about fill the budget."""
+    waiting, n_suffixes = [], 0
+    for batch in parcels:
+        if n_suffixes * SUFFIX_BYTES > budget:
+            yield pa.concat_batches(waiting)
+            waiting, n_suffixes = [], 0
+        waiting.append(batch)
+        n_suffixes += len(Texts.of(batch["cuts"]).data)
+    yield pa.concat_batches(waiting)
+
+
+def _dealt_to_groups(parcels: pa.RecordBatch, width: int, depth: int) -> Columns:
+    """The parcels for one line, repacked into one for each of its groups and each language."""
+    leaves, places = Leaves.unpacked(parcels), Texts.of(parcels["places"]).data.view(np.uint16)
+    order, bounds = _runs_of_equal_rows([places, _numbered([leaves.langs])[1]])
+    firsts, words = order[bounds[:-1]], order[:, None] * depth + np.arange(depth)
+    text = Texts.of(leaves.words.take(words.reshape(-1)))
+    return {
+        "group": parcels["group"][0].as_py() * width + places[firsts].astype(np.int64),
+        "lang": leaves.langs.take(firsts),
+        "words": binary_column(text.data, text.bounds[bounds * depth]),
+        "counts": binary_column(leaves.counts[order], bounds),
+        "cuts": binary_column(leaves.cuts[order], bounds),
     }
 
 

@@ -13,7 +13,7 @@ from fareloom.llm import collocations, plans, sql, suffix_trees
 from fareloom.llm.collocations import Mining, count_phrases, mine_collocations
 from tests.builders import values
 from tests.comparison import assert_matches_sql
-from tests.llm.corpora import broken_documents, lowered_words, numbered, odd_rows
+from tests.llm.corpora import broken_documents, lowered_words, numbered, odd_rows, prose
 
 
 def plain_counts(rows, max_words):
@@ -101,6 +101,32 @@ def test_counts_depend_on_neither_the_budget_nor_the_slots(docs, monkeypatch, bu
     assert values(count_phrases(docs(rows), 3, 2, budget)) == sorted(expected)
 
 
+@pytest.mark.usefixtures("in_many_batches")
+def test_relays_change_no_count(docs, monkeypatch):
+    monkeypatch.setattr(suffix_trees, "MAX_DIRECT_GROUPS", 4)
+    rows = chatter() + odd_rows()[:-1]
+    counts = plain_counts(rows, 3).items()
+    expected = [(lang, " ".join(words), len(words), count) for (lang, words), count in counts]
+    assert values(count_phrases(docs(rows), 3, 1, 30_000)) == sorted(expected)
+
+
+def test_relays_fill_the_parcels_of_very_many_groups(docs, monkeypatch):
+    monkeypatch.setattr(suffix_trees, "SENDING_BYTES", 300)
+    budget, rows = 15_000, docs(numbered([prose(n, 60) for n in range(200)], lang="en"))
+    rows = rows.select("text", "lang", F.xxhash64("lang").alias("lang_hash"))
+    partitioning = suffix_trees.partition_vertically(rows, 3, budget)
+
+    def received():
+        parcels = suffix_trees.addressed(rows, partitioning, budget).groupBy("group")
+        groups = values(parcels.agg(F.sum(F.length("cuts")), F.count("*")))
+        return [group[:2] for group in groups], sum(group[2] for group in groups)
+
+    direct, n_direct = received()
+    monkeypatch.setattr(suffix_trees, "MAX_DIRECT_GROUPS", 4)
+    relayed, n_relayed = received()
+    assert relayed == direct and 10 * n_relayed < n_direct
+
+
 def test_frequent_prefixes_are_extended_until_every_group_fits(docs):
     budget, rows = 40_000, docs(chatter()).select("text", F.xxhash64("lang").alias("lang_hash"))
     partitioning = suffix_trees.partition_vertically(rows, 3, budget)
