@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 
 from fareloom.llm.batches import Columns, Texts, map_groups, map_texts, ranges, segment_numbers
 from fareloom.llm.components import component_roots
-from fareloom.llm.corpus import in_tasks, on_all_cores, settle, texts
+from fareloom.llm.corpus import (
+    in_tasks,
+    on_all_cores,
+    row_key,
+    settle,
+    text_or_empty,
+    texts,
+    with_decisions,
+)
 from fareloom.llm.tiles import spanning_links
 from fareloom.scale.lookup import join_lookup
 from fareloom.sources.folders import temporary_folder
@@ -49,14 +57,7 @@ def simhashes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     included, so a tie leaves it unset. A to Z count as lower case. A text with fewer words is one
     shingle, and a null or blank one has the fingerprint 0.
     """
-    if shingle_words < 1:
-        raise ValueError(f"a shingle needs at least one word, not {shingle_words}")
-
-    def kernel(batch: pa.RecordBatch) -> Columns:
-        hashes, counts = _shingle_hashes(Texts.of(batch["text"]), shingle_words)
-        return {"doc_id": batch["doc_id"], "fingerprint": _majority_bits(hashes, counts)}
-
-    return map_texts(on_all_cores(texts(docs)), kernel, "doc_id long, fingerprint long")
+    return _fingerprinted(texts(docs), shingle_words)
 
 
 def find_near_copies(
@@ -70,8 +71,7 @@ def find_near_copies(
     rows that only share an id are not linked. Long texts are read whole, other columns are ignored,
     and an empty table gives no rows.
     """
-    if not 0 <= radius < BITS:
-        raise ValueError(f"the radius must be from 0 to {BITS - 1}, not {radius}")
+    _check_radius(radius)
     with temporary_folder(docs.sparkSession) as folder:
         rows = simhashes(docs, shingle_words).withColumn("row", F.monotonically_increasing_id())
         rows = settle(rows, folder)
@@ -89,6 +89,40 @@ def find_near_copies(
         )
 
 
+def drop_near_copies(
+    docs: DataFrame,
+    known: DataFrame | None = None,
+    radius: int = RADIUS,
+    shingle_words: int = SHINGLE_WORDS,
+) -> DataFrame:
+    """One row of each component, with all its columns: the smallest id, with null ranking last.
+
+    ``known`` holds the ``simhashes`` of documents seen before, such as earlier crawls, whose texts
+    are not needed again. They link like any others, and a component that has one keeps no new row.
+    A null among them is ignored. Equal ids rank by a hash of their text, a repeated row stays once
+    at most, and other odd rows link as in ``find_near_copies``.
+    """
+    _check_radius(radius)
+    with temporary_folder(docs.sparkSession) as folder:
+        rows = _fingerprinted(texts(docs).withColumn("content", F.xxhash64("text")), shingle_words)
+        rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "content").alias("leader")
+        rows = rows.select("fingerprint", rank, F.lit(False).alias("is_known"))
+        if known is not None:
+            known = known.select("fingerprint", F.lit(True).alias("is_known")).dropna()
+            rows = rows.unionByName(known, allowMissingColumns=True)
+        together = F.min("leader").alias("leader"), F.bool_or("is_known").alias("is_known")
+        distinct = settle(rows.groupBy("fingerprint").agg(*together), folder)
+        roots = connect_fingerprints(distinct, radius, folder).toDF("fingerprint", "root")
+        kept = (
+            distinct.join(roots, "fingerprint", "left")
+            .groupBy(F.coalesce("root", "fingerprint"))
+            .agg(*together)
+            .where(~F.col("is_known"))
+            .select(F.struct("leader.doc_id", "leader.content").alias("row_key"))
+        )
+        return with_decisions(docs, row_key(text_or_empty()), settle(kept)).select("row.*")
+
+
 def as_hex(fingerprint: str = "fingerprint") -> Column:
     """A fingerprint as 16 hexadecimal digits in lower case."""
     return F.lpad(F.lower(F.hex(fingerprint)), BITS // 4, "0")
@@ -125,6 +159,25 @@ def block_masks(n_fingerprints: int, radius: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(blocks, n_blocks - radius)]
 
 
+def _check_radius(radius: int) -> None:
+    if not 0 <= radius < BITS:
+        raise ValueError(f"the radius must be from 0 to {BITS - 1}, not {radius}")
+
+
+def _fingerprinted(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """Rows of a ``text`` and some 64-bit integers, with a ``fingerprint`` in place of the text."""
+    if shingle_words < 1:
+        raise ValueError(f"a shingle needs at least one word, not {shingle_words}")
+    carried = rows.drop("text").columns
+
+    def kernel(batch: pa.RecordBatch) -> Columns:
+        fingerprints = _majority_bits(*_shingle_hashes(Texts.of(batch["text"]), shingle_words))
+        return {**{name: batch[name] for name in carried}, "fingerprint": fingerprints}
+
+    columns = ", ".join(f"{name} long" for name in [*carried, "fingerprint"])
+    return map_texts(on_all_cores(rows), kernel, columns)
+
+
 def _dealt(distinct: DataFrame, masks: list[int], n_cells: int) -> DataFrame:
     """Each fingerprint once per mask, in the cell that its bits under that mask hash to.
 

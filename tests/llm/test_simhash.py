@@ -83,6 +83,33 @@ def test_families_and_odd_rows_match_every_pair(docs, monkeypatch):
     assert found(docs(rows)) == expected
 
 
+def plain_survivors(rows, seen_before):
+    known = {plain_fingerprint(row["text"]) for row in seen_before}
+    rows = sorted(rows, key=lambda row: (row["doc_id"] is None, row["doc_id"]))
+    marked = [(plain_fingerprint(row["text"]), row) for row in rows]
+    groups, leaders = plain_groups([*known, *(mark for mark, _ in marked)]), {}
+    for mark, row in marked:
+        leaders.setdefault(groups[mark], (row["doc_id"], row["text"]))
+    return in_order([leader for group, leader in leaders.items() if not group & known])
+
+
+@pytest.mark.parametrize("n_seen", [0, 12])
+def test_dropping_keeps_one_row_of_each_component_that_is_new(docs, n_seen):
+    edits = numbered([f"{prose(n // 15, 400)} {prose(('edit', n), n % 17)}" for n in range(45)])
+    seen_before, rows = edits[:n_seen], edits[n_seen:] + odd_rows()
+    known = simhash.simhashes(docs(seen_before)) if n_seen else None
+    kept = simhash.drop_near_copies(docs(rows), known)
+    assert kept.columns == docs(rows).columns
+    assert values(kept, "doc_id", "text") == plain_survivors(rows, seen_before)
+    assert (plain_survivors(rows, seen_before) == plain_survivors(rows, [])) == (not n_seen)
+
+
+@pytest.mark.parametrize("texts", [[], [None]])
+def test_a_null_among_known_fingerprints_drops_nothing(spark, docs, texts):
+    known = spark.createDataFrame([(None,), (-1,)], "fingerprint long")
+    assert values(simhash.drop_near_copies(docs(numbered(texts)), known), "text") == texts
+
+
 @pytest.mark.parametrize("radius", [0, 24])
 def test_other_radii_match_every_pair(docs, monkeypatch, radius):
     monkeypatch.setattr(simhash, "CELL_SIZE", 20)
