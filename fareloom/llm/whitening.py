@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.llm.batches import Shared, flattened, list_column
@@ -101,6 +101,36 @@ def whiten(
     return usable.withColumn(name, whitened(F.col(vector).cast("array<double>")))
 
 
+def save_whitener(spark: SparkSession, whitener: Whitener, path: str) -> None:
+    """Write a fit to a new Parquet folder, so that later jobs whiten into the very same space.
+
+    Each ``dimension`` has a row with its ``mean`` and its ``loadings`` on the components. A first
+    row without one holds ``n``, the ``variances`` and their total.
+    """
+    width, n_components = len(whitener.mean), len(whitener.variances)
+    loadings = list_column(whitener.components.T.reshape(-1), np.arange(width + 1) * n_components)
+    parts = [
+        {
+            "n": [whitener.n],
+            "variances": list_column(whitener.variances, np.array([0, n_components])),
+            "total_variance": [float(whitener.total_variance)],
+        },
+        {"dimension": np.arange(width), "mean": whitener.mean, "loadings": loadings},
+    ]
+    table = pa.concat_tables(map(pa.table, parts), promote_options="default")
+    spark.createDataFrame(table).coalesce(1).write.parquet(path)
+
+
+def load_whitener(spark: SparkSession, path: str) -> Whitener:
+    """What ``save_whitener`` wrote, to the last bit."""
+    table = spark.read.parquet(path).orderBy(F.asc_nulls_first("dimension")).toArrow()
+    (fit,), dimensions = table[:1].to_pylist(), table[1:]
+    variances = np.array(fit["variances"], np.float64)
+    loadings = flattened(dimensions["loadings"])[0].reshape(len(dimensions), len(variances))
+    mean, components = dimensions["mean"].to_numpy(), np.ascontiguousarray(loadings.T)
+    return Whitener(fit["n"], mean, components, variances, fit["total_variance"])
+
+
 def identity_error(rows: DataFrame, whitener: Whitener, vector: str = "embedding") -> float:
     """How far the covariance of some whitened vectors is from the identity, in its worst entry.
 

@@ -106,6 +106,16 @@ def test_short_vectors_are_filled_up_and_flat_components_give_zero(embeddings):
     assert max(values(result, "identity_error")) < 1e-12
 
 
+@pytest.mark.parametrize("n_rows, n_components", [(40, 3), (2, None), (0, None)])
+def test_a_saved_fit_comes_back_to_the_last_bit(spark, embeddings, tmp_path, n_rows, n_components):
+    path = str(tmp_path / "fit")
+    fitted = whitening.fit_whitener(embeddings(cloud(n_rows, 5).tolist()), n_components)
+    whitening.save_whitener(spark, fitted, path)
+    assert all(map(np.array_equal, whitening.load_whitener(spark, path), fitted))
+    with pytest.raises(Exception, match="already exists"):
+        whitening.save_whitener(spark, fitted, path)
+
+
 def test_one_distinct_vector_has_no_variance(embeddings):
     result = whitening.whiten_on_grid(embeddings([[0.5], [0.501]]))
     assert values(result) == [(0, 1, 1, 0, 0, 0, 0), (1, 1, 1, 0, 0, 0, 0)]
