@@ -11,34 +11,57 @@ from pyspark.sql.types import StructType
 from fareloom.functions.money import demand_delta
 from fareloom.operators import quality
 from fareloom.operators.history import by_horizon, horizon_columns, pool_at, with_fetch_date
-from fareloom.scale.sizing import clustered_by
+from fareloom.scale.sizing import clustered_by, is_stored
+from fareloom.scale.writing import unsorted_writes
 from fareloom.settings import BASE_HORIZON, NEAR_HORIZON
 from fareloom.sources.commits import Publication
 from fareloom.sources.folders import stage, temporary_folder
-from fareloom.sources.schemas import ROUTE, record
+from fareloom.sources.schemas import COMMIT, ROUTE, record
 from fareloom.sources.store import STORED_FARES, fare_table
 from fareloom.sources.tables import table_path
 
 _COMPARED = (NEAR_HORIZON, BASE_HORIZON)
 
 
+def _by_day(fares: DataFrame) -> DataFrame:
+    return clustered_by(with_fetch_date(fares), "fetch_date")
+
+
 def _write_history(cleaned: DataFrame, original: DataFrame, folder: str) -> StructType:
-    """Store fares that keep their original ids, and return the schema to read them with."""
+    """Store fares, arranged by day, under their original ids. Returns the schema to read them."""
     further = {f.name: f.dataType for f in cleaned.schema if f.name not in STORED_FARES.names}
     table = fare_table(cleaned.sparkSession, folder, record(STORED_FARES, **further))
     highest_id = original.agg(F.max("id")).first()[0] or 0
-    table.append(clustered_by(with_fetch_date(cleaned), "fetch_date"), max(highest_id, 1))
+    with unsorted_writes(table.spark):
+        table.append(cleaned, max(highest_id, 1))
     return table.schema
 
 
+def _write_without_copies(fares: DataFrame, folder: str, *carried: str) -> StructType:
+    """Store the first fare of each set of copies, and the ``removed`` ids, as ``_write_history``.
+
+    A store's files are by day already, so of its fares only the possible copies are shuffled.
+    """
+    spark = fares.sparkSession
+    with temporary_folder(spark) as scratch:
+        lone, alike = quality.split_off_possible_copies(fares, scratch)
+        singles, sets = quality.sets_of_one(lone, *carried), quality.copy_sets(alike, *carried)
+        if {COMMIT, "fetch_date"} <= set(fares.columns) and is_stored(fares):
+            kept = with_fetch_date(singles).unionByName(_by_day(sets))
+        else:
+            kept = _by_day(singles.unionByName(sets))
+        schema = _write_history(kept, fares, folder)
+        removed = quality.removed_copies(alike, fare_table(spark, folder, schema).read())
+        removed.write.parquet(table_path(folder, "removed"))
+    return schema
+
+
 def dedupe_fares(fares: DataFrame, output_folder: str) -> DataFrame:
     """Publish the ``fares`` without copies and the ``removed`` ids. Returns the former."""
     spark = fares.sparkSession
     publication = Publication(spark, output_folder)
     with publication.edition() as pending:
-        schema = _write_history(quality.copy_sets(fares), fares, pending)
-        removed = quality.removed_copies(fares, fare_table(spark, pending, schema).read())
-        removed.write.parquet(table_path(pending, "removed"))
+        schema = _write_without_copies(fares, pending)
     return fare_table(spark, publication.current_folder(), schema).read()
 
 
@@ -47,7 +70,7 @@ def reprice_history(fares: DataFrame, quotes: DataFrame, output_folder: str) ->
     spark = fares.sparkSession
     publication = Publication(spark, output_folder)
     with publication.edition() as pending:
-        schema = _write_history(quality.reprice_fares(fares, quotes), fares, pending)
+        schema = _write_history(_by_day(quality.reprice_fares(fares, quotes)), fares, pending)
         changes = quality.price_changes(fare_table(spark, pending, schema).read())
         changes.write.parquet(table_path(pending, "changes"))
     return publication.read("changes", changes.schema)
@@ -64,7 +87,8 @@ def clean_and_report(fares: DataFrame, quotes: DataFrame, output_folder: str) ->
     before = stage(by_horizon(fares, ROUTE, _COMPARED).select(*ROUTE, delta.alias("raw_delta_pct")))
     with temporary_folder(spark) as folder, publication.edition() as pending:
         corrected = stage(quality.reprice_fares(fares, quotes), folder)
-        schema = _write_history(quality.copy_sets(corrected, "repriced"), corrected, pending)
+        kept = _by_day(quality.copy_sets(corrected, "repriced"))
+        schema = _write_history(kept, corrected, pending)
         removed = quality.removed_copies(corrected, fare_table(spark, pending, schema).read())
         removed.write.parquet(table_path(pending, "removed"))
         quality.price_changes(corrected).write.parquet(table_path(pending, "changes"))

@@ -13,11 +13,13 @@ from fareloom.operators.currency import with_historical_rate
 from fareloom.operators.history import pool, roll_up, with_any_price, with_fetch_date
 from fareloom.operators.routes import listed_routes, regional_totals
 from fareloom.scale.lookup import join_lookup
-from fareloom.scale.sizing import spread
+from fareloom.scale.sieve import split_off_repeats
+from fareloom.scale.sizing import is_small, reusable, spread
 from fareloom.settings import HOME_CURRENCY, HORIZONS
 from fareloom.sources.schemas import FARES, PROVENANCE, ROUTE, record
 
 _CONTENT = [name for name in FARES.names if name != "id"]
+_PRICES = ("price_total", "price_base")
 
 
 def audit_fares(
@@ -68,6 +70,24 @@ def _provenance(fares: DataFrame) -> list[str]:
     return [name for name in PROVENANCE.names if name in fares.columns]
 
 
+def split_off_possible_copies(fares: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """Fares that surely have no copy, and the rest, which ``copy_sets`` has to compare in full.
+
+    Prices are left out of account, so the split still holds after repricing. A small history is
+    not worth splitting. Both parts can be read as long as the folder ``scratch`` exists.
+    """
+    if is_small(fares.select(FARES.names)):
+        return fares.limit(0), fares
+    offer = row_hash(*(name for name in _CONTENT if name not in _PRICES))
+    return split_off_repeats(fares, offer, scratch)
+
+
+def sets_of_one(fares: DataFrame, *carried: str) -> DataFrame:
+    """The ``copy_sets`` of fares that are known to have no copy, without a shuffle."""
+    n_copies, last_id = F.lit(1).cast("long").alias("n_copies"), F.col("id").alias("last_id")
+    return fares.select(*FARES.names, *_provenance(fares), *carried, n_copies, last_id)
+
+
 def copy_sets(fares: DataFrame, *carried: str) -> DataFrame:
     """One row per set of fares that differ only in id: the first, ``n_copies`` and ``last_id``.
 
@@ -93,7 +113,7 @@ def removed_copies(fares: DataFrame, sets: DataFrame) -> DataFrame:
     from_pairs = sets.where(n_copies == 2).select(F.col("last_id").alias("id"), kept_id)
     # Structs compare nulls as equal, which plain join keys do not.
     content = F.struct(*_CONTENT).alias("content")
-    larger_sets = sets.where(n_copies > 2).select(content, kept_id)
+    larger_sets = reusable(sets.where(n_copies > 2).select(content, kept_id))
     members = join_lookup(fares.select("id", content), larger_sets, ["content"], "inner")
     return from_pairs.unionByName(members.where(F.col("id") != F.col("kept_id")).drop("content"))
 

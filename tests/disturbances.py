@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 
 @contextmanager
@@ -22,6 +23,20 @@ def stopped_at(owner: object, name: str, after_calls: int = 0) -> Iterator[None]
         yield
 
 
+@contextmanager
+def rows_given_to(owner: object, name: str) -> Iterator[list[int]]:
+    """Note how many rows a function gets as its first argument, in each call within the block."""
+    original, counts = getattr(owner, name), []
+
+    def count(rows: DataFrame, *arguments: object) -> object:
+        counts.append(rows.count())
+        return original(rows, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, count)
+        yield counts
+
+
 @contextmanager
 def writing_nothing(folder: Path) -> Iterator[None]:
     """Expect the block to leave every file and folder as it is."""
