@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from fareloom.jobs.compact import retire_replaced, with_first_commit
 from fareloom.operators import quality
 from fareloom.operators.history import with_fetch_date
-from fareloom.scale.sizing import clustered_by
+from fareloom.scale.sizing import clustered_by, is_small
+from fareloom.scale.writing import unsorted_writes
 from fareloom.sources import folders
-from fareloom.sources.schemas import CORRECTED_IN, FIRST_COMMIT, LINEAGE, record
+from fareloom.sources.commits import COMPRESSION
+from fareloom.sources.schemas import CORRECTED_IN, FARES, FIRST_COMMIT, LINEAGE, record
 from fareloom.sources.store import NumberedTable
 from fareloom.sources.tables import REPLACING, read_parquet
 
@@ -36,17 +38,39 @@ def correct_history(
     if first_day is not None:
         fares = fares.where(F.col("fetch_date") >= first_day)
 
-    report = folders.stage(quality.corrections_by_day(_repriced(fares, quotes), drop_copies))
-    faulty = report.where(F.col("n_repriced") + F.col("n_removed") > 0).collect()
-    if faulty:
-        of_these_days = F.col("fetch_date").isin([day.fetch_date for day in faulty])
-        corrected = _repriced(fares.where(of_these_days), quotes)
+    with folders.temporary_folder(table.spark) as scratch:
+        lone, alike = fares, fares.limit(0)
         if drop_copies:
-            corrected = quality.copy_sets(corrected, FIRST_COMMIT)
-        _replace_days(table, corrected, number, sum(day.n_fares - day.n_removed for day in faulty))
+            lone, alike = quality.split_off_possible_copies(fares, scratch)
+        report = folders.stage(_report(lone, alike, quotes))
+        faulty = report.where(F.col("n_repriced") + F.col("n_removed") > 0).collect()
+        if faulty:
+            of_these_days = F.col("fetch_date").isin([day.fetch_date for day in faulty])
+            corrected = _corrected(lone.where(of_these_days), alike.where(of_these_days), quotes)
+            n_expected = sum(day.n_fares - day.n_removed for day in faulty)
+            _replace_days(table, corrected, number, n_expected)
     return report
 
 
+def _report(lone: DataFrame, alike: DataFrame, quotes: DataFrame | None) -> DataFrame:
+    """The ``corrections_by_day`` of all fares. Copies are sought only among those ``alike``."""
+    parts = quality.corrections_by_day(_repriced(alike, quotes)).unionByName(
+        quality.corrections_by_day(_repriced(lone, quotes), drop_copies=False)
+    )
+    counts = ("n_fares", "n_repriced", "n_removed")
+    return parts.groupBy("fetch_date").agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def _corrected(lone: DataFrame, alike: DataFrame, quotes: DataFrame | None) -> DataFrame:
+    """The fares to store, arranged by day. They are read by day, so the ``lone`` need not move."""
+    singles = with_fetch_date(quality.sets_of_one(_repriced(lone, quotes), FIRST_COMMIT))
+    if is_small(lone.select(FARES.names)):
+        # Repricing spreads a small history over all cores, which mixes its days.
+        singles = clustered_by(singles, "fetch_date")
+    sets = with_fetch_date(quality.copy_sets(_repriced(alike, quotes), FIRST_COMMIT))
+    return singles.unionByName(clustered_by(sets, "fetch_date"))
+
+
 def _repriced(fares: DataFrame, quotes: DataFrame | None) -> DataFrame:
     if quotes is None:
         return fares.withColumn("repriced", F.lit(False))
@@ -55,9 +79,9 @@ def _repriced(fares: DataFrame, quotes: DataFrame | None) -> DataFrame:
 
 def _replace_days(table: NumberedTable, fares: DataFrame, number: int, n_expected: int) -> None:
     schema = record(table.schema, LINEAGE)
-    fares = with_fetch_date(fares).withColumn(CORRECTED_IN, F.lit(number)).to(schema)
-    with table.commit(number) as pending:
-        clustered_by(fares, "fetch_date").write.parquet(pending, partitionBy="fetch_date")
+    fares = fares.withColumn(CORRECTED_IN, F.lit(number)).to(schema)
+    with table.commit(number) as pending, unsorted_writes(table.spark):
+        fares.write.parquet(pending, partitionBy="fetch_date", compression=COMPRESSION)
         if read_parquet(table.spark, pending, schema).count() != n_expected:
             raise RuntimeError(f"the corrected days of {table.path} lack or repeat fares")
         folders.make_file(table.spark, f"{pending}/{REPLACING}")

@@ -33,6 +33,9 @@ from fareloom.sources.tables import (
     table_path,
 )
 
+# For days that are written again and again. Spark's default, Snappy, makes much larger files.
+COMPRESSION = "zstd"
+
 
 def added_after(number: int) -> Column:
     """Whether a row of an ``AppendTable`` came after a commit. Compaction doesn't make it new."""
@@ -263,7 +266,7 @@ class MergedTable(Output):
         if self.partition_by is not None:
             rows = clustered_by(rows, self.partition_by)
         with self.commit(number, note) as pending:
-            rows.write.parquet(pending, partitionBy=self.partition_by)
+            rows.write.parquet(pending, partitionBy=self.partition_by, compression=COMPRESSION)
             for value in partitions:
                 folders.make_folder(self.spark, f"{pending}/{self.partition_by}={value}")
         self.retire_before(self.last_commit(), self.partition_by)

@@ -1,20 +1,26 @@
 """Cleaning a large history: only possible copies are compared in full, with the same results."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from fareloom.jobs import clean
+from fareloom.jobs import clean, correct
 from fareloom.operators import quality
 from fareloom.scale import sieve
 from fareloom.scale.writing import OPEN_FILES, OPEN_FILES_SETTING, unsorted_writes
 from fareloom.sources.commits import Publication
 from fareloom.sources.store import FareStore
-from tests.builders import fare, values
+from tests.builders import day, fare, values
 from tests.disturbances import rows_given_to
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 LONE = [fare(50, on=number % 3, stops=number) for number in range(1, 41)]
+QUOTES = [{"quote_date": day(0), "ticker": "EURUSD=X", "close": 1.5}]
+EUROS = json.dumps({"price_raw": "EUR 10"})
+# The first two become copies by repricing. The third is repriced and has no copy.
+IN_EUROS = [fare(10, raw_offer=EUROS), fare(15, raw_offer=EUROS), fare(10, on=1, raw_offer=EUROS)]
 
 
 @pytest.fixture
@@ -55,3 +61,16 @@ def test_overlapping_writes_restore_the_limit_on_open_files(spark):
         assert spark.conf.get(OPEN_FILES_SETTING) == str(OPEN_FILES)
         raise OSError("made-up stop")
     assert spark.conf.get(OPEN_FILES_SETTING) == before
+
+
+@pytest.mark.parametrize("drop_copies", [True, False])
+def test_a_correction_shuffles_only_possible_copies(frames, store, drop_copies):
+    store.append_fares(frames("fares", IN_EUROS + LONE))
+    with rows_given_to(correct, "clustered_by") as moved:
+        correct.correct_history(store.fares, frames("fx_quotes", QUOTES), drop_copies)
+    assert moved == [1 if drop_copies else 0]
+    converted = [(number, 15) for number in ((1, 3) if drop_copies else (1, 2, 3))]
+    unchanged = [(number, 50) for number in range(4, 44)]
+    assert values(store.fares.read(), "id", "price_total") == converted + unchanged
+    lineage = set(values(store.fares.read(), "fetch_date", "first_commit", "corrected_in"))
+    assert lineage == {(day(0), 43, 44), (day(1), 43, 44), (day(2), None, None)}
