@@ -11,12 +11,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.scale.writing import unsorted_writes
 from fareloom.sources import folders
 from fareloom.sources.commits import AppendTable
 from fareloom.sources.schemas import COMMIT, FIRST_COMMIT
 from fareloom.sources.tables import REPLACING, digest, read_parquet, replacing_commits
 
 TARGET_BYTES = 128 * 2**20
+# Small days share a task up to about this size, as stored.
+BYTES_PER_TASK = 32 * 2**20
 
 
 class DayFiles(NamedTuple):
@@ -52,23 +55,25 @@ def compact(table: AppendTable, target_bytes: int = TARGET_BYTES) -> list[str]:
         retire_replaced(table)
         # Merging shrinks a day, so it may turn out to need fewer files still.
         wanted = {
-            day: math.ceil(files.size / target_bytes)
+            day: files
             for day, files in files_by_day(table).items()
             if not files.is_compact(target_bytes)
         }
         if not wanted:
             return sorted(rewritten)
-        _rewrite(table, wanted)
+        _rewrite(table, wanted, target_bytes)
         rewritten |= wanted.keys()
 
 
-def _rewrite(table: AppendTable, n_files: dict[str, int]) -> None:
+def _rewrite(table: AppendTable, days: dict[str, DayFiles], target_bytes: int) -> None:
+    n_files = {name: math.ceil(files.size / target_bytes) for name, files in days.items()}
+    n_shares = math.ceil(sum(files.size for files in days.values()) / BYTES_PER_TASK)
     day = F.col(table.partition_by)
-    with table.commit() as pending:
+    with table.commit() as pending, unsorted_writes(table.spark):
         rows = with_first_commit(table.read().where(day.isin(*n_files)))
         cores = table.spark.sparkContext.defaultParallelism
         # Every file that a day needs beyond its first adds a task; small days share tasks.
-        n_tasks = max(cores, 2 * (sum(n_files.values()) - len(n_files)))
+        n_tasks = max(cores, n_shares, 2 * (sum(n_files.values()) - len(n_files)))
         file = F.pmod(F.xxhash64("id"), _looked_up(n_files, day.cast("string")))
         rows.repartition(n_tasks, day, file).write.parquet(pending, partitionBy=table.partition_by)
         written = read_parquet(table.spark, pending, rows.schema).select(rows.columns)

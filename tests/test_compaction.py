@@ -1,6 +1,7 @@
 """Compaction: what it rewrites, stops at any point, and jobs that follow the table."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fareloom.jobs import compact, maintain
@@ -43,6 +44,24 @@ def test_only_scattered_days_are_rewritten_and_only_once(spark, store):
     assert len(store.fares.commits()) == 2
 
 
+def test_tasks_grow_with_the_history_and_write_without_sorting(spark, store, monkeypatch):
+    before, writes, write = stored(store), [], DataFrameWriter.parquet
+    days = compact.files_by_day(store.fares).values()
+    n_bytes = sum(files.size for files in days if files.count > 1)
+
+    def note_and_write(writer, *arguments, **options):
+        open_files = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        writes.append((writer._df.rdd.getNumPartitions(), open_files > 0))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    monkeypatch.setattr(compact, "BYTES_PER_TASK", n_bytes // 20 + 1)
+    compact.compact(store.fares)
+    assert writes == [(20, True)]
+    assert stored(store) == before
+    assert {files.count for files in compact.files_by_day(store.fares).values()} == {1}
+
+
 def test_an_earlier_runs_files_leave_the_table_but_are_kept(store, tmp_path, monkeypatch):
     monkeypatch.setattr(folders, "_MADE_BY_THIS_RUN", "_run-later")
     compact.compact(store.fares)
