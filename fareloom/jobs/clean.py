@@ -87,10 +87,7 @@ def clean_and_report(fares: DataFrame, quotes: DataFrame, output_folder: str) ->
     before = stage(by_horizon(fares, ROUTE, _COMPARED).select(*ROUTE, delta.alias("raw_delta_pct")))
     with temporary_folder(spark) as folder, publication.edition() as pending:
         corrected = stage(quality.reprice_fares(fares, quotes), folder)
-        kept = _by_day(quality.copy_sets(corrected, "repriced"))
-        schema = _write_history(kept, corrected, pending)
-        removed = quality.removed_copies(corrected, fare_table(spark, pending, schema).read())
-        removed.write.parquet(table_path(pending, "removed"))
+        schema = _write_without_copies(corrected, pending, "repriced")
         quality.price_changes(corrected).write.parquet(table_path(pending, "changes"))
 
     counts = {

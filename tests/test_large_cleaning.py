@@ -74,3 +74,14 @@ def test_a_correction_shuffles_only_possible_copies(frames, store, drop_copies):
     assert values(store.fares.read(), "id", "price_total") == converted + unchanged
     lineage = set(values(store.fares.read(), "fetch_date", "first_commit", "corrected_in"))
     assert lineage == {(day(0), 43, 44), (day(1), 43, 44), (day(2), None, None)}
+
+
+def test_the_repair_cycle_groups_only_possible_copies(spark, frames, tmp_path):
+    fares, quotes = frames("fares", IN_EUROS + LONE), frames("fx_quotes", QUOTES)
+    with rows_given_to(quality, "copy_sets") as compared:
+        report = clean.clean_and_report(fares, quotes, str(tmp_path))
+    assert compared == [2]
+    assert values(report, "n_kept", "n_removed", "n_repriced") == [(42, 1, 2)]
+    publication = Publication(spark, str(tmp_path))
+    assert values(publication.read("removed")) == [(2, 1)]
+    assert values(publication.read("changes"), "id") == [1, 3]
