@@ -18,7 +18,7 @@ from fareloom.sources.commits import Publication
 from fareloom.sources.folders import stage, temporary_folder
 from fareloom.sources.schemas import COMMIT, ROUTE, record
 from fareloom.sources.store import STORED_FARES, fare_table
-from fareloom.sources.tables import table_path
+from fareloom.sources.tables import read_parquet, table_path
 
 _COMPARED = (NEAR_HORIZON, BASE_HORIZON)
 
@@ -27,17 +27,22 @@ def _by_day(fares: DataFrame) -> DataFrame:
     return clustered_by(with_fetch_date(fares), "fetch_date")
 
 
-def _write_history(cleaned: DataFrame, original: DataFrame, folder: str) -> StructType:
+def _highest_id(rows: DataFrame) -> int:
+    return rows.agg(F.max("id")).first()[0] or 0
+
+
+def _write_history(cleaned: DataFrame, highest_id: int, folder: str) -> StructType:
     """Store fares, arranged by day, under their original ids. Returns the schema to read them."""
     further = {f.name: f.dataType for f in cleaned.schema if f.name not in STORED_FARES.names}
     table = fare_table(cleaned.sparkSession, folder, record(STORED_FARES, **further))
-    highest_id = original.agg(F.max("id")).first()[0] or 0
     with unsorted_writes(table.spark):
         table.append(cleaned, max(highest_id, 1))
     return table.schema
 
 
-def _write_without_copies(fares: DataFrame, folder: str, *carried: str) -> StructType:
+def _write_without_copies(
+    fares: DataFrame, highest_id: int, folder: str, *carried: str
+) -> StructType:
     """Store the first fare of each set of copies, and the ``removed`` ids, as ``_write_history``.
 
     A store's files are by day already, so of its fares only the possible copies are shuffled.
@@ -45,23 +50,31 @@ def _write_without_copies(fares: DataFrame, folder: str, *carried: str) -> Struc
     spark = fares.sparkSession
     with temporary_folder(spark) as scratch:
         lone, alike = quality.split_off_possible_copies(fares, scratch)
-        singles, sets = quality.sets_of_one(lone, *carried), quality.copy_sets(alike, *carried)
+        singles = quality.sets_of_one(lone, *carried)
+        sets = stage(quality.copy_sets(alike, *carried), scratch)
         if {COMMIT, "fetch_date"} <= set(fares.columns) and is_stored(fares):
             kept = with_fetch_date(singles).unionByName(_by_day(sets))
         else:
             kept = _by_day(singles.unionByName(sets))
-        schema = _write_history(kept, fares, folder)
-        removed = quality.removed_copies(alike, fare_table(spark, folder, schema).read())
-        removed.write.parquet(table_path(folder, "removed"))
+        schema = _write_history(kept, highest_id, folder)
+        quality.removed_copies(alike, sets).write.parquet(table_path(folder, "removed"))
     return schema
 
 
+def _stage_repriced(fares: DataFrame, folder: str) -> DataFrame:
+    """Stage the result of ``reprice_fares`` so that the changed fares can be read on their own."""
+    spark, path = fares.sparkSession, table_path(folder, "fares")
+    with unsorted_writes(spark):
+        fares.write.parquet(path, partitionBy="repriced")
+    return read_parquet(spark, path, fares.schema)
+
+
 def dedupe_fares(fares: DataFrame, output_folder: str) -> DataFrame:
     """Publish the ``fares`` without copies and the ``removed`` ids. Returns the former."""
     spark = fares.sparkSession
     publication = Publication(spark, output_folder)
     with publication.edition() as pending:
-        schema = _write_without_copies(fares, pending)
+        schema = _write_without_copies(fares, _highest_id(fares), pending)
     return fare_table(spark, publication.current_folder(), schema).read()
 
 
@@ -70,7 +83,8 @@ def reprice_history(fares: DataFrame, quotes: DataFrame, output_folder: str) ->
     spark = fares.sparkSession
     publication = Publication(spark, output_folder)
     with publication.edition() as pending:
-        schema = _write_history(_by_day(quality.reprice_fares(fares, quotes)), fares, pending)
+        corrected = _by_day(quality.reprice_fares(fares, quotes))
+        schema = _write_history(corrected, _highest_id(fares), pending)
         changes = quality.price_changes(fare_table(spark, pending, schema).read())
         changes.write.parquet(table_path(pending, "changes"))
     return publication.read("changes", changes.schema)
@@ -84,10 +98,11 @@ def clean_and_report(fares: DataFrame, quotes: DataFrame, output_folder: str) ->
     spark = fares.sparkSession
     publication = Publication(spark, output_folder)
     delta = demand_delta(*map(pool_at, _COMPARED))
-    before = stage(by_horizon(fares, ROUTE, _COMPARED).select(*ROUTE, delta.alias("raw_delta_pct")))
+    raw = by_horizon(fares, ROUTE, _COMPARED, F.max("id").alias("id"))
+    before = stage(raw.select(*ROUTE, "id", delta.alias("raw_delta_pct")))
     with temporary_folder(spark) as folder, publication.edition() as pending:
-        corrected = stage(quality.reprice_fares(fares, quotes), folder)
-        schema = _write_without_copies(corrected, pending, "repriced")
+        corrected = _stage_repriced(quality.reprice_fares(fares, quotes), folder)
+        schema = _write_without_copies(corrected, _highest_id(before), pending, "repriced")
         quality.price_changes(corrected).write.parquet(table_path(pending, "changes"))
 
     counts = {
@@ -99,5 +114,5 @@ def clean_and_report(fares: DataFrame, quotes: DataFrame, output_folder: str) ->
     return (
         by_horizon(cleaned, ROUTE, _COMPARED, *(each.alias(name) for name, each in counts.items()))
         .select(*ROUTE, *counts, *horizon_columns(_COMPARED, "avg"), delta.alias("delta_pct"))
-        .join(before, list(ROUTE))
+        .join(before.drop("id"), list(ROUTE))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fareloom.scale.writing import unsorted_writes
 from fareloom.sources import folders
+from fareloom.sources.changes import REPLACED
 from fareloom.sources.commits import AppendTable
 from fareloom.sources.schemas import COMMIT, FIRST_COMMIT
 from fareloom.sources.tables import REPLACING, digest, read_parquet, replacing_commits
@@ -96,4 +97,4 @@ def retire_replaced(table: AppendTable) -> None:
     for number in replacing_commits(table.spark, table.path):
         folder = table.commit_folder(number)
         table.retire_before(number, table.partition_by)
-        folders.rename(table.spark, f"{folder}/{REPLACING}", f"{folder}/_compacted")
+        folders.rename(table.spark, f"{folder}/{REPLACING}", f"{folder}/{REPLACED}")

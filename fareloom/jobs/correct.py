@@ -1,7 +1,7 @@
 """Correcting a store's history in place, at the cost of the days in which something is wrong.
 
-Those days are rewritten into one commit that replaces them, as in a compaction. Their rows name
-that commit, which tells summaries and streams to work just these days out anew.
+Those days are rewritten into one commit that replaces them, as in a compaction. It is marked as a
+correction and its rows name it, which tells summaries and streams to work just these days out anew.
 """
 
 from datetime import date
@@ -15,6 +15,7 @@ from fareloom.operators.history import with_fetch_date
 from fareloom.scale.sizing import clustered_by, is_small
 from fareloom.scale.writing import unsorted_writes
 from fareloom.sources import folders
+from fareloom.sources.changes import CORRECTION
 from fareloom.sources.commits import COMPRESSION
 from fareloom.sources.schemas import CORRECTED_IN, FARES, FIRST_COMMIT, LINEAGE, record
 from fareloom.sources.store import NumberedTable
@@ -85,4 +86,5 @@ def _replace_days(table: NumberedTable, fares: DataFrame, number: int, n_expecte
         if read_parquet(table.spark, pending, schema).count() != n_expected:
             raise RuntimeError(f"the corrected days of {table.path} lack or repeat fares")
         folders.make_file(table.spark, f"{pending}/{REPLACING}")
+        folders.make_file(table.spark, f"{pending}/{CORRECTION}")
     retire_replaced(table)

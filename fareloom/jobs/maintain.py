@@ -10,7 +10,7 @@ from fareloom.operators.history import TOTALS, daily_totals, roll_up
 from fareloom.operators.routes import as_route_versions, merge_route_versions
 from fareloom.operators.searches import open_searches
 from fareloom.sources.changes import Changes, Retraction, changes_since
-from fareloom.sources.commits import MergedTable, Publication
+from fareloom.sources.commits import MergedTable, Output, Publication
 from fareloom.sources.schemas import DATE, INT, LONG, ROUTE_KEY, SERIES_KEY, STRING, record
 from fareloom.sources.tables import Position, Tables, position_of
 
@@ -39,18 +39,21 @@ def daily_summary_table(spark: SparkSession, table_folder: str) -> MergedTable:
     return MergedTable(spark, table_folder, DAILY_SUMMARY, "fetch_date")
 
 
-def refresh_daily_summary(fares: DataFrame, table_folder: str) -> Position | None:
+def refresh_daily_summary(
+    fares: DataFrame, table_folder: str, source: Output | None = None
+) -> Position | None:
     """Bring a summary up to date with the fares, and return the position that it has reached.
 
     In a store, new fares are those of new commits, whatever their ids. Only their days and
     corrected ones are rewritten, but all if the table is another than before. A plain table must
     grow in the order of its ids and keep its older fares, and raises ``ValueError`` if it has not.
     New totals appear together with their position, so no stop can make a fare count twice.
+    For ``source``, see ``changes_since``.
     """
     table = daily_summary_table(fares.sparkSession, table_folder)
     position = _position(table)
     if position_of(fares) is not None:
-        changes = changes_since(fares, position)
+        changes = changes_since(fares, position, source=source)
     else:
         changes = _changes_of_plain_table(fares, position, table)
     if changes.position != position:
@@ -63,7 +66,8 @@ def refresh_daily_summary(fares: DataFrame, table_folder: str) -> Position | Non
 def follow_fares(tables: Tables, table_folder: str) -> Position | None:
     """Refresh a summary from a data folder, without even listing the commits that it has seen."""
     position = _position(daily_summary_table(tables.spark, table_folder))
-    return refresh_daily_summary(tables.fares_since(position), table_folder)
+    source = Output(tables.spark, tables.location("fares"))
+    return refresh_daily_summary(tables.fares_since(position), table_folder, source)
 
 
 def _position(summary: MergedTable) -> Position | None:

@@ -129,11 +129,13 @@ def keep_dashboard_current(
     inputs = {name: tables.stamp(name) for name in ("routes", "fetch_log")}
     inputs["fares"] = list(position or ())
     routes, roll_ups = tables.routes, RollUps(summary, dashboard_folder)
-    roll_ups.refresh(routes, inputs["routes"])
+    is_outdated = inputs != publication.note()
+    daily = summary.read() if is_outdated else None
+    roll_ups.refresh(routes, inputs["routes"], daily)
     monthly = roll_ups.monthly.read()
-    if inputs != publication.note():
+    if is_outdated:
         regional = roll_ups.regional.read()
-        panels = dashboard.price_panels(summary.read(), routes, monthly=monthly, regional=regional)
+        panels = dashboard.price_panels(daily, routes, monthly=monthly, regional=regional)
         with publication.edition(inputs) as pending:
             _write_dashboard(tables, monthly, panels, pending)
     return dashboard.key_figures(monthly, routes)

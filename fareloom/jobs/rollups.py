@@ -33,12 +33,17 @@ class RollUps:
         self.monthly = MergedTable(summary.spark, f"{folder}/route_months", ROUTE_MONTHS, "month")
         self.regional = MergedTable(summary.spark, f"{folder}/region_days", REGION_DAYS, "month")
 
-    def refresh(self, routes: DataFrame, routes_stamp: list) -> None:
-        """Catch up with the summary. Another route list restates only the regional totals."""
+    def refresh(
+        self, routes: DataFrame, routes_stamp: list, daily: DataFrame | None = None
+    ) -> None:
+        """Catch up with the summary. Another route list restates only the regional totals.
+
+        A caller that has opened the whole summary passes it as ``daily``, to have it listed once.
+        """
         by_region = partial(regional_days, routes=routes)
         steps = [
-            partial(self._restate, self.monthly, monthly_totals),
-            partial(self._restate, self.regional, by_region, routes_stamp),
+            partial(self._restate, self.monthly, monthly_totals, daily),
+            partial(self._restate, self.regional, by_region, daily, routes_stamp),
         ]
         run_together(self.summary.spark, steps)
 
@@ -46,6 +51,7 @@ class RollUps:
         self,
         table: MergedTable,
         add_up: Callable[[DataFrame], DataFrame],
+        daily: DataFrame | None,
         routes_stamp: list | None = None,
     ) -> None:
         """Replace the months that are out of date, together with a note of what they rest on."""
@@ -57,7 +63,11 @@ class RollUps:
             months = set(map(_month_of, self._days_changed_after(then["fares"])))
         else:
             months = {*map(_month_of, days), *table.partitions()}
-        totals = add_up(self.summary.read({day for day in days if _month_of(day) in months}))
+        if daily is None:
+            due = self.summary.read({day for day in days if _month_of(day) in months})
+        else:
+            due = daily.where(month().cast("string").isin(months) | month().isNull())
+        totals = add_up(due)
         if "month" not in totals.columns:
             totals = totals.select("*", month())
         table.replace(totals, partitions=months, note=now)

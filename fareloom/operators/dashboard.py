@@ -216,6 +216,10 @@ def price_panels(
     )
     # Two routes can have the same name only if a code holds an arrow, or is null.
     has_own_name = F.concat(*ROUTE).contains(ROUTE_ARROW).eqNullSafe(False)
+    to_pool = route_days.where(~has_own_name)
+    if monthly is not None:
+        # If no month has such a route, no stored day is opened to look for one.
+        to_pool = to_pool.where(monthly.agg(F.bool_or(~has_own_name)).scalar())
     parts = [
         _counted_under(
             per_series,
@@ -230,7 +234,7 @@ def price_panels(
             region_day=(charted, region),
             latest=(F.col("fetch_date") == F.col("last_day"), region),
         ),
-        route_days.where(~has_own_name),
+        to_pool,
     ]
     keys = ("panel", "item", "fetch_date", "days_ahead")
     placed = reduce(DataFrame.union, (part.select(*keys, *TOTALS.names) for part in parts))

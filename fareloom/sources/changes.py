@@ -14,9 +14,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.sources.commits import added_after
+from fareloom.sources import folders
+from fareloom.sources.commits import Output, added_after
 from fareloom.sources.schemas import COMMIT, CORRECTED_IN
-from fareloom.sources.tables import Position, position_of
+from fareloom.sources.tables import REPLACING, Position, position_of
+
+# A file by this name in a commit says that all its days were corrected in that very commit.
+CORRECTION = "_correction"
+# The name that ``REPLACING`` gets once the old files are retired.
+REPLACED = "_compacted"
 
 
 class Retraction(NamedTuple):
@@ -49,10 +55,17 @@ def is_replaced(position: Position | None, head: Position | None) -> bool:
     return position is not None and not position.leads_to(head)
 
 
-def changes_since(table: DataFrame, position: Position | None, up_to: int | None = None) -> Changes:
+def changes_since(
+    table: DataFrame,
+    position: Position | None,
+    up_to: int | None = None,
+    source: Output | None = None,
+) -> Changes:
     """The changes of a table of commits after a position, up to a commit or to its newest.
 
     Only commits after the position are read, so ``table`` need not include the earlier ones.
+    If it is not filtered otherwise, pass the ``source`` that it was read from. The newest commit
+    and the corrected days are then taken from its folders, which spares a pass over the rows.
     """
     head = position_of(table)
     if head == position:
@@ -60,16 +73,64 @@ def changes_since(table: DataFrame, position: Position | None, up_to: int | None
     if up_to is not None:
         table = table.where(~added_after(up_to))
     if position is None or is_replaced(position, head):
-        reached = table.agg(F.max(COMMIT)).first()[0] if up_to is None else up_to
+        reached = _newest_commit(table, source) if up_to is None else up_to
         position = None if reached is None else Position(head.table, reached)
         return Changes(Retraction(everything=True), table, table, position)
 
     newer, is_new = table.where(F.col(COMMIT) > position.commit), added_after(position.commit)
-    is_corrected = F.col(CORRECTED_IN).between(position.commit + 1, up_to or head.commit)
-    newest, days = newer.agg(
-        F.max(COMMIT), F.collect_set(F.when(is_corrected, F.col("fetch_date")))
-    ).first()
-    retraction = Retraction(days=sorted(day.isoformat() for day in days))
+    first, last = position.commit + 1, up_to or head.commit
+    if source is None or _has_compaction(source, first):
+        newest, days = _found_in_rows(newer, first, last)
+    else:
+        newest, days = _found_in_folders(source, first, last)
+    retraction = Retraction(days=sorted(days))
     rows = newer.where(is_new | retraction.covers(F.col("fetch_date")))
     reached = Position(head.table, up_to or newest or position.commit)
     return Changes(retraction, rows, newer.where(is_new), reached)
+
+
+def _newest_commit(table: DataFrame, source: Output | None) -> int | None:
+    head = position_of(table)
+    if source is None or head is None:
+        return table.agg(F.max(COMMIT)).first()[0]
+    return _last_with_rows(source, [number for number in source.commits() if number <= head.commit])
+
+
+def _found_in_rows(newer: DataFrame, first: int, last: int) -> tuple[int | None, set[str]]:
+    """The rows' newest commit, and the days that commits ``first`` to ``last`` have corrected."""
+    is_corrected = F.col(CORRECTED_IN).between(first, last)
+    newest, days = newer.agg(
+        F.max(COMMIT), F.collect_set(F.when(is_corrected, F.col("fetch_date")))
+    ).first()
+    return newest, {day.isoformat() for day in days}
+
+
+def _found_in_folders(source: Output, first: int, last: int) -> tuple[int | None, set[str]]:
+    """Of commits ``first`` to ``last``, the newest with rows, and the days they have corrected."""
+    numbers = [number for number in source.commits() if first <= number <= last]
+    days = set()
+    for folder in map(source.commit_folder, numbers):
+        if folders.exists(source.spark, f"{folder}/{CORRECTION}"):
+            days.update(folders.partition_values(source.spark, folder, "fetch_date"))
+    return _last_with_rows(source, numbers), days
+
+
+def _last_with_rows(source: Output, numbers: Sequence[int]) -> int | None:
+    for number in reversed(numbers):
+        if folders.children(source.spark, source.commit_folder(number)):
+            return number
+    return None
+
+
+def _has_compaction(source: Output, first: int) -> bool:
+    """Whether a commit from ``first`` on has moved rows, which alone know of their correction."""
+
+    def is_marked(number: int, *marks: str) -> bool:
+        folder = source.commit_folder(number)
+        return any(folders.exists(source.spark, f"{folder}/{mark}") for mark in marks)
+
+    return any(
+        is_marked(number, REPLACING, REPLACED) and not is_marked(number, CORRECTION)
+        for number in source.commits()
+        if number >= first
+    )

@@ -168,6 +168,10 @@ class Tables:
                 require_columns(rows.select("_metadata.file_path"), DELIVERED[name])
         return rows
 
+    def location(self, name: str) -> str:
+        """The path from which a table is read."""
+        return self._path(name)
+
     def stamp(self, name: str) -> list:
         """A short value that changes whenever a table does: its newest commit, or its digest."""
         return list(head_of(self.spark, self._path(name)) or digest(getattr(self, name)))

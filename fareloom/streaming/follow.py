@@ -92,4 +92,5 @@ def _post(job: StreamJob, tables: Sequence[AppendTable], inbox: Output, n_commit
 
 def _next_changes(table: AppendTable, start: Position | None, n_commits: int) -> Changes:
     waiting = [number for number in table.commits() if start is None or number > start.commit]
-    return changes_since(table.read_since(start), start, max(waiting[:n_commits], default=None))
+    up_to = max(waiting[:n_commits], default=None)
+    return changes_since(table.read_since(start), start, up_to, source=table)

@@ -14,7 +14,8 @@ from fareloom.jobs.daily_fares import DailyFares
 from fareloom.operators.history import daily_totals
 from fareloom.operators.monitoring import recent_fetch_log
 from fareloom.sources import folders
-from fareloom.sources.commits import MergedTable, Publication
+from fareloom.sources.changes import CORRECTION, changes_since
+from fareloom.sources.commits import MergedTable, Output, Publication
 from fareloom.sources.schemas import ROUTES
 from fareloom.sources.store import FareStore, Slots
 from fareloom.sources.tables import Tables
@@ -112,6 +113,47 @@ def test_followers_read_and_rewrite_only_corrected_days(
         catch_up()
 
 
+def test_followers_learn_what_has_changed_without_reading_fares(
+    store, tables, add, summary, stream, tmp_path
+):
+    add(fare(5), fare(5))
+    maintain.follow_fares(tables, summary.path)
+    follow(stream, [store.fares])
+    correct.correct_history(store.fares, None)
+    add(fare(7, on=1))
+    damage(Path(store.fares.path).rglob("part-*.parquet"))
+    for folder in (summary.path, str(tmp_path / "anew")):
+        with stopped_at(MergedTable, "merge"):
+            maintain.follow_fares(tables, folder)
+    with stopped_at(Output, "commit"):
+        follow(stream, [store.fares])
+
+
+def test_folders_tell_of_the_same_changes_as_rows(frames, store, add):
+    def step(start, up_to=None):
+        rows = store.fares.read_since(start)
+        read, listed = (changes_since(rows, start, up_to, each) for each in (None, store.fares))
+        assert (listed.retraction, listed.position) == (read.retraction, read.position)
+        return list(listed.retraction.days), listed.position.commit
+
+    add(fare(None, airline=None), fare(None, airline=None), fare(5, on=1))
+    start = store.fares.head()
+    add(fare(6, on=2))
+    correct.correct_history(store.fares, None)
+    store.append_fares(frames("fares", []).drop("id"), Slots(F.lit(1), 10))
+    assert (step(None), step(start, up_to=4)) == (([], 5), ([], 4))
+    assert step(start) == (["2024-01-01"], 5)
+    assert step(start._replace(commit=5)) == ([], 5)
+
+    # Older stores hold corrections without a mark.
+    Path(store.fares.commit_folder(5), CORRECTION).unlink()
+    assert step(start) == (["2024-01-01"], 5)
+    add(fare(8))
+    compact.compact(store.fares)
+    assert step(start) == (["2024-01-01"], 17)
+    assert step(start, up_to=15) == (["2024-01-01"], 15)
+
+
 @pytest.mark.parametrize("commits_per_batch", [1, 32])
 def test_followers_equal_a_fresh_summary_after_any_mix_of_changes(
     store, tables, add, quotes, summary, stream, commits_per_batch

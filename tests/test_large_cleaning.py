@@ -1,6 +1,7 @@
 """Cleaning a large history: only possible copies are compared in full, with the same results."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,3 +86,37 @@ def test_the_repair_cycle_groups_only_possible_copies(spark, frames, tmp_path):
     publication = Publication(spark, str(tmp_path))
     assert values(publication.read("removed")) == [(2, 1)]
     assert values(publication.read("changes"), "id") == [1, 3]
+
+
+def test_the_repair_cycle_lists_its_changes_without_reading_all_fares_again(
+    frames, tmp_path, monkeypatch, capsys
+):
+    removed_copies, price_changes, searched = quality.removed_copies, quality.price_changes, []
+
+    def counted(fares, sets):
+        searched.append(sets.count())
+        return removed_copies(fares, sets)
+
+    def explained(fares):
+        price_changes(fares).explain("formatted")
+        return price_changes(fares)
+
+    monkeypatch.setattr(quality, "removed_copies", counted)
+    monkeypatch.setattr(quality, "price_changes", explained)
+    fares, quotes = frames("fares", IN_EUROS + LONE), frames("fx_quotes", QUOTES)
+    clean.clean_and_report(fares, quotes, str(tmp_path))
+    assert searched == [1]
+    assert re.search(r"PartitionFilters: .*repriced", capsys.readouterr().out)
+
+
+def test_the_repair_cycle_copes_with_nulls_repeated_ids_and_no_fares(spark, frames, tmp_path):
+    blank = fare(None, airline=None, origin=None)
+    odd = [fare(5, id=1), fare(5, id=1), *(blank | {"id": number} for number in (2, 3, 90))]
+    quotes, publication = frames("fx_quotes", QUOTES), Publication(spark, str(tmp_path))
+    report = clean.clean_and_report(frames("fares", odd), quotes, publication.path)
+    assert values(report, "origin", "n_kept", "n_removed", "n_repriced") == [("HUB", 1, 1, 0)]
+    assert values(publication.read("removed")) == [(1, 1), (3, 2), (90, 2)]
+    assert FareStore(spark, publication.current_folder()).fares.id_ceiling() == 90
+
+    assert values(clean.clean_and_report(frames("fares", []), quotes, publication.path)) == []
+    assert values(publication.read("removed")) == values(publication.read("changes")) == []

@@ -1,9 +1,11 @@
 """The dashboard's roll-ups: equal to a full reading, whatever happened, for the changed months."""
 
+import re
 from pathlib import Path
 
 import pytest
 
+from fareloom.functions.text import route_name
 from fareloom.jobs import correct, maintain, publish
 from fareloom.jobs.rollups import RollUps
 from fareloom.operators import dashboard
@@ -12,6 +14,7 @@ from fareloom.sources import folders
 from fareloom.sources.commits import MergedTable, Publication
 from fareloom.sources.schemas import ROUTES
 from fareloom.sources.store import FareStore
+from fareloom.sources.tables import Tables
 from tests.builders import day, entry, fare, values, write_file, write_tables
 from tests.disturbances import damage, stopped_at, writing_nothing
 
@@ -126,3 +129,50 @@ def test_only_route_day_reads_the_daily_totals(frames, tmp_path):
     damage(tmp_path.rglob("*.parquet"))
     panels = dashboard.price_panels(totals, routes, monthly=monthly, regional=regional)
     assert values(panels.where("panel != 'route_day'"), "avg_price") == [5] * 5
+
+
+@pytest.mark.parametrize("odd", [[], [fare(6, origin=None), fare(8, destination=None)]])
+def test_shared_route_names_are_sought_only_if_a_month_has_one(
+    spark, frames, tmp_path, capsys, odd
+):
+    fares, routes = frames("fares", [fare(5), *odd]), frames("routes", [entry("HUB-AAA")])
+    summary = maintain.daily_summary_table(spark, str(tmp_path))
+    summary.replace(daily_totals(fares))
+    panels = dashboard.price_panels(summary.read(), routes, monthly=monthly_totals(fares))
+    route_days = panels.where("panel = 'route_day'")
+    route_days.explain("formatted")
+    assert re.search(r"PartitionFilters: .*Subquery", capsys.readouterr().out)
+    pooled = fares.groupBy(route_name()).avg("price_total")
+    assert values(route_days, "item", "avg_price") == values(pooled)
+
+
+def test_a_refresh_lists_the_summary_once_and_an_idle_one_never(spark, add, tmp_path, monkeypatch):
+    data = f"{tmp_path}/store,{write_tables(tmp_path / 'data', routes=[entry('HUB-AAA')])}"
+    board, opened, read = str(tmp_path / "board"), [], MergedTable.read
+
+    def noted(table, *only):
+        opened.append(table.path)
+        return read(table, *only)
+
+    add(fare(1, on=JANUARY), fare(None, on=FEBRUARY))
+    publish.keep_dashboard_current(spark, data, board)
+    february = set(tmp_path.rglob("month=2024-02-01/*.parquet"))
+    add(fare(3, on=JANUARY + 5))
+    maintain.follow_fares(Tables(spark, data), publish.summary_of(board))
+
+    monkeypatch.setattr(MergedTable, "read", noted)
+    for _ in range(2):
+        figures = publish.keep_dashboard_current(spark, data, board)
+        assert opened.count(publish.summary_of(board)) == 1
+    assert values(figures, "n_rows", "n_days", "avg_t30") == [(3, 3, 2)] * 3
+    assert len(february) == 2 and set(tmp_path.rglob("month=2024-02-01/*.parquet")) == february
+
+
+def test_fares_without_a_time_are_rolled_up_from_an_opened_summary_too(spark, frames, tmp_path):
+    summary = maintain.daily_summary_table(spark, str(tmp_path / "summary"))
+    fares = frames("fares", [fare(1), fare(2, fetched_at=None)])
+    maintain.refresh_daily_summary(fares, summary.path)
+    for name, daily in (("listed", None), ("opened", summary.read())):
+        roll_ups = RollUps(summary, str(tmp_path / name))
+        roll_ups.refresh(frames("routes", []), [], daily)
+        assert months(roll_ups) == [(None, 1), (day(JANUARY), 1)]
