Split off possible copies while staging repriced fares

Symptom: clean_and_report read its staged history three times and hashed every fare in each pass.
Evidence: On 210,190 fares it read 1,306,127 rows in 27 stages, shuffled 26.1 MB and took 27.4 s of task CPU; the largest task peaked at 33.8 MB.
Fix: Mark possible copies in the pass that reprices, and partition the staged fares by the mark, so each part is read alone without a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 970 -> 1107 s, shuffle 2.71 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 3.15 GB, longest task 38 -> 48 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 4481 -> 4217 s, shuffle 16.50 -> 16.50 GB, spill 0.00 -> 0.00 GB, read 31.11 -> 18.99 GB, longest task 52 -> 48 s, peak JVM execution memory of a task 573 -> 573 MB; with hot keys, at 1 GB of input CPU 1045 -> 1111 s, shuffle 2.72 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 3.08 GB, longest task 38 -> 48 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -4,6 +4,8 @@ Each job publishes a store: its ``fares`` have the stored columns and layout, so
 read them, and a few more columns that say what was done to each fare.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,6 +13,7 @@ from pyspark.sql.types import StructType
 from fareloom.functions.money import demand_delta
 from fareloom.operators import quality
 from fareloom.operators.history import by_horizon, horizon_columns, pool_at, with_fetch_date
+from fareloom.scale.sieve import MAY_REPEAT
 from fareloom.scale.sizing import clustered_by, is_stored
 from fareloom.scale.writing import unsorted_writes
 from fareloom.settings import BASE_HORIZON, NEAR_HORIZON
@@ -41,18 +44,16 @@ def _write_history(cleaned: DataFrame, highest_id: int, folder: str) -> StructTy
 
 
 def _write_without_copies(
-    fares: DataFrame, highest_id: int, folder: str, *carried: str
+    lone: DataFrame, alike: DataFrame, highest_id: int, folder: str, *carried: str, by_day: bool
 ) -> StructType:
     """Store the first fare of each set of copies, and the ``removed`` ids, as ``_write_history``.
 
-    A store's files are by day already, so of its fares only the possible copies are shuffled.
+    If the ``lone`` fares are read ``by_day``, as from a store, only those ``alike`` are shuffled.
     """
-    spark = fares.sparkSession
-    with temporary_folder(spark) as scratch:
-        lone, alike = quality.split_off_possible_copies(fares, scratch)
+    with temporary_folder(lone.sparkSession) as scratch:
         singles = quality.sets_of_one(lone, *carried)
         sets = stage(quality.copy_sets(alike, *carried), scratch)
-        if {COMMIT, "fetch_date"} <= set(fares.columns) and is_stored(fares):
+        if by_day:
             kept = with_fetch_date(singles).unionByName(_by_day(sets))
         else:
             kept = _by_day(singles.unionByName(sets))
@@ -61,11 +62,12 @@ def _write_without_copies(
     return schema
 
 
-def _stage_repriced(fares: DataFrame, folder: str) -> DataFrame:
-    """Stage the result of ``reprice_fares`` so that the changed fares can be read on their own."""
-    spark, path = fares.sparkSession, table_path(folder, "fares")
+def _stage_repriced(marked: DataFrame, quotes: DataFrame, folder: str) -> DataFrame:
+    """Reprice and stage fares, so that possible copies and changed fares can each be read alone."""
+    spark, path = marked.sparkSession, table_path(folder, "fares")
+    fares = quality.reprice_fares(marked, quotes, MAY_REPEAT)
     with unsorted_writes(spark):
-        fares.write.parquet(path, partitionBy="repriced")
+        fares.write.parquet(path, partitionBy=[MAY_REPEAT, "repriced"])
     return read_parquet(spark, path, fares.schema)
 
 
@@ -73,8 +75,10 @@ def dedupe_fares(fares: DataFrame, output_folder: str) -> DataFrame:
     """Publish the ``fares`` without copies and the ``removed`` ids. Returns the former."""
     spark = fares.sparkSession
     publication = Publication(spark, output_folder)
-    with publication.edition() as pending:
-        schema = _write_without_copies(fares, _highest_id(fares), pending)
+    by_day = {COMMIT, "fetch_date"} <= set(fares.columns) and is_stored(fares)
+    with temporary_folder(spark) as scratch, publication.edition() as pending:
+        lone, alike = quality.split_off_possible_copies(fares, scratch)
+        schema = _write_without_copies(lone, alike, _highest_id(fares), pending, by_day=by_day)
     return fare_table(spark, publication.current_folder(), schema).read()
 
 
@@ -101,9 +105,11 @@ def clean_and_report(fares: DataFrame, quotes: DataFrame, output_folder: str) ->
     raw = by_horizon(fares, ROUTE, _COMPARED, F.max("id").alias("id"))
     before = stage(raw.select(*ROUTE, "id", delta.alias("raw_delta_pct")))
     with temporary_folder(spark) as folder, publication.edition() as pending:
-        corrected = _stage_repriced(quality.reprice_fares(fares, quotes), folder)
-        schema = _write_without_copies(corrected, _highest_id(before), pending, "repriced")
-        quality.price_changes(corrected).write.parquet(table_path(pending, "changes"))
+        stage_repriced = partial(_stage_repriced, quotes=quotes, folder=folder)
+        lone, alike = quality.split_off_possible_copies(fares, folder, stage_repriced)
+        highest_id = _highest_id(before)
+        schema = _write_without_copies(lone, alike, highest_id, pending, "repriced", by_day=False)
+        quality.price_changes(lone.unionByName(alike)).write.parquet(table_path(pending, "changes"))
 
     counts = {
         "n_kept": F.count("*"),

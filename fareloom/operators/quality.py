@@ -13,7 +13,7 @@ from fareloom.operators.currency import with_historical_rate
 from fareloom.operators.history import pool, roll_up, with_any_price, with_fetch_date
 from fareloom.operators.routes import listed_routes, regional_totals
 from fareloom.scale.lookup import join_lookup
-from fareloom.scale.sieve import split_off_repeats
+from fareloom.scale.sieve import MAY_REPEAT, StageAll, split_off_repeats
 from fareloom.scale.sizing import is_small, reusable, spread
 from fareloom.settings import HOME_CURRENCY, HORIZONS
 from fareloom.sources.schemas import FARES, PROVENANCE, ROUTE, record
@@ -70,16 +70,21 @@ def _provenance(fares: DataFrame) -> list[str]:
     return [name for name in PROVENANCE.names if name in fares.columns]
 
 
-def split_off_possible_copies(fares: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+def split_off_possible_copies(
+    fares: DataFrame, scratch: str, stage_all: StageAll | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Fares that surely have no copy, and the rest, which ``copy_sets`` has to compare in full.
 
     Prices are left out of account, so the split still holds after repricing. A small history is
     not worth splitting. Both parts can be read as long as the folder ``scratch`` exists.
+    For ``stage_all``, see ``split_off_repeats``.
     """
     if is_small(fares.select(FARES.names)):
+        if stage_all is not None:
+            fares = stage_all(fares.withColumn(MAY_REPEAT, F.lit(True)))
         return fares.limit(0), fares
     offer = row_hash(*(name for name in _CONTENT if name not in _PRICES))
-    return split_off_repeats(fares, offer, scratch)
+    return split_off_repeats(fares, offer, scratch, stage_all)
 
 
 def sets_of_one(fares: DataFrame, *carried: str) -> DataFrame:

@@ -4,6 +4,7 @@ The hashes that repeat go into a Bloom filter, kept as a table of 64-bit words.
 one. A filter that fills up catches more rows needlessly, which costs time but changes no result.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,14 +17,20 @@ from fareloom.sources.folders import stage
 MAX_WORDS = 2**20
 # Each of these places in a hash starts six bits, which choose a bit of the hash's word.
 _BIT_CHOICES = (46, 52, 58)
+# The column that marks the rows which the filter has caught.
+MAY_REPEAT = "may_repeat"
+
+# Writes marked rows partitioned by ``MAY_REPEAT``, perhaps after more work, and reads them back.
+StageAll = Callable[[DataFrame], DataFrame]
 
 
 def split_off_repeats(
-    rows: DataFrame, key_hash: Column, scratch: str
+    rows: DataFrame, key_hash: Column, scratch: str, stage_all: StageAll | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Rows whose 64-bit hash no other row has, and the rest, which may include a few such rows.
 
     The former stay in their tasks. Both can be read as long as the folder ``scratch`` exists.
+    A caller that stages all rows anyway passes ``stage_all``, so that the same pass splits them.
     """
     word = F.pmod("_hash", F.lit(MAX_WORDS))
     chosen = (F.expr(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))") for n in _BIT_CHOICES)
@@ -35,5 +42,9 @@ def split_off_repeats(
     sieve = F.broadcast(stage(words, scratch))
 
     is_caught = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    if stage_all is not None:
+        marked = hashed.join(sieve, is_caught, "left").withColumn(MAY_REPEAT, F.isnotnull("_word"))
+        staged = stage_all(marked.drop("_hash", "_word", "_bits"))
+        return staged.where(~F.col(MAY_REPEAT)), staged.where(MAY_REPEAT)
     passed, caught = (hashed.join(sieve, is_caught, how).drop("_hash") for how in ("anti", "semi"))
     return passed, stage(caught, scratch)

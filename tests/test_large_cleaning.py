@@ -120,3 +120,19 @@ def test_the_repair_cycle_copes_with_nulls_repeated_ids_and_no_fares(spark, fram
 
     assert values(clean.clean_and_report(frames("fares", []), quotes, publication.path)) == []
     assert values(publication.read("removed")) == values(publication.read("changes")) == []
+
+
+def test_the_repair_cycle_splits_the_fares_as_it_stages_them(frames, tmp_path, monkeypatch, capsys):
+    sets_of_one = quality.sets_of_one
+
+    def explained(lone, *carried):
+        lone.explain("formatted")
+        return sets_of_one(lone, *carried)
+
+    monkeypatch.setattr(quality, "sets_of_one", explained)
+    blank = fare(None, airline=None)
+    fares, quotes = frames("fares", [*IN_EUROS, *LONE, blank, blank]), frames("fx_quotes", QUOTES)
+    report = clean.clean_and_report(fares, quotes, str(tmp_path))
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*may_repeat", plan) and "Join" not in plan
+    assert values(report, "n_kept", "n_removed", "n_repriced") == [(43, 2, 2)]
