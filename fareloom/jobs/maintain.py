@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.operators import estimates
-from fareloom.operators.history import TOTALS, daily_totals, roll_up
+from fareloom.operators.history import TOTALS, as_totals, daily_totals, roll_up
 from fareloom.operators.routes import as_route_versions, merge_route_versions
 from fareloom.operators.searches import open_searches
-from fareloom.sources.changes import Changes, Retraction, changes_since
+from fareloom.sources.changes import Changes, Retraction, changes_since, commits_behind
 from fareloom.sources.commits import MergedTable, Output, Publication
 from fareloom.sources.schemas import DATE, INT, LONG, ROUTE_KEY, SERIES_KEY, STRING, record
 from fareloom.sources.tables import Position, Tables, position_of
@@ -54,12 +54,15 @@ def refresh_daily_summary(
     position = _position(table)
     if position_of(fares) is not None:
         changes = changes_since(fares, position, source=source)
+        commits = commits_behind(changes, position, source)
     else:
-        changes = _changes_of_plain_table(fares, position, table)
+        changes, commits = _changes_of_plain_table(fares, position, table), []
     if changes.position != position:
         outdated = changes.retraction.covers(F.col("fetch_date"))
-        totals = daily_totals(changes.rows)
-        table.merge(totals, daily_totals, outdated=outdated, note=changes.position)
+        # Fares are added up beforehand only if they have to be staged to find their days.
+        totals = as_totals(changes.rows) if commits else daily_totals(changes.rows)
+        totals = totals.select(DAILY_SUMMARY.names)
+        table.merge(totals, daily_totals, outdated=outdated, note=changes.position, sources=commits)
     return changes.position
 
 

@@ -89,6 +89,20 @@ def changes_since(
     return Changes(retraction, rows, newer.where(is_new), reached)
 
 
+def commits_behind(changes: Changes, position: Position | None, source: Output | None) -> list[str]:
+    """The folders of the commits that hold the rows of ``changes_since`` a position, and no others.
+
+    There are none without a ``source``, or once a compaction has mixed new rows with old ones.
+    """
+    if source is None or changes.position in (None, position):
+        return []
+    first = 0 if changes.retraction.everything else position.commit + 1
+    if first and _has_compaction(source, first):
+        return []
+    numbers = [number for number in source.commits() if first <= number <= changes.position.commit]
+    return [source.commit_folder(number) for number in numbers]
+
+
 def _newest_commit(table: DataFrame, source: Output | None) -> int | None:
     head = position_of(table)
     if source is None or head is None:

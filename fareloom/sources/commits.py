@@ -237,8 +237,18 @@ class MergedTable(Output):
             for value in folders.partition_values(self.spark, folder, self.partition_by)
         }
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which some rows belong."""
+    def partitions_of(self, rows: DataFrame, sources: Collection[str] = ()) -> set[str]:
+        """The partitions in which some rows belong.
+
+        If the rows stand for all that some folders hold, and those are partitioned as this table
+        is, pass them as ``sources``. They are then listed, and no row is read.
+        """
+        if sources:
+            return {
+                value
+                for folder in sources
+                for value in folders.partition_values(self.spark, folder, self.partition_by)
+            }
         found = rows.select(self.partition_by).distinct()
         return {row[0] for row in found.select(F.col(self.partition_by).cast("string")).collect()}
 
@@ -278,11 +288,13 @@ class MergedTable(Output):
         number: int | None = None,
         outdated: Column | bool = False,
         note: object = None,
+        sources: Collection[str] = (),
     ) -> None:
         """Fold changes into the partitions they touch, unless that commit was already made.
 
         ``combine`` gets the changes together with the stored rows of those partitions that are not
         ``outdated``, and returns the rows to keep. If all are, every partition is replaced.
+        Given their ``sources``, as for ``partitions_of``, the changes are read once and not staged.
         """
         if number is not None and self.has_reached(number):
             return
@@ -291,9 +303,10 @@ class MergedTable(Output):
             self.replace(combine(stored.unionByName(changes)), number, note=note)
             return
         with folders.temporary_folder(self.spark) as folder:
-            changes = folders.stage(changes, folder)
+            if not sources:
+                changes = folders.stage(changes, folder)
             if outdated is True or not self.commits():
                 self.replace(combine(changes), number, self.partitions(), note)
             else:
-                stored = self.read(self.partitions_of(changes)).where(~F.lit(outdated))
+                stored = self.read(self.partitions_of(changes, sources)).where(~F.lit(outdated))
                 self.replace(combine(stored.unionByName(changes)), number, note=note)
