@@ -43,7 +43,7 @@ def correct_history(
         lone, alike = fares, fares.limit(0)
         if drop_copies:
             lone, alike = quality.split_off_possible_copies(fares, scratch)
-        report = folders.stage(_report(lone, alike, quotes))
+        report = folders.stage(_report(fares, alike, quotes))
         faulty = report.where(F.col("n_repriced") + F.col("n_removed") > 0).collect()
         if faulty:
             of_these_days = F.col("fetch_date").isin([day.fetch_date for day in faulty])
@@ -53,11 +53,14 @@ def correct_history(
     return report
 
 
-def _report(lone: DataFrame, alike: DataFrame, quotes: DataFrame | None) -> DataFrame:
-    """The ``corrections_by_day`` of all fares. Copies are sought only among those ``alike``."""
-    parts = quality.corrections_by_day(_repriced(alike, quotes)).unionByName(
-        quality.corrections_by_day(_repriced(lone, quotes), drop_copies=False)
-    )
+def _report(fares: DataFrame, alike: DataFrame, quotes: DataFrame | None) -> DataFrame:
+    """The ``corrections_by_day`` of all fares. Copies are sought only among those ``alike``.
+
+    Of the whole history, this reads only the columns that repricing needs, and none without quotes.
+    """
+    counted = quality.corrections_by_day(_repriced(fares, quotes), drop_copies=False)
+    removed = quality.corrections_by_day(_repriced(alike, quotes)).select("fetch_date", "n_removed")
+    parts = counted.unionByName(removed, allowMissingColumns=True)
     counts = ("n_fares", "n_repriced", "n_removed")
     return parts.groupBy("fetch_date").agg(*(F.sum(name).alias(name) for name in counts))
 
